@@ -1,0 +1,197 @@
+"""Exact similarity joins on names, by trigram overlap and by edit distance.
+
+Both put each text into a few buckets such that similar texts must share one, and compare only within a
+bucket. Boilerplate such as "mg tablet" crowds some buckets. Those are split by a further signature that
+similar texts must also share, so the work stays close to linear and no match is given up.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from itertools import combinations, product
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from termweave.functions.text import ascii_lower, character_grams, plain_words
+from termweave.operators.combining import skew_join, spread, tiled_join, union_all
+from termweave.runtime.scratch import materialize, materialize_counted
+
+# A bucket that is still crowded after this many signatures holds true look-alikes, and is tiled instead.
+_MOST_SIGNATURES = 4
+
+# Keeps bounds that are computed in floating point on the safe side.
+_SLACK = 1e-9
+
+
+def _bucket_mates(
+    entries: DataFrame,
+    refine: Callable[[DataFrame, int], DataFrame],
+    sides: Callable[[DataFrame], tuple[DataFrame, DataFrame]],
+    crowd: int,
+) -> DataFrame:
+    """Join the two `sides` of `entries` on buckets that are refined until they hold at most `crowd` entries.
+
+    `refine(entries, depth)` gives each entry its next `bucket`s, and marks as `exhausted` those that may have a
+    match without sharing a further signature with it.
+    """
+    entries, settled, tiled = entries.withColumn("bucket", F.lit(0).cast("long")), [], []
+    for depth in range(1, _MOST_SIGNATURES + 1):
+        entries = refine(entries, depth)
+        crowded, any_crowded = materialize_counted(entries.groupBy("bucket").count().where(F.col("count") > crowd))
+        if not any_crowded:
+            settled.append(entries)
+            break
+        flagged = skew_join(entries, crowded, "bucket", "left")
+        settled.append(flagged.where("count IS NULL OR exhausted").drop("count"))
+        entries = materialize(flagged.where("count IS NOT NULL").drop("count"))
+    else:
+        tiled.append(tiled_join(*sides(entries), "bucket", crowd))
+    # The optimizer's size estimate ignores how many entries a text has, so it must not choose a broadcast.
+    left, right = (spread(side, "bucket") for side in sides(union_all(settled)))
+    return union_all([left.join(right.hint("merge"), "bucket"), *tiled])
+
+
+def _trigram_sets(names: DataFrame) -> DataFrame:
+    """Each name with an `id`, its trigrams as numbers (`tokens`, rarest first) and two parity bitmaps of them."""
+    grams = spread(names, "name").withColumn("gram", F.explode(character_grams("name", 3)))
+    token = F.shiftleft(F.count("*"), 24) + F.conv(F.hex("gram"), 16, 10).cast("long")
+    # Plain words have 37 different characters, so there are at most 37 ** 3 trigrams.
+    tokens = F.broadcast(grams.groupBy("gram").agg(token.alias("token")))
+    bit = "pmod(hash(token), 128)"
+    sets = grams.join(tokens, "gram").groupBy("name")
+    return sets.agg(
+        F.sort_array(F.collect_list("token")).alias("tokens"),
+        F.expr(f"bit_xor(IF({bit} < 64, shiftleft(1L, {bit}), 0L)) AS low"),
+        F.expr(f"bit_xor(IF({bit} < 64, 0L, shiftleft(1L, {bit} - 64))) AS high"),
+    ).withColumn("id", F.monotonically_increasing_id())
+
+
+def near_duplicates(texts: DataFrame, column: str, threshold: float = 0.8, crowd: int = 1_000) -> DataFrame:
+    """All pairs of distinct normalised names whose trigram sets have a Jaccard `similarity` of `threshold` or more.
+
+    A name may lack only a few of a similar name's trigrams. So with trigrams ordered by rarity, the first one
+    that they share comes early in both, as does the second, and so on. A bucket is such a run of shared
+    trigrams. Sizes, positions and bitmaps rule out most bucket mates before whole sets are compared.
+    """
+    if not 0 < threshold <= 1:
+        raise ValueError(f"The threshold must be above 0 and at most 1, not {threshold}")
+    names = texts.select(plain_words(column).alias("name")).distinct().where("length(name) >= 3")
+    sets = materialize(_trigram_sets(names))
+
+    def overlap_needed(total_size: str) -> str:
+        return f"ceil(({total_size}) * {threshold / (1 + threshold)}D - {_SLACK}D)"
+
+    def refine(entries: DataFrame, depth: int) -> DataFrame:
+        least_overlap = f"ceil(size * {float(threshold)}D - {_SLACK}D)"
+        last = f"CAST(least(size, size - {least_overlap} + {depth}) AS INT)"
+        carried = ["id", "size", "tokens", "low", "high"]
+        moved = entries.where(f"position < {last}").selectExpr(
+            *carried, "bucket", f"explode(sequence(position + 1, {last})) AS position"
+        )
+        return moved.selectExpr(
+            *carried,
+            "position",
+            "xxhash64(bucket, element_at(tokens, position)) AS bucket",
+            f"size - position + {depth} AS reach",
+            f"{least_overlap} <= {depth} AS exhausted",
+        )
+
+    def sides(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
+        def side(rows: DataFrame, suffix: str) -> DataFrame:
+            return rows.selectExpr("bucket", *(f"{name} AS {name}_{suffix}" for name in ("id", "size", "reach", "low", "high")))
+
+        # Side a stands for the smaller set of a pair, which can afford to skip even fewer trigrams.
+        return side(entries.where(f"reach >= {overlap_needed('2 * size')}"), "a"), side(entries, "b")
+
+    needed = overlap_needed("size_a + size_b")
+    plausible = f"""
+        (size_a < size_b OR size_a = size_b AND id_a < id_b) AND least(reach_a, reach_b) >= {needed}
+        AND bit_count(low_a ^ low_b) + bit_count(high_a ^ high_b) <= size_a + size_b - 2 * {needed}
+    """
+    entries = sets.selectExpr("*", "size(tokens) AS size", "0 AS position")
+    pairs = _bucket_mates(entries, refine, sides, crowd).where(plausible).select("id_a", "id_b").distinct()
+    for suffix in "ab":
+        whole = sets.selectExpr("id", f"name AS text_{suffix}", f"tokens AS tokens_{suffix}")
+        pairs = skew_join(pairs, whole, {f"id_{suffix}": "id"})
+    return pairs.selectExpr(
+        "least(text_a, text_b) AS name_a",
+        "greatest(text_a, text_b) AS name_b",
+        "size(array_intersect(tokens_a, tokens_b)) / size(array_union(tokens_a, tokens_b)) AS similarity",
+    ).where(F.col("similarity") >= threshold)
+
+
+def _masks(segments: int, edits: int, stretched: bool) -> Column:
+    """Every choice of `edits` segments to hide and, if `stretched`, of how the edits change their lengths."""
+    growths = product(range(-edits, edits + 1) if stretched else [0], repeat=edits)
+    choices = product(combinations(range(segments), edits), [g for g in growths if sum(map(abs, g)) <= edits])
+    fields = [f"{name}_{index}" for name in ("hidden", "growth") for index in range(edits)]
+    structs = (
+        "struct(" + ", ".join(f"{value} AS {name}" for name, value in zip(fields, hidden + growth)) + ")"
+        for hidden, growth in choices
+    )
+    return F.expr(f"array({', '.join(structs)})")
+
+
+def _mask_segments(entries: DataFrame, edits: int) -> DataFrame:
+    """Bucket each entry by what is left of its `rest` under each mask. The hidden part becomes its new `rest`."""
+    segments = 2 * edits + 1
+    masks = F.when(F.col("is_query"), _masks(segments, edits, True)).otherwise(_masks(segments, edits, False))
+    growths = [f"growth_{index}" for index in range(edits)]
+    # Segments are measured on the name, whose length a query infers from the growth that its mask assumes.
+    masked = entries.select("*", F.inline(masks)).withColumn("span", F.expr(" - ".join(["length(rest)", *growths])))
+    cuts = ["0"]
+    for index in range(edits):
+        for edge in (0, 1):
+            boundary = f"CAST((hidden_{index} + {edge}) * span DIV {segments} AS INT)"
+            cuts.append(f"({' + '.join([boundary, *growths[: index + edge]])})")
+    cuts.append("length(rest)")
+    pieces = [f"substr(rest, {start} + 1, {end} - {start})" for start, end in zip(cuts, cuts[1:])]
+    fits = " AND ".join(["span >= 0", *(f"{start} <= {end}" for start, end in zip(cuts[1::2], cuts[2::2]))])
+    signature = ["bucket", "span", *(f"hidden_{index}" for index in range(edits)), *pieces[0::2]]
+    return masked.where(fits).selectExpr(
+        "text",
+        "is_query",
+        f"xxhash64({', '.join(signature)}) AS bucket",
+        f"concat({', '.join(pieces[1::2])}) AS rest",
+        "false AS exhausted",
+    )
+
+
+def within_edit_distance(queries: DataFrame, names: DataFrame, edits: int = 2, crowd: int = 2_000) -> DataFrame:
+    """All pairs of a `query` and a `candidate` at most `edits` apart, from two tables of distinct `text`s.
+
+    That many edits damage at most as many segments of a name, so the two texts are equal once those segments
+    are hidden. Within a crowded bucket the same holds again for the hidden parts. A pair may come several times.
+    """
+    if edits < 1:
+        raise ValueError(f"At least one edit must be allowed, not {edits}")
+    entries = union_all(
+        rows.selectExpr("text", "text AS rest", f"{is_query} AS is_query") for rows, is_query in ((queries, True), (names, False))
+    )
+
+    def sides(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        return (
+            rows.where("is_query").selectExpr("bucket", "text AS query"),
+            rows.where("NOT is_query").selectExpr("bucket", "text AS candidate"),
+        )
+
+    pairs = _bucket_mates(materialize(spread(entries, "text")), lambda rows, _: _mask_segments(rows, edits), sides, crowd)
+    return pairs.select("query", "candidate", F.levenshtein("query", "candidate", edits).alias("distance")).where(
+        "distance >= 0"
+    )
+
+
+def closest_concepts(queries: DataFrame, concepts: DataFrame, edits: int = 2) -> DataFrame:
+    """For each distinct `query_text`, the concept whose name is fewest edits away, ignoring ASCII case.
+
+    Ties go to the smallest id. A query with no name within `edits` gives no row.
+    """
+    asked = queries.select("query_text", ascii_lower("query_text").alias("text"))
+    names = concepts.groupBy(ascii_lower("concept_name").alias("text")).agg(
+        F.min("concept_id").alias("concept_id"), F.min_by("concept_name", "concept_id").alias("name")
+    )
+    close = within_edit_distance(asked.select("text").distinct(), names.select("text"), edits)
+    best = skew_join(close, names, {"candidate": "text"}).groupBy("query")
+    best = best.agg(F.min(F.struct("distance", "concept_id", "name")).alias("best"))
+    return skew_join(asked, best, {"text": "query"}).select("query_text", "best.concept_id", "best.name", "best.distance")
