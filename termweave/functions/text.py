@@ -35,7 +35,8 @@ def word_set(text: Column | str) -> Column:
 
 def character_grams(text: Column | str, width: int) -> Column:
     """The distinct substrings of `width` characters, without padding."""
-    return F.array_distinct(F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{width}}}))"), 1))
+    # A lookahead matches at every position; the first one rules out those inside a surrogate pair.
+    return F.array_distinct(F.regexp_extract_all(text, F.lit(rf"(?s)(?!\p{{Cs}})(?=(.{{{width}}}))"), 1))
 
 
 def split_list(joined: Column | str) -> Column:

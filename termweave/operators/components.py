@@ -87,7 +87,8 @@ def _peeled(links: DataFrame, count: int) -> tuple[DataFrame, int]:
 def _smallest_in_reach(links: DataFrame) -> DataFrame:
     """Per `node`, the smallest id `above` it and `below` it, itself included."""
     arcs = links.selectExpr("stack(2, src, dst, 0, dst, src, 1) AS (sender, node, side)")
-    labels = materialize(arcs.groupBy("node", "side").agg(F.min(F.least("node", "sender")).alias("label")))
+    first_news = arcs.selectExpr("side", "stack(2, node, least(node, sender), sender, sender) AS (node, label)")
+    labels = materialize(first_news.groupBy("node", "side").agg(F.min("label").alias("label")))
     changed = True
     while changed:
         # A node also hears from its label, which lets small ids overtake on long paths.

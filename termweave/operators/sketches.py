@@ -64,12 +64,13 @@ def heavy_ids(rows: DataFrame, column: str, share: float = 0.005, tolerance: flo
         raise ValueError("The tolerance must lie between 0 and the share")
     # The sketch errs by at most 3.5 / counters of the rows; that has to stay within half the tolerance.
     counters = math.ceil(7 / tolerance)
-    most_reported = math.ceil(1 / (share - tolerance))
+    most_reported = min(math.ceil(1 / (share - tolerance)), counters)
     parts = rows.select(F.col(column).alias("id"), _merge_group()).groupBy("merge_group")
     parts = parts.agg(F.count("*").alias("rows"), F.expr(f"approx_top_k_accumulate(id, {counters}) AS sketch"))
-    merged = parts.selectExpr(
-        "sum(rows) AS total_rows",
-        f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {min(most_reported, counters)}) AS top",
+    # Sketches can't be combined from no input, which an ungrouped aggregate would try in every empty task.
+    merged = parts.groupBy(F.lit("all")).agg(
+        F.sum("rows").alias("total_rows"),
+        F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {most_reported}) AS top"),
     )
     listed = merged.selectExpr("inline(top) AS (concept_id, estimated_rows)", "total_rows")
     return listed.where(F.col("estimated_rows") >= (share - tolerance / 2) * F.col("total_rows"))

@@ -9,12 +9,14 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 
 from termweave.model import Source
+from termweave.operators.keys import DuplicateKeyError
 from termweave.plans.bulk import export_bulk, import_bulk
 from termweave.plans.extract import extract
 from termweave.plans.ingest import ingest_download, read_ingested
 from termweave.plans.load import load_graph
 from termweave.plans.validate import validate_graph
 from termweave.runtime import files
+from termweave.schemas import InputError
 
 _log = logging.getLogger(__name__)
 
@@ -24,8 +26,9 @@ class Migration:
     """The migrations that work in `folder`, which ends up holding every stage's output.
 
     Each returns the stages that it ran. A failed stage fails the run, and `stop_after` names a stage to pause
-    after. The next call resumes behind the last finished stage; after a complete run it starts afresh. Every
-    stage replaces its output, so repeating one doubles nothing.
+    after. The next call resumes behind the last finished stage. It starts afresh after a complete run, and after
+    a stage refused its input, which only corrected data can cure. Every stage replaces its output, so repeating
+    one doubles nothing.
     """
 
     spark: SparkSession
@@ -92,6 +95,10 @@ class Migration:
             files.write_text(self.spark, progress, "")
         for name in due:
             _log.info("Running the %s stage of the %s migration", name, migration)
-            stages[name]()
+            try:
+                stages[name]()
+            except (DuplicateKeyError, InputError):
+                files.write_text(self.spark, progress, "")
+                raise
             files.write_text(self.spark, progress, f"{migration} {name}")
         return due

@@ -1,4 +1,7 @@
-"""The streaming jobs, each run until it has caught up with its feeds and then read from its store."""
+"""The streaming jobs, each run until it has caught up with its feeds and then read from its store.
+
+Given the `location` of an earlier run, a query resumes there and takes in only the files that were added since.
+"""
 
 from __future__ import annotations
 
@@ -16,13 +19,13 @@ from termweave.streaming import download, edges, lookups, nodes
 from termweave.streaming.feeds import read_feed
 
 
-def _store_and_concepts(spark: SparkSession, folder: str) -> tuple[TableStore, DataFrame]:
-    return TableStore(spark, scratch_path(spark, "stream")), read_source(spark, folder).concept
+def _store(spark: SparkSession, location: str | None) -> TableStore:
+    return TableStore(spark, location or scratch_path(spark, "stream"))
 
 
-def stream_download_ingest(spark: SparkSession, folder: str) -> DataFrame:
+def stream_download_ingest(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Stream the download's lines into typed tables and a quarantine, and count them by file and outcome."""
-    store = TableStore(spark, scratch_path(spark, "stream"))
+    store = _store(spark, location)
     download.ingest_lines(read_feed(spark, folder, "download_line"), store).awaitTermination()
     return download.ingested_line_counts(store)
 
@@ -32,9 +35,9 @@ WITH {sql.PARSED_LINES} SELECT file_name, status, count(*) AS line_count FROM pa
 """
 
 
-def stream_edge_load(spark: SparkSession, folder: str) -> DataFrame:
+def stream_edge_load(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Stream the relationship and ancestor rows into the two edge tables, and list the stored edges."""
-    store, concepts = _store_and_concepts(spark, folder)
+    store, concepts = _store(spark, location), read_source(spark, folder).concept
     feeds = (read_feed(spark, folder, table) for table in ("concept_relationship", "concept_ancestor"))
     edges.load_edges(*feeds, concepts, store).awaitTermination()
     families = {family: store.read(f"{family}_edges").select("src", "dst", "rel_type") for family in ("semantic", "ancestor")}
@@ -44,9 +47,9 @@ def stream_edge_load(spark: SparkSession, folder: str) -> DataFrame:
 STREAM_EDGE_LOAD_SQL = f"WITH {sql.CONCEPT_EDGES} SELECT family, src, dst, rel_type FROM concept_edges"
 
 
-def stream_pending_edges(spark: SparkSession, folder: str) -> DataFrame:
+def stream_pending_edges(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Stream new links and new concepts, holding each link until both its ends exist, and say when that was."""
-    store, concepts = _store_and_concepts(spark, folder)
+    store, concepts = _store(spark, location), read_source(spark, folder).concept
     feeds = (read_feed(spark, folder, table) for table in ("relationship_revision", "concept_revision"))
     edges.hold_links_for_their_ends(*feeds, concepts, store).awaitTermination()
     return edges.link_readiness(store)
@@ -72,9 +75,9 @@ FROM links
 """
 
 
-def stream_node_counts(spark: SparkSession, folder: str) -> DataFrame:
+def stream_node_counts(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Stream the concepts into a table of node counts per label combination, and list it."""
-    store = TableStore(spark, scratch_path(spark, "stream"))
+    store = _store(spark, location)
     nodes.count_nodes(read_feed(spark, folder, "concept"), store).awaitTermination()
     return store.read(nodes.NODE_COUNTS)
 
@@ -84,9 +87,9 @@ WITH {sql.GRAPH} SELECT labels, count(*) AS node_count FROM nodes WHERE kind = '
 """
 
 
-def stream_concept_upsert(spark: SparkSession, folder: str) -> DataFrame:
+def stream_concept_upsert(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Stream the concept revisions into the stored nodes, and list the nodes that remain."""
-    store, concepts = _store_and_concepts(spark, folder)
+    store, concepts = _store(spark, location), read_source(spark, folder).concept
     nodes.upsert_nodes(read_feed(spark, folder, "concept_revision"), concepts, store).awaitTermination()
     current = nodes.current_nodes(store).read()
     return current.select("concept_id", "name", label_combination().alias("labels"), "invalid_reason", "revision_id")
@@ -98,9 +101,9 @@ SELECT concept_id, concept_name AS name, {sql.LABELS} AS labels, invalid_reason,
 """
 
 
-def stream_synonym_fold(spark: SparkSession, folder: str) -> DataFrame:
+def stream_synonym_fold(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Stream the synonym rows into a sorted list per concept, and show the lists as text."""
-    store, concepts = _store_and_concepts(spark, folder)
+    store, concepts = _store(spark, location), read_source(spark, folder).concept
     nodes.fold_synonyms(read_feed(spark, folder, "concept_synonym"), concepts, store).awaitTermination()
     lists = nodes.current_synonyms(store).read()
     return lists.select(
@@ -117,9 +120,9 @@ FROM concept_synonym WHERE {sql.known("concept_id")} GROUP BY concept_id
 """
 
 
-def stream_lookup_resolution(spark: SparkSession, folder: str) -> DataFrame:
+def stream_lookup_resolution(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Stream the lookups against the loaded concepts, and list the one stored answer to each."""
-    store, concepts = _store_and_concepts(spark, folder)
+    store, concepts = _store(spark, location), read_source(spark, folder).concept
     lookups.resolve_lookups(read_feed(spark, folder, "concept_lookup"), concepts, store).awaitTermination()
     return store.read(lookups.ANSWERS)
 
@@ -141,9 +144,9 @@ FROM asked LEFT JOIN matches USING (lookup_id) GROUP BY ALL
 """
 
 
-def stream_daily_lookup_misses(spark: SparkSession, folder: str) -> DataFrame:
+def stream_daily_lookup_misses(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Stream the lookups into daily counts of the codes that the graph doesn't know, which show when to reload."""
-    store, concepts = _store_and_concepts(spark, folder)
+    store, concepts = _store(spark, location), read_source(spark, folder).concept
     lookups.count_daily_misses(read_feed(spark, folder, "concept_lookup"), concepts, store).awaitTermination()
     return store.read(lookups.DAILY_MISSES)
 

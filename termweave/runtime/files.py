@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -28,13 +29,17 @@ def is_folder(spark: SparkSession, path: str) -> bool:
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:
-    """The content of a small UTF-8 file, or None if there is no such file."""
+    """The content of a small UTF-8 file; None if there is none, or only one whose writing was cut short."""
     file_system, hadoop_path = _locate(spark, path)
     if not file_system.exists(hadoop_path):
         return None
     stream = file_system.open(hadoop_path)
     try:
         return bytes(stream.readAllBytes()).decode("utf-8", errors="replace")
+    except Py4JJavaError as error:
+        if error.java_exception.getClass().getSimpleName() == "ChecksumException":
+            return None
+        raise
     finally:
         stream.close()
 
