@@ -18,7 +18,9 @@ def _weighted_pairs(source: Source) -> DataFrame:
     """Each related pair once: a valid link has `weight` 1, an ancestor the less the further up it is."""
     links = valid_links(source.concept_relationship).selectExpr("src", "dst", "1 AS distance")
     ancestors = source.concept_ancestor.selectExpr(
-        "descendant_concept_id AS src", "ancestor_concept_id AS dst", "greatest(min_levels_of_separation, 1) AS distance"
+        "descendant_concept_id AS src",
+        "ancestor_concept_id AS dst",
+        "greatest(min_levels_of_separation, 1) AS distance",
     )
     pairs = between_concepts(links.unionByName(ancestors).where("src <> dst"), source.concept)
     ends = [F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")]
@@ -42,13 +44,17 @@ def embed_concepts(source: Source, dimensions: int = 32, hops: int = 3, seed: in
     axes = [f"x{axis}" for axis in range(dimensions)]
     selves = source.distinct_concepts.selectExpr("concept_id AS src", "concept_id AS dst", "0.5D AS weight")
     arcs = both_ways(materialize(_weighted_pairs(source).unionByName(selves)))
-    signs = [f"getbit(xxhash64({seed}, {i // 64}, concept_id), {i % 64}) * 2 - 1 AS {axis}" for i, axis in enumerate(axes)]
+    signs = [
+        f"getbit(xxhash64({seed}, {i // 64}, concept_id), {i % 64}) * 2 - 1 AS {axis}" for i, axis in enumerate(axes)
+    ]
     degree = F.sum("weight").alias("degree")
     vectors = materialize(arcs.groupBy(F.col("src").alias("concept_id")).agg(degree).selectExpr("*", *signs))
     after_hops = []
     for _ in range(hops):
         heard = skew_join(arcs, vectors, {"dst": "concept_id"}).withColumn("pull", F.expr("weight / sqrt(degree)"))
-        sums = heard.groupBy(F.col("src").alias("concept_id")).agg(degree, *(F.expr(f"sum(pull * {a}) AS {a}") for a in axes))
+        sums = heard.groupBy(F.col("src").alias("concept_id")).agg(
+            degree, *(F.expr(f"sum(pull * {a}) AS {a}") for a in axes)
+        )
         vectors = materialize(_unit_length(sums, axes, "concept_id", "degree"))
         after_hops.append(vectors)
     totals = union_all(after_hops).groupBy("concept_id").agg(*(F.expr(f"sum({axis}) AS {axis}") for axis in axes))
@@ -59,7 +65,6 @@ def most_similar(embeddings: DataFrame, concept_id: int, k: int = 10) -> DataFra
     """The `k` concepts whose embeddings are closest to one concept's, with their cosine `similarity`."""
     probe = embeddings.where(F.col("concept_id") == concept_id).select("embedding").scalar()
     others = embeddings.where(F.col("concept_id") != concept_id).withColumn("probe", probe)
-    scored = others.selectExpr(
-        "concept_id", "aggregate(zip_with(embedding, probe, (a, b) -> a * b), 0D, (total, x) -> total + x) AS similarity"
-    )
+    dot_product = F.expr("aggregate(zip_with(embedding, probe, (a, b) -> a * b), 0D, (total, x) -> total + x)")
+    scored = others.select("concept_id", dot_product.alias("similarity"))
     return scored.dropna().orderBy(F.desc("similarity"), "concept_id").limit(k)

@@ -51,13 +51,19 @@ def predict_link_types(source: Source) -> DataFrame:
         _with_contexts(source), source.relationship_type, "relationship_id", F.greatest("concept_id_1", "concept_id_2")
     )
     links = materialize(links)
-    counts = links.groupBy("finest", "contexts", "relationship_id").agg(F.count_if(F.col("split") == "train").alias("seen"))
+    counts = links.groupBy("finest", "contexts", "relationship_id").agg(
+        F.count_if(F.col("split") == "train").alias("seen")
+    )
     memberships = materialize(counts).select("*", F.posexplode("contexts").alias("level", "context"))
-    tallies = memberships.where("seen > 0").groupBy("level", "context", "relationship_id").agg(F.sum("seen").alias("seen"))
+    tallies = memberships.where("seen > 0").groupBy(
+        "level", "context", "relationship_id"
+    ).agg(F.sum("seen").alias("seen"))
     share = F.col("seen") / (F.sum("seen").over(Window.partitionBy("level", "context")) + _HALF_TRUST)
     # Whole numbers add up the same in any order, which keeps predictions repeatable.
     votes = tallies.withColumn("vote", (share * F.pow(F.lit(_REFINEMENT_WEIGHT), "level") * 1e9).cast("long"))
     ballots = skew_join(memberships.select("finest", "level", "context").distinct(), votes, ["level", "context"])
     scores = ballots.groupBy("finest", "relationship_id").agg(F.sum("vote").alias("score"))
     winner = F.max(F.struct("score", "relationship_id"))["relationship_id"].alias("predicted_type")
-    return skew_join(links, scores.groupBy("finest").agg(winner), "finest", "left").select(*LINK_KEY, "split", "predicted_type")
+    return skew_join(links, scores.groupBy("finest").agg(winner), "finest", "left").select(
+        *LINK_KEY, "split", "predicted_type"
+    )

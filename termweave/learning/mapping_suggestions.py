@@ -45,7 +45,9 @@ def _ranked_words(source: Source, concepts: DataFrame, labels: DataFrame) -> Dat
     )
     uses = texts.selectExpr("concept_id", "domain_id", "weight", "xxhash64(words) AS text", "explode(words) AS word")
     uses = materialize(uses.withColumn("word", F.xxhash64("word")))
-    spread_of_word = skew_join(uses, labels, "concept_id").groupBy("word").agg(F.count_distinct("target_id").alias("targets"))
+    spread_of_word = skew_join(uses, labels, "concept_id").groupBy("word").agg(
+        F.count_distinct("target_id").alias("targets")
+    )
     ranked = skew_join(uses, spread_of_word, "word").groupBy("concept_id", "domain_id", "text")
     words = F.sort_array(F.collect_set(F.struct("targets", "word")))["word"]
     return ranked.agg(F.max("weight").alias("weight"), words.alias("words")).drop("text")

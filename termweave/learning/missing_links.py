@@ -31,7 +31,9 @@ def _occurrences(facts: DataFrame) -> DataFrame:
     about their end, and they never fan out at a hub.
     """
     steps = facts.selectExpr("src", "dst", f"coalesce(relationship_id, '{LISTED_PARENT}') AS step")
-    single = steps.groupBy("src", "step").agg(F.min("dst").alias("dst"), F.count("*").alias("answers")).where("answers = 1")
+    single = steps.groupBy("src", "step").agg(
+        F.min("dst").alias("dst"), F.count("*").alias("answers")
+    ).where("answers = 1")
     paths = skew_join(single.selectExpr("src", "step AS first", "dst AS middle"), single, {"middle": "src"})
     return union_all(
         [
@@ -44,7 +46,9 @@ def _occurrences(facts: DataFrame) -> DataFrame:
 
 def mine_rules(occurrences: DataFrame, links: DataFrame) -> DataFrame:
     """The `confidence` with which each `pattern` implies each `relationship_id`."""
-    support = occurrences.join(links, ["src", "dst"]).groupBy("pattern", "relationship_id").agg(F.count("*").alias("support"))
+    support = occurrences.join(links, ["src", "dst"]).groupBy("pattern", "relationship_id").agg(
+        F.count("*").alias("support")
+    )
     rules = support.join(occurrences.groupBy("pattern").count(), "pattern")
     return rules.selectExpr("pattern", "relationship_id", f"support / (count + {_DOUBT}) AS confidence")
 

@@ -37,7 +37,9 @@ FOREIGN_KEYS = {
 }
 
 
-def count_findings(rows: DataFrame, keys: list[str], conditions: Mapping[str, Column], name: str, count: str) -> DataFrame:
+def count_findings(
+    rows: DataFrame, keys: list[str], conditions: Mapping[str, Column], name: str, count: str
+) -> DataFrame:
     """Per group and named condition that some row meets, how many rows do."""
     counts = rows.groupBy(*keys).agg(*(F.count_if(holds).alias(finding) for finding, holds in conditions.items()))
     return counts.unpivot(keys, list(conditions), name, count).where(F.col(count) > 0)
@@ -60,7 +62,9 @@ def missing_referents(source: Source) -> DataFrame:
     """Every value of a `FOREIGN_KEYS` column that its target lacks, with the number of rows that hold it."""
 
     def missing(target: str, key: str) -> DataFrame:
-        used = _value_counts({table: source[table].select(columns) for table, columns in FOREIGN_KEYS[target, key].items()})
+        used = _value_counts(
+            {table: source[table].select(columns) for table, columns in FOREIGN_KEYS[target, key].items()}
+        )
         return skew_join(used, source[target].select(key), {"value": key}, "anti").selectExpr(
             "table_name", "column_name", "CAST(value AS STRING) AS missing_value", "count AS row_count"
         )
@@ -114,13 +118,11 @@ def validity_issues(source: Source) -> DataFrame:
     invalid_standard = invalid & is_standard()
     # Most rows are sound, so they are left behind before repeats are removed.
     suspect = F.greatest(*of_any_row.values())
+    concepts = source.concept.where(suspect | invalid_standard).distinct()
+    links = links.where(suspect | to_invalid).distinct()
     tables = {
-        "concept": issues(
-            source.concept.where(suspect | invalid_standard).distinct(), "vocabulary_id", invalid_standard=invalid_standard
-        ),
-        "concept_relationship": issues(
-            links.where(suspect | to_invalid).distinct(), "relationship_id", valid_to_invalid=to_invalid
-        ),
+        "concept": issues(concepts, "vocabulary_id", invalid_standard=invalid_standard),
+        "concept_relationship": issues(links, "relationship_id", valid_to_invalid=to_invalid),
     }
     return union_named(tables, "table_name")
 
@@ -132,7 +134,9 @@ def parallel_edges(source: Source) -> DataFrame:
     # Few pairs repeat at all; finding those first spares the other rows the two distinct counts.
     repeated = between_concepts(links.groupBy(*ends).count().where("count > 1").select(ends), source.concept, ends)
     groups = skew_join(links, repeated, ends, "semi").groupBy(
-        F.col("concept_id_1").alias("src"), F.col("concept_id_2").alias("dst"), edge_type("relationship_id").alias("rel_type")
+        F.col("concept_id_1").alias("src"),
+        F.col("concept_id_2").alias("dst"),
+        edge_type("relationship_id").alias("rel_type"),
     )
     return groups.agg(
         F.count("*").alias("edge_count"),
@@ -144,7 +148,9 @@ def parallel_edges(source: Source) -> DataFrame:
 def missing_reverse_links(relationships: DataFrame, types: DataFrame) -> DataFrame:
     """Valid links of a listed type whose reverse is 'absent', or 'withdrawn' because it has only invalid rows."""
     links = relationships.groupBy(*LINK_KEY).agg(F.bool_or(is_valid()).alias("valid"))
-    expecting = skew_join(links.where("valid"), types.select("relationship_id", "reverse_relationship_id"), "relationship_id")
+    expecting = skew_join(
+        links.where("valid"), types.select("relationship_id", "reverse_relationship_id"), "relationship_id"
+    )
     reverses = links.selectExpr(
         "concept_id_2 AS concept_id_1",
         "concept_id_1 AS concept_id_2",

@@ -9,7 +9,7 @@ from termweave.model import Source
 from termweave.operators.combining import between_concepts, skew_join, union_all
 from termweave.operators.components import without_cycles
 from termweave.operators.links import hierarchy_links
-from termweave.runtime.scratch import materialize, materialize_counted
+from termweave.runtime.scratch import discard, materialize, materialize_counted
 from termweave.schemas import CLASSIFICATION, SCHEMAS, STANDARD
 
 
@@ -30,17 +30,20 @@ def transitive_closure(links: DataFrame, longest: bool = False) -> DataFrame:
         joined = skew_join(heads, paths, {"middle": "src"}).where("src <> dst")
         longer = joined.selectExpr("src", "dst", *(f"{name} + {covered} AS {name}" for name in measures))
         merged = paths.unionByName(longer).groupBy("src", "dst")
-        covered *= 2
+        shorter, covered = paths, 2 * covered
         paths, extensible = materialize_counted(
             merged.agg(*(best(name).alias(name) for name, best in measures.items())), extent == covered
         )
+        discard(shorter)
     return paths
 
 
 def rebuilt_ancestor_table(source: Source) -> DataFrame:
     """A `concept_ancestor` table for all concepts, from the direct links that lie on no cycle."""
     paths = transitive_closure(without_cycles(materialize(hierarchy_links(source))), longest=True)
-    selves = source.distinct_concepts.selectExpr("concept_id AS src", "concept_id AS dst", "0 AS min_levels", "0 AS max_levels")
+    selves = source.distinct_concepts.selectExpr(
+        "concept_id AS src", "concept_id AS dst", "0 AS min_levels", "0 AS max_levels"
+    )
     return paths.unionByName(selves).toDF(*SCHEMAS["concept_ancestor"].names)
 
 

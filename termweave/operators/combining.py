@@ -6,6 +6,7 @@ Nothing here forces a broadcast. Spark broadcasts a side whose size is below
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
@@ -36,21 +37,22 @@ def skew_join(
     `on` names shared key columns, or maps those of `rows` to those of `other`. The result has the columns
     of `rows` and the remaining ones of `other`. `where` is a further join condition. Null matches nothing.
 
-    Adaptive execution splits an oversized join partition only if both inputs come straight from a shuffle
-    and no later step relies on the join's partitioning. A plain join next to an aggregate on the same key
-    meets neither condition and leaves a hub concept in one task. So keys are compared in an equivalent
-    form that no aggregate is partitioned by, which gives the join a shuffle of its own.
+    Adaptive execution splits an oversized join partition only if both inputs come straight from a shuffle and no
+    later step relies on the join's partitioning. A plain join next to an aggregate or another join on the same key
+    meets neither condition and leaves a hub concept in one task. So the first key is compared in an equivalent,
+    tagged form that no neighbouring step is partitioned by, which gives the join a shuffle of its own.
     """
     pairs = on if isinstance(on, Mapping) else {name: name for name in ([on] if isinstance(on, str) else on)}
     renamed = {name: f"_other_{name}" for name in pairs.values()}
-    matches = [
-        f"~`{left}` = ~`{renamed[right]}`"
-        if isinstance(rows.schema[left].dataType, IntegralType)
-        else f"`{left}` <=> `{renamed[right]}` AND `{renamed[right]}` IS NOT NULL"
-        for left, right in pairs.items()
-    ]
-    condition = F.expr(" AND ".join(matches))
-    joined = rows.join(other.withColumnsRenamed(renamed), condition if where is None else condition & where, how)
+    (left, right), *further = [(name, renamed[match]) for name, match in pairs.items()]
+    # Joins of the same shape get the same tag, so they can still share a broadcast, a shuffle and generated code.
+    tag = zlib.crc32(repr((rows.columns, other.columns, how)).encode())
+    if isinstance(rows.schema[left].dataType, IntegralType):
+        tagged = f"(`{left}` ^ {tag}L) = (`{right}` ^ {tag}L)"
+    else:
+        tagged = f"`{left}` = `{right}` AND hash(`{left}`, {tag}L) = hash(`{right}`, {tag}L)"
+    matches = F.expr(" AND ".join([tagged, *(f"`{name}` = `{match}`" for name, match in further)]))
+    joined = rows.join(other.withColumnsRenamed(renamed), matches if where is None else matches & where, how)
     return joined if how in ("semi", "anti") else joined.drop(*renamed.values())
 
 
@@ -85,5 +87,5 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str, tile_rows: int = 1_0
         )
         return spread(placed, key, "_across", "_down")
 
-    tiles = tiled(left, "_across", "_down").join(tiled(right, "_down", "_across"), [key, "_across", "_down"])
-    return tiles.drop("_across", "_down")
+    left, right = tiled(left, "_across", "_down"), tiled(right, "_down", "_across")
+    return left.join(right.hint("merge"), [key, "_across", "_down"]).drop("_across", "_down")

@@ -32,12 +32,16 @@ def _merges(links: DataFrame, volumes: DataFrame, total: int) -> DataFrame:
     """The new `label` of every community, after each has chosen the neighbour that it is most drawn to."""
     between = links.where("src <> dst")
     for end in ("src", "dst"):
-        between = skew_join(between, volumes.selectExpr("node", f"CAST(volume AS DOUBLE) AS {end}_volume"), {end: "node"})
+        between = skew_join(
+            between, volumes.selectExpr("node", f"CAST(volume AS DOUBLE) AS {end}_volume"), {end: "node"}
+        )
     # The gain in modularity, scaled down by size so that hubs don't swallow their surroundings at once.
     affinity = F.expr(f"(weight - src_volume * dst_volume / {total}) / sqrt(src_volume * dst_volume)")
     ranked = between.withColumn("affinity", affinity).where("affinity > 0").selectExpr("src", "dst", f"{_RANK} AS rank")
     offers = both_ways(ranked).unionByName(volumes.selectExpr("node AS src", "node AS dst", "-1L AS rank"))
-    choices = materialize(offers.groupBy(F.col("src").alias("node")).agg(F.max(F.struct("rank", "dst"))["dst"].alias("first")))
+    choices = materialize(
+        offers.groupBy(F.col("src").alias("node")).agg(F.max(F.struct("rank", "dst"))["dst"].alias("first"))
+    )
     # Choices lead into pairs that chose each other. Such a pair merges, along with all who chose either.
     followed = skew_join(choices, choices.withColumnRenamed("first", "second"), {"first": "node"})
     followed = skew_join(followed, choices.withColumnRenamed("first", "third"), {"second": "node"})
@@ -57,7 +61,9 @@ def communities(nodes: DataFrame, links: DataFrame, min_gain: float = 0.02) -> D
     levels = []
     while total:
         labels = materialize(_merges(links, volumes, total))
-        merged = relabelled(links, labels).groupBy(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
+        merged = relabelled(links, labels).groupBy(
+            F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")
+        )
         links = materialize(merged.agg(F.sum("weight").alias("weight")))
         volumes, _, reached = _volumes(links)
         if reached > modularity:
@@ -66,4 +72,6 @@ def communities(nodes: DataFrame, links: DataFrame, min_gain: float = 0.02) -> D
             break
         modularity = reached
     members = materialize(compose_labels(nodes.select("concept_id").distinct(), levels))
-    return with_group_totals(members, ["label"], community_id=F.min("concept_id"), community_size=F.count("*")).drop("label")
+    return with_group_totals(
+        members, ["label"], community_id=F.min("concept_id"), community_size=F.count("*")
+    ).drop("label")

@@ -96,7 +96,9 @@ def _smallest_in_reach(links: DataFrame) -> DataFrame:
         heard = skew_join(union_all([arcs, shortcuts]), labels.drop("before"), {"sender": "node", "side": "side"})
         updated = heard.groupBy("node", "side").agg(F.min("label").alias("label"), F.min("before").alias("before"))
         labels, changed = materialize_counted(updated, F.expr("label < before"))
-    return labels.groupBy("node").agg(F.min_by("label", "side").alias("above"), F.max_by("label", "side").alias("below"))
+    return labels.groupBy("node").agg(
+        F.min_by("label", "side").alias("above"), F.max_by("label", "side").alias("below")
+    )
 
 
 def cycle_groups(links: DataFrame) -> DataFrame:

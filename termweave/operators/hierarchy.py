@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termweave.model import Source
 from termweave.operators.combining import between_concepts, skew_join, union_all
 from termweave.operators.links import concept_links
-from termweave.runtime.scratch import materialize_counted
+from termweave.runtime.scratch import materialize, materialize_counted
 
 _PAIR = ["concept_id", "ancestor_id"]
+_CONCEPTS = ["concept_a", "concept_b"]
 
 
 def _listed(ancestors: DataFrame) -> DataFrame:
@@ -61,19 +62,29 @@ def roll_up_lookups(lookups: DataFrame, source: Source) -> DataFrame:
 
 
 def _compared_ancestors(pairs: DataFrame, ancestors: DataFrame) -> DataFrame:
-    """Each pair with each ancestor of `concept_a`. `distance` is through it to `concept_b`, null if not shared."""
-    first = ancestors.selectExpr("concept_id AS concept_a", "ancestor_id", "CAST(distance AS BIGINT) AS from_a")
-    second = ancestors.selectExpr("concept_id AS concept_b", "ancestor_id", "distance AS from_b")
-    compared = skew_join(skew_join(pairs, first, "concept_a"), second, ["concept_b", "ancestor_id"], "left")
-    return compared.selectExpr("concept_a", "concept_b", "ancestor_id", "from_a + from_b AS distance")
+    """Each pair with each ancestor of its `first` concept. `distance` is through it to the `second`, if shared.
+
+    The first is the concept with fewer ancestors, so one with very many is never expanded once per pair.
+    """
+    counts = ancestors.groupBy("concept_id").count()
+    for end in ("a", "b"):
+        pairs = skew_join(pairs, counts, {f"concept_{end}": "concept_id"}).withColumnRenamed("count", f"above_{end}")
+    ordered = pairs.selectExpr(
+        *_CONCEPTS,
+        "IF(above_a <= above_b, concept_a, concept_b) AS first",
+        "IF(above_a <= above_b, concept_b, concept_a) AS second",
+    )
+    climbed = skew_join(ordered, ancestors.withColumnRenamed("distance", "up"), {"first": "concept_id"})
+    compared = skew_join(climbed, ancestors, {"second": "concept_id", "ancestor_id": "ancestor_id"}, "left")
+    return compared.withColumn("distance", F.col("up").cast("long") + F.col("distance")).drop("up")
 
 
 def lowest_common_ancestors(pairs: DataFrame, source: Source) -> DataFrame:
     """For distinct pairs of known concepts, the common ancestor on their shortest connection, if any."""
-    compared = _compared_ancestors(pairs, ancestry(source)).groupBy("concept_a", "concept_b")
+    compared = _compared_ancestors(pairs, materialize(ancestry(source))).groupBy(_CONCEPTS)
     nearest = F.min(F.when(F.isnotnull("distance"), F.struct("distance", "ancestor_id")))
     return compared.agg(nearest.alias("nearest"), F.count("distance").alias("common_count")).select(
-        "concept_a", "concept_b", "nearest.ancestor_id", "nearest.distance", "common_count"
+        *_CONCEPTS, "nearest.ancestor_id", "nearest.distance", "common_count"
     )
 
 
@@ -84,20 +95,15 @@ def information_similarity(pairs: DataFrame, source: Source) -> DataFrame:
     """
     ancestors, concept_count = materialize_counted(ancestry(source), F.expr("concept_id = ancestor_id"))
     information = ancestors.groupBy("ancestor_id").agg(F.log(F.lit(concept_count) / F.count("*")).alias("information"))
-
-    def information_where(condition: str) -> Column:
-        return F.max(F.when(F.expr(condition), F.col("information")).otherwise(0.0))
-
     compared = skew_join(_compared_ancestors(pairs, ancestors), information, "ancestor_id")
-    scored = compared.groupBy("concept_a", "concept_b").agg(
-        information_where("distance IS NOT NULL").alias("shared_information"),
-        information_where("ancestor_id = concept_a").alias("information_a"),
+    scored = compared.groupBy(*_CONCEPTS, "second").agg(
+        F.expr("max(IF(distance IS NULL, 0D, information)) AS shared_information"),
+        F.expr("max(IF(ancestor_id = first, information, 0D)) AS first_information"),
     )
-    return skew_join(scored, information, {"concept_b": "ancestor_id"}).selectExpr(
-        "concept_a",
-        "concept_b",
+    return skew_join(scored, information, {"second": "ancestor_id"}).selectExpr(
+        *_CONCEPTS,
         "shared_information",
-        "coalesce(try_divide(2 * shared_information, information_a + information), 0D) AS similarity",
+        "coalesce(try_divide(2 * shared_information, first_information + information), 0D) AS similarity",
     )
 
 
@@ -110,7 +116,9 @@ def transitivity_gaps(ancestors: DataFrame) -> DataFrame:
     # A listed pair has no parent_id, so one aggregation both counts the parents and finds the unlisted pairs.
     support = union_all([implied, listed.select(_PAIR)]).groupBy(_PAIR)
     support = support.agg(
-        F.count("parent_id").alias("parent_count"), F.min("parent_id").alias("first_parent_id"), F.count("*").alias("rows")
+        F.count("parent_id").alias("parent_count"),
+        F.min("parent_id").alias("first_parent_id"),
+        F.count("*").alias("rows"),
     )
     gaps = support.where("rows = parent_count")
     return gaps.selectExpr("concept_id AS descendant_id", "ancestor_id", "parent_count", "first_parent_id")

@@ -50,7 +50,11 @@ def out_neighbors(graph: Graph, concepts: DataFrame) -> DataFrame:
     `neighbor_id` is that node's concept id, which domains and vocabularies have too, or else its own key.
     """
     seeds = concepts.select("concept_id")
-    edges = {"Concept": graph.concept_edges(), "Domain": graph.in_domain_edges, "Vocabulary": graph.from_vocabulary_edges}
+    edges = {
+        "Concept": graph.concept_edges(),
+        "Domain": graph.in_domain_edges,
+        "Vocabulary": graph.from_vocabulary_edges,
+    }
 
     def hop(kind: str) -> DataFrame:
         table, key = NODE_KINDS[kind]

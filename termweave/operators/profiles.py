@@ -41,7 +41,9 @@ def relationships_summary(graph: Graph, concepts: DataFrame, names: int = NEIGHB
     neighbors, keys = out_neighbors(graph, concepts), ["concept_id", "rel_type"]
     if not names:
         return neighbors.groupBy(*keys).count()
-    return count_with_smallest(neighbors, keys, "neighbor_name", names).withColumnRenamed("smallest", "sample_neighbors")
+    return count_with_smallest(neighbors, keys, "neighbor_name", names).withColumnRenamed(
+        "smallest", "sample_neighbors"
+    )
 
 
 def ancestors_summary(graph: Graph, concepts: DataFrame, names: int = HIERARCHY_NAMES) -> DataFrame:
@@ -84,7 +86,9 @@ def validation_report(graph: Graph, sample_id: int = SAMPLE_CONCEPT_ID) -> DataF
     """One row: node counts (largest first), edge counts (by type) and the profile of one concept, if known."""
     sample = concept_profiles(_around(graph, sample_id), node_headlines(concepts_by_id(graph.concept_nodes, sample_id)))
     parts = [
-        node_counts_by_combination(graph).selectExpr("struct(-node_count, labels AS key, node_count AS value) AS nodes"),
+        node_counts_by_combination(graph).selectExpr(
+            "struct(-node_count, labels AS key, node_count AS value) AS nodes"
+        ),
         edge_counts_by_type(graph).selectExpr("struct(rel_type AS key, edge_count AS value) AS edges"),
         sample.select(F.struct(*sample.columns).alias("sample")),
     ]

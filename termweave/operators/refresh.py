@@ -23,7 +23,9 @@ def _touching(edges: DataFrame, concepts: DataFrame) -> DataFrame:
     """Add `touched`: whether an end of the edge is one of the distinct `concepts`."""
     flagged = edges
     for end in ("src", "dst"):
-        flagged = skew_join(flagged, concepts.selectExpr("concept_id", f"true AS at_{end}"), {end: "concept_id"}, "left")
+        flagged = skew_join(
+            flagged, concepts.selectExpr("concept_id", f"true AS at_{end}"), {end: "concept_id"}, "left"
+        )
     return flagged.selectExpr(*edges.columns, "coalesce(at_src, at_dst, false) AS touched")
 
 
@@ -69,7 +71,9 @@ def refreshed_graph(graph: Graph, source: Source, concept_changes: DataFrame, li
 def edge_changes(before: DataFrame, after: DataFrame, concept_changes: DataFrame, link_changes: DataFrame) -> DataFrame:
     """Per `rel_type`, the semantic edges before and after some changes, and the pairs of ends gained and lost."""
     ends = ["rel_type", "src", "dst"]
-    edges = _touching(union_named({"before": before.select(ends), "after": after.select(ends)}, "state"), concept_changes)
+    edges = _touching(
+        union_named({"before": before.select(ends), "after": after.select(ends)}, "state"), concept_changes
+    )
     revised = link_changes.selectExpr("concept_id_1 AS src", "concept_id_2 AS dst", "true AS revised").distinct()
     edges = skew_join(edges, revised, ["src", "dst"], "left")
     # Pairs that no change touches are the same on both sides; within each task they collapse into one row.

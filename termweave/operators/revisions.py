@@ -95,4 +95,6 @@ def answer_as_of(lookups: DataFrame, concepts: DataFrame, revisions: DataFrame)
     )
     in_period = F.expr("(released_at > requested_at OR replaced_at <= requested_at) IS NOT TRUE")
     answers = skew_join(asked, periods, "concept_id", "left", in_period).fillna({"status": "unknown"})
-    return answers.select("lookup_id", "concept_id", "status", "revision_id", "name", "standard_concept", "invalid_reason")
+    return answers.select(
+        "lookup_id", "concept_id", "status", "revision_id", "name", "standard_concept", "invalid_reason"
+    )

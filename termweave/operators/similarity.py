@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from termweave.functions.text import ascii_lower, character_grams, plain_words
 from termweave.operators.combining import skew_join, spread, tiled_join, union_all
-from termweave.runtime.scratch import materialize, materialize_counted
+from termweave.runtime.scratch import materialize, materialize_measured
 
 # A bucket that is still crowded after this many signatures holds true look-alikes, and is tiled instead.
 _MOST_SIGNATURES = 4
@@ -29,27 +29,33 @@ def _bucket_mates(
     refine: Callable[[DataFrame, int], DataFrame],
     sides: Callable[[DataFrame], tuple[DataFrame, DataFrame]],
     crowd: int,
+    worth_splitting: Column,
 ) -> DataFrame:
-    """Join the two `sides` of `entries` on buckets that are refined until they hold at most `crowd` entries.
+    """Join the two `sides` of `entries` on their buckets, so that no task has to deal with a crowded one.
 
     `refine(entries, depth)` gives each entry its next `bucket`s, and marks as `exhausted` those that may have a
-    match without sharing a further signature with it.
+    match without sharing a further signature with it. A bucket of more than `crowd` entries is refined again if
+    the aggregate `worth_splitting` holds for it, and is tiled otherwise.
     """
-    entries, settled, tiled = entries.withColumn("bucket", F.lit(0).cast("long")), [], []
+    entries, settled, dense = entries.withColumn("bucket", F.lit(0).cast("long")), [], []
     for depth in range(1, _MOST_SIGNATURES + 1):
         entries = refine(entries, depth)
-        crowded, any_crowded = materialize_counted(entries.groupBy("bucket").count().where(F.col("count") > crowd))
-        if not any_crowded:
-            settled.append(entries)
+        split = (worth_splitting & F.lit(depth < _MOST_SIGNATURES)).alias("split")
+        crowded, how_many = materialize_measured(
+            entries.groupBy("bucket").agg(F.count("*").alias("entries"), split).where(F.col("entries") > crowd),
+            to_split=F.count_if("split"),
+            to_tile=F.count_if(~F.col("split")),
+        )
+        settled.append(skew_join(entries, crowded, "bucket", "anti", F.expr("NOT (split AND exhausted)")))
+        if how_many["to_tile"]:
+            dense.append(skew_join(entries, crowded.where("NOT split"), "bucket", "semi"))
+        if not how_many["to_split"]:
             break
-        flagged = skew_join(entries, crowded, "bucket", "left")
-        settled.append(flagged.where("count IS NULL OR exhausted").drop("count"))
-        entries = materialize(flagged.where("count IS NOT NULL").drop("count"))
-    else:
-        tiled.append(tiled_join(*sides(entries), "bucket", crowd))
+        entries = materialize(skew_join(entries, crowded.where("split"), "bucket", "semi"))
     # The optimizer's size estimate ignores how many entries a text has, so it must not choose a broadcast.
     left, right = (spread(side, "bucket") for side in sides(union_all(settled)))
-    return union_all([left.join(right.hint("merge"), "bucket"), *tiled])
+    mates = left.join(right.hint("merge"), "bucket")
+    return mates.unionByName(tiled_join(*sides(materialize(union_all(dense))), "bucket", crowd)) if dense else mates
 
 
 def _trigram_sets(names: DataFrame) -> DataFrame:
@@ -99,7 +105,9 @@ def near_duplicates(texts: DataFrame, column: str, threshold: float = 0.8, crowd
 
     def sides(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
         def side(rows: DataFrame, suffix: str) -> DataFrame:
-            return rows.selectExpr("bucket", *(f"{name} AS {name}_{suffix}" for name in ("id", "size", "reach", "low", "high")))
+            return rows.selectExpr(
+                "bucket", *(f"{name} AS {name}_{suffix}" for name in ("id", "size", "reach", "low", "high"))
+            )
 
         # Side a stands for the smaller set of a pair, which can afford to skip even fewer trigrams.
         return side(entries.where(f"reach >= {overlap_needed('2 * size')}"), "a"), side(entries, "b")
@@ -110,7 +118,8 @@ def near_duplicates(texts: DataFrame, column: str, threshold: float = 0.8, crowd
         AND bit_count(low_a ^ low_b) + bit_count(high_a ^ high_b) <= size_a + size_b - 2 * {needed}
     """
     entries = sets.selectExpr("*", "size(tokens) AS size", "0 AS position")
-    pairs = _bucket_mates(entries, refine, sides, crowd).where(plausible).select("id_a", "id_b").distinct()
+    mates = _bucket_mates(entries, refine, sides, crowd, worth_splitting=F.lit(True))
+    pairs = mates.where(plausible).select("id_a", "id_b").distinct()
     for suffix in "ab":
         whole = sets.selectExpr("id", f"name AS text_{suffix}", f"tokens AS tokens_{suffix}")
         pairs = skew_join(pairs, whole, {f"id_{suffix}": "id"})
@@ -167,7 +176,10 @@ def within_edit_distance(queries: DataFrame, names: DataFrame, edits: int = 2, c
     if edits < 1:
         raise ValueError(f"At least one edit must be allowed, not {edits}")
     entries = union_all(
-        rows.selectExpr("text", "text AS rest", f"{is_query} AS is_query") for rows, is_query in ((queries, True), (names, False))
+        rows.selectExpr("text", "text AS rest", f"{is_query} AS is_query") for rows, is_query in (
+            (queries, True),
+            (names, False),
+        )
     )
 
     def sides(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -176,10 +188,15 @@ def within_edit_distance(queries: DataFrame, names: DataFrame, edits: int = 2, c
             rows.where("NOT is_query").selectExpr("bucket", "text AS candidate"),
         )
 
-    pairs = _bucket_mates(materialize(spread(entries, "text")), lambda rows, _: _mask_segments(rows, edits), sides, crowd)
-    return pairs.select("query", "candidate", F.levenshtein("query", "candidate", edits).alias("distance")).where(
-        "distance >= 0"
+    # A further mask costs far more per query than per name, and tells nothing apart once the rest is tiny.
+    worth_splitting = F.expr(
+        f"""count_if(NOT is_query) > {crowd / 2} AND count_if(is_query) > {crowd / 25}
+            AND max(IF(is_query, 0, length(rest))) > {edits}"""
     )
+    entries = materialize(spread(entries, "text"))
+    mates = _bucket_mates(entries, lambda rows, _: _mask_segments(rows, edits), sides, crowd, worth_splitting)
+    distance = F.levenshtein("query", "candidate", edits).alias("distance")
+    return mates.select("query", "candidate", distance).where("distance >= 0")
 
 
 def closest_concepts(queries: DataFrame, concepts: DataFrame, edits: int = 2) -> DataFrame:
@@ -194,4 +211,6 @@ def closest_concepts(queries: DataFrame, concepts: DataFrame, edits: int = 2) ->
     close = within_edit_distance(asked.select("text").distinct(), names.select("text"), edits)
     best = skew_join(close, names, {"candidate": "text"}).groupBy("query")
     best = best.agg(F.min(F.struct("distance", "concept_id", "name")).alias("best"))
-    return skew_join(asked, best, {"text": "query"}).select("query_text", "best.concept_id", "best.name", "best.distance")
+    return skew_join(asked, best, {"text": "query"}).select(
+        "query_text", "best.concept_id", "best.name", "best.distance"
+    )

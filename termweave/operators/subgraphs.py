@@ -54,5 +54,7 @@ def induced_source(source: Source, members: DataFrame) -> Source:
         concept_domain=listing("concept_domain", "domain_id", "domain_name"),
         vocabulary=listing("vocabulary", "vocabulary_id", "vocabulary_name"),
         concept_relationship=between_concepts(source.concept_relationship, members, ["concept_id_1", "concept_id_2"]),
-        concept_ancestor=between_concepts(source.concept_ancestor, members, ["descendant_concept_id", "ancestor_concept_id"]),
+        concept_ancestor=between_concepts(
+            source.concept_ancestor, members, ["descendant_concept_id", "ancestor_concept_id"]
+        ),
     )

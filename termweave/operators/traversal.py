@@ -7,13 +7,10 @@ from pyspark.sql import functions as F
 
 from termweave.model import Source
 from termweave.operators.combining import between_concepts, skew_join, union_all
-from termweave.operators.links import concept_links, hierarchy_links, is_valid, is_valid_standard, valid_links
-from termweave.runtime.scratch import materialize, materialize_counted
+from termweave.operators.links import hierarchy_links, is_valid, is_valid_standard, valid_links
+from termweave.runtime.scratch import materialize, materialize_counted, scan_together
 from termweave.schemas import KIND_OF, RESOLVES_TO, SUPERSEDED_BY
 
-# After this many levels, the visited nodes are rewritten as one table to keep plans small.
-_LEVELS_PER_TABLE = 12
-
 
 def breadth_first(steps: DataFrame, starts: DataFrame, **carried: Column) -> DataFrame:
     """Each `concept_id` that `steps` lead to from any of `starts`, with the fewest `hops`.
@@ -26,14 +23,12 @@ def breadth_first(steps: DataFrame, starts: DataFrame, **carried: Column) -> Dat
     levels, hops = [frontier], 0
     while size:
         hops += 1
-        if len(levels) > _LEVELS_PER_TABLE:
-            levels = [materialize(union_all(levels))]
         arrivals = skew_join(steps, frontier, {"src": "concept_id"}).groupBy("dst")
         reached = arrivals.agg(*(value.alias(name) for name, value in carried.items()), F.lit(hops).alias("hops"))
-        fresh = reached.withColumnRenamed("dst", "concept_id").join(union_all(levels), "concept_id", "anti")
+        fresh = reached.withColumnRenamed("dst", "concept_id").join(scan_together(levels), "concept_id", "anti")
         frontier, size = materialize_counted(fresh)
         levels.append(frontier)
-    return union_all(levels)
+    return scan_together(levels)
 
 
 def shortest_paths_from(source: Source, concept_id: int) -> DataFrame:

@@ -46,7 +46,9 @@ def export_vocabularies(
     return write_bulk(datasets, import_folder, chunk_size), members
 
 
-def import_bulk(spark: SparkSession, import_folder: str, location: str, label_delimiter: str = LABEL_DELIMITER) -> Graph:
+def import_bulk(
+    spark: SparkSession, import_folder: str, location: str, label_delimiter: str = LABEL_DELIMITER
+) -> Graph:
     """Replace the graph at `location` with that of the bulk files alone, checked and in the lookup layout.
 
     Each kind of node has its own ids. Edges with an end that is no node go to the side table `SKIPPED_EDGES`.

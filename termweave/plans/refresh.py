@@ -31,7 +31,9 @@ def refresh_graph(source: Source, concept_revisions: DataFrame, link_revisions:
 
     def winners(log: str) -> tuple[DataFrame, int]:
         applied = store.tables.read(log, default=incoming[log].limit(0))
-        rivals = applied.withColumn("applied", F.lit(True)).unionByName(incoming[log].withColumn("applied", F.lit(False)))
+        rivals = applied.withColumn("applied", F.lit(True)).unionByName(
+            incoming[log].withColumn("applied", F.lit(False))
+        )
         return materialize_counted(latest_per_key(rivals, _KEYS[log], [*VERSION, "applied"]), ~F.col("applied"))
 
     (concepts, new_concepts), (links, new_links) = for_each(spark, incoming, winners).values()

@@ -178,7 +178,11 @@ def bulk_id_spaces(spark: SparkSession, folder: str) -> DataFrame:
     return id_column_summary(read_bulk(spark, import_folder))
 
 
-_ID_SPACES = {"Concept": "concept.concept_id", "Domain": "concept_domain.domain_id", "Vocabulary": "vocabulary.vocabulary_id"}
+_ID_SPACES = {
+    "Concept": "SELECT concept_id FROM concept",
+    "Domain": "SELECT domain_id FROM concept_domain",
+    "Vocabulary": "SELECT vocabulary_id FROM vocabulary",
+}
 _ID_COLUMNS = [
     ("nodes_concept", "ID", "Concept", "concepts", "concept_id"),
     ("nodes_domain", "ID", "Domain", "concept_domain", "domain_id"),
@@ -195,7 +199,7 @@ _ID_COLUMNS = [
 BULK_ID_SPACES_SQL = f"WITH {sql.CONCEPTS} " + " UNION ALL ".join(
     f"""SELECT '{dataset}' AS dataset, ':{keyword}({space})' AS id_column, count(*) AS record_count,
                count(DISTINCT id) AS distinct_ids,
-               count(*) FILTER (id NOT IN (SELECT {_ID_SPACES[space]} FROM {_ID_SPACES[space].split(".")[0]})) AS unresolved
+               count(*) FILTER (id NOT IN ({_ID_SPACES[space]})) AS unresolved
         FROM (SELECT {column} AS id FROM {table})"""
     for dataset, keyword, space, table, column in _ID_COLUMNS
 )
@@ -215,7 +219,9 @@ def vocabulary_subgraph_export(
         F.expr("count_if(family = 'semantic') AS semantic_out"),
         F.expr("count_if(family = 'ancestor') AS ancestor_out"),
     )
-    return written.join(members, "concept_id").select("concept_id", "vocabulary_id", "reason", "semantic_out", "ancestor_out")
+    return written.join(members, "concept_id").select(
+        "concept_id", "vocabulary_id", "reason", "semantic_out", "ancestor_out"
+    )
 
 
 VOCABULARY_SUBGRAPH_EXPORT_SQL = f"""

@@ -120,7 +120,9 @@ FROM (SELECT domain_id AS raw, {sql.label("domain_id")} AS standardized, count(*
 def standardize_reltypes(spark: SparkSession, folder: str) -> DataFrame:
     """Every relationship spelling with its edge type under each naming style, showing where spellings merge."""
     links = read_source(spark, folder).concept_relationship
-    maps = {style: spelling_map(links, "relationship_id", partial(edge_type, style=style)) for style in EDGE_TYPE_STYLES}
+    maps = {
+        style: spelling_map(links, "relationship_id", partial(edge_type, style=style)) for style in EDGE_TYPE_STYLES
+    }
     return union_named(maps, "style")
 
 

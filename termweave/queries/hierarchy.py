@@ -19,7 +19,8 @@ listed AS (
     WHERE ancestor_concept_id <> descendant_concept_id
       AND {sql.known("ancestor_concept_id", "descendant_concept_id")}
     GROUP BY ALL),
-ancestry AS (SELECT concept_id, ancestor_id, distance FROM listed UNION SELECT concept_id, concept_id, 0 FROM concept)"""
+ancestry AS (
+    SELECT concept_id, ancestor_id, distance FROM listed UNION SELECT concept_id, concept_id, 0 FROM concept)"""
 
 _COMMON_ANCESTORS = f"""{sql.VALID_LINKS}, {_ANCESTRY},
 pairs AS (

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from termweave.functions.naming import is_standard, label_combination
 from termweave.model import EDGE_TABLES, HAS_ANCESTOR, NODE_KINDS
-from termweave.operators.combining import union_all, union_named
+from termweave.operators.combining import union_named
 from termweave.operators.graph import staging_view
 from termweave.operators.grouping import row_counts
 from termweave.operators.profiles import SAMPLE_CONCEPT_ID
@@ -155,7 +155,9 @@ def offline_migration(spark: SparkSession, folder: str) -> DataFrame:
     records = union_named({"loaded": graph.edges(), "skipped": store.tables.read(SKIPPED_EDGES)}, "outcome")
     outcomes = [F.count_if(F.col("outcome") == outcome).alias(outcome) for outcome in ("loaded", "skipped")]
     sections = {
-        "nodes": node_counts_by_combination(graph).selectExpr("labels AS entry", "node_count AS loaded", "0L AS skipped"),
+        "nodes": node_counts_by_combination(graph).selectExpr(
+            "labels AS entry", "node_count AS loaded", "0L AS skipped"
+        ),
         "edges": records.groupBy(F.col("rel_type").alias("entry")).agg(*outcomes),
     }
     return union_named(sections, "section")

@@ -34,7 +34,9 @@ def _requests_by(column: str) -> str:
 def concept_by_id(spark: SparkSession, folder: str) -> DataFrame:
     """The name, labels and synonym count of every concept that is requested by id."""
     source = read_source(spark, folder)
-    found = lookups.concepts_by_id(profiles.source_headlines(source), lookups.requested(source.concept_lookup, "concept_id"))
+    found = lookups.concepts_by_id(
+        profiles.source_headlines(source), lookups.requested(source.concept_lookup, "concept_id")
+    )
     return found.select("concept_id", "request_count", "name", label_combination().alias("labels"), "synonym_count")
 
 
@@ -49,7 +51,9 @@ def concept_by_name(spark: SparkSession, folder: str) -> DataFrame:
     """The concepts that bear a requested name exactly."""
     source, graph = _open(spark, folder)
     found = lookups.concepts_by_name(graph.concept_nodes, lookups.requested(source.concept_lookup, "concept_name"))
-    return found.select("concept_id", "name", "domain_id", "vocabulary_id", "concept_code", "standard_concept", "request_count")
+    return found.select(
+        "concept_id", "name", "domain_id", "vocabulary_id", "concept_code", "standard_concept", "request_count"
+    )
 
 
 CONCEPT_BY_NAME_SQL = f"""
@@ -78,7 +82,9 @@ FROM concepts JOIN {_requests_by("concept_code")} USING (concept_code)
 def nodes_by_label(spark: SparkSession, folder: str, label: str = "Standard") -> DataFrame:
     """All nodes that carry a label."""
     _, graph = _open(spark, folder)
-    return lookups.nodes_with_label(graph, label).select("kind", "node_key", "name", label_combination().alias("labels"))
+    return lookups.nodes_with_label(graph, label).select(
+        "kind", "node_key", "name", label_combination().alias("labels")
+    )
 
 
 NODES_BY_LABEL_SQL = f"""

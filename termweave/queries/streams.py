@@ -40,7 +40,9 @@ def stream_edge_load(spark: SparkSession, folder: str, location: str | None = No
     store, concepts = _store(spark, location), read_source(spark, folder).concept
     feeds = (read_feed(spark, folder, table) for table in ("concept_relationship", "concept_ancestor"))
     edges.load_edges(*feeds, concepts, store).awaitTermination()
-    families = {family: store.read(f"{family}_edges").select("src", "dst", "rel_type") for family in ("semantic", "ancestor")}
+    families = {
+        family: store.read(f"{family}_edges").select("src", "dst", "rel_type") for family in ("semantic", "ancestor")
+    }
     return union_named(families, "family")
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
@@ -54,10 +56,25 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
-def make_transient_folder(spark: SparkSession, path: str) -> None:
-    """Create a folder that is removed again when the application ends. It must not exist yet."""
-    file_system, hadoop_path = _locate(spark, path)
-    if file_system.exists(hadoop_path):
-        raise FileExistsError(path)
-    file_system.mkdirs(hadoop_path)
-    file_system.deleteOnExit(hadoop_path)
+class TransientFolder:
+    """A folder that this process creates under a new name, and that is removed when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self._spark = spark
+        self._path = child(parent, f"termweave-{uuid4().hex}")
+        self._handed_out: set[str] = set()
+        file_system, hadoop_path = _locate(spark, self._path)
+        file_system.mkdirs(hadoop_path)
+        file_system.deleteOnExit(hadoop_path)
+
+    def new_path(self, purpose: str) -> str:
+        """An unused path inside the folder."""
+        path = child(self._path, f"{purpose}-{uuid4().hex}")
+        self._handed_out.add(path)
+        return path
+
+    def release(self, path: str) -> None:
+        """Remove what was written to a path from `new_path`. Any other path is refused."""
+        self._handed_out.remove(path)
+        file_system, hadoop_path = _locate(self._spark, path)
+        file_system.delete(hadoop_path, True)

@@ -9,43 +9,50 @@ from __future__ import annotations
 import re
 import tempfile
 import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
-from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from termweave.runtime import files
+from termweave.runtime.files import TransientFolder
 
 _lock = threading.Lock()
-_application_folders: dict[tuple[str, str | None], str] = {}
+_folders: dict[tuple[str, str | None], TransientFolder] = {}
+_tables: WeakKeyDictionary[DataFrame, tuple[TransientFolder, str]] = WeakKeyDictionary()
+_short_lived: ContextVar[list[DataFrame]] = ContextVar("short_lived")
 
 
-def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A new path on shared storage. What is written there lasts until the application ends."""
+def _scratch_folder(spark: SparkSession) -> TransientFolder:
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not shared and not re.fullmatch(r"local(\[.*\])?", context.master):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
     owner = (context.applicationId, shared)
     with _lock:
-        if owner not in _application_folders:
-            folder = files.child(shared or _local_fallback(context.master), f"termweave-{uuid4().hex}")
-            files.make_transient_folder(spark, folder)
-            _application_folders[owner] = folder
-    return files.child(_application_folders[owner], f"{purpose}-{uuid4().hex}")
+        if owner not in _folders:
+            _folders[owner] = TransientFolder(spark, shared or tempfile.gettempdir())
+        return _folders[owner]
 
 
-def _local_fallback(master: str) -> str:
-    if not re.fullmatch(r"local(\[.*\])?", master):
-        raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    return tempfile.gettempdir()
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """A new path on shared storage. What is written there lasts until the application ends."""
+    return _scratch_folder(spark).new_path(purpose)
 
 
 def materialize(rows: DataFrame, session: SparkSession | None = None) -> DataFrame:
     """Compute `rows` once into a scratch table and return that table, read by `session` if given."""
     spark = session or rows.sparkSession
-    path = scratch_path(spark, "table")
+    folder = _scratch_folder(spark)
+    path = folder.new_path("table")
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _tables[table] = folder, path
+    _short_lived.get([]).append(table)
+    return table
 
 
 def materialize_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -59,3 +66,27 @@ def materialize_counted(rows: DataFrame, where: Column | None = None) -> tuple[D
     """Materialize `rows` and count them, or those that meet a condition, in the same pass."""
     table, measured = materialize_measured(rows, count=F.count("*") if where is None else F.count_if(where))
     return table, measured["count"]
+
+
+def scan_together(tables: list[DataFrame]) -> DataFrame:
+    """The union of scratch tables of one schema as a single scan, so that a plan doesn't grow with their number."""
+    return tables[0].sparkSession.read.schema(tables[0].schema).parquet(*(_tables[table][1] for table in tables))
+
+
+def discard(*tables: DataFrame) -> None:
+    """Free the storage of scratch tables that nothing reads any more. Other DataFrames are left alone."""
+    for table in tables:
+        if table in _tables:
+            folder, path = _tables.pop(table)
+            folder.release(path)
+
+
+@contextmanager
+def short_lived_tables() -> Iterator[None]:
+    """Discard, at the end of a block, the tables that this thread materialized within it."""
+    token = _short_lived.set([])
+    try:
+        yield
+    finally:
+        discard(*_short_lived.get())
+        _short_lived.reset(token)

@@ -55,7 +55,13 @@ def _read(spark: SparkSession, folder: str, datasets: Iterable[str]) -> dict[str
         if not files.exists(spark, path):
             raise InputError(f"The dataset {name} is missing: nothing at {path}")
         return spark.read.csv(
-            path, header=True, escape='"', multiLine=True, nullValue=_NO_SUCH_VALUE, enforceSchema=False, mode="FAILFAST"
+            path,
+            mode="FAILFAST",
+            header=True,
+            enforceSchema=False,
+            escape='"',
+            multiLine=True,
+            nullValue=_NO_SUCH_VALUE,
         )
 
     return for_each(spark, datasets, read)

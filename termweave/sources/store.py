@@ -91,6 +91,10 @@ class TableStore:
         manifest["progress"].update(progress or {})
         files.write_text(self.spark, self._manifest_path(manifest["commit"] % 2), json.dumps(manifest))
 
+    def compact(self, table: str) -> None:
+        """Rewrite a table that has gathered many appended batches as a single copy."""
+        self.commit(Changes(replace={table: self.read(table)}))
+
     def empty_previous_copies(self) -> None:
         """Overwrite the replaced copy of each table with no rows. DataFrames opened earlier become invalid."""
         entries = self._manifest()["tables"]

@@ -34,7 +34,11 @@ def ingested_line_counts(store: TableStore) -> DataFrame:
     stored = store.tables()
     nothing = store.spark.sql("SELECT '' AS file_name, '' AS reason LIMIT 0")
     lines = [store.read(QUARANTINE, default=nothing).selectExpr("file_name", "reason AS status")]
-    loaded = {name: store.read(table).selectExpr("'loaded' AS status") for name, table in TABLE_FILES.items() if table in stored}
+    loaded = {
+        name: store.read(table).selectExpr("'loaded' AS status")
+        for name, table in TABLE_FILES.items()
+        if table in stored
+    }
     if loaded:
         lines.append(union_named(loaded, "file_name"))
     return union_all(lines).groupBy("file_name", "status").agg(F.count("*").alias("line_count"))

@@ -19,6 +19,12 @@ WAITING_LINKS = "waiting_links"
 _ARRIVED_CONCEPTS = "arrived_concepts"
 
 
+def _judged(edges: DataFrame, concepts: DataFrame, store: TableStore) -> DataFrame:
+    """A batch of edges `with_missing_end`. Only the concepts that it names are shuffled, not all of them."""
+    ends = edges.selectExpr("stack(2, src, dst) AS concept_id").distinct()
+    return materialize(with_missing_end(edges, between_concepts(concepts, ends, ["concept_id"])), store.spark)
+
+
 def load_edges(
     relationships: DataFrame, ancestors: DataFrame, concepts: DataFrame, store: TableStore, interval: str | None = None
 ) -> StreamingQuery:
@@ -29,7 +35,7 @@ def load_edges(
     families = {"semantic_edges": semantic_candidates(relationships), "ancestor_edges": ancestor_candidates(ancestors)}
 
     def changes_for(batch: DataFrame) -> Changes:
-        judged = materialize(with_missing_end(batch, concepts), store.spark)
+        judged = _judged(batch, concepts, store)
         kept = {
             table: judged.where(f"reason IS NULL AND graph_table = '{table}'").select(edges.columns)
             for table, edges in families.items()
@@ -60,10 +66,12 @@ def hold_links_for_their_ends(
         batch = materialize(batch, store.spark)
         first_seen = batch.dropna(subset="concept_id").groupBy("concept_id").agg(F.min("released_at").alias("since"))
         new_concepts = first_seen.join(loaded, "concept_id", "anti")
-        existing = union_all([loaded, store.read(_ARRIVED_CONCEPTS, default=loaded.limit(0)), batch.select("concept_id")])
+        existing = union_all(
+            [loaded, store.read(_ARRIVED_CONCEPTS, default=loaded.limit(0)), batch.select("concept_id")]
+        )
         new_links = batch.dropna(subset="revision_id").select(links.columns)
         candidates = new_links.unionByName(store.read(WAITING_LINKS, default=new_links.limit(0)))
-        judged = materialize(with_missing_end(candidates, existing))
+        judged = _judged(candidates, existing, store)
         return Changes(
             append={_ARRIVED_CONCEPTS: new_concepts, READY_LINKS: judged.where("reason IS NULL").drop("reason")},
             replace={WAITING_LINKS: judged.where("reason IS NOT NULL").drop("reason")},
@@ -79,12 +87,15 @@ def link_readiness(store: TableStore) -> DataFrame:
     """
     ready, waiting, arrived = store.read_together([READY_LINKS, WAITING_LINKS, _ARRIVED_CONCEPTS]).values()
     for end in ("src", "dst"):
-        ready = skew_join(ready, arrived.groupBy("concept_id").agg(F.min("since").alias(f"{end}_since")), {end: "concept_id"}, "left")
+        ready = skew_join(
+            ready, arrived.groupBy("concept_id").agg(F.min("since").alias(f"{end}_since")), {end: "concept_id"}, "left"
+        )
     ready = ready.select(*VERSION, "src", "dst", F.greatest("released_at", "src_since", "dst_since").alias("ready_at"))
     return union_all([ready, waiting]).selectExpr(
         "revision_id",
         "src AS concept_id_1",
         "dst AS concept_id_2",
-        "CASE WHEN ready_at IS NULL THEN 'orphan' WHEN ready_at = released_at THEN 'immediate' ELSE 'waited' END AS status",
+        """CASE WHEN ready_at IS NULL THEN 'orphan'
+                WHEN ready_at = released_at THEN 'immediate' ELSE 'waited' END AS status""",
         "ready_at",
     )

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from termweave.runtime import files
+from termweave.runtime.scratch import short_lived_tables
+from termweave.runtime.session import unless_configured
 from termweave.schemas import SCHEMAS, InputError
 from termweave.sources.parquet import table_path
 from termweave.sources.store import Changes, TableStore
@@ -15,6 +17,14 @@ from termweave.sources.store import Changes, TableStore
 # Input that a micro-batch takes per core of the cluster, unless it is limited by a number of files.
 _BATCH_BYTES_PER_CORE = 256 << 20
 
+# The ids that a stream has seen are kept for good, so they belong on disk and not on the executors' heaps.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """A source table as a stream: the files that it has now, and those that are added to it later."""
@@ -46,11 +56,14 @@ def stream_into(
 
     def commit(batch: DataFrame, batch_id: int) -> None:
         if batch_id > store.progress(name):
-            store.commit(changes_for(batch), progress={name: batch_id})
+            with short_lived_tables():
+                store.commit(changes_for(batch), progress={name: batch_id})
         else:
             # Stateful operators advance only when the batch is computed.
             batch.write.format("noop").mode("append").save()
 
     writer = rows.writeStream.outputMode(output_mode).foreachBatch(commit)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    return writer.option("checkpointLocation", files.child(store.location, "checkpoints", name)).start()
+    # A stream copies the session's settings when it starts.
+    with unless_configured(store.spark, _STATE_SETTINGS):
+        return writer.option("checkpointLocation", files.child(store.location, "checkpoints", name)).start()

@@ -24,7 +24,8 @@ _ASKED_KEY = (
     """CASE WHEN concept_id IS NOT NULL THEN 'id' WHEN concept_code IS NOT NULL THEN 'code'
             WHEN concept_name IS NOT NULL THEN 'name' ELSE 'none' END AS matched_by""",
     "coalesce(CAST(concept_id AS STRING), concept_code, concept_name) AS value",
-    "coalesce(IF(concept_id IS NULL AND concept_code IS NOT NULL, concat('in ', vocabulary_id), NULL), 'anywhere') AS scope",
+    """IF(concept_id IS NULL AND concept_code IS NOT NULL AND vocabulary_id IS NOT NULL,
+          concat('in ', vocabulary_id), 'anywhere') AS scope""",
 )
 _OFFERED_KEYS = """stack(4,
     'id', CAST(concept_id AS STRING), 'anywhere',
@@ -35,7 +36,9 @@ _OFFERED_KEYS = """stack(4,
 _CODE = ["vocabulary_id", "concept_code"]
 
 
-def resolve_lookups(lookups: DataFrame, concepts: DataFrame, store: TableStore, interval: str | None = None) -> StreamingQuery:
+def resolve_lookups(
+    lookups: DataFrame, concepts: DataFrame, store: TableStore, interval: str | None = None
+) -> StreamingQuery:
     """Append one answer per lookup to `ANSWERS`: what it was `matched_by`, the `match_count` and the `matched_id`.
 
     An id goes before a code, and a code before a name. A code must agree in its vocabulary if one is given.
@@ -43,16 +46,28 @@ def resolve_lookups(lookups: DataFrame, concepts: DataFrame, store: TableStore,
 
     def changes_for(batch: DataFrame) -> Changes:
         batch = materialize(batch, store.spark)
-        offered = skew_join(concepts.selectExpr("concept_id", _OFFERED_KEYS), batch.select(_KEY).distinct(), _KEY, "semi")
-        matches = offered.distinct().groupBy(_KEY).agg(F.count("*").alias("matches"), F.min("concept_id").alias("matched_id"))
+        offered = skew_join(
+            concepts.selectExpr("concept_id", _OFFERED_KEYS), batch.select(_KEY).distinct(), _KEY, "semi"
+        )
+        matches = offered.distinct().groupBy(_KEY).agg(
+            F.count("*").alias("matches"), F.min("concept_id").alias("matched_id")
+        )
         answers = skew_join(batch, matches, _KEY, "left")
-        return Changes(append={ANSWERS: answers.selectExpr("lookup_id", "matched_by", "coalesce(matches, 0) AS match_count", "matched_id")})
+        return Changes(
+            append={
+                ANSWERS: answers.selectExpr(
+                    "lookup_id", "matched_by", "coalesce(matches, 0) AS match_count", "matched_id"
+                )
+            }
+        )
 
     first_deliveries = lookups.selectExpr("lookup_id", *_ASKED_KEY).dropDuplicates(["lookup_id"])
     return stream_into(store, ANSWERS, first_deliveries, changes_for, interval)
 
 
-def count_daily_misses(lookups: DataFrame, concepts: DataFrame, store: TableStore, interval: str | None = None) -> StreamingQuery:
+def count_daily_misses(
+    lookups: DataFrame, concepts: DataFrame, store: TableStore, interval: str | None = None
+) -> StreamingQuery:
     """Keep `DAILY_MISSES` current: per `request_day` and vocabulary, the lookups by code and those that found nothing.
 
     A late lookup corrects its own day, however long ago that was.
@@ -64,8 +79,12 @@ def count_daily_misses(lookups: DataFrame, concepts: DataFrame, store: TableStor
         outcomes = skew_join(asked, known.withColumn("found", F.lit(True)), _CODE, "left").selectExpr(
             "request_day", "vocabulary_id", "1L AS lookup_count", "IF(found, 0L, 1L) AS miss_count"
         )
-        days = outcomes.unionByName(store.read(DAILY_MISSES, default=outcomes.limit(0))).groupBy("request_day", "vocabulary_id")
-        return Changes(replace={DAILY_MISSES: days.agg(*(F.sum(name).alias(name) for name in ("lookup_count", "miss_count")))})
+        days = outcomes.unionByName(store.read(DAILY_MISSES, default=outcomes.limit(0))).groupBy(
+            "request_day", "vocabulary_id"
+        )
+        return Changes(
+            replace={DAILY_MISSES: days.agg(*(F.sum(name).alias(name) for name in ("lookup_count", "miss_count")))}
+        )
 
     by_code = lookups.dropna(subset=_CODE).selectExpr("lookup_id", "CAST(requested_at AS DATE) AS request_day", *_CODE)
     return stream_into(store, DAILY_MISSES, by_code.dropDuplicates(["lookup_id"]), changes_for, interval)

@@ -26,7 +26,9 @@ def count_nodes(concepts: DataFrame, store: TableStore, interval: str | None = N
     """
     labelled = concepts.select("concept_id", "domain_id", "standard_concept").dropDuplicates(["concept_id"])
     counts = labelled.groupBy(label_combination(concept_labels()).alias("labels")).agg(F.count("*").alias("node_count"))
-    return stream_into(store, NODE_COUNTS, counts, lambda batch: Changes(replace={NODE_COUNTS: batch}), interval, "complete")
+    return stream_into(
+        store, NODE_COUNTS, counts, lambda batch: Changes(replace={NODE_COUNTS: batch}), interval, "complete"
+    )
 
 
 def current_nodes(store: TableStore) -> UpsertTable:
@@ -34,7 +36,9 @@ def current_nodes(store: TableStore) -> UpsertTable:
     return UpsertTable(store, "current_nodes", ["concept_id"], VERSION)
 
 
-def upsert_nodes(revisions: DataFrame, concepts: DataFrame, store: TableStore, interval: str | None = None) -> StreamingQuery:
+def upsert_nodes(
+    revisions: DataFrame, concepts: DataFrame, store: TableStore, interval: str | None = None
+) -> StreamingQuery:
     """Keep `current_nodes` and their labels current from late and repeated revisions, starting from `concepts`."""
 
     def as_nodes(rows: DataFrame) -> DataFrame:
@@ -51,7 +55,9 @@ def current_synonyms(store: TableStore) -> UpsertTable:
     return UpsertTable(store, "synonym_lists", ["concept_id"], ["folded_in"])
 
 
-def fold_synonyms(synonyms: DataFrame, concepts: DataFrame, store: TableStore, interval: str | None = None) -> StreamingQuery:
+def fold_synonyms(
+    synonyms: DataFrame, concepts: DataFrame, store: TableStore, interval: str | None = None
+) -> StreamingQuery:
     """Keep the synonym lists of the known `concepts` current. A batch writes only the lists that it extends."""
     table = current_synonyms(store)
 

@@ -11,8 +11,8 @@ from termweave.sources.download import TABLE_FILES
 
 BLANKS = ["", " ", "  padded  ", "NA", "None", "null", "\\N", "007"]
 PUNCTUATED = ['say "x", twice', '"', "back\\slash\\", "#1", "a|b", "|", "|edge|", "tab\there"]
-LINE_BREAKS = ["two\nlines", "two\r\nlines", "two\rlines", "two lines"]
-NON_ASCII = ["Ménière", "Ménière", "MÉNIÈRE", "Kelvin", "kelvin", "Ａ wide", "\U0001f9ea vial"]
+LINE_BREAKS = ["two\nlines", "two\r\nlines", "two\rlines", "two\u2028lines"]
+NON_ASCII = ["Ménière", "Me\u0301nière", "MÉNIÈRE", "\u212aelvin", "kelvin", "Ａ wide", "\U0001f9ea vial"]
 ODD_TEXTS = BLANKS + PUNCTUATED + LINE_BREAKS + NON_ASCII
 
 _WORDS = ["mild", "Mild", "fever", "fevers", "rash", "of", "quorvitis", "zendrafen", "500", "MG", "tablet"]
@@ -29,9 +29,16 @@ _REVERSES = {
     "In module": "Module of",
     "Has shape (OSK)": "Has__unit",
 }
-_TYPES = [*_REVERSES, *["Has kind", "Resolves to", "Superseded by"] * 3, "resolves to", "has-ancestor", "in domain", "--"]
+_TYPES = [
+    *_REVERSES,
+    *["Has kind", "Resolves to", "Superseded by"] * 3,
+    "resolves to",
+    "has-ancestor",
+    "in domain",
+    "--",
+]
 _DAYS = [date(1970, 1, 1), date(2005, 3, 1), date(2020, 1, 1), date(2025, 12, 31), date(2099, 12, 31), date(2100, 1, 1)]
-_BAD_FIELDS = ["", "x", "-1", "+1", " 1", "1.5", "1 ", "١", "9" * 19, "20230229", "00000101", "2020-01-01"]
+_BAD_FIELDS = ["", "x", "-1", "+1", " 1", "1.5", "1\u2028", "\u0661", "9" * 19, "20230229", "00000101", "2020-01-01"]
 
 
 def odd_vocabulary(seed: int, concepts: int = 60) -> dict[str, list[tuple]]:
@@ -56,7 +63,16 @@ def odd_vocabulary(seed: int, concepts: int = 60) -> dict[str, list[tuple]]:
         domain = pick([*_LISTED_DOMAINS, "Ailment", "Ailment", "ailment", "unit OF measure", "Hygiène"])
         vocabulary = pick([*_LISTED_VOCABULARIES, "KDX9", "KDX10", "kdx9"])
         standard = pick(["S", "S", "S", "S", None, None, None, "C", "s", ""])
-        return (concept_id, text(), domain, vocabulary, pick(["Disorder", "Act", "act "]), standard, code(), *validity())
+        return (
+            concept_id,
+            text(),
+            domain,
+            vocabulary,
+            pick(["Disorder", "Act", "act "]),
+            standard,
+            code(),
+            *validity(),
+        )
 
     def link() -> tuple:
         start = pick(any_id)
@@ -68,7 +84,9 @@ def odd_vocabulary(seed: int, concepts: int = 60) -> dict[str, list[tuple]]:
 
     def revisions(rows: list[tuple]) -> list[tuple]:
         kinds = ["upsert", "upsert", "upsert", "delete", "DELETE"]
-        return with_repeats([(number, pick(releases), pick(kinds), *row) for number, row in enumerate(rng.sample(rows, len(rows)))])
+        return with_repeats(
+            [(number, pick(releases), pick(kinds), *row) for number, row in enumerate(rng.sample(rows, len(rows)))]
+        )
 
     def lookup(number: int) -> tuple:
         name = pick(concept_rows)[1]
@@ -90,13 +108,24 @@ def odd_vocabulary(seed: int, concepts: int = 60) -> dict[str, list[tuple]]:
             [(pick(any_id), pick(any_id), rng.randint(0, 3), rng.randint(0, 5)) for _ in range(3 * concepts)]
         ),
         "concept_domain": [(domain, text(), pick(any_id)) for domain in _LISTED_DOMAINS],
-        "vocabulary": [(name, text(), pick([None, text()]), pick([None, ""]), pick(any_id)) for name in _LISTED_VOCABULARIES],
+        "vocabulary": [
+            (name, text(), pick([None, text()]), pick([None, ""]), pick(any_id)) for name in _LISTED_VOCABULARIES
+        ],
         "concept_class": [("Disorder", "Disorder", 1), ("Act", "Act", 9002)],
         "relationship_type": [
-            (kind, kind, "N", "Y" if kind == "Has kind" else "N", reverse, pick(any_id)) for kind, reverse in _REVERSES.items()
+            (
+                kind,
+                kind,
+                "N",
+                "Y" if kind == "Has kind" else "N",
+                reverse,
+                pick(any_id),
+            ) for kind, reverse in _REVERSES.items()
         ],
         "concept_revision": revisions([concept(pick(any_id)) for _ in range(concepts)] + concept_rows[:15] * 2),
-        "relationship_revision": revisions([link() for _ in range(concepts)] + [(*row[:3], *validity()) for row in links[:25] * 2]),
+        "relationship_revision": revisions(
+            [link() for _ in range(concepts)] + [(*row[:3], *validity()) for row in links[:25] * 2]
+        ),
         "concept_lookup": with_repeats([lookup(number) for number in range(2 * concepts)]),
     }
     return {**tables, "download_line": _download(rng, {**tables, "drug_strength": [("1", None, "0.5", '"')] * 2})}

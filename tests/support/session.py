@@ -12,7 +12,11 @@ from termweave.runtime.session import build_session
 
 def local_session() -> SparkSession:
     """A quiet local session."""
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false", "spark.driver.memory": "4g"}
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.driver.memory": "4g",
+    }
     spark = build_session("local[*]", settings)
     spark.sparkContext.setLogLevel("OFF")
     return spark

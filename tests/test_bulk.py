@@ -50,8 +50,14 @@ def parts(paths: list[str]) -> list[tuple[str, list[list[str]]]]:
 
 def test_files_hold_the_expected_records(spark, staging, tmp_path):
     written = export_bulk(spark, staging, tmp_path)
-    lines = {dataset: [",".join(line) for line in lines] for dataset, lines in parts(written.node_files + written.edge_files)}
-    assert lines["nodes_domain"] == [":ID,domain_name,domain_concept_id,:LABEL", "Drug,Drug,1,Domain", "Condition,NA,2,Domain"]
+    lines = {
+        dataset: [",".join(line) for line in lines] for dataset, lines in parts(written.node_files + written.edge_files)
+    }
+    assert lines["nodes_domain"] == [
+        ":ID,domain_name,domain_concept_id,:LABEL",
+        "Drug,Drug,1,Domain",
+        "Condition,NA,2,Domain",
+    ]
     assert lines["nodes_vocabulary"][2] == "SNOMED,SNOMED,,None,102,Vocabulary"
     assert lines["nodes_concept"][1:] == [
         "1001,Aspirin,A1,S,,2000-01-01,2099-12-31,acetylsalicylic acid,Concept;Drug;Standard",
@@ -61,7 +67,10 @@ def test_files_hold_the_expected_records(spark, staging, tmp_path):
     assert lines["rels_in_domain"][3] == "1003,Drug/Device,IN_DOMAIN"
     assert lines["rels_from_vocabulary"][:2] == [":START_ID,:END_ID,:TYPE", "1001,RxNorm,FROM_VOCABULARY"]
     assert lines["rels_semantic"][2:] == ["1003,1001,2000-01-01,2099-12-31,,MAPS_TO", "1003,9,2000-01-01,2099-12-31,,"]
-    assert lines["rels_ancestor"] == [":START_ID,:END_ID,min_levels:int,max_levels:int,:TYPE", "1001,1003,1,2,HAS_ANCESTOR"]
+    assert lines["rels_ancestor"] == [
+        ":START_ID,:END_ID,min_levels:int,max_levels:int,:TYPE",
+        "1001,1003,1,2,HAS_ANCESTOR",
+    ]
 
 
 def test_second_run_leaves_only_its_own_chunks_each_with_a_header(spark, staging, tmp_path):

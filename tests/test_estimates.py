@@ -19,8 +19,12 @@ def folder(request, folders) -> str:
 
 
 def test_cardinalities_are_within_five_percent(spark, folder):
-    counts = "count(*), count(DISTINCT concept_id_1), count(DISTINCT concept_id_2), count(DISTINCT (concept_id_1, concept_id_2))"
-    _, exact = run_sql(folder, f"SELECT {sql.REL_TYPE}, {counts} FROM concept_relationship GROUP BY 1")
+    _, exact = run_sql(
+        folder,
+        f"""SELECT {sql.REL_TYPE}, count(*), count(DISTINCT concept_id_1), count(DISTINCT concept_id_2),
+                   count(DISTINCT (concept_id_1, concept_id_2))
+            FROM concept_relationship GROUP BY 1""",
+    )
     estimates = statistics.approx_edge_cardinalities(spark, folder).collect()
     for estimate, truth in zip(sorted(estimates), sorted(exact), strict=True):
         assert estimate[:2] == truth[:2]
@@ -28,7 +32,9 @@ def test_cardinalities_are_within_five_percent(spark, folder):
 
 
 def test_cardinalities_hold_beyond_the_size_of_a_sketch(spark):
-    links = spark.range(600_000).selectExpr("id % 200000 AS concept_id_1", "id % 3 AS concept_id_2", "'a' AS relationship_id")
+    links = spark.range(600_000).selectExpr(
+        "id % 200000 AS concept_id_1", "id % 3 AS concept_id_2", "'a' AS relationship_id"
+    )
     assert edge_cardinalities(links).first()[1:] == pytest.approx((600_000, 200_000, 3, 600_000), rel=0.03)
 
 
@@ -41,7 +47,9 @@ def test_degree_quantiles_are_within_one_point_of_rank(spark, folder):
                 GROUP BY vocabulary_id, concept_id) GROUP BY vocabulary_id""",
     )
     rows = statistics.approx_degree_quantiles(spark, folder).collect()
-    assert bag([row[:2] for row in rows]) == bag([(name, percentile) for name, _ in exact for percentile in (50, 90, 99)])
+    assert bag([row[:2] for row in rows]) == bag(
+        [(name, percentile) for name, _ in exact for percentile in (50, 90, 99)]
+    )
     for vocabulary, percentile, degree, count, largest in rows:
         degrees = dict(exact)[vocabulary]
         assert degree in degrees and (count, largest) == (len(degrees), max(degrees))
@@ -51,7 +59,10 @@ def test_degree_quantiles_are_within_one_point_of_rank(spark, folder):
 
 def test_heavy_targets_are_all_found_and_no_light_one(spark, folder):
     rows = statistics.approx_heavy_targets(spark, folder).collect()
-    targets = {"semantic": "concept_id_2 FROM concept_relationship", "ancestor": "ancestor_concept_id FROM concept_ancestor"}
+    targets = {
+        "semantic": "concept_id_2 FROM concept_relationship",
+        "ancestor": "ancestor_concept_id FROM concept_ancestor",
+    }
     for family, column in targets.items():
         counts = Counter(target for (target,) in run_sql(folder, f"SELECT {column}")[1])
         total, reported = counts.total(), {row.concept_id: row for row in rows if row.family == family}
@@ -62,7 +73,9 @@ def test_heavy_targets_are_all_found_and_no_light_one(spark, folder):
 
 
 def test_heavy_ids_stand_out_among_more_ids_than_the_sketch_holds(spark):
-    ids = spark.range(0, 600_000, 1, 3).selectExpr("CASE WHEN id % 3 = 0 THEN -1 WHEN id % 150 = 1 THEN -2 ELSE id END AS target")
+    ids = spark.range(0, 600_000, 1, 3).selectExpr(
+        "CASE WHEN id % 3 = 0 THEN -1 WHEN id % 150 = 1 THEN -2 ELSE id END AS target"
+    )
     with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         found = {row.concept_id: row.estimated_rows for row in heavy_ids(ids, "target").collect()}
     assert found == pytest.approx({-1: 200_000, -2: 4_000}, abs=600)

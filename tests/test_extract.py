@@ -18,7 +18,11 @@ from tests.support.tables import THREE_CONCEPTS, concept, frame
 
 
 @settings(max_examples=5, deadline=None)
-@given(st.lists(st.text(st.sampled_from('",\\\n\r #\x00\x01﻿') | st.characters(codec="utf-8")), min_size=50, max_size=90))
+@given(
+    st.lists(
+        st.text(st.sampled_from('",\\\n\r #\x00\x01\ufeff') | st.characters(codec="utf-8")), min_size=50, max_size=90
+    )
+)
 def test_any_text_survives_staging(spark, folders, texts):
     rows = [(text, "middle", text, None, text) for text in [*texts, *ODD_TEXTS, None]]
     vocabularies = frame(spark, rows, ", ".join(f"{name} string" for name in SCHEMAS["vocabulary"].names))
@@ -51,7 +55,9 @@ def test_further_domain_columns_pass_through(spark, odd_source, tmp_path):
 
 def test_missing_column_fails_before_anything_is_written(odd_source, tmp_path):
     with pytest.raises(InputError, match="concept_ancestor lacks .* max_levels_of_separation"):
-        extract(odd_source.replace(concept_ancestor=odd_source.concept_ancestor.drop("max_levels_of_separation")), tmp_path)
+        extract(
+            odd_source.replace(concept_ancestor=odd_source.concept_ancestor.drop("max_levels_of_separation")), tmp_path
+        )
     assert list(tmp_path.iterdir()) == []
 
 

@@ -97,7 +97,9 @@ def test_closure_has_the_longest_distances_without_cycles(spark):
 
 
 def test_search_goes_on_to_the_end_of_a_long_chain(source_of):
-    source = source_of(concept=map(concept, range(30)), concept_relationship=[link(*ends, "next") for ends in pairwise(range(30))])
+    source = source_of(
+        concept=map(concept, range(30)), concept_relationship=[link(*ends, "next") for ends in pairwise(range(30))]
+    )
     expected = [(number, number, number - 1 if number else None) for number in range(30)]
     assert bag(traversal.shortest_paths_from(source, 0)) == bag(expected)
     assert traversal.shortest_paths_from(source, 99).isEmpty()
@@ -112,7 +114,9 @@ def test_replacements_are_followed_along_a_long_chain_and_into_a_cycle(source_of
     )
     expected = [(number, "resolved", 300, 300 - number) for number in range(300)]
     expected += [(number, "cycle", None, None) for number in range(400, 450)]
-    assert bag(traversal.replacement_chains(source)) == bag([*expected, (500, "dead_end", 501, 1), (501, "dead_end", 501, 0)])
+    assert bag(traversal.replacement_chains(source)) == bag(
+        [*expected, (500, "dead_end", 501, 1), (501, "dead_end", 501, 0)]
+    )
 
 
 @pytest.mark.parametrize("iterations", [0, 1, 7])
@@ -138,7 +142,9 @@ def test_communities_recover_loosely_joined_cliques(spark):
 
 def test_communities_are_modular_and_repeatable(spark, folders):
     rows = concept_communities(spark, folders["medium"]).collect()
-    with configured(spark, {"spark.sql.shuffle.partitions": "3", "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with configured(
+        spark, {"spark.sql.shuffle.partitions": "3", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    ):
         assert bag(concept_communities(spark, folders["medium"])) == bag(rows)
     _, links = run_sql(
         folders["medium"],

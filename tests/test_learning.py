@@ -60,7 +60,9 @@ def test_models_cope_with_one_training_row_or_none(source_of, other_id, domain,
         concept_relationship=[link(5, other_id, "Akin to"), link(5, 5, "unlisted")],
         relationship_type=[("Akin to", "Akin to", "N", "N", "Akin to", 0)],
     )
-    assert [row.predicted_domain for row in predict_domains(tiny.concept, tiny.concept_domain).collect()] == [domain] * 2
+    assert [
+        row.predicted_domain for row in predict_domains(tiny.concept, tiny.concept_domain).collect()
+    ] == [domain] * 2
     assert [row.predicted_type for row in predict_link_types(tiny).collect()] == [link_type] * 2
 
 
@@ -79,7 +81,9 @@ def test_type_model_answers_every_link_by_its_ends_alone(folders, odd_source):
     assert len(answers) == len({row[:2] for row in rows})
 
     hidden = F.expr("IF(greatest(concept_id_1, concept_id_2) % 5 = 0, 'Akin to', relationship_id)")
-    relabelled = odd_source.replace(concept_relationship=odd_source.concept_relationship.withColumn("relationship_id", hidden))
+    relabelled = odd_source.replace(
+        concept_relationship=odd_source.concept_relationship.withColumn("relationship_id", hidden)
+    )
     assert {(*row[:2], row.predicted_type) for row in predict_link_types(relabelled).collect()} == answers
 
 
@@ -92,7 +96,9 @@ def test_most_held_out_sources_get_a_true_target(source):
 
 
 def test_suggestions_are_ranked_targets_and_ignore_held_out_links(odd_source):
-    rows, concepts = suggest_mappings(odd_source).collect(), {row.concept_id: row for row in odd_source.concept.collect()}
+    rows, concepts = suggest_mappings(odd_source).collect(), {
+        row.concept_id: row for row in odd_source.concept.collect()
+    }
     ranked = defaultdict(list)
     for row in sorted(rows):
         ranked[row.concept_id].append(row)
@@ -103,7 +109,9 @@ def test_suggestions_are_ranked_targets_and_ignore_held_out_links(odd_source):
         assert list(scores) == sorted(filter(math.isfinite, scores), reverse=True)
 
     hidden = [number for number, row in concepts.items() if row.standard_concept is None and number % 5 == 0]
-    others = odd_source.concept_relationship.where(~F.col("concept_id_1").isin(hidden) & ~F.col("concept_id_2").isin(hidden))
+    others = odd_source.concept_relationship.where(
+        ~F.col("concept_id_1").isin(hidden) & ~F.col("concept_id_2").isin(hidden)
+    )
     assert rows and bag(suggest_mappings(odd_source.replace(concept_relationship=others))) == bag(rows)
 
 
@@ -115,19 +123,27 @@ def test_links_hidden_in_one_direction_or_both_are_proposed_again(source):
     assert not proposed & set(bag(shown.select(*LINK_KEY)))
     assert len(proposed) < 0.15 * shown.count()
     for hiding, least_recall in ((one_way, 0.75), (both_ways, 0.6)):
-        hidden = source.concept_relationship.where(hiding).where("invalid_reason IS NULL AND concept_id_1 <> concept_id_2")
+        hidden = source.concept_relationship.where(hiding).where(
+            "invalid_reason IS NULL AND concept_id_1 <> concept_id_2"
+        )
         assert mean(triple in proposed for triple in bag(hidden.select(*LINK_KEY))) > least_recall
 
 
 def test_proposal_names_its_rule_and_spares_withdrawn_links(source_of):
-    links = [link(0, child, "Has kind") for child in range(1, 21)] + [link(child, 0, "Kind of") for child in range(3, 21)]
-    family = source_of(concept=map(concept, range(21)), concept_relationship=[*links, link(2, 0, "Kind of", invalid="D")])
+    links = [link(0, child, "Has kind") for child in range(1, 21)] + [
+        link(child, 0, "Kind of") for child in range(3, 21)
+    ]
+    family = source_of(
+        concept=map(concept, range(21)), concept_relationship=[*links, link(2, 0, "Kind of", invalid="D")]
+    )
     assert bag(propose_links(family)) == bag([(1, 1, 0, "Kind of", 18 / 25, "reverse of Has kind")])
 
 
 def test_embeddings_place_the_ends_of_hidden_links_close_together(source):
     hiding = F.expr("pmod(hash(concept_id_1 + concept_id_2), 10) = 0 AND concept_id_1 <> concept_id_2")
-    shown, hidden = (source.replace(concept_relationship=source.concept_relationship.where(part)) for part in (~hiding, hiding))
+    shown, hidden = (
+        source.replace(concept_relationship=source.concept_relationship.where(part)) for part in (~hiding, hiding)
+    )
     vectors = {concept_id: np.array(vector) for concept_id, vector in embed_concepts(shown).collect()}
     rng, ids = random.Random(0), sorted(vectors)
     pairs = concept_links(hidden, "Akin to", "Kind of", "Has site").collect()

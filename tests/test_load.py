@@ -152,7 +152,10 @@ def test_layout_is_repeatable_and_keeps_every_row_and_property(spark, odd_source
 
 
 def test_layout_lets_lookups_skip_files(spark, source_of, tmp_path):
-    rows = [concept(number, standard="S" if number % 2 else None, code=f"{number * 7919 % 4001:04}") for number in range(4000)]
+    rows = [
+        concept(number, standard="S" if number % 2 else None, code=f"{number * 7919 % 4001:04}")
+        for number in range(4000)
+    ]
     load_source(source_of(concept=rows), tmp_path)
     with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         nodes = lay_out_graph(spark, tmp_path).concept_nodes

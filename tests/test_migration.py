@@ -18,7 +18,10 @@ from tests.support.comparing import bag, contents
 from tests.support.tables import THREE_CONCEPTS, concept
 
 # Made-up lines; all but the good ones are broken on purpose.
-GOOD_LINES = ['007\t"unmatched\tAilment\tVOC\tClass\t\t007\t20000229\t20991231\t', "8\t NA \tAilment\tVOC\tClass\tS\tx\t19700101\t20991231\tD"]
+GOOD_LINES = [
+    '007\t"unmatched\tAilment\tVOC\tClass\t\t007\t20000229\t20991231\t',
+    "8\t NA \tAilment\tVOC\tClass\tS\tx\t19700101\t20991231\tD",
+]
 WRONG_COUNT = [GOOD_LINES[0] + "\t", "9\tshort", " "]
 BAD_VALUES = [
     GOOD_LINES[0].replace("20000229", "19000229"),
@@ -32,7 +35,9 @@ BAD_VALUES = [
 def download(tmp_path_factory) -> Path:
     folder, header = tmp_path_factory.mktemp("download"), "\t".join(CONCEPT.names)
     (folder / "CONCEPT.csv").write_text("\n".join([header, *GOOD_LINES, "", header, *WRONG_COUNT, *BAD_VALUES]))
-    (folder / "DOMAIN.csv").write_bytes("﻿domain_id\tdomain_name\tdomain_concept_id\r\nAilment\tAilment\t0\r\n".encode())
+    (folder / "DOMAIN.csv").write_bytes(
+        "\ufeffdomain_id\tdomain_name\tdomain_concept_id\r\nAilment\tAilment\t0\r\n".encode()
+    )
     (folder / "CONCEPT_ANCESTOR.csv").write_text("7\t8\t1\t1\n7\t9\t1\t1\n")
     (folder / "notes.txt").write_text("not a table")
     return folder

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import re
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,7 +15,7 @@ from termweave.operators.combining import skew_join, tiled_join
 from termweave.operators.grouping import count_with_smallest, top_per_group
 from termweave.plans.extract import extract
 from termweave.queries import statistics
-from termweave.runtime.scratch import materialize, scratch_path
+from termweave.runtime.scratch import discard, materialize, scratch_path, short_lived_tables
 from termweave.sources.csv_datasets import read_staging
 from tests.support.comparing import bag
 from tests.support.session import configured, final_plan
@@ -40,7 +42,8 @@ def test_hot_key_is_split_even_between_aggregates_on_that_key(spark, how, key_ty
     other = rows.where("value < 60000").groupBy("key").count()
 
     def total(joined):
-        return joined.groupBy("key").agg(F.sum("value").alias("sum")).agg(F.sum("sum"), F.count("*"))
+        checksums = joined.groupBy("key").agg(F.sum(F.hash(*joined.columns)).alias("checksum"))
+        return checksums.agg(F.sum("checksum"), F.count("*"))
 
     with configured(spark, AS_IF_LARGE):
         split = total(skew_join(rows, other, "key", how))
@@ -48,6 +51,13 @@ def test_hot_key_is_split_even_between_aggregates_on_that_key(spark, how, key_ty
         assert split.collect() == total(rows.join(other, "key", how)).collect()
 
 
+def test_hot_key_is_split_in_each_of_two_joins_on_it(spark):
+    keys = spark.range(60_000).toDF("key")
+    with configured(spark, AS_IF_LARGE):
+        joined = skew_join(skew_join(hot_rows(spark), keys, "key", "semi"), keys.selectExpr("key", "-key AS x"), "key")
+        assert final_plan(joined.selectExpr("sum(value + x)")).count("skew=true") == 2
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_skew_join_treats_nulls_like_a_plain_join(spark, how):
     keys = [(number, text) for number in (None, 0, -1, -(2**63)) for text in (None, "", "a")]
@@ -86,6 +96,16 @@ def test_intermediate_tables_go_to_the_configured_checkpoint_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir", "").removeprefix("file:") in path
 
 
+def test_only_scratch_tables_are_ever_discarded(spark, odd_source):
+    lasting = materialize(spark.range(3))
+    with short_lived_tables():
+        paths = [Path(urlparse(uri).path) for uri in materialize(lasting).inputFiles()]
+        assert all(path.exists() for path in paths)
+    assert not any(path.exists() for path in paths)
+    discard(odd_source.concept, lasting.select("id"))
+    assert lasting.count() == 3 and not odd_source.concept.isEmpty()
+
+
 def test_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", applicationId="application", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -58,7 +58,9 @@ def test_edit_distance_join_is_exact(spark, edits, crowd):
     queries, names = misspelled_names(60, seed=2), misspelled_names(90, seed=3)
     close = [pair for pair in product(queries, names) if at_most_apart(*pair, edits)]
     expected = {(*pair, next(d for d in range(edits + 1) if at_most_apart(*pair, d))) for pair in close}
-    assert set(bag(within_edit_distance(texts(spark, queries), texts(spark, names), edits, crowd).distinct())) == expected
+    assert set(
+        bag(within_edit_distance(texts(spark, queries), texts(spark, names), edits, crowd).distinct())
+    ) == expected
 
 
 @pytest.mark.parametrize("common", [0, 10])

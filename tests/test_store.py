@@ -34,7 +34,9 @@ def ids(store: TableStore, table: str) -> list[int]:
 def test_table_can_be_appended_to_and_replaced_from_itself(spark, store):
     store.commit(Changes(append={"t": spark.range(2)}))
     store.commit(Changes(append={"t": spark.range(1, 3)}))
-    assert ids(store, "t") == [0, 1, 1, 2]
+    assert (ids(store, "t"), store.appended_batches("t")) == ([0, 1, 1, 2], 1)
+    store.compact("t")
+    assert (ids(store, "t"), store.appended_batches("t")) == ([0, 1, 1, 2], 0)
     for _ in range(2):
         store.commit(Changes(replace={"t": store.read("t").selectExpr("id + 10 AS id")}))
     assert ids(store, "t") == [20, 21, 21, 22]
@@ -79,13 +81,17 @@ def test_stopped_merge_can_be_run_again(folders, odd_source, tmp_path):
     with pytest.raises(SparkRuntimeException):
         merge_concepts(odd_source.concept, [batches[0], failing], tmp_path)
     assert not merge_concepts(odd_source.concept, [], tmp_path).isEmpty()
-    assert_matches_sql(merge_concepts(odd_source.concept, batches, tmp_path), folders["odd"], MERGE_CONCEPT_REVISIONS_SQL)
+    assert_matches_sql(
+        merge_concepts(odd_source.concept, batches, tmp_path), folders["odd"], MERGE_CONCEPT_REVISIONS_SQL
+    )
 
 
 def test_refresh_in_any_order_equals_a_full_load_of_the_merged_tables(spark, folders, odd_source, tmp_path):
     merged = odd_source.replace(
         concept=frame(spark, run_sql(folders["odd"], MERGE_CONCEPT_REVISIONS_SQL)[1], CONCEPT),
-        concept_relationship=frame(spark, run_sql(folders["odd"], MERGE_RELATIONSHIP_REVISIONS_SQL)[1], CONCEPT_RELATIONSHIP),
+        concept_relationship=frame(
+            spark, run_sql(folders["odd"], MERGE_RELATIONSHIP_REVISIONS_SQL)[1], CONCEPT_RELATIONSHIP
+        ),
     )
     feeds = odd_source.concept_revision, odd_source.relationship_revision
     concept_batches, link_batches = (arrival_batches(feed, 3) for feed in feeds)

@@ -67,7 +67,9 @@ def test_state_advances_when_a_published_batch_is_replayed(spark, tmp_path, monk
 
 def test_running_stream_keeps_its_table_current(spark, tmp_path):
     folder, store = write_source(tmp_path / "source", concept=[concept(1)]), TableStore(spark, tmp_path / "store")
-    running = nodes.count_nodes(read_feed(spark, folder, "concept", files_per_batch=1), store, interval="100 milliseconds")
+    running = nodes.count_nodes(
+        read_feed(spark, folder, "concept", files_per_batch=1), store, interval="100 milliseconds"
+    )
     try:
         for count in (2, 3):
             add_file(folder, "concept", [concept(1), concept(count)])
