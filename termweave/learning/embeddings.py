@@ -10,27 +10,26 @@ from pyspark.sql import functions as F
 
 from termweave.model import Source
 from termweave.operators.combining import between_concepts, skew_join, union_all
-from termweave.operators.links import both_ways, valid_links
-from termweave.runtime.scratch import materialize
+from termweave.operators.grouping import with_group_totals
+from termweave.operators.links import both_ways, listed_parents, undirected, valid_links
+from termweave.runtime.scratch import materialize, scan_together
 
 
-def _weighted_pairs(source: Source) -> DataFrame:
-    """Each related pair once: a valid link has `weight` 1, an ancestor the less the further up it is."""
-    links = valid_links(source.concept_relationship).selectExpr("src", "dst", "1 AS distance")
-    ancestors = source.concept_ancestor.selectExpr(
-        "descendant_concept_id AS src",
-        "ancestor_concept_id AS dst",
-        "greatest(min_levels_of_separation, 1) AS distance",
-    )
-    pairs = between_concepts(links.unionByName(ancestors).where("src <> dst"), source.concept)
-    ends = [F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")]
-    return pairs.groupBy(*ends).agg(F.pow(F.min("distance"), -2).alias("weight"))
+def _arcs(source: Source) -> DataFrame:
+    """Valid links and listed parents in both directions, and each concept with itself.
+
+    An arc's `pull` is the weaker the more arcs its `dst` has, so that hubs don't make all vectors alike.
+    """
+    pairs = union_all([valid_links(source.concept_relationship), listed_parents(source.concept_ancestor)])
+    selves = source.distinct_concepts.selectExpr("concept_id AS src", "concept_id AS dst")
+    arcs = both_ways(between_concepts(undirected(pairs), source.concept)).unionByName(selves)
+    return with_group_totals(arcs, ["dst"], pull=F.pow(F.count("src"), -0.5))
 
 
-def _unit_length(vectors: DataFrame, axes: list[str], *kept: str) -> DataFrame:
+def _unit_length(vectors: DataFrame, axes: list[str]) -> DataFrame:
     norm = f"sqrt({' + '.join(f'{axis} * {axis}' for axis in axes)})"
     scaled = vectors.selectExpr("*", f"coalesce(try_divide(1D, {norm}), 0D) AS scale")
-    return scaled.selectExpr(*kept, *(f"CAST({axis} * scale AS FLOAT) AS {axis}" for axis in axes))
+    return scaled.selectExpr("concept_id", *(f"CAST({axis} * scale AS FLOAT) AS {axis}" for axis in axes))
 
 
 def embed_concepts(source: Source, dimensions: int = 32, hops: int = 3, seed: int = 0) -> DataFrame:
@@ -42,23 +41,19 @@ def embed_concepts(source: Source, dimensions: int = 32, hops: int = 3, seed: in
     if dimensions < 1 or hops < 1:
         raise ValueError("An embedding needs at least one dimension and one hop")
     axes = [f"x{axis}" for axis in range(dimensions)]
-    selves = source.distinct_concepts.selectExpr("concept_id AS src", "concept_id AS dst", "0.5D AS weight")
-    arcs = both_ways(materialize(_weighted_pairs(source).unionByName(selves)))
-    signs = [
-        f"getbit(xxhash64({seed}, {i // 64}, concept_id), {i % 64}) * 2 - 1 AS {axis}" for i, axis in enumerate(axes)
-    ]
-    degree = F.sum("weight").alias("degree")
-    vectors = materialize(arcs.groupBy(F.col("src").alias("concept_id")).agg(degree).selectExpr("*", *signs))
+    # With a concept's arcs side by side, its sum is mostly complete before it is shuffled.
+    arcs = materialize(_arcs(source).repartitionByRange("src", "dst"))
+    signs = [f"getbit(xxhash64({seed}, {i // 64}, dst), {i % 64}) * 2 - 1 AS {axis}" for i, axis in enumerate(axes)]
+    sums = [F.expr(f"sum(pull * {axis}) AS {axis}") for axis in axes]
     after_hops = []
     for _ in range(hops):
-        heard = skew_join(arcs, vectors, {"dst": "concept_id"}).withColumn("pull", F.expr("weight / sqrt(degree)"))
-        sums = heard.groupBy(F.col("src").alias("concept_id")).agg(
-            degree, *(F.expr(f"sum(pull * {a}) AS {a}") for a in axes)
-        )
-        vectors = materialize(_unit_length(sums, axes, "concept_id", "degree"))
-        after_hops.append(vectors)
-    totals = union_all(after_hops).groupBy("concept_id").agg(*(F.expr(f"sum({axis}) AS {axis}") for axis in axes))
-    return _unit_length(totals, axes, "concept_id").selectExpr("concept_id", f"array({', '.join(axes)}) AS embedding")
+        heard = skew_join(
+            arcs, after_hops[-1], {"dst": "concept_id"}, "left"
+        ) if after_hops else arcs.selectExpr("*", *signs)
+        vectors = heard.groupBy(F.col("src").alias("concept_id")).agg(*sums)
+        after_hops.append(materialize(_unit_length(vectors, axes)))
+    totals = scan_together(after_hops).groupBy("concept_id").agg(*(F.expr(f"sum({axis}) AS {axis}") for axis in axes))
+    return _unit_length(totals, axes).selectExpr("concept_id", f"array({', '.join(axes)}) AS embedding")
 
 
 def most_similar(embeddings: DataFrame, concept_id: int, k: int = 10) -> DataFrame:

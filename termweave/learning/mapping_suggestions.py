@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termweave.functions.text import word_set
+from termweave.functions.text import ascii_lower, word_set
 from termweave.learning.splits import is_held_out
 from termweave.model import Source
 from termweave.operators.combining import between_concepts, skew_join, union_all
@@ -24,6 +24,8 @@ from termweave.schemas import RESOLVES_TO
 _SYNONYM_WEIGHT = 0.5
 _ANY_DOMAIN_WEIGHT = 0.6
 
+_SHORTEST_ABBREVIATION = 4
+
 # Votes that every cue is assumed to cast for no target, so that a lone weak vote is not taken for certainty.
 _ABSTENTIONS = 0.5
 
@@ -36,21 +38,32 @@ _CUES = f"""inline(concat(
           struct(xxhash64(words) AS cue, {_ANY_DOMAIN_WEIGHT}D * size(words) AS covered))))"""
 
 
-def _ranked_words(source: Source, concepts: DataFrame, labels: DataFrame) -> DataFrame:
-    """The names and synonyms of `concepts`, each as those of its `words` that a labelled text has, rarest first."""
-    synonyms = skew_join(source.concept_synonym, concepts.select("concept_id", "domain_id").distinct(), "concept_id")
+def _lexicon(targets: DataFrame) -> DataFrame:
+    """Each `spelling` of a word of the targets' names, with that `word` as a hash and its number of `uses`.
+
+    A word may also be cut short with a full stop. Such an abbreviation stands for its commonest completion.
+    """
+    words = targets.select(F.explode(word_set("concept_name")).alias("word")).groupBy("word").count()
+    lengths = f"sequence(least({_SHORTEST_ABBREVIATION}, length(word)), length(word))"
+    spellings = words.selectExpr(
+        f"explode(array_append(transform({lengths}, n -> concat(left(word, n), '.')), word)) AS spelling",
+        "struct(count AS uses, xxhash64(word) AS word) AS entry",
+    )
+    return spellings.groupBy(F.xxhash64("spelling").alias("spelling")).agg(F.max("entry").alias("entry"))
+
+
+def _ranked_words(concepts: DataFrame, synonyms: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """The names and synonyms of `concepts`, each as those of its `words` that the lexicon has, rarest first."""
+    synonyms = skew_join(synonyms, concepts.select("concept_id", "domain_id").distinct(), "concept_id")
     texts = union_all(
-        rows.select("concept_id", "domain_id", word_set(text).alias("words"), F.lit(weight).alias("weight"))
+        rows.select("concept_id", "domain_id", ascii_lower(text).alias("text"), F.lit(weight).alias("weight"))
         for rows, text, weight in ((concepts, "concept_name", 1.0), (synonyms, "concept_synonym_name", _SYNONYM_WEIGHT))
     )
-    uses = texts.selectExpr("concept_id", "domain_id", "weight", "xxhash64(words) AS text", "explode(words) AS word")
-    uses = materialize(uses.withColumn("word", F.xxhash64("word")))
-    spread_of_word = skew_join(uses, labels, "concept_id").groupBy("word").agg(
-        F.count_distinct("target_id").alias("targets")
-    )
-    ranked = skew_join(uses, spread_of_word, "word").groupBy("concept_id", "domain_id", "text")
-    words = F.sort_array(F.collect_set(F.struct("targets", "word")))["word"]
-    return ranked.agg(F.max("weight").alias("weight"), words.alias("words")).drop("text")
+    spelled = texts.withColumn("spelling", F.explode(F.regexp_extract_all("text", F.lit(r"[a-z]+\.|[a-z0-9]+"), 0)))
+    spelled = spelled.withColumns({name: F.xxhash64(name) for name in ("spelling", "text")})
+    ranked = skew_join(spelled, lexicon, "spelling", "left").groupBy("concept_id", "domain_id", "text")
+    ranked = ranked.agg(F.max("weight").alias("weight"), F.sort_array(F.collect_set("entry"))["word"].alias("words"))
+    return ranked.where("size(words) > 0").drop("text")
 
 
 def suggest_mappings(source: Source, k: int = 3, link_type: str = RESOLVES_TO) -> DataFrame:
@@ -63,7 +76,8 @@ def suggest_mappings(source: Source, k: int = 3, link_type: str = RESOLVES_TO) -
     known = between_concepts(standard_mappings(source, link_type), sources.where(~held_out), ["concept_id"])
     labels = materialize(known.unionByName(targets.selectExpr("concept_id", "concept_id AS target_id").distinct()))
 
-    texts = materialize(_ranked_words(source, source.concept.where(is_source | is_valid_standard()), labels))
+    concepts = source.concept.where(is_source | is_valid_standard())
+    texts = materialize(_ranked_words(concepts, source.concept_synonym, materialize(_lexicon(targets))))
     cues = texts.selectExpr("*", _CUES).selectExpr("concept_id", "cue", "weight * covered / size(words) AS strength")
     # Decimals add up the same in any order, which keeps suggestions repeatable.
     vote = F.max(F.pow("strength", 2)).cast("decimal(8, 7)").alias("vote")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from termweave.model import Source
 from termweave.operators.combining import between_concepts, skew_join, union_all
 from termweave.operators.grouping import top_per_group
-from termweave.operators.links import valid_links
+from termweave.operators.links import listed_parents, valid_links
 from termweave.runtime.scratch import materialize
 from termweave.schemas import LINK_KEY
 
@@ -58,10 +58,8 @@ def propose_links(source: Source, k: int = 10, min_confidence: float = 0.3) -> D
 
     A link that has any row, even a withdrawn one, is not proposed.
     """
-    parents = source.concept_ancestor.where("min_levels_of_separation = 1")
-    parents = parents.selectExpr("descendant_concept_id AS src", "ancestor_concept_id AS dst")
-    facts = union_all([valid_links(source.concept_relationship), parents]).where("src <> dst")
-    facts = materialize(between_concepts(facts, source.concept).distinct())
+    facts = union_all([valid_links(source.concept_relationship), listed_parents(source.concept_ancestor)])
+    facts = materialize(between_concepts(facts.where("src <> dst"), source.concept).distinct())
     occurrences = materialize(_occurrences(facts))
     rules = mine_rules(occurrences, facts.dropna(subset="relationship_id"))
     implied = skew_join(occurrences, materialize(rules.where(F.col("confidence") >= min_confidence)), "pattern")

@@ -37,27 +37,22 @@ def shared_space_problems(datasets: Mapping[str, DataFrame]) -> DataFrame:
 
 def id_column_summary(datasets: Mapping[str, DataFrame]) -> DataFrame:
     """Per id column that names an id space: its records, its distinct ids and the records no node answers to."""
-    spark = datasets["nodes_concept"].sparkSession
+    nodes = {kind: typed_records(datasets[name]).select("id").distinct() for name, kind in NODE_DATASETS.items()}
 
-    def ids(dataset: str, rows: DataFrame, weight: int) -> DataFrame:
-        cells = [
-            f"'{field}', '{id_space(field)}', " + (f"coalesce(CAST(`{field}` AS STRING), '')" if weight else "''")
-            for field in datasets[dataset].columns
-            if id_space(field)
-        ]
-        stacked = f"stack({len(cells)}, {', '.join(cells)}) AS (id_column, space, id)"
-        return rows.selectExpr(f"'{dataset}' AS dataset", stacked, f"{weight} AS weight")
+    def summary(dataset: str, field: str) -> DataFrame:
+        ids = typed_records(datasets[dataset].select(f"`{field}`")).toDF("id").groupBy("id").count()
+        if dataset in EDGE_DATASETS:
+            ids = ids.join(nodes[id_space(field)].selectExpr("id", "true AS known"), "id", "left")
+        return ids.selectExpr(
+            f"'{dataset}' AS dataset",
+            f"'{field}' AS id_column",
+            "coalesce(sum(count), 0) AS record_count",
+            "count(*) AS distinct_ids",
+            f"{'coalesce(sum(IF(known, 0, count)), 0)' if dataset in EDGE_DATASETS else '0L'} AS unresolved",
+        )
 
-    used = {name: ids(name, rows, 1) for name, rows in datasets.items()}
-    # Rows of weight 0 keep the columns of an empty dataset in the summary.
-    placeholders = [ids(name, spark.range(1, numPartitions=1), 0) for name in datasets]
-    counts = union_all([*used.values(), *placeholders]).groupBy("dataset", "id_column", "space", "id")
-    nodes = union_all(used[name] for name in NODE_DATASETS).selectExpr("space", "id", "true AS known").distinct()
-    resolved = counts.agg(F.sum("weight").alias("records")).join(nodes, ["space", "id"], "left")
-    return resolved.groupBy("dataset", "id_column").agg(
-        F.expr("sum(records) AS record_count"),
-        F.expr("count_if(records > 0) AS distinct_ids"),
-        F.expr("sum(IF(known, 0, records)) AS unresolved"),
+    return union_all(
+        summary(name, field) for name, rows in datasets.items() for field in rows.columns if id_space(field)
     )
 
 

@@ -40,6 +40,12 @@ def hierarchy_links(source: Source) -> DataFrame:
     return between_concepts(links, source.concept).select("src", "dst").distinct()
 
 
+def listed_parents(ancestors: DataFrame) -> DataFrame:
+    """From each descendant (`src`) to the ancestors (`dst`) that the ancestor table lists one level up."""
+    parents = ancestors.where("min_levels_of_separation = 1")
+    return parents.selectExpr("descendant_concept_id AS src", "ancestor_concept_id AS dst")
+
+
 def undirected(links: DataFrame) -> DataFrame:
     """Each linked pair of different nodes once, with the smaller id as `src`."""
     return links.where("src <> dst").selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst").distinct()

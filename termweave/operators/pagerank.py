@@ -5,15 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termweave.operators.combining import skew_join, union_all
-from termweave.runtime.scratch import materialize, materialize_measured
+from termweave.operators.combining import skew_join, spread, union_all
+from termweave.runtime.scratch import discard, materialize, materialize_measured
+
+# The number of lists that a node's links are salted into, so that no list is much longer than 4,096.
+_LISTS = "ceil(degree / 4096)"
+
+
+def _link_lists(links: DataFrame, degrees: DataFrame) -> DataFrame:
+    """The `ends` of the links per `concept_id` and `salt`, partitioned and sorted for a join on those two."""
+    salted = skew_join(links, degrees, {"src": "concept_id"})
+    salted = salted.selectExpr("src AS concept_id", f"pmod(xxhash64(dst), {_LISTS}) AS salt", "dst")
+    lists = spread(salted, "concept_id", "salt").groupBy("concept_id", "salt").agg(F.collect_list("dst").alias("ends"))
+    return lists.sortWithinPartitions("concept_id", "salt")
 
 
 def pagerank(nodes: DataFrame, links: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """The `score` of each `concept_id`. Scores add up to 1.
 
     Repeated links count once and self-loops not at all. A node without outgoing links shares its score among
-    all nodes. Both ends of every link must be nodes.
+    all nodes. Both ends of every link must be nodes. The links are shuffled once; iterations move only scores.
     """
     links = materialize(links.where("src <> dst").select("src", "dst").distinct())
     ends = union_all([links.selectExpr("src AS concept_id", "dst"), nodes.select("concept_id")])
@@ -22,19 +33,27 @@ def pagerank(nodes: DataFrame, links: DataFrame, iterations: int = 20, damping:
         nodes=F.count("*"),
         sinks=F.count_if(F.col("degree") == 0),
     )
-    count = max(totals["nodes"], 1)
+    count, lists = max(totals["nodes"], 1), _link_lists(links, degrees).persist()
     # A score is the part that all nodes have in common plus the node's own damped inflow.
     common, state, sink_inflow = 1 / count, degrees.withColumn("inflow", F.lit(0.0)), 0.0
-    for _ in range(iterations):
-        shares = state.where("degree > 0").select(
-            "concept_id", (damping * (common + F.col("inflow")) / F.col("degree")).alias("inflow")
-        )
-        sent = skew_join(links, shares, {"src": "concept_id"}).selectExpr("dst AS concept_id", "inflow")
-        received = union_all([sent, degrees]).groupBy("concept_id")
-        common = (1 - damping + damping * (common * totals["sinks"] + sink_inflow)) / count
-        state, measured = materialize_measured(
-            received.agg(F.max("degree").alias("degree"), F.expr("coalesce(sum(inflow), 0D) AS inflow")),
-            sink_inflow=F.expr("coalesce(sum(IF(degree = 0, inflow, 0D)), 0D)"),
-        )
-        sink_inflow = measured["sink_inflow"]
+    try:
+        for _ in range(iterations):
+            shares = state.where("degree > 0").selectExpr(
+                "concept_id",
+                f"explode(sequence(0, {_LISTS} - 1)) AS salt",
+                f"{damping}D * ({common}D + inflow) / degree AS inflow",
+            )
+            sent = lists.join(shares.hint("merge"), ["concept_id", "salt"]).selectExpr(
+                "explode(ends) AS concept_id", "inflow"
+            )
+            received = union_all([sent, degrees]).groupBy("concept_id")
+            previous, common = state, (1 - damping + damping * (common * totals["sinks"] + sink_inflow)) / count
+            state, measured = materialize_measured(
+                received.agg(F.expr("max(degree) AS degree"), F.expr("coalesce(sum(inflow), 0D) AS inflow")),
+                sink_inflow=F.expr("coalesce(sum(IF(degree = 0, inflow, 0D)), 0D)"),
+            )
+            sink_inflow = measured["sink_inflow"]
+            discard(previous)
+    finally:
+        lists.unpersist()
     return state.select("concept_id", (common + F.col("inflow")).alias("score"))

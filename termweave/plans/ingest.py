@@ -7,19 +7,16 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
 
 from termweave.model import Source
-from termweave.operators.combining import union_all
 from termweave.runtime import files
 from termweave.runtime.parallel import for_each
 from termweave.schemas import SCHEMAS, InputError
-from termweave.sources.download import TABLE_FILES, parse_lines, read_lines
+from termweave.sources.download import QUARANTINE, QUARANTINE_SCHEMA, TABLE_FILES, parse_download, read_lines
 from termweave.sources.parquet import empty_table, read_source, table_path, write_table
 
 _log = logging.getLogger(__name__)
 
-_QUARANTINE = StructType([StructField(name, StringType()) for name in ("file_name", "reason", "line_text")])
 _RECEIPT = "ingest.json"
 
 
@@ -44,12 +41,11 @@ def ingest_download(spark: SparkSession, download_folder: str, target: str) -> I
     """
     if not files.exists(spark, download_folder):
         raise InputError(f"There is no download at {download_folder}")
-    parsed = {name: parse_lines(lines, name) for name, lines in read_lines(spark, download_folder).items()}
-    missing = [name for name in TABLE_FILES if name not in parsed]
+    lines_by_file = read_lines(spark, download_folder)
+    missing = [name for name in TABLE_FILES if name not in lines_by_file]
     for name in missing:
         _log.warning("%s is not in the download and is skipped", name)
-    tables = {TABLE_FILES[name]: rows for name, (rows, _) in parsed.items()}
-    tables["quarantine"] = union_all([empty_table(spark, _QUARANTINE), *(rejected for _, rejected in parsed.values())])
+    tables = parse_download(spark, lines_by_file)
     for_each(spark, tables, lambda table: write_table(tables[table], target, table))
     files.write_text(spark, files.child(target, _RECEIPT), json.dumps({"missing_files": missing}))
     return read_ingested(spark, target)
@@ -62,5 +58,5 @@ def read_ingested(spark: SparkSession, target: str) -> Ingested:
         raise InputError(f"No download has been ingested into {target}")
     missing = json.loads(receipt)["missing_files"]
     empty = {TABLE_FILES[name]: empty_table(spark, SCHEMAS[TABLE_FILES[name]]) for name in missing}
-    quarantine = spark.read.schema(_QUARANTINE).parquet(table_path(target, "quarantine"))
+    quarantine = spark.read.schema(QUARANTINE_SCHEMA).parquet(table_path(target, QUARANTINE))
     return Ingested(read_source(spark, target).replace(**empty), quarantine, missing)

@@ -48,7 +48,7 @@ def materialize(rows: DataFrame, session: SparkSession | None = None) -> DataFra
     spark = session or rows.sparkSession
     folder = _scratch_folder(spark)
     path = folder.new_path("table")
-    rows.write.parquet(path)
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
     table = spark.read.schema(rows.schema).parquet(path)
     _tables[table] = folder, path
     _short_lived.get([]).append(table)

@@ -5,12 +5,16 @@ Quotes are ordinary characters, nothing is trimmed, an empty field is null and d
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, IntegerType, LongType, StringType
+from pyspark.sql.types import DataType, DateType, IntegerType, LongType, StringType, StructField, StructType
 
+from termweave.operators.combining import union_all
 from termweave.runtime import files
 from termweave.schemas import SCHEMAS
+from termweave.sources.parquet import empty_table
 
 # File name -> the source table that it holds.
 TABLE_FILES = {
@@ -25,6 +29,10 @@ TABLE_FILES = {
     "DRUG_STRENGTH.csv": "drug_strength",
 }
 
+# The table of rejected lines. The `reason` is 'field_count' or 'bad_value', and the line is unchanged.
+QUARANTINE = "quarantine"
+QUARANTINE_SCHEMA = StructType([StructField(name, StringType()) for name in ("file_name", "reason", "line_text")])
+
 # The most digits that always fit each integer type.
 _DIGITS = {LongType(): 18, IntegerType(): 9}
 
@@ -45,30 +53,32 @@ def _typed(text: str, kind: DataType) -> str:
     return f"nullif({text}, '')"
 
 
-def parse_lines(lines: DataFrame, file_name: str) -> tuple[DataFrame, DataFrame]:
-    """Divide the `line_text` of one table file into typed rows and rejected lines.
-
-    Empty lines and headers are skipped wherever they stand. A rejected line has its `file_name`, the `reason`
-    'field_count' or 'bad_value', and its unchanged `line_text`.
-    """
-    schema = SCHEMAS[TABLE_FILES[file_name]]
-    values, faults = [], ["false"]
-    for position, column in enumerate(schema):
-        text = f"get(fields, {position})"
-        values.append(f"{_typed(text, column.dataType)} AS {column.name}")
-        if not column.nullable:
-            faults.append(f"{column.name} IS NULL")
-        elif column.dataType != StringType():
-            faults.append(f"({column.name} IS NULL AND {text} <> '')")
-    reason = (
-        f"CASE WHEN field_count <> {len(schema)} THEN 'field_count' WHEN {' OR '.join(faults)} THEN 'bad_value' END"
+def _judged_lines(lines: DataFrame, schema: StructType) -> DataFrame:
+    """Each data line with its typed columns and the `reason` to reject it, or null."""
+    values = ", ".join(
+        f"{_typed(f'get(fields, {at})', field.dataType)} AS {field.name}" for at, field in enumerate(schema)
     )
-    # The generator keeps the filters below from being pushed into the parsing, which would repeat it.
-    parsed = (
+    # Only text columns are optional, so a malformed value always leaves a required column null.
+    lacks_value = " OR ".join(f"{field.name} IS NULL" for field in schema if not field.nullable) or "false"
+    reason = F.when(F.col("field_count") != len(schema), "field_count").when(F.expr(lacks_value), "bad_value")
+    # The generator keeps later filters from being pushed into the parsing, which would repeat it.
+    return (
         lines.where(~F.col("line_text").isin("", "\t".join(schema.names)))
         .select("line_text", F.split("line_text", "\t").alias("fields"))
-        .selectExpr("line_text", f"inline(array(struct(size(fields) AS field_count, {', '.join(values)})))")
-        .withColumn("reason", F.expr(reason))
+        .selectExpr("line_text", f"inline(array(struct(size(fields) AS field_count, {values})))")
+        .withColumn("reason", reason)
     )
-    rejected = parsed.where("reason IS NOT NULL").select(F.lit(file_name).alias("file_name"), "reason", "line_text")
-    return parsed.where("reason IS NULL").select(schema.names), rejected
+
+
+def parse_download(spark: SparkSession, lines_by_file: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """A typed table for the `line_text` of each table file, and the `QUARANTINE` of them all.
+
+    Empty lines and headers are skipped wherever they stand.
+    """
+    tables, rejected = {}, [empty_table(spark, QUARANTINE_SCHEMA)]
+    for file_name, lines in lines_by_file.items():
+        schema = SCHEMAS[TABLE_FILES[file_name]]
+        judged = _judged_lines(lines, schema).withColumn("file_name", F.lit(file_name))
+        tables[TABLE_FILES[file_name]] = judged.where("reason IS NULL").select(schema.names)
+        rejected.append(judged.where("reason IS NOT NULL").select(QUARANTINE_SCHEMA.names))
+    return {**tables, QUARANTINE: union_all(rejected)}

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from termweave.functions.naming import is_standard
 from termweave.model import EDGE_TABLES, GRAPH_TABLES, Graph
+from termweave.schemas import InputError
 from termweave.sources.store import Changes, TableStore
 
 
@@ -41,8 +43,11 @@ class GraphStore:
 
     def read(self) -> Graph:
         """The graph as of the last completed job."""
-        graph = Graph(**self.tables.read_together(GRAPH_TABLES))
-        return graph.replace(concept_nodes=graph.concept_nodes.drop("is_standard"))
+        stored = self.tables.snapshot()
+        if not all(table in stored for table in GRAPH_TABLES):
+            raise InputError(f"No graph is stored at {self.tables.location}")
+        graph = Graph(**{table: partial(stored.get, table) for table in GRAPH_TABLES})
+        return graph.replace(concept_nodes=lambda: stored.concept_nodes.drop("is_standard"))
 
     def standard_concepts(self) -> DataFrame:
         """The nodes of standard concepts. In the lookup layout, no other file is opened."""
@@ -61,6 +66,7 @@ class GraphStore:
 
     def replace(self, graph: Graph, lookup_layout: bool = False) -> None:
         """Store `graph` in place of everything that was there; earlier side tables are emptied."""
-        side_tables = self.tables.read_together(table for table in self.tables.tables() if table not in graph)
-        self.update({**{table: rows.limit(0) for table, rows in side_tables.items()}, **graph}, lookup_layout)
+        stored = self.tables.snapshot()
+        side_tables = {table: stored[table].limit(0) for table in stored if table not in graph}
+        self.update({**side_tables, **graph}, lookup_layout)
         self.tables.empty_previous_copies()

@@ -13,13 +13,15 @@ has one writer at a time.
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
+from termweave.model import Tables
 from termweave.operators.combining import union_all
 from termweave.runtime import files
 from termweave.runtime.parallel import for_each
@@ -48,10 +50,6 @@ class TableStore:
         self.spark = spark
         self.location = str(location)
 
-    def tables(self) -> list[str]:
-        """The names of the stored tables."""
-        return list(self._manifest()["tables"])
-
     def appended_batches(self, table: str) -> int:
         """How many batches were appended to `table` since it was last replaced."""
         return self._manifest()["tables"].get(table, {}).get("appended", 0)
@@ -62,13 +60,15 @@ class TableStore:
 
     def read(self, table: str, default: DataFrame | None = None) -> DataFrame:
         """A table as of the last commit. If it was never written, `default` or else an `InputError`."""
-        entry = self._manifest()["tables"].get(table)
-        return default if entry is None and default is not None else self._open(table, entry)
+        rows = self.snapshot().get(table, default)
+        if rows is None:
+            raise InputError(f"No table {table} is stored at {self.location}")
+        return rows
 
-    def read_together(self, tables: Iterable[str]) -> dict[str, DataFrame]:
-        """Several tables as of one and the same commit."""
+    def snapshot(self) -> Tables:
+        """All tables as of one and the same commit."""
         entries = self._manifest()["tables"]
-        return {table: self._open(table, entries.get(table)) for table in tables}
+        return Tables(**{table: partial(self._open, table, entry) for table, entry in entries.items()})
 
     def commit(self, changes: Changes, progress: Mapping[str, int] | None = None) -> None:
         """Write all changes side by side, then publish them at once, along with a stream's `progress`."""
@@ -106,9 +106,7 @@ class TableStore:
 
         for_each(self.spark, entries, empty)
 
-    def _open(self, table: str, entry: dict[str, Any] | None) -> DataFrame:
-        if entry is None:
-            raise InputError(f"No table {table} is stored at {self.location}")
+    def _open(self, table: str, entry: dict[str, Any]) -> DataFrame:
         schema = StructType.fromJson(entry["schema"])
         copy, *batches = self._paths(table, entry)
         # The copy may be partitioned while its batches are not, so they are scanned apart.

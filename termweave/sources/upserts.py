@@ -35,7 +35,7 @@ class UpsertTable:
 
     def exists(self) -> bool:
         """Whether the table was started."""
-        return self.name in self.store.tables()
+        return self.name in self.store.snapshot()
 
     def start(self, rows: DataFrame, change_template: DataFrame) -> None:
         """Store the starting rows, which any change beats. `change_template` has the columns of a change."""
@@ -54,8 +54,8 @@ class UpsertTable:
         return self._resolved().where(~F.col("deleted")).drop("deleted")
 
     def _resolved(self, *further_changes: DataFrame) -> DataFrame:
-        table, pending = self.store.read_together([self.name, self._pending]).values()
-        pending = union_all([pending, *further_changes])
+        stored = self.store.snapshot()
+        table, pending = stored[self.name], union_all([stored[self._pending], *further_changes])
         touched = pending.select(*self.keys).distinct()
         rivals = skew_join(table.where(F.col(self.version[0]).isNotNull()), touched, self.keys, "semi")
         winners = latest_per_key(union_all([rivals, pending]), self.keys, self.version)

@@ -6,24 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from termweave.operators.combining import union_all, union_named
-from termweave.sources.download import TABLE_FILES, parse_lines
+from termweave.operators.combining import union_all
+from termweave.sources.download import QUARANTINE, TABLE_FILES, parse_download
 from termweave.sources.store import Changes, TableStore
 from termweave.streaming.feeds import stream_into
 
-QUARANTINE = "quarantine"
-
 
 def ingest_lines(lines: DataFrame, store: TableStore, interval: str | None = None) -> StreamingQuery:
     """Append each `line_text` to the typed table of its `file_name`, or to the `QUARANTINE` with a reason."""
 
     def changes_for(batch: DataFrame) -> Changes:
         arrived = batch.agg(F.collect_set("file_name")).first()[0]
-        parsed = {name: parse_lines(batch.where(F.col("file_name") == name), name) for name in arrived}
-        tables = {TABLE_FILES[name]: rows for name, (rows, _) in parsed.items()}
-        if parsed:
-            tables[QUARANTINE] = union_all(rejected for _, rejected in parsed.values())
-        return Changes(append=tables)
+        lines_by_file = {name: batch.where(F.col("file_name") == name) for name in arrived}
+        return Changes(append=parse_download(store.spark, lines_by_file))
 
     table_lines = lines.where(F.col("file_name").isin(*TABLE_FILES)).select("file_name", "line_text")
     return stream_into(store, "download", table_lines, changes_for, interval)
@@ -31,14 +26,9 @@ def ingest_lines(lines: DataFrame, store: TableStore, interval: str | None = Non
 
 def ingested_line_counts(store: TableStore) -> DataFrame:
     """The stored `line_count` per `file_name` and `status`, which is 'loaded' or the reason for the quarantine."""
-    stored = store.tables()
-    nothing = store.spark.sql("SELECT '' AS file_name, '' AS reason LIMIT 0")
-    lines = [store.read(QUARANTINE, default=nothing).selectExpr("file_name", "reason AS status")]
-    loaded = {
-        name: store.read(table).selectExpr("'loaded' AS status")
-        for name, table in TABLE_FILES.items()
-        if table in stored
-    }
-    if loaded:
-        lines.append(union_named(loaded, "file_name"))
+    stored = store.snapshot()
+    lines = [stored[QUARANTINE].selectExpr("file_name", "reason AS status")]
+    for name, table in TABLE_FILES.items():
+        if table in stored:
+            lines.append(stored[table].selectExpr(f"'{name}' AS file_name", "'loaded' AS status"))
     return union_all(lines).groupBy("file_name", "status").agg(F.count("*").alias("line_count"))

@@ -11,7 +11,7 @@ from termweave.operators.graph import ancestor_candidates, semantic_candidates,
 from termweave.operators.revisions import VERSION, as_changes
 from termweave.runtime.scratch import materialize
 from termweave.sources.store import Changes, TableStore
-from termweave.streaming.feeds import stream_into
+from termweave.streaming.feeds import first_deliveries, stream_into
 
 REJECTED_EDGES = "rejected_edges"
 READY_LINKS = "ready_links"
@@ -19,12 +19,6 @@ WAITING_LINKS = "waiting_links"
 _ARRIVED_CONCEPTS = "arrived_concepts"
 
 
-def _judged(edges: DataFrame, concepts: DataFrame, store: TableStore) -> DataFrame:
-    """A batch of edges `with_missing_end`. Only the concepts that it names are shuffled, not all of them."""
-    ends = edges.selectExpr("stack(2, src, dst) AS concept_id").distinct()
-    return materialize(with_missing_end(edges, between_concepts(concepts, ends, ["concept_id"])), store.spark)
-
-
 def load_edges(
     relationships: DataFrame, ancestors: DataFrame, concepts: DataFrame, store: TableStore, interval: str | None = None
 ) -> StreamingQuery:
@@ -35,7 +29,7 @@ def load_edges(
     families = {"semantic_edges": semantic_candidates(relationships), "ancestor_edges": ancestor_candidates(ancestors)}
 
     def changes_for(batch: DataFrame) -> Changes:
-        judged = _judged(batch, concepts, store)
+        judged = materialize(with_missing_end(batch, concepts), store.spark)
         kept = {
             table: judged.where(f"reason IS NULL AND graph_table = '{table}'").select(edges.columns)
             for table, edges in families.items()
@@ -57,7 +51,7 @@ def hold_links_for_their_ends(
     An end exists if it is among the loaded `concepts` or has arrived in `concept_revisions`. Deletes are
     ignored. A link may wait for any length of time, so the waiting links are a table and not join state.
     """
-    links = as_changes(link_revisions).where("NOT deleted").drop("deleted").dropDuplicates(["revision_id"])
+    links = first_deliveries(as_changes(link_revisions).where("NOT deleted").drop("deleted"), "revision_id")
     links = links.withColumnsRenamed({"concept_id_1": "src", "concept_id_2": "dst"})
     arrivals = as_changes(concept_revisions).where("NOT deleted").select("concept_id", "released_at")
     loaded = concepts.select("concept_id")
@@ -71,7 +65,8 @@ def hold_links_for_their_ends(
         )
         new_links = batch.dropna(subset="revision_id").select(links.columns)
         candidates = new_links.unionByName(store.read(WAITING_LINKS, default=new_links.limit(0)))
-        judged = _judged(candidates, existing, store)
+        ends = candidates.selectExpr("stack(2, src, dst) AS concept_id").distinct()
+        judged = materialize(with_missing_end(candidates, between_concepts(existing, ends, ["concept_id"])))
         return Changes(
             append={_ARRIVED_CONCEPTS: new_concepts, READY_LINKS: judged.where("reason IS NULL").drop("reason")},
             replace={WAITING_LINKS: judged.where("reason IS NOT NULL").drop("reason")},
@@ -85,7 +80,7 @@ def link_readiness(store: TableStore) -> DataFrame:
 
     The moment is worked out on reading, because a late revision can show that a concept existed earlier.
     """
-    ready, waiting, arrived = store.read_together([READY_LINKS, WAITING_LINKS, _ARRIVED_CONCEPTS]).values()
+    ready, waiting, arrived = map(store.snapshot().get, (READY_LINKS, WAITING_LINKS, _ARRIVED_CONCEPTS))
     for end in ("src", "dst"):
         ready = skew_join(
             ready, arrived.groupBy("concept_id").agg(F.min("since").alias(f"{end}_since")), {end: "concept_id"}, "left"

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from termweave.runtime import files
@@ -23,6 +24,7 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -40,6 +42,16 @@ def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int
     return reader.parquet(path if files.is_folder(spark, path) else table_path(folder, f"{{{table}}}"))
 
 
+def first_deliveries(rows: DataFrame, key: str) -> DataFrame:
+    """One row per `key`. A repeat may come any time later, so the keys seen are kept without a watermark.
+
+    Deduplication sends all copies of a key to one task. A salted step ahead of it lets through only one copy
+    per input partition.
+    """
+    thinned = rows.withColumn("_salt", F.spark_partition_id()).dropDuplicates([key, "_salt"])
+    return thinned.drop("_salt").dropDuplicates([key])
+
+
 def stream_into(
     store: TableStore,
     name: str,

@@ -1,7 +1,6 @@
 """Answering and monitoring a stream of lookups.
 
-A lookup may be delivered again at any later time, so the ids seen are kept in the state store without a
-watermark. Each micro-batch first narrows the concepts down to those that it asks for.
+Each micro-batch first narrows the concepts down to those that it asks for, so they are never all shuffled.
 """
 
 from __future__ import annotations
@@ -13,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from termweave.operators.combining import skew_join
 from termweave.runtime.scratch import materialize
 from termweave.sources.store import Changes, TableStore
-from termweave.streaming.feeds import stream_into
+from termweave.streaming.feeds import first_deliveries, stream_into
 
 ANSWERS = "lookup_answers"
 DAILY_MISSES = "daily_misses"
@@ -61,8 +60,8 @@ def resolve_lookups(
             }
         )
 
-    first_deliveries = lookups.selectExpr("lookup_id", *_ASKED_KEY).dropDuplicates(["lookup_id"])
-    return stream_into(store, ANSWERS, first_deliveries, changes_for, interval)
+    requests = first_deliveries(lookups.selectExpr("lookup_id", *_ASKED_KEY), "lookup_id")
+    return stream_into(store, ANSWERS, requests, changes_for, interval)
 
 
 def count_daily_misses(
@@ -87,4 +86,4 @@ def count_daily_misses(
         )
 
     by_code = lookups.dropna(subset=_CODE).selectExpr("lookup_id", "CAST(requested_at AS DATE) AS request_day", *_CODE)
-    return stream_into(store, DAILY_MISSES, by_code.dropDuplicates(["lookup_id"]), changes_for, interval)
+    return stream_into(store, DAILY_MISSES, first_deliveries(by_code, "lookup_id"), changes_for, interval)

@@ -14,18 +14,15 @@ from termweave.schemas import CONCEPT
 from termweave.sources.parquet import empty_table
 from termweave.sources.store import Changes, TableStore
 from termweave.sources.upserts import UpsertTable
-from termweave.streaming.feeds import stream_into
+from termweave.streaming.feeds import first_deliveries, stream_into
 
 NODE_COUNTS = "node_counts"
 
 
 def count_nodes(concepts: DataFrame, store: TableStore, interval: str | None = None) -> StreamingQuery:
-    """Keep `NODE_COUNTS` current: the `node_count` per combination of `labels`, counting each concept once.
-
-    A repeat may come any time later, so the ids seen are kept in the state store without a watermark.
-    """
-    labelled = concepts.select("concept_id", "domain_id", "standard_concept").dropDuplicates(["concept_id"])
-    counts = labelled.groupBy(label_combination(concept_labels()).alias("labels")).agg(F.count("*").alias("node_count"))
+    """Keep `NODE_COUNTS` current: the `node_count` per combination of `labels`, counting each concept once."""
+    nodes = first_deliveries(concepts.select("concept_id", "domain_id", "standard_concept"), "concept_id")
+    counts = nodes.groupBy(label_combination(concept_labels()).alias("labels")).agg(F.count("*").alias("node_count"))
     return stream_into(
         store, NODE_COUNTS, counts, lambda batch: Changes(replace={NODE_COUNTS: batch}), interval, "complete"
     )

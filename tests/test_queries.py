@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import inspect
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
@@ -13,10 +14,22 @@ QUERIES = all_queries()
 STATEMENTS = {name: getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None) for name, query in QUERIES.items()}
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, folders) -> dict[tuple[str, str], Future]:
+    """The outcomes of the selected cases. They run side by side, since each keeps barely one core busy."""
+
+    def compare(name: str, data: str) -> None:
+        assert_matches_sql(QUERIES[name](spark, folders[data]), folders[data], STATEMENTS[name])
+
+    selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        return {(case["name"], case["data"]): pool.submit(compare, **case) for case in selected}
+
+
 @pytest.mark.parametrize("data", ["small", "odd", "empty"])
 @pytest.mark.parametrize("name", [name for name, statement in STATEMENTS.items() if statement])
-def test_query_matches_its_sql(spark, folders, name, data):
-    assert_matches_sql(QUERIES[name](spark, folders[data]), folders[data], STATEMENTS[name])
+def test_query_matches_its_sql(comparisons, name, data):
+    comparisons[name, data].result()
 
 
 @pytest.mark.parametrize("name", [name for name, statement in STATEMENTS.items() if not statement])
