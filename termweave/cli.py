@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import inspect
 import json
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from datetime import date
 from pathlib import Path
 
 from pyspark.sql import SparkSession
@@ -99,9 +101,22 @@ def _migrate(spark: SparkSession, args: Namespace) -> None:
     print(json.dumps({"stages_run": stages, "graph": migration.location}))
 
 
+def _query_parameters(query: Callable, settings: Sequence[str]) -> dict[str, object]:
+    """`name=value` texts as keyword arguments, each read as the type of the parameter's default."""
+    defaults = {name: parameter.default for name, parameter in list(inspect.signature(query).parameters.items())[2:]}
+    readers = {int: int, date: date.fromisoformat, tuple: lambda text: text.split(",")}
+    parameters = {}
+    for name, _, text in (setting.partition("=") for setting in settings):
+        if name not in defaults:
+            raise InputError(f"{query.__name__} has no parameter {name!r}; it has {', '.join(defaults) or 'none'}")
+        parameters[name] = readers.get(type(defaults[name]), str)(text)
+    return parameters
+
+
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query over a folder of source tables."""
-    result = all_queries()[args.name](spark, args.tables)
+    query = all_queries()[args.name]
+    result = query(spark, args.tables, **_query_parameters(query, args.set))
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -129,6 +144,7 @@ _ARGUMENTS = {
     "--concept-id": {"type": int, "default": SAMPLE_CONCEPT_ID, "help": "the sample concept (default: %(default)s)"},
     "--path": {"choices": ("online", "offline", "download"), "default": "online", "help": "(default: online)"},
     "--stop-after": {"metavar": "STAGE", "help": "pause after this stage"},
+    "--set": {"action": "append", "default": [], "metavar": "NAME=VALUE", "help": "a parameter of the query"},
     "--output": {"help": "write the whole result to this new Parquet folder instead of showing its first rows"},
 }
 _SOURCE = "source --schema --jdbc-properties --connections"
@@ -143,7 +159,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], None], str]] = {
     "validate": (_validate, "graph --concept-id"),
     "refresh": (_refresh, f"{_SOURCE} revisions graph"),
     "migrate": (_migrate, f"{_SOURCE} folder --path --stop-after"),
-    "query": (_query, "name tables --output"),
+    "query": (_query, "name tables --set --output"),
 }
 
 

@@ -47,9 +47,10 @@ def embed_concepts(source: Source, dimensions: int = 32, hops: int = 3, seed: in
     sums = [F.expr(f"sum(pull * {axis}) AS {axis}") for axis in axes]
     after_hops = []
     for _ in range(hops):
-        heard = skew_join(
-            arcs, after_hops[-1], {"dst": "concept_id"}, "left"
-        ) if after_hops else arcs.selectExpr("*", *signs)
+        if after_hops:
+            heard = skew_join(arcs, after_hops[-1], {"dst": "concept_id"}, "left")
+        else:
+            heard = arcs.selectExpr("*", *signs)
         vectors = heard.groupBy(F.col("src").alias("concept_id")).agg(*sums)
         after_hops.append(materialize(_unit_length(vectors, axes)))
     totals = scan_together(after_hops).groupBy("concept_id").agg(*(F.expr(f"sum({axis}) AS {axis}") for axis in axes))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from termweave.learning.splits import with_split
 from termweave.model import Source
-from termweave.operators.combining import skew_join
+from termweave.operators.combining import listing_join, skew_join
 from termweave.runtime.scratch import materialize
 from termweave.schemas import LINK_KEY
 
@@ -19,6 +19,8 @@ _TRAITS = (
     "domain_id",
 )
 
+_CONTEXT = ["level", "context"]
+
 # A context with this many training links has half its full say.
 _HALF_TRUST = 4
 
@@ -41,29 +43,29 @@ def _with_contexts(source: Source) -> DataFrame:
     return links.selectExpr(*LINK_KEY, f"array({', '.join(contexts)}) AS contexts", f"{contexts[-1]} AS finest")
 
 
+def _best_types(links: DataFrame) -> DataFrame:
+    """The `predicted_type` for every `finest` context that occurs, from the votes of the contexts around it."""
+    training = F.count_if(F.col("split") == "train").alias("seen")
+    counts = materialize(links.groupBy("finest", "contexts", "relationship_id").agg(training))
+    memberships = counts.select("*", F.posexplode("contexts").alias(*_CONTEXT))
+    tallies = memberships.where("seen > 0").groupBy(*_CONTEXT, "relationship_id").agg(F.sum("seen").alias("seen"))
+    # The window has at most a row per listed type.
+    share = F.col("seen") / (F.sum("seen").over(Window.partitionBy(*_CONTEXT)) + _HALF_TRUST)
+    # Whole numbers add up the same in any order, which keeps predictions repeatable.
+    votes = tallies.withColumn("vote", (share * F.pow(F.lit(_REFINEMENT_WEIGHT), "level") * 1e9).cast("long"))
+    ballots = skew_join(memberships.select("finest", *_CONTEXT).distinct(), votes, _CONTEXT)
+    scores = ballots.groupBy("finest", "relationship_id").agg(F.sum("vote").alias("score"))
+    winner = F.max(F.struct("score", "relationship_id"))["relationship_id"]
+    return scores.groupBy("finest").agg(winner.alias("predicted_type"))
+
+
 def predict_link_types(source: Source) -> DataFrame:
     """Each distinct link between two concepts with its `split` and the `predicted_type` for its ends.
 
     The model is an interpolated frequency table. A link falls into a series of ever finer contexts, and each
     votes for types by their shares among its 'train' links, more strongly the finer and the fuller it is.
     """
-    links = with_split(
-        _with_contexts(source), source.relationship_type, "relationship_id", F.greatest("concept_id_1", "concept_id_2")
-    )
-    links = materialize(links)
-    counts = links.groupBy("finest", "contexts", "relationship_id").agg(
-        F.count_if(F.col("split") == "train").alias("seen")
-    )
-    memberships = materialize(counts).select("*", F.posexplode("contexts").alias("level", "context"))
-    tallies = memberships.where("seen > 0").groupBy(
-        "level", "context", "relationship_id"
-    ).agg(F.sum("seen").alias("seen"))
-    share = F.col("seen") / (F.sum("seen").over(Window.partitionBy("level", "context")) + _HALF_TRUST)
-    # Whole numbers add up the same in any order, which keeps predictions repeatable.
-    votes = tallies.withColumn("vote", (share * F.pow(F.lit(_REFINEMENT_WEIGHT), "level") * 1e9).cast("long"))
-    ballots = skew_join(memberships.select("finest", "level", "context").distinct(), votes, ["level", "context"])
-    scores = ballots.groupBy("finest", "relationship_id").agg(F.sum("vote").alias("score"))
-    winner = F.max(F.struct("score", "relationship_id"))["relationship_id"].alias("predicted_type")
-    return skew_join(links, scores.groupBy("finest").agg(winner), "finest", "left").select(
-        *LINK_KEY, "split", "predicted_type"
-    )
+    larger_id = F.greatest("concept_id_1", "concept_id_2")
+    links = materialize(with_split(_with_contexts(source), source.relationship_type, "relationship_id", larger_id))
+    predicted = listing_join(links, materialize(_best_types(links)), "finest", "left")
+    return predicted.select(*LINK_KEY, "split", "predicted_type")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termweave.model import Source
-from termweave.operators.combining import between_concepts, skew_join, union_all
+from termweave.operators.combining import between_concepts, listing_join, skew_join, union_all
 from termweave.operators.grouping import top_per_group
 from termweave.operators.links import listed_parents, valid_links
 from termweave.runtime.scratch import materialize
@@ -31,9 +31,8 @@ def _occurrences(facts: DataFrame) -> DataFrame:
     about their end, and they never fan out at a hub.
     """
     steps = facts.selectExpr("src", "dst", f"coalesce(relationship_id, '{LISTED_PARENT}') AS step")
-    single = steps.groupBy("src", "step").agg(
-        F.min("dst").alias("dst"), F.count("*").alias("answers")
-    ).where("answers = 1")
+    answered = steps.groupBy("src", "step").agg(F.min("dst").alias("dst"), F.count("*").alias("answers"))
+    single = answered.where("answers = 1")
     paths = skew_join(single.selectExpr("src", "step AS first", "dst AS middle"), single, {"middle": "src"})
     return union_all(
         [
@@ -46,9 +45,8 @@ def _occurrences(facts: DataFrame) -> DataFrame:
 
 def mine_rules(occurrences: DataFrame, links: DataFrame) -> DataFrame:
     """The `confidence` with which each `pattern` implies each `relationship_id`."""
-    support = occurrences.join(links, ["src", "dst"]).groupBy("pattern", "relationship_id").agg(
-        F.count("*").alias("support")
-    )
+    confirmed = occurrences.join(links, ["src", "dst"])
+    support = confirmed.groupBy("pattern", "relationship_id").agg(F.count("*").alias("support"))
     rules = support.join(occurrences.groupBy("pattern").count(), "pattern")
     return rules.selectExpr("pattern", "relationship_id", f"support / (count + {_DOUBT}) AS confidence")
 
@@ -62,7 +60,7 @@ def propose_links(source: Source, k: int = 10, min_confidence: float = 0.3) -> D
     facts = materialize(between_concepts(facts.where("src <> dst"), source.concept).distinct())
     occurrences = materialize(_occurrences(facts))
     rules = mine_rules(occurrences, facts.dropna(subset="relationship_id"))
-    implied = skew_join(occurrences, materialize(rules.where(F.col("confidence") >= min_confidence)), "pattern")
+    implied = listing_join(occurrences, materialize(rules.where(F.col("confidence") >= min_confidence)), "pattern")
     implied = implied.withColumnsRenamed({"src": "concept_id_1", "dst": "concept_id_2"})
     absent = implied.join(source.concept_relationship.select(*LINK_KEY).distinct(), list(LINK_KEY), "anti")
     proposals = absent.groupBy(*LINK_KEY).agg(F.max(F.struct("confidence", "pattern")).alias("best"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termweave.operators.combining import skew_join
+from termweave.operators.combining import listing_join
 
 # One id in this many is kept out of training, so that accuracy can be measured on it.
 HOLD_OUT_EVERY = 5
@@ -18,6 +18,6 @@ def is_held_out(identifier: Column) -> Column:
 
 def with_split(rows: DataFrame, listing: DataFrame, label: str, identifier: Column) -> DataFrame:
     """Add the `split`: 'unlisted' if `listing` lacks the row's `label`, else 'test' or 'train' by its id."""
-    flagged = skew_join(rows, listing.select(label, F.lit(True).alias("_listed")), label, "left")
+    flagged = listing_join(rows, listing.select(label, F.lit(True).alias("_listed")), label, "left")
     split = F.when(F.isnull("_listed"), "unlisted").when(is_held_out(identifier), "test").otherwise("train")
     return flagged.withColumn("split", split).drop("_listed")

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from termweave.functions.naming import edge_type, is_standard
 from termweave.functions.text import split_list, term
 from termweave.model import Source
-from termweave.operators.combining import between_concepts, skew_join, union_all, union_named
-from termweave.operators.grouping import with_group_totals
+from termweave.operators.combining import between_concepts, listing_join, skew_join, union_all, union_named
+from termweave.operators.grouping import count_findings, with_group_totals
 from termweave.operators.links import is_valid
 from termweave.operators.staging import as_text
 from termweave.schemas import LINK_KEY, OPEN_END
@@ -37,14 +37,6 @@ FOREIGN_KEYS = {
 }
 
 
-def count_findings(
-    rows: DataFrame, keys: list[str], conditions: Mapping[str, Column], name: str, count: str
-) -> DataFrame:
-    """Per group and named condition that some row meets, how many rows do."""
-    counts = rows.groupBy(*keys).agg(*(F.count_if(holds).alias(finding) for finding, holds in conditions.items()))
-    return counts.unpivot(keys, list(conditions), name, count).where(F.col(count) > 0)
-
-
 def _value_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The `count` of each `value` in each `column_name` of each `table_name`, from one scan per table."""
     cells = {name: rows.unpivot([], rows.columns, "column_name", "value") for name, rows in tables.items()}
@@ -55,6 +47,7 @@ def spelling_map(rows: DataFrame, column: str, rule: Callable[[str], Column]) ->
     """Each `raw` value with its `standardized` name, its `row_count` and the `spellings` that share that name."""
     counts = rows.groupBy(F.col(column).alias("raw")).agg(F.count("*").alias("row_count"))
     mapped = counts.select("raw", rule("raw").alias("standardized"), "row_count")
+    # Counting by row_count keeps both uses of the counts alike, so the table is scanned for them only once.
     return with_group_totals(mapped, ["standardized"], spellings=F.count_if(F.col("row_count") > 0))
 
 
@@ -62,9 +55,8 @@ def missing_referents(source: Source) -> DataFrame:
     """Every value of a `FOREIGN_KEYS` column that its target lacks, with the number of rows that hold it."""
 
     def missing(target: str, key: str) -> DataFrame:
-        used = _value_counts(
-            {table: source[table].select(columns) for table, columns in FOREIGN_KEYS[target, key].items()}
-        )
+        referring = FOREIGN_KEYS[target, key]
+        used = _value_counts({table: source[table].select(columns) for table, columns in referring.items()})
         return skew_join(used, source[target].select(key), {"value": key}, "anti").selectExpr(
             "table_name", "column_name", "CAST(value AS STRING) AS missing_value", "count AS row_count"
         )
@@ -148,9 +140,8 @@ def parallel_edges(source: Source) -> DataFrame:
 def missing_reverse_links(relationships: DataFrame, types: DataFrame) -> DataFrame:
     """Valid links of a listed type whose reverse is 'absent', or 'withdrawn' because it has only invalid rows."""
     links = relationships.groupBy(*LINK_KEY).agg(F.bool_or(is_valid()).alias("valid"))
-    expecting = skew_join(
-        links.where("valid"), types.select("relationship_id", "reverse_relationship_id"), "relationship_id"
-    )
+    declared = types.select("relationship_id", "reverse_relationship_id")
+    expecting = listing_join(links.where("valid"), declared, "relationship_id")
     reverses = links.selectExpr(
         "concept_id_2 AS concept_id_1",
         "concept_id_1 AS concept_id_2",

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from termweave.functions.naming import edge_type, is_standard, label_set, node_label
 from termweave.functions.text import split_list
 from termweave.model import EDGE_TABLES, FROM_VOCABULARY, HAS_ANCESTOR, IN_DOMAIN, NODE_KINDS, Graph, Staging
-from termweave.operators.combining import skew_join
+from termweave.operators.combining import listing_join, skew_join
 from termweave.operators.graph import domain_nodes, vocabulary_nodes
 
 # Dataset -> the kind of its nodes.
@@ -187,5 +187,6 @@ def with_resolved_ends(graph: Graph, table: str) -> DataFrame:
     node_table, key = NODE_KINDS[EDGE_TABLES[table]]
     starts = graph.concept_nodes.selectExpr("concept_id AS src", "true AS has_start")
     ends = graph[node_table].selectExpr(f"{key} AS dst", "true AS has_end")
-    flagged = skew_join(skew_join(graph[table], starts, "src", "left"), ends, "dst", "left")
+    join_ends = skew_join if EDGE_TABLES[table] == "Concept" else listing_join
+    flagged = join_ends(skew_join(graph[table], starts, "src", "left"), ends, "dst", "left")
     return flagged.selectExpr(*graph[table].columns, "(has_start AND has_end) IS TRUE AS resolved")

@@ -1,6 +1,6 @@
 """Joins and unions that stay balanced when one key holds a large share of the rows.
 
-Nothing here forces a broadcast. Spark broadcasts a side whose size is below
+No join here broadcasts a side of unknown size. Spark broadcasts one that is below
 `spark.sql.autoBroadcastJoinThreshold` and shuffles it otherwise.
 """
 
@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+_LISTING_BYTES = 1 << 20
+
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of all tables, matched by column name. Columns that a table lacks are null."""
@@ -56,6 +58,16 @@ def skew_join(
     return joined if how in ("semi", "anti") else joined.drop(*renamed.values())
 
 
+def listing_join(rows: DataFrame, listing: DataFrame, on: str, how: str = "inner") -> DataFrame:
+    """Join to a table that should be short, such as the domains, and whose keys are therefore all hot.
+
+    The listing is broadcast if its stored size is known to be small, and goes through `skew_join` otherwise.
+    """
+    if listing._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= _LISTING_BYTES:
+        listing = F.broadcast(listing)
+    return skew_join(rows, listing, on, how)
+
+
 def between_concepts(rows: DataFrame, concepts: DataFrame, ends: Sequence[str] = ("src", "dst")) -> DataFrame:
     """The rows whose `ends` all occur as a `concept_id`. Repeats in `concepts` multiply nothing."""
     ids = concepts.select("concept_id")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,44 +11,60 @@ from termweave.operators.combining import skew_join
 from termweave.operators.components import compose_labels
 from termweave.operators.grouping import with_group_totals
 from termweave.operators.links import both_ways, relabelled, undirected
-from termweave.runtime.scratch import materialize, materialize_measured
+from termweave.runtime.scratch import discard, materialize, materialize_measured
+
+# An affinity between 0 and 1 as a 42-bit integer, followed by 20 bits of a hash that breaks ties evenly.
+_RANK = f"shiftleft(CAST(affinity * {2**42 - 1} AS BIGINT), 20) + pmod(xxhash64(src, dst), {2**20})"
+
 
-# Affinities become integers below 2 ** 42, which leaves 20 bits for a hash that breaks ties evenly.
-_RANK = "shiftleft(CAST(affinity * 4398046511103D AS BIGINT), 20) + pmod(xxhash64(src, dst), 1048576)"
+@dataclass(frozen=True)
+class _Level:
+    """A division as a graph of its communities. A link's `weight` counts the edges that it stands for."""
 
+    links: DataFrame
+    volumes: DataFrame
+    total_volume: int
+    modularity: float
 
-def _volumes(links: DataFrame) -> tuple[DataFrame, int, float]:
-    """Each community's summed degree, the total of those, and the modularity of the division."""
-    volumes = both_ways(links).groupBy(F.col("src").alias("node"))
+
+def _level(links: DataFrame) -> _Level:
+    """Store weighted links with each `node`'s `volume`, the summed degree of its members."""
+    links = materialize(links)
+    by_node = both_ways(links).groupBy(F.col("src").alias("node"))
     volumes, sums = materialize_measured(
-        volumes.agg(F.sum("weight").alias("volume"), F.expr("sum(IF(src = dst, weight, 0)) AS inside")),
+        by_node.agg(F.expr("sum(weight) AS volume"), F.expr("sum(IF(src = dst, weight, 0)) AS inside")),
         total=F.sum("volume"),
         inside=F.sum("inside"),
-        squares=F.expr("CAST(sum(CAST(volume AS DECIMAL(18)) * CAST(volume AS DECIMAL(18))) AS DOUBLE)"),
+        squares=F.sum(F.col("volume").cast("decimal(17)") * F.col("volume")).cast("double"),
     )
-    total = sums["total"] or 0
-    return volumes, total, sums["inside"] / total - sums["squares"] / total**2 if total else 0.0
+    total = sums["total"] or 1
+    modularity = (sums["inside"] or 0) / total - (sums["squares"] or 0) / total**2
+    return _Level(links, volumes, total, modularity)
 
 
-def _merges(links: DataFrame, volumes: DataFrame, total: int) -> DataFrame:
-    """The new `label` of every community, after each has chosen the neighbour that it is most drawn to."""
-    between = links.where("src <> dst")
+def _choices(level: _Level) -> DataFrame:
+    """The neighbour that each `node` is most drawn to, or itself if no merge would raise the modularity."""
+    pairs = level.links.where("src <> dst")
     for end in ("src", "dst"):
-        between = skew_join(
-            between, volumes.selectExpr("node", f"CAST(volume AS DOUBLE) AS {end}_volume"), {end: "node"}
-        )
+        volumes = level.volumes.selectExpr("node", f"CAST(volume AS DOUBLE) AS {end}_volume")
+        pairs = skew_join(pairs, volumes, {end: "node"})
     # The gain in modularity, scaled down by size so that hubs don't swallow their surroundings at once.
-    affinity = F.expr(f"(weight - src_volume * dst_volume / {total}) / sqrt(src_volume * dst_volume)")
-    ranked = between.withColumn("affinity", affinity).where("affinity > 0").selectExpr("src", "dst", f"{_RANK} AS rank")
-    offers = both_ways(ranked).unionByName(volumes.selectExpr("node AS src", "node AS dst", "-1L AS rank"))
-    choices = materialize(
-        offers.groupBy(F.col("src").alias("node")).agg(F.max(F.struct("rank", "dst"))["dst"].alias("first"))
-    )
-    # Choices lead into pairs that chose each other. Such a pair merges, along with all who chose either.
-    followed = skew_join(choices, choices.withColumnRenamed("first", "second"), {"first": "node"})
-    followed = skew_join(followed, choices.withColumnRenamed("first", "third"), {"second": "node"})
-    followed = skew_join(followed, choices.withColumnRenamed("first", "fourth"), {"third": "node"})
-    return followed.selectExpr("node", "IF(fourth = second, least(second, third), second) AS label")
+    affinity = F.expr(f"(weight - src_volume * dst_volume / {level.total_volume}) / sqrt(src_volume * dst_volume)")
+    ranked = pairs.withColumn("affinity", affinity).where("affinity > 0").selectExpr("src", "dst", f"{_RANK} AS rank")
+    offers = both_ways(ranked).unionByName(level.volumes.selectExpr("node AS src", "node AS dst", "-1L AS rank"))
+    return offers.groupBy(F.col("src").alias("node")).agg(F.max(F.struct("rank", "dst"))["dst"].alias("choice"))
+
+
+def _merged_labels(choices: DataFrame) -> DataFrame:
+    """Each node's new `label`.
+
+    Chains of choices end in pairs that chose each other. Such a pair merges with all that are up to two steps
+    from it. Nodes further out go by the node two steps on, which keeps a long chain from becoming one community.
+    """
+    walks = choices.withColumnRenamed("choice", "step_1")
+    for step in (2, 3, 4):
+        walks = skew_join(walks, choices.withColumnRenamed("choice", f"step_{step}"), {f"step_{step - 1}": "node"})
+    return walks.selectExpr("node", "IF(step_4 = step_2, least(step_2, step_3), step_2) AS label")
 
 
 def communities(nodes: DataFrame, links: DataFrame, min_gain: float = 0.02) -> DataFrame:
@@ -56,22 +74,17 @@ def communities(nodes: DataFrame, links: DataFrame, min_gain: float = 0.02) -> D
     with the first level that adds less than `min_gain` to the modularity. All sums are exact and ties are
     broken by id, so the same graph always gives the same division.
     """
-    links = materialize(undirected(links).withColumn("weight", F.lit(1).cast("long")))
-    volumes, total, modularity = _volumes(links)
-    levels = []
-    while total:
-        labels = materialize(_merges(links, volumes, total))
-        merged = relabelled(links, labels).groupBy(
-            F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")
-        )
-        links = materialize(merged.agg(F.sum("weight").alias("weight")))
-        volumes, _, reached = _volumes(links)
-        if reached > modularity:
-            levels.append(labels)
-        if reached <= modularity + min_gain:
+    level, renamings = _level(undirected(links).selectExpr("*", "1L AS weight")), []
+    while True:
+        labels = materialize(_merged_labels(materialize(_choices(level))))
+        ends = F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")
+        coarser = _level(relabelled(level.links, labels).groupBy(*ends).agg(F.sum("weight").alias("weight")))
+        discard(level.links, level.volumes)
+        level, gain = coarser, coarser.modularity - level.modularity
+        if gain > 0:
+            renamings.append(labels)
+        if gain <= max(min_gain, 0):
             break
-        modularity = reached
-    members = materialize(compose_labels(nodes.select("concept_id").distinct(), levels))
-    return with_group_totals(
-        members, ["label"], community_id=F.min("concept_id"), community_size=F.count("*")
-    ).drop("label")
+    members = materialize(compose_labels(nodes.select("concept_id").distinct(), renamings))
+    named = with_group_totals(members, ["label"], community_id=F.min("concept_id"), community_size=F.count("*"))
+    return named.drop("label")

@@ -12,7 +12,7 @@ from termweave.model import Source
 from termweave.operators.combining import between_concepts, skew_join, union_all
 from termweave.operators.grouping import with_group_totals
 from termweave.operators.links import both_ways, concept_links, relabelled, undirected
-from termweave.runtime.scratch import materialize, materialize_counted
+from termweave.runtime.scratch import discard, materialize, materialize_counted
 from termweave.schemas import RESOLVES_TO, SUPERSEDED_BY
 
 # The concept that stands for "nothing matched"; links to it say nothing about meaning.
@@ -21,6 +21,9 @@ NO_MATCH_ID = 0
 # Peeling goes on while a pass leaves less than this share of the links.
 _PEELING_YIELD = 0.7
 
+# The side from which a node hears of an id.
+_ABOVE, _BELOW = 0, 1
+
 
 def compose_labels(nodes: DataFrame, levels: list[DataFrame]) -> DataFrame:
     """Add each `concept_id`'s `label` after successive renamings. A `node` that a level lacks keeps its name."""
@@ -55,7 +58,9 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     links, remaining = materialize_counted(undirected(links))
     while remaining:
         levels.append(materialize(_leaders(links, seed=len(levels))))
-        links, remaining = materialize_counted(undirected(relabelled(links, levels[-1])))
+        contracted, remaining = materialize_counted(undirected(relabelled(links, levels[-1])))
+        discard(links)
+        links = contracted
     return compose_labels(nodes, levels)
 
 
@@ -86,7 +91,7 @@ def _peeled(links: DataFrame, count: int) -> tuple[DataFrame, int]:
 
 def _smallest_in_reach(links: DataFrame) -> DataFrame:
     """Per `node`, the smallest id `above` it and `below` it, itself included."""
-    arcs = links.selectExpr("stack(2, src, dst, 0, dst, src, 1) AS (sender, node, side)")
+    arcs = links.selectExpr(f"stack(2, src, dst, {_ABOVE}, dst, src, {_BELOW}) AS (sender, node, side)")
     first_news = arcs.selectExpr("side", "stack(2, node, least(node, sender), sender, sender) AS (node, label)")
     labels = materialize(first_news.groupBy("node", "side").agg(F.min("label").alias("label")))
     changed = True
@@ -95,9 +100,12 @@ def _smallest_in_reach(links: DataFrame) -> DataFrame:
         shortcuts = labels.selectExpr("label AS sender", "node", "side", "label AS before")
         heard = skew_join(union_all([arcs, shortcuts]), labels.drop("before"), {"sender": "node", "side": "side"})
         updated = heard.groupBy("node", "side").agg(F.min("label").alias("label"), F.min("before").alias("before"))
+        previous = labels
         labels, changed = materialize_counted(updated, F.expr("label < before"))
+        discard(previous)
     return labels.groupBy("node").agg(
-        F.min_by("label", "side").alias("above"), F.max_by("label", "side").alias("below")
+        F.expr(f"min(IF(side = {_ABOVE}, label, NULL)) AS above"),
+        F.expr(f"min(IF(side = {_BELOW}, label, NULL)) AS below"),
     )
 
 

@@ -6,13 +6,13 @@ that is no date fails the job. Edges are never merged, so repeats, self-loops an
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termweave.functions.naming import concept_labels, edge_type
 from termweave.functions.text import split_list
 from termweave.model import FROM_VOCABULARY, HAS_ANCESTOR, IN_DOMAIN, Graph, Source, Staging
-from termweave.operators.combining import between_concepts, skew_join, union_all, union_named
+from termweave.operators.combining import between_concepts, listing_join, skew_join, union_all, union_named
 from termweave.operators.staging import with_synonyms
 
 
@@ -89,7 +89,7 @@ def concept_keys(concepts: DataFrame) -> DataFrame:
 
 
 def _listed(concepts: DataFrame, listing: DataFrame, key: str) -> DataFrame:
-    return skew_join(concepts, listing.select(key), key, "semi")
+    return listing_join(concepts, listing.select(key), key, "semi")
 
 
 def in_domain_edges(concepts: DataFrame, domains: DataFrame) -> DataFrame:
@@ -153,45 +153,39 @@ def graph_view(source: Source, check_ends: bool = True) -> Graph:
     )
 
 
-def _with_known(rows: DataFrame, column: str, listing: DataFrame, key: str) -> tuple[DataFrame, Column]:
-    """`rows` joined to a listing, and the condition that holds where it lacks the value of `column`."""
-    flag = f"_known_{column}"
-    keys = listing.select(key).distinct().withColumn(flag, F.lit(True))
-    return skew_join(rows, keys, {column: key}, "left"), F.col(flag).isNull()
-
-
 def with_missing_end(edges: DataFrame, concepts: DataFrame) -> DataFrame:
     """Add the `reason` why an edge between concepts cannot be stored, or null if it can."""
-    flagged, no_src = _with_known(edges, "src", concepts, "concept_id")
-    flagged, no_dst = _with_known(flagged, "dst", concepts, "concept_id")
+    ids, flagged = concepts.select("concept_id").distinct(), edges
+    for end in ("src", "dst"):
+        flagged = skew_join(flagged, ids.withColumn(f"has_{end}", F.lit(True)), {end: "concept_id"}, "left")
+    no_src, no_dst = F.isnull("has_src"), F.isnull("has_dst")
     reason = F.when(no_src & no_dst, "missing_both").when(no_src, "missing_src").when(no_dst, "missing_dst")
     return flagged.select(*edges.columns, reason.alias("reason"))
 
 
+def _placement_verdicts(concepts: DataFrame, staging: Staging) -> DataFrame:
+    """Each concept's edges to its domain and its vocabulary, with the `reason` to drop them or null."""
+    for key, listing in {"domain_id": staging.domain, "vocabulary_id": staging.vocabulary}.items():
+        concepts = listing_join(concepts, listing.selectExpr(key, f"true AS known_{key}").distinct(), key, "left")
+    no_domain = "WHEN known_domain_id IS NULL THEN 'unknown_domain'"
+    no_vocabulary = "WHEN known_vocabulary_id IS NULL THEN 'unknown_vocabulary'"
+    return concepts.selectExpr(
+        "concept_id AS src",
+        f"""stack(2,
+            'in_domain', domain_id, CASE {no_domain} END,
+            'from_vocabulary', vocabulary_id, CASE {no_domain} {no_vocabulary} END) AS (family, dst, reason)""",
+    )
+
+
 def edge_verdicts(staging: Staging) -> DataFrame:
     """Every edge that the staged rows call for, by `family`, with the `reason` to drop it or null."""
     keys = concept_keys(staging.concepts_optimized)
-    placed, no_domain = _with_known(keys, "domain_id", staging.domain, "domain_id")
-    placed, no_vocabulary = _with_known(placed, "vocabulary_id", staging.vocabulary, "vocabulary_id")
-    unknown_domain = F.when(no_domain, "unknown_domain")
-
-    def placement(family: str, dst: str, reason: Column) -> Column:
-        return F.struct(F.lit(family).alias("family"), F.col(dst).alias("dst"), reason.alias("reason"))
-
-    placements = F.array(
-        placement("in_domain", "domain_id", unknown_domain),
-        placement("from_vocabulary", "vocabulary_id", unknown_domain.when(no_vocabulary, "unknown_vocabulary")),
-    )
-    links = {
+    families = {
         "semantic": semantic_candidates(staging.concept_relationship).select("src", "dst", "relationship_id"),
         "ancestor": ancestor_candidates(staging.concept_ancestor).select("src", "dst"),
     }
-    return union_all(
-        [
-            with_missing_end(union_named(links, "family"), keys).withColumn("dst", F.col("dst").cast("string")),
-            placed.select(F.col("concept_id").alias("src"), F.inline(placements)),
-        ]
-    )
+    links = with_missing_end(union_named(families, "family"), keys)
+    return union_all([links.withColumn("dst", F.col("dst").cast("string")), _placement_verdicts(keys, staging)])
 
 
 def dropped_edges(staging: Staging) -> DataFrame:

@@ -56,3 +56,11 @@ def first_that_applies(tables: Mapping[str, DataFrame], keys: Sequence[str], col
     """Each key of any of `tables` once, with the name of the first table that has it in `column`."""
     ranked = union_all(rows.select(*keys, F.lit(rank).alias("_rank")) for rank, rows in enumerate(tables.values()))
     return ranked.groupBy(*keys).agg(F.get(F.lit(list(tables)), F.min("_rank")).alias(column))
+
+
+def count_findings(
+    rows: DataFrame, keys: list[str], conditions: Mapping[str, Column], name_column: str, count_column: str
+) -> DataFrame:
+    """Per group and named condition that some row meets, how many rows do."""
+    counts = rows.groupBy(*keys).agg(*(F.count_if(holds).alias(name) for name, holds in conditions.items()))
+    return counts.unpivot(keys, list(conditions), name_column, count_column).where(F.col(count_column) > 0)

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from termweave.functions.naming import edge_type
 from termweave.model import FROM_VOCABULARY, HAS_ANCESTOR, IN_DOMAIN, Staging
-from termweave.operators.audits import count_findings
 from termweave.operators.bulk import EDGE_DATASETS, NODE_DATASETS, id_space, typed_records
 from termweave.operators.combining import skew_join, union_all, union_named
 from termweave.operators.graph import edge_verdicts
+from termweave.operators.grouping import count_findings
 
 
 def shared_space_problems(datasets: Mapping[str, DataFrame]) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from termweave.functions.naming import is_standard
 from termweave.model import Source
-from termweave.operators.combining import between_concepts, skew_join
+from termweave.operators.combining import between_concepts, listing_join, skew_join
 
 
 def is_valid() -> Column:
@@ -36,7 +36,7 @@ def concept_links(source: Source, *types: str) -> DataFrame:
 def hierarchy_links(source: Source) -> DataFrame:
     """The distinct pairs of parent (`src`) and child (`dst`), from the types that define ancestry."""
     types = source.relationship_type.where("defines_ancestry = 'Y'").select("relationship_id")
-    links = skew_join(valid_links(source.concept_relationship), types, "relationship_id", "semi")
+    links = listing_join(valid_links(source.concept_relationship), types, "relationship_id", "semi")
     return between_concepts(links, source.concept).select("src", "dst").distinct()
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termweave.model import NODE_KINDS, Graph
-from termweave.operators.combining import skew_join, union_all
+from termweave.operators.combining import listing_join, skew_join, union_all
 
 
 def requested(lookups: DataFrame, *columns: str) -> DataFrame:
@@ -59,7 +59,9 @@ def out_neighbors(graph: Graph, concepts: DataFrame) -> DataFrame:
     def hop(kind: str) -> DataFrame:
         table, key = NODE_KINDS[kind]
         nodes = graph[table].selectExpr(f"{key} AS dst", "concept_id AS neighbor_concept_id", "name")
-        return skew_join(skew_join(edges[kind], seeds, {"src": "concept_id"}, "semi"), nodes, "dst").selectExpr(
+        leaving = skew_join(edges[kind], seeds, {"src": "concept_id"}, "semi")
+        join = skew_join if kind == "Concept" else listing_join
+        return join(leaving, nodes, "dst").selectExpr(
             "src AS concept_id",
             "rel_type",
             f"'{kind}' AS neighbor_kind",

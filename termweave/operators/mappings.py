@@ -61,9 +61,8 @@ def mapping_coverage(source: Source, link_type: str = RESOLVES_TO) -> DataFrame:
 def crosswalk(source: Source, from_vocabulary: str, to_vocabulary: str, link_type: str = RESOLVES_TO) -> DataFrame:
     """The concepts of two vocabularies that share a standard target, and whether they share all of them."""
     concepts = source.concept.where(F.col("vocabulary_id").isin(from_vocabulary, to_vocabulary))
-    mapped = skew_join(
-        standard_mappings(source, link_type), concepts.select("concept_id", *_CODE).distinct(), "concept_id"
-    )
+    codes = concepts.select("concept_id", *_CODE).distinct()
+    mapped = skew_join(standard_mappings(source, link_type), codes, "concept_id")
     mapped = materialize(with_group_totals(mapped, ["concept_id"], targets=F.count("*")))
 
     def side(name: str, vocabulary: str) -> DataFrame:
@@ -95,8 +94,7 @@ def expand_concept_sets(members: DataFrame, set_column: str, source: Source, lin
     chosen = known(members.select(keys).dropna()).distinct()
     below = source.concept_ancestor.selectExpr("ancestor_concept_id AS via", "descendant_concept_id AS concept_id")
     resolving = valid_links(source.concept_relationship, link_type).selectExpr("dst AS via", "src AS concept_id")
-    core = materialize(
-        first_that_applies({"requested": chosen, "descendant": brought_in(chosen, below)}, keys, "origin")
-    )
+    origins = {"requested": chosen, "descendant": brought_in(chosen, below)}
+    core = materialize(first_that_applies(origins, keys, "origin"))
     sources = brought_in(core, resolving).select(keys).distinct().join(core, keys, "anti")
     return union_all([core, sources.withColumn("origin", F.lit("source"))])

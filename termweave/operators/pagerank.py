@@ -43,9 +43,8 @@ def pagerank(nodes: DataFrame, links: DataFrame, iterations: int = 20, damping:
                 f"explode(sequence(0, {_LISTS} - 1)) AS salt",
                 f"{damping}D * ({common}D + inflow) / degree AS inflow",
             )
-            sent = lists.join(shares.hint("merge"), ["concept_id", "salt"]).selectExpr(
-                "explode(ends) AS concept_id", "inflow"
-            )
+            sent = lists.join(shares.hint("merge"), ["concept_id", "salt"])
+            sent = sent.selectExpr("explode(ends) AS concept_id", "inflow")
             received = union_all([sent, degrees]).groupBy("concept_id")
             previous, common = state, (1 - damping + damping * (common * totals["sinks"] + sink_inflow)) / count
             state, measured = materialize_measured(

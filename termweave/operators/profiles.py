@@ -41,9 +41,8 @@ def relationships_summary(graph: Graph, concepts: DataFrame, names: int = NEIGHB
     neighbors, keys = out_neighbors(graph, concepts), ["concept_id", "rel_type"]
     if not names:
         return neighbors.groupBy(*keys).count()
-    return count_with_smallest(neighbors, keys, "neighbor_name", names).withColumnRenamed(
-        "smallest", "sample_neighbors"
-    )
+    summary = count_with_smallest(neighbors, keys, "neighbor_name", names)
+    return summary.withColumnRenamed("smallest", "sample_neighbors")
 
 
 def ancestors_summary(graph: Graph, concepts: DataFrame, names: int = HIERARCHY_NAMES) -> DataFrame:

@@ -1,8 +1,4 @@
-"""Applying revisions to a graph.
-
-Every join has a table of changes on one side, so the large tables are filtered in place and not shuffled for
-as long as the changes are small enough to broadcast.
-"""
+"""Applying revisions to a graph, and comparing two states of it."""
 
 from __future__ import annotations
 
@@ -11,7 +7,7 @@ from pyspark.sql import functions as F
 
 from termweave.model import Graph, Source
 from termweave.operators import graph as build
-from termweave.operators.combining import between_concepts, skew_join, union_all, union_named
+from termweave.operators.combining import between_concepts, skew_join, union_named
 from termweave.operators.staging import with_synonyms
 from termweave.runtime.scratch import materialize
 from termweave.schemas import LINK_KEY
@@ -19,65 +15,61 @@ from termweave.schemas import LINK_KEY
 _STORED_LINK_KEY = dict(zip(("src", "dst", "relationship_id"), LINK_KEY))
 
 
+def _away_from(rows: DataFrame, concepts: DataFrame, *ends: str) -> DataFrame:
+    """The rows that have one of `concepts` at none of their `ends`."""
+    for end in ends:
+        rows = skew_join(rows, concepts.select("concept_id"), {end: "concept_id"}, "anti")
+    return rows
+
+
 def _touching(edges: DataFrame, concepts: DataFrame) -> DataFrame:
-    """Add `touched`: whether an end of the edge is one of the distinct `concepts`."""
+    """The edges that have one of the distinct `concepts` at either end."""
     flagged = edges
     for end in ("src", "dst"):
-        flagged = skew_join(
-            flagged, concepts.selectExpr("concept_id", f"true AS at_{end}"), {end: "concept_id"}, "left"
-        )
-    return flagged.selectExpr(*edges.columns, "coalesce(at_src, at_dst, false) AS touched")
+        marks = concepts.selectExpr("concept_id", f"true AS at_{end}")
+        flagged = skew_join(flagged, marks, {end: "concept_id"}, "left")
+    return flagged.where("at_src OR at_dst").select(edges.columns)
 
 
 def refreshed_graph(graph: Graph, source: Source, concept_changes: DataFrame, link_changes: DataFrame) -> Graph:
     """`graph` after one change per concept and link, equal to a full load of the changed tables.
 
     `source` holds the synonyms, links and ancestor rows as they were before the changes. Those that had no
-    concept to attach to are picked up when it arrives.
+    concept to attach to are picked up when it arrives. The edge tables are only ever joined to changes, so they
+    are filtered in place, without a shuffle, as long as the changes are small enough to broadcast.
     """
-    upserts = concept_changes.where("NOT deleted")
+    upserts, deletes = concept_changes.where("NOT deleted"), concept_changes.where("deleted")
+    present = between_concepts(graph.concept_nodes.select("concept_id"), upserts, ["concept_id"])
+    arrived = materialize(upserts.select("concept_id").join(present, "concept_id", "anti"))
     synonyms = between_concepts(source.concept_synonym, upserts, ["concept_id"])
-    present = between_concepts(graph.concept_nodes, upserts, ["concept_id"])
-    arrived = materialize(upserts.select("concept_id").join(present.select("concept_id"), "concept_id", "anti"))
 
-    def unrevised(rows: DataFrame, key: str) -> DataFrame:
-        return skew_join(rows, concept_changes.select("concept_id"), {key: "concept_id"}, "anti")
+    def rebuilt(stored: DataFrame, key: str, of_upserts: DataFrame) -> DataFrame:
+        return _away_from(stored, concept_changes, key).unionByName(of_upserts)
 
-    def edges(stored: DataFrame, waiting: DataFrame, *revised: DataFrame) -> DataFrame:
-        surviving = _touching(stored, concept_changes.where("deleted")).where("NOT touched")
-        added = union_all([_touching(waiting, arrived).where("touched"), *revised])
-        return union_all([surviving, between_concepts(added, concept_ids)]).drop("touched")
+    def unrevised(edges: DataFrame) -> DataFrame:
+        return skew_join(edges, link_changes.select(*LINK_KEY), _STORED_LINK_KEY, "anti")
 
-    kept_nodes = unrevised(graph.concept_nodes, "concept_id")
-    concept_ids = kept_nodes.select("concept_id").unionByName(upserts.select("concept_id"))
-    revised_links = link_changes.select(*LINK_KEY)
+    def extended(stored: DataFrame, candidates: DataFrame) -> DataFrame:
+        return _away_from(stored, deletes, "src", "dst").unionByName(between_concepts(candidates, nodes))
+
+    nodes = rebuilt(graph.concept_nodes, "concept_id", build.concept_nodes(with_synonyms(upserts, synonyms)))
+    in_domain = build.in_domain_edges(upserts, graph.domain_nodes)
+    from_vocabulary = build.from_vocabulary_edges(upserts, graph.domain_nodes, graph.vocabulary_nodes)
+    revised_links = build.semantic_candidates(link_changes.where("NOT deleted"))
+    waiting_links = unrevised(_touching(build.semantic_candidates(source.concept_relationship), arrived))
+    waiting_ancestors = _touching(build.ancestor_candidates(source.concept_ancestor), arrived)
     return graph.replace(
-        concept_nodes=kept_nodes.unionByName(build.concept_nodes(with_synonyms(upserts, synonyms))),
-        in_domain_edges=unrevised(graph.in_domain_edges, "src").unionByName(
-            build.in_domain_edges(upserts, graph.domain_nodes)
-        ),
-        from_vocabulary_edges=unrevised(graph.from_vocabulary_edges, "src").unionByName(
-            build.from_vocabulary_edges(upserts, graph.domain_nodes, graph.vocabulary_nodes)
-        ),
-        semantic_edges=edges(
-            skew_join(graph.semantic_edges, revised_links, _STORED_LINK_KEY, "anti"),
-            skew_join(build.semantic_candidates(source.concept_relationship), revised_links, _STORED_LINK_KEY, "anti"),
-            build.semantic_candidates(link_changes.where("NOT deleted")),
-        ),
-        ancestor_edges=edges(graph.ancestor_edges, build.ancestor_candidates(source.concept_ancestor)),
+        concept_nodes=nodes,
+        in_domain_edges=rebuilt(graph.in_domain_edges, "src", in_domain),
+        from_vocabulary_edges=rebuilt(graph.from_vocabulary_edges, "src", from_vocabulary),
+        semantic_edges=extended(unrevised(graph.semantic_edges), waiting_links.unionByName(revised_links)),
+        ancestor_edges=extended(graph.ancestor_edges, waiting_ancestors),
     )
 
 
-def edge_changes(before: DataFrame, after: DataFrame, concept_changes: DataFrame, link_changes: DataFrame) -> DataFrame:
-    """Per `rel_type`, the semantic edges before and after some changes, and the pairs of ends gained and lost."""
-    ends = ["rel_type", "src", "dst"]
-    edges = _touching(
-        union_named({"before": before.select(ends), "after": after.select(ends)}, "state"), concept_changes
-    )
-    revised = link_changes.selectExpr("concept_id_1 AS src", "concept_id_2 AS dst", "true AS revised").distinct()
-    edges = skew_join(edges, revised, ["src", "dst"], "left")
-    # Pairs that no change touches are the same on both sides; within each task they collapse into one row.
-    pairs = edges.groupBy("rel_type", *(F.expr(f"IF(touched OR revised, {end}, NULL)") for end in ("src", "dst")))
+def edge_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Per `rel_type`, the edges in two states of an edge table, and the pairs of ends gained and lost."""
+    pairs = union_named({"before": before, "after": after}, "state").groupBy("rel_type", "src", "dst")
     pairs = pairs.agg(F.expr("count_if(state = 'before') AS before"), F.expr("count_if(state = 'after') AS after"))
     return pairs.groupBy("rel_type").agg(
         F.expr("sum(before) AS edges_before"),

@@ -10,7 +10,7 @@ from termweave.operators.grouping import latest_per_key
 from termweave.operators.refresh import edge_changes, refreshed_graph
 from termweave.operators.revisions import VERSION, apply_changes, as_changes
 from termweave.runtime.parallel import for_each
-from termweave.runtime.scratch import materialize, materialize_counted
+from termweave.runtime.scratch import materialize_counted
 from termweave.schemas import LINK_KEY
 from termweave.sources.graph_store import GraphStore
 
@@ -24,6 +24,7 @@ def refresh_graph(source: Source, concept_revisions: DataFrame, link_revisions:
 
     All tables change in one commit. Revisions may come in any batches and order; those that are already applied
     or outdated change nothing. A graph imported from bulk files lacks the raw link names that this needs.
+    The report is computed only if it is read, which has to happen before the graph changes again.
     """
     spark = concept_revisions.sparkSession
     store = GraphStore(spark, location)
@@ -44,4 +45,4 @@ def refresh_graph(source: Source, concept_revisions: DataFrame, link_revisions:
         after = refreshed_graph(before, source.replace(concept_relationship=current_links), *changes)
         tables = {table: after[table] for table in ("concept_nodes", *EDGE_TABLES)}
         store.update({**tables, _CONCEPTS: concepts.drop("applied"), _LINKS: links.drop("applied")})
-    return materialize(edge_changes(before.semantic_edges, store.read().semantic_edges, *changes))
+    return edge_changes(before.semantic_edges, store.read().semantic_edges)

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from termweave.model import Source
 from termweave.operators import closure, components, hierarchy, traversal
 from termweave.operators.links import concept_links, hierarchy_links, undirected
+from termweave.plans.derive import rebuild_ancestors
 from termweave.queries import sql
 from termweave.runtime.scratch import materialize, scratch_path
-from termweave.sources.parquet import read_source, write_table
+from termweave.sources.parquet import read_source
 
 _ANCESTRY = f"""
 listed AS (
@@ -137,8 +138,7 @@ QUALIFY row_number() OVER (PARTITION BY concept_id, dst ORDER BY distance, ances
 
 def hierarchy_closure_rebuild(spark: SparkSession, folder: str) -> DataFrame:
     """Compute the ancestor table anew from the direct links, write it as a source table, and list it."""
-    rebuilt = closure.rebuilt_ancestor_table(read_source(spark, folder))
-    written = write_table(rebuilt, scratch_path(spark, "source"), "concept_ancestor")
+    written = rebuild_ancestors(read_source(spark, folder), scratch_path(spark, "source"))
     return written.toDF("ancestor_id", "descendant_id", "min_levels", "max_levels")
 
 

@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from termweave.operators import revisions
+from termweave.plans.derive import write_concept_history
 from termweave.plans.load import load_source
 from termweave.plans.merge import merge_concepts, merge_relationships
 from termweave.plans.refresh import refresh_graph
 from termweave.queries import sql
 from termweave.runtime.scratch import scratch_path
 from termweave.schemas import CONCEPT
-from termweave.sources.parquet import read_source, write_table
+from termweave.sources.parquet import read_source
 
 _PROPERTIES = CONCEPT.names[1:]
 
@@ -78,9 +79,7 @@ FROM concepts a FULL JOIN merged_concepts b USING (concept_id) WHERE changed_col
 
 def concept_history(spark: SparkSession, folder: str) -> DataFrame:
     """Write a table of every version of every concept with the period in which it was published, and list it."""
-    source = read_source(spark, folder)
-    history = revisions.concept_history(source.concept, source.concept_revision)
-    return write_table(history, scratch_path(spark, "history"), "concept_history")
+    return write_concept_history(read_source(spark, folder), scratch_path(spark, "history"))
 
 
 CONCEPT_HISTORY_SQL = f"""

@@ -9,7 +9,8 @@ from termweave.learning.embeddings import embed_concepts
 from termweave.learning.link_types import predict_link_types
 from termweave.learning.mapping_suggestions import suggest_mappings
 from termweave.learning.missing_links import propose_links
-from termweave.operators.similarity import closest_concepts, near_duplicates
+from termweave.operators.fuzzy import closest_concepts
+from termweave.operators.near_duplicates import near_duplicates
 from termweave.queries import sql
 from termweave.sources.parquet import read_source
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 import re
 import tempfile
 import threading
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -43,12 +43,14 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return _scratch_folder(spark).new_path(purpose)
 
 
-def materialize(rows: DataFrame, session: SparkSession | None = None) -> DataFrame:
+def materialize(rows: DataFrame, session: SparkSession | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute `rows` once into a scratch table and return that table, read by `session` if given."""
     spark = session or rows.sparkSession
     folder = _scratch_folder(spark)
     path = folder.new_path("table")
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
+    rows.write.partitionBy(*partition_by).option(
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs", False
+    ).parquet(path)
     table = spark.read.schema(rows.schema).parquet(path)
     _tables[table] = folder, path
     _short_lived.get([]).append(table)

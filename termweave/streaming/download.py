@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from termweave.operators.combining import union_all
+from termweave.runtime.scratch import materialize
 from termweave.sources.download import QUARANTINE, TABLE_FILES, parse_download
 from termweave.sources.store import Changes, TableStore
 from termweave.streaming.feeds import stream_into
@@ -16,6 +17,8 @@ def ingest_lines(lines: DataFrame, store: TableStore, interval: str | None = Non
     """Append each `line_text` to the typed table of its `file_name`, or to the `QUARANTINE` with a reason."""
 
     def changes_for(batch: DataFrame) -> Changes:
+        # Each table then scans only its own lines.
+        batch = materialize(batch, store.spark, partition_by=["file_name"])
         arrived = batch.agg(F.collect_set("file_name")).first()[0]
         lines_by_file = {name: batch.where(F.col("file_name") == name) for name in arrived}
         return Changes(append=parse_download(store.spark, lines_by_file))

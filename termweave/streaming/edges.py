@@ -60,9 +60,8 @@ def hold_links_for_their_ends(
         batch = materialize(batch, store.spark)
         first_seen = batch.dropna(subset="concept_id").groupBy("concept_id").agg(F.min("released_at").alias("since"))
         new_concepts = first_seen.join(loaded, "concept_id", "anti")
-        existing = union_all(
-            [loaded, store.read(_ARRIVED_CONCEPTS, default=loaded.limit(0)), batch.select("concept_id")]
-        )
+        arrived = store.read(_ARRIVED_CONCEPTS, default=loaded.limit(0))
+        existing = union_all(rows.select("concept_id") for rows in (loaded, arrived, batch))
         new_links = batch.dropna(subset="revision_id").select(links.columns)
         candidates = new_links.unionByName(store.read(WAITING_LINKS, default=new_links.limit(0)))
         ends = candidates.selectExpr("stack(2, src, dst) AS concept_id").distinct()
@@ -82,9 +81,8 @@ def link_readiness(store: TableStore) -> DataFrame:
     """
     ready, waiting, arrived = map(store.snapshot().get, (READY_LINKS, WAITING_LINKS, _ARRIVED_CONCEPTS))
     for end in ("src", "dst"):
-        ready = skew_join(
-            ready, arrived.groupBy("concept_id").agg(F.min("since").alias(f"{end}_since")), {end: "concept_id"}, "left"
-        )
+        earliest = arrived.groupBy("concept_id").agg(F.min("since").alias(f"{end}_since"))
+        ready = skew_join(ready, earliest, {end: "concept_id"}, "left")
     ready = ready.select(*VERSION, "src", "dst", F.greatest("released_at", "src_since", "dst_since").alias("ready_at"))
     return union_all([ready, waiting]).selectExpr(
         "revision_id",

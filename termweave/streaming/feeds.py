@@ -64,6 +64,9 @@ def stream_into(
 
     The batch number is part of the commit, so a batch that Spark replays after a stop is recognised and skipped.
     With an `interval` such as '1 minute' the stream keeps running; without, it ends once it has caught up.
+
+    A stateful stream runs without adaptive execution. `materialize(batch, store.spark)` brings a batch back into
+    the store's own session, where hot keys are split; such tables are discarded after the commit.
     """
 
     def commit(batch: DataFrame, batch_id: int) -> None:

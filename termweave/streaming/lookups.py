@@ -35,6 +35,14 @@ _OFFERED_KEYS = """stack(4,
 _CODE = ["vocabulary_id", "concept_code"]
 
 
+def _answers(requests: DataFrame, concepts: DataFrame) -> DataFrame:
+    offered = concepts.selectExpr("concept_id", _OFFERED_KEYS)
+    wanted = skew_join(offered, requests.select(_KEY).distinct(), _KEY, "semi").distinct()
+    matches = wanted.groupBy(_KEY).agg(F.count("*").alias("matches"), F.min("concept_id").alias("matched_id"))
+    answered = skew_join(requests, matches, _KEY, "left")
+    return answered.selectExpr("lookup_id", "matched_by", "coalesce(matches, 0) AS match_count", "matched_id")
+
+
 def resolve_lookups(
     lookups: DataFrame, concepts: DataFrame, store: TableStore, interval: str | None = None
 ) -> StreamingQuery:
@@ -44,26 +52,18 @@ def resolve_lookups(
     """
 
     def changes_for(batch: DataFrame) -> Changes:
-        batch = materialize(batch, store.spark)
-        offered = skew_join(
-            concepts.selectExpr("concept_id", _OFFERED_KEYS), batch.select(_KEY).distinct(), _KEY, "semi"
-        )
-        matches = offered.distinct().groupBy(_KEY).agg(
-            F.count("*").alias("matches"), F.min("concept_id").alias("matched_id")
-        )
-        answers = skew_join(batch, matches, _KEY, "left")
-        return Changes(
-            append={
-                ANSWERS: answers.selectExpr(
-                    "lookup_id", "matched_by", "coalesce(matches, 0) AS match_count", "matched_id"
-                )
-            }
-        )
+        return Changes(append={ANSWERS: _answers(materialize(batch, store.spark), concepts)})
 
     requests = first_deliveries(lookups.selectExpr("lookup_id", *_ASKED_KEY), "lookup_id")
     return stream_into(store, ANSWERS, requests, changes_for, interval)
 
 
+def _outcomes(requests: DataFrame, concepts: DataFrame) -> DataFrame:
+    known = skew_join(concepts.select(_CODE), requests.select(_CODE).distinct(), _CODE, "semi").distinct()
+    checked = skew_join(requests, known.withColumn("found", F.lit(True)), _CODE, "left")
+    return checked.selectExpr("request_day", "vocabulary_id", "1L AS lookup_count", "IF(found, 0L, 1L) AS miss_count")
+
+
 def count_daily_misses(
     lookups: DataFrame, concepts: DataFrame, store: TableStore, interval: str | None = None
 ) -> StreamingQuery:
@@ -73,17 +73,10 @@ def count_daily_misses(
     """
 
     def changes_for(batch: DataFrame) -> Changes:
-        asked = materialize(batch, store.spark)
-        known = skew_join(concepts.select(_CODE), asked.select(_CODE).distinct(), _CODE, "semi").distinct()
-        outcomes = skew_join(asked, known.withColumn("found", F.lit(True)), _CODE, "left").selectExpr(
-            "request_day", "vocabulary_id", "1L AS lookup_count", "IF(found, 0L, 1L) AS miss_count"
-        )
-        days = outcomes.unionByName(store.read(DAILY_MISSES, default=outcomes.limit(0))).groupBy(
-            "request_day", "vocabulary_id"
-        )
-        return Changes(
-            replace={DAILY_MISSES: days.agg(*(F.sum(name).alias(name) for name in ("lookup_count", "miss_count")))}
-        )
+        outcomes = _outcomes(materialize(batch, store.spark), concepts)
+        counts = outcomes.unionByName(store.read(DAILY_MISSES, default=outcomes.limit(0)))
+        totals = [F.sum(name).alias(name) for name in ("lookup_count", "miss_count")]
+        return Changes(replace={DAILY_MISSES: counts.groupBy("request_day", "vocabulary_id").agg(*totals)})
 
     by_code = lookups.dropna(subset=_CODE).selectExpr("lookup_id", "CAST(requested_at AS DATE) AS request_day", *_CODE)
     return stream_into(store, DAILY_MISSES, first_deliveries(by_code, "lookup_id"), changes_for, interval)

@@ -51,6 +51,8 @@ def test_download_is_ingested_and_migrated(run, tmp_path):
 def test_query_is_shown_or_written(spark, run, tmp_path):
     source = write_source(tmp_path / "source", **THREE_CONCEPTS)
     assert "Concept:Drug:Standard" in run("query", "concept_labels", source)
+    assert "Pain Killer" in run("query", "nodes_by_label", source, "--set", "label=Drug")
+    assert "1999" in run("query", "vocabulary_growth", source, "--set", "first_year=1999", "--set", "last_year=2000")
     run("query", "graph_edges", source, "--output", tmp_path / "edges")
     assert spark.read.parquet(str(tmp_path / "edges")).count() == 9
 

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from termweave.operators.bulk import bulk_datasets
-from termweave.operators.combining import skew_join, tiled_join
+from termweave.operators.combining import listing_join, skew_join, tiled_join
 from termweave.operators.grouping import count_with_smallest, top_per_group
 from termweave.plans.extract import extract
 from termweave.queries import statistics
@@ -66,6 +66,13 @@ def test_skew_join_treats_nulls_like_a_plain_join(spark, how):
     assert bag(skew_join(rows, other, ["number", "text"], how)) == bag(rows.join(other, ["number", "text"], how))
 
 
+def test_listing_is_broadcast_only_while_it_is_small(spark):
+    with configured(spark, AS_IF_LARGE):
+        for length, broadcast in ((20, True), (200_000, False)):
+            joined = listing_join(hot_rows(spark), spark.range(length).toDF("key"), "key")
+            assert ("BroadcastHashJoin" in final_plan(joined.selectExpr("count(*)"))) == broadcast
+
+
 def test_tiled_join_spreads_the_matches_of_one_key(spark):
     left = spark.range(600).selectExpr("IF(id < 400, 0, id) AS key", "id AS a")
     right = spark.range(500).selectExpr("IF(id < 300, 0, id) AS key", "id AS b")

@@ -8,8 +8,9 @@ from itertools import combinations, product
 
 import pytest
 
+from termweave.operators.fuzzy import within_edit_distance
+from termweave.operators.near_duplicates import near_duplicates
 from termweave.operators.search import concept_texts, search_terms
-from termweave.operators.similarity import near_duplicates, within_edit_distance
 from termweave.queries.lookups import TERM_SEARCH_SQL
 from tests.support.comparing import assert_matches_sql, bag
 from tests.support.odd_vocabulary import ODD_TEXTS
