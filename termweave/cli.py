@@ -23,7 +23,7 @@ from termweave.plans.ingest import ingest_download
 from termweave.plans.load import clear_graph, lay_out_graph, load_graph
 from termweave.plans.migration import Migration
 from termweave.plans.refresh import refresh_graph
-from termweave.plans.validate import validate_graph
+from termweave.plans.validate import reconcile_graph, validate_graph
 from termweave.queries.catalog import all_queries
 from termweave.runtime.session import build_session
 from termweave.schemas import InputError
@@ -83,6 +83,11 @@ def _validate(spark: SparkSession, args: Namespace) -> None:
     print(json.dumps(validate_graph(spark, args.graph, args.concept_id), indent=2, ensure_ascii=False))
 
 
+def _reconcile(spark: SparkSession, args: Namespace) -> None:
+    """Count the stored graph's rows that match the source, are missing or are unexpected."""
+    reconcile_graph(_source(spark, args), args.graph).show(truncate=False)
+
+
 def _refresh(spark: SparkSession, args: Namespace) -> None:
     """Apply a folder of revisions to the stored graph."""
     feeds = read_source(spark, args.revisions, verify=True)
@@ -157,6 +162,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], None], str]] = {
     "lay-out": (_lay_out, "graph"),
     "clear": (_clear, "graph"),
     "validate": (_validate, "graph --concept-id"),
+    "reconcile": (_reconcile, f"{_SOURCE} graph"),
     "refresh": (_refresh, f"{_SOURCE} revisions graph"),
     "migrate": (_migrate, f"{_SOURCE} folder --path --stop-after"),
     "query": (_query, "name tables --set --output"),

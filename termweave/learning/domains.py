@@ -18,8 +18,9 @@ _HASHED_FEATURES = 1 << 14
 
 def _name_features(name: str) -> Column:
     """The words of a name and their endings, such as '-itis' or '-ectomy', which also tell for unseen words."""
-    words = F.regexp_replace(plain_words(name), "[0-9]+", "0")
-    endings = [F.regexp_extract_all(F.concat(words, F.lit(" ")), F.lit(f"[a-z]{{{width}}} "), 0) for width in (2, 3, 4)]
+    words = F.regexp_replace(plain_words(name), r"\d+", "0")
+    padded = F.concat(words, F.lit(" "))
+    endings = [F.regexp_extract_all(padded, F.lit(rf"\p{{Alpha}}{{{width}}} "), 0) for width in (2, 3, 4)]
     return F.concat(F.split(words, " "), *endings)
 
 

@@ -24,6 +24,8 @@ from termweave.schemas import RESOLVES_TO
 _SYNONYM_WEIGHT = 0.5
 _ANY_DOMAIN_WEIGHT = 0.6
 
+# An abbreviation with its full stop, or a word.
+_SPELLING = r"\p{Alpha}++\.|\p{Alnum}+"
 _SHORTEST_ABBREVIATION = 4
 
 # Votes that every cue is assumed to cast for no target, so that a lone weak vote is not taken for certainty.
@@ -59,7 +61,7 @@ def _ranked_words(concepts: DataFrame, synonyms: DataFrame, lexicon: DataFrame)
         rows.select("concept_id", "domain_id", ascii_lower(text).alias("text"), F.lit(weight).alias("weight"))
         for rows, text, weight in ((concepts, "concept_name", 1.0), (synonyms, "concept_synonym_name", _SYNONYM_WEIGHT))
     )
-    spelled = texts.withColumn("spelling", F.explode(F.regexp_extract_all("text", F.lit(r"[a-z]+\.|[a-z0-9]+"), 0)))
+    spelled = texts.withColumn("spelling", F.explode(F.regexp_extract_all("text", F.lit(_SPELLING), 0)))
     spelled = spelled.withColumns({name: F.xxhash64(name) for name in ("spelling", "text")})
     ranked = skew_join(spelled, lexicon, "spelling", "left").groupBy("concept_id", "domain_id", "text")
     ranked = ranked.agg(F.max("weight").alias("weight"), F.sort_array(F.collect_set("entry"))["word"].alias("words"))

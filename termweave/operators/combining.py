@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from termweave.runtime.scratch import materialize
+
 _LISTING_BYTES = 1 << 20
 
 
@@ -75,7 +77,7 @@ def between_concepts(rows: DataFrame, concepts: DataFrame, ends: Sequence[str] =
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Partition by `keys` at the full shuffle width, before a step that costs more than its input suggests."""
+    """Use the full shuffle width, evenly or by `keys`, before a step that costs more than its input suggests."""
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
@@ -85,17 +87,15 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str, tile_rows: int = 1_0
     The matches of a crowded key are cut into tiles of about `tile_rows` by `tile_rows`, and the tiles are
     spread over the tasks. Every match is produced exactly once.
     """
-
-    def strips(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy(key).agg(F.ceil(F.count("*") / tile_rows).alias(name))
-
-    grid = strips(left, "_across").join(strips(right, "_down"), key)
+    keys = union_named({"_across": left.select(key), "_down": right.select(key)}, "side")
+    strips = [F.expr(f"ceil(count_if(side = '{side}') / {tile_rows}) AS {side}") for side in ("_across", "_down")]
+    crowded = materialize(keys.groupBy(key).agg(*strips).where("greatest(_across, _down) > 1"))
 
     def tiled(rows: DataFrame, salted: str, copied: str) -> DataFrame:
-        placed = skew_join(rows, grid, key).select(
+        placed = listing_join(rows, crowded, key, "left").select(
             *rows.columns,
-            F.pmod(F.xxhash64(*rows.columns), F.col(salted)).alias(salted),
-            F.explode(F.sequence(F.lit(0), F.col(copied) - 1)).alias(copied),
+            F.pmod(F.xxhash64(*rows.columns), F.greatest(salted, F.lit(1))).alias(salted),
+            F.expr(f"explode(sequence(0, greatest({copied}, 1) - 1))").alias(copied),
         )
         return spread(placed, key, "_across", "_down")
 

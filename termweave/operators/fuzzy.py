@@ -90,7 +90,7 @@ def within_edit_distance(queries: DataFrame, names: DataFrame, edits: int = 2, c
     if edits < 1:
         raise ValueError(f"At least one edit must be allowed, not {edits}")
     texts = queries.selectExpr("text", "true AS is_query").unionByName(names.selectExpr("text", "false AS is_query"))
-    entries = materialize(spread(texts, "text")).withColumn("rest", F.col("text"))
+    entries = materialize(spread(texts)).withColumn("rest", F.col("text"))
     mates = bucket_mates(entries, _MaskedSegments(edits), crowd)
     distance = F.levenshtein("query", "candidate", edits).alias("distance")
     return mates.select("query", "candidate", distance).where("distance >= 0")

@@ -15,7 +15,7 @@ from termweave.runtime.scratch import materialize
 
 def _trigram_sets(names: DataFrame) -> DataFrame:
     """Each name with an `id`, its trigrams as numbers (`tokens`, rarest first) and two parity bitmaps of them."""
-    grams = spread(names, "name").withColumn("gram", F.explode(character_grams("name", 3)))
+    grams = spread(names).withColumn("gram", F.explode(character_grams("name", 3)))
     token = F.shiftleft(F.count("*"), 24) + F.conv(F.hex("gram"), 16, 10).cast("long")
     # Plain words have 37 different characters, so there are at most 37 ** 3 trigrams.
     tokens = F.broadcast(grams.groupBy("gram").agg(token.alias("token")))

@@ -1,13 +1,12 @@
-"""Applying revisions to a graph, and comparing two states of it."""
+"""Applying revisions to a graph."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from termweave.model import Graph, Source
 from termweave.operators import graph as build
-from termweave.operators.combining import between_concepts, skew_join, union_named
+from termweave.operators.combining import between_concepts, skew_join
 from termweave.operators.staging import with_synonyms
 from termweave.runtime.scratch import materialize
 from termweave.schemas import LINK_KEY
@@ -65,15 +64,3 @@ def refreshed_graph(graph: Graph, source: Source, concept_changes: DataFrame, li
         semantic_edges=extended(unrevised(graph.semantic_edges), waiting_links.unionByName(revised_links)),
         ancestor_edges=extended(graph.ancestor_edges, waiting_ancestors),
     )
-
-
-def edge_changes(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Per `rel_type`, the edges in two states of an edge table, and the pairs of ends gained and lost."""
-    pairs = union_named({"before": before, "after": after}, "state").groupBy("rel_type", "src", "dst")
-    pairs = pairs.agg(F.expr("count_if(state = 'before') AS before"), F.expr("count_if(state = 'after') AS after"))
-    return pairs.groupBy("rel_type").agg(
-        F.expr("sum(before) AS edges_before"),
-        F.expr("sum(after) AS edges_after"),
-        F.expr("count_if(before = 0) AS pairs_added"),
-        F.expr("count_if(after = 0) AS pairs_removed"),
-    )

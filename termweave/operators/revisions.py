@@ -7,9 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from termweave.model import Source
 from termweave.operators.combining import skew_join, union_all
 from termweave.operators.grouping import latest_per_key
-from termweave.schemas import CONCEPT, DELETE
+from termweave.schemas import CONCEPT, DELETE, LINK_KEY
 
 VERSION = ("released_at", "revision_id")
 
@@ -27,6 +28,18 @@ def apply_changes(rows: DataFrame, winners: DataFrame, keys: Sequence[str]) -> D
     return kept.unionByName(winners.where("NOT deleted").select(rows.columns))
 
 
+def newest_release(source: Source) -> Source:
+    """`source` with all its revisions applied to the concept and relationship tables."""
+
+    def revised(rows: DataFrame, revisions: DataFrame, keys: Sequence[str]) -> DataFrame:
+        return apply_changes(rows, latest_per_key(as_changes(revisions), keys, VERSION), keys)
+
+    return source.replace(
+        concept=revised(source.concept, source.concept_revision, ["concept_id"]),
+        concept_relationship=revised(source.concept_relationship, source.relationship_revision, LINK_KEY),
+    )
+
+
 def arrival_batches(revisions: DataFrame, count: int) -> list[DataFrame]:
     """All revisions in up to `count` consecutive ranges of `revision_id`."""
     first, last = revisions.agg(F.min("revision_id"), F.max("revision_id")).first()

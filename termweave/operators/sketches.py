@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from termweave.functions.naming import edge_type
 from termweave.model import Source
-from termweave.operators.combining import between_concepts, skew_join, union_all
+from termweave.operators.combining import between_concepts, tiled_join, union_all
 from termweave.runtime.scratch import materialize
 
 # Sketches of a large input are merged in this many groups first, so no task merges one per input file.
@@ -84,8 +84,8 @@ def two_hop_reach(nodes: DataFrame, links: DataFrame, precision: int = 11) -> Da
     """
     stays = nodes.selectExpr("concept_id AS src", "concept_id AS dst")
     steps = materialize(union_all([links.select("src", "dst"), stays]).distinct())
-    near = steps.groupBy("src").agg(F.hll_sketch_agg("dst", precision).alias("sketch"))
-    # Sketches are far larger than the optimizer assumes of a binary column, so they must not be broadcast.
-    heard = skew_join(steps, near.hint("merge"), {"dst": "src"}).groupBy(F.col("src").alias("concept_id"))
+    near = steps.groupBy("src").agg(F.hll_sketch_agg("dst", precision)).toDF("dst", "sketch")
+    # The steps into a hub are small, but each takes on its whole sketch; so they are spread by number, not by size.
+    heard = tiled_join(steps, near, "dst", tile_rows=10_000).groupBy(F.col("src").alias("concept_id"))
     estimate = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
     return heard.agg(F.count("*").alias("one_hop"), F.greatest(estimate, F.count("*")).alias("two_hops"))

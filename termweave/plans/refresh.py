@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termweave.model import EDGE_TABLES, Source
+from termweave.operators.comparisons import edge_changes
 from termweave.operators.grouping import latest_per_key
-from termweave.operators.refresh import edge_changes, refreshed_graph
+from termweave.operators.refresh import refreshed_graph
 from termweave.operators.revisions import VERSION, apply_changes, as_changes
 from termweave.runtime.parallel import for_each
 from termweave.runtime.scratch import materialize_counted

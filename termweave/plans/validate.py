@@ -1,13 +1,16 @@
-"""Validate: a JSON report on the stored graph."""
+"""Validate: a JSON report on the stored graph, and a comparison of it with its source."""
 
 from __future__ import annotations
 
 import json
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from termweave.model import Source
+from termweave.operators.comparisons import reconcile
+from termweave.operators.graph import graph_view
 from termweave.operators.profiles import SAMPLE_CONCEPT_ID, validation_report
 from termweave.runtime import files
 from termweave.sources.graph_store import GraphStore
@@ -24,3 +27,8 @@ def validate_graph(spark: SparkSession, location: str, sample_id: int = SAMPLE_C
     report = json.loads(row.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"})).first()[0])
     files.write_text(spark, report_path(location), json.dumps(report, indent=2, ensure_ascii=False))
     return report
+
+
+def reconcile_graph(source: Source, location: str) -> DataFrame:
+    """Compare every stored row and property with what a load of `source` would store, table by table."""
+    return reconcile(GraphStore(source.concept.sparkSession, location).read(), graph_view(source))

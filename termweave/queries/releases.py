@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from termweave.model import GRAPH_TABLES
 from termweave.operators import revisions
+from termweave.operators.comparisons import mapping_changes
 from termweave.plans.derive import write_concept_history
 from termweave.plans.load import load_source
 from termweave.plans.merge import merge_concepts, merge_relationships
 from termweave.plans.refresh import refresh_graph
+from termweave.plans.validate import reconcile_graph
 from termweave.queries import sql
 from termweave.runtime.scratch import scratch_path
 from termweave.schemas import CONCEPT
@@ -59,6 +62,54 @@ FROM pairs GROUP BY rel_type
 """
 
 
+def graph_staleness(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the graph, and count the rows of each table that the newest release confirms, adds or outdates."""
+    source, location = read_source(spark, folder), scratch_path(spark, "graph")
+    load_source(source, location)
+    return reconcile_graph(revisions.newest_release(source), location)
+
+
+_GRAPH_ROWS = f"""
+    WITH {sql.GRAPH}
+    SELECT 'concept_nodes' AS graph_table, {sql.quoted_record([*CONCEPT.names, "synonyms"])} AS content FROM staged
+    UNION ALL SELECT graph_table, node_key FROM nodes WHERE kind <> 'Concept'
+    UNION ALL SELECT graph_table, edges::VARCHAR FROM edges"""
+GRAPH_STALENESS_SQL = f"""
+WITH stored AS ({_GRAPH_ROWS}), newest AS ({sql.in_newest_release(_GRAPH_ROWS)}),
+verdicts AS (
+    SELECT graph_table, 'matching' AS verdict FROM (FROM stored INTERSECT ALL FROM newest)
+    UNION ALL SELECT graph_table, 'missing' FROM (FROM newest EXCEPT ALL FROM stored)
+    UNION ALL SELECT graph_table, 'unexpected' FROM (FROM stored EXCEPT ALL FROM newest))
+SELECT graph_table, count(*) FILTER (verdict = 'matching') AS matching,
+       count(*) FILTER (verdict = 'missing') AS missing, count(*) FILTER (verdict = 'unexpected') AS unexpected
+FROM unnest({list(GRAPH_TABLES)}) AS names(graph_table) LEFT JOIN verdicts USING (graph_table) GROUP BY graph_table
+"""
+
+
+def mapping_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """The mappings to standard concepts that the newest release gains or loses, and why; mapped data must follow."""
+    source = read_source(spark, folder)
+    return mapping_changes(source, revisions.newest_release(source))
+
+
+_MAPPING_FACTS = f"""
+    WITH {sql.MAPPINGS}
+    SELECT 'link' AS fact, concept_id, target_id FROM mappings
+    UNION SELECT 'concept', concept_id, NULL FROM concept
+    UNION SELECT 'target', concept_id, NULL FROM concept WHERE standard_concept = 'S' AND invalid_reason IS NULL"""
+MAPPING_DRIFT_SQL = f"""
+WITH loaded AS ({_MAPPING_FACTS}), newest AS ({sql.in_newest_release(_MAPPING_FACTS)}),
+changes AS (
+    SELECT *, 'gained' AS change FROM (FROM newest EXCEPT FROM loaded)
+    UNION ALL SELECT *, 'lost' FROM (FROM loaded EXCEPT FROM newest))
+SELECT concept_id, target_id, change,
+       CASE WHEN concept_id IN (SELECT concept_id FROM changes WHERE fact = 'concept') THEN 'concept'
+            WHEN target_id IN (SELECT concept_id FROM changes WHERE fact = 'target') THEN 'target'
+            ELSE 'link' END AS cause
+FROM changes WHERE fact = 'link'
+"""
+
+
 def release_diff(spark: SparkSession, folder: str) -> DataFrame:
     """The concepts that were added, removed or changed between the loaded release and the newest one."""
     source = read_source(spark, folder)

@@ -69,7 +69,7 @@ NODES = f"""nodes AS (
 
 CONCEPT_EDGES = f"""concept_edges AS (
     SELECT 'semantic' AS family, concept_id_1 AS src, concept_id_2 AS dst, {REL_TYPE} AS rel_type,
-           valid_start_date AS valid_start, valid_end_date AS valid_end, invalid_reason
+           valid_start_date AS valid_start, valid_end_date AS valid_end, invalid_reason, relationship_id
     FROM concept_relationship WHERE {known("concept_id_1", "concept_id_2")}
     UNION ALL BY NAME
     SELECT 'ancestor' AS family, descendant_concept_id AS src, ancestor_concept_id AS dst,
@@ -124,6 +124,15 @@ MERGED_LINKS = """merged_links AS (
     WHERE change_kind <> 'delete')"""
 
 
+def in_newest_release(statement: str) -> str:
+    """SQL for `statement` over the tables with all their revisions applied."""
+    return f"""
+        WITH {MERGED_CONCEPTS}, {MERGED_LINKS} FROM (
+            WITH concept AS (SELECT * EXCLUDE (revision_id) FROM merged_concepts),
+                 concept_relationship AS (SELECT * EXCLUDE (revision_id) FROM merged_links)
+            FROM ({statement}))"""
+
+
 def _parsed_lines(file_name: str) -> str:
     schema = SCHEMAS[TABLE_FILES[file_name]]
     readings = {

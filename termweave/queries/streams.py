@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 
 from termweave.functions.naming import label_combination
 from termweave.operators.combining import union_named
+from termweave.operators.statistics import edge_counts_by_type
+from termweave.plans.load import load_source
 from termweave.queries import sql
 from termweave.runtime.scratch import scratch_path
 from termweave.schemas import LIST_DELIMITER
+from termweave.sources.graph_store import GraphStore
 from termweave.sources.parquet import read_source
 from termweave.sources.store import TableStore
-from termweave.streaming import download, edges, lookups, nodes
+from termweave.streaming import download, edges, lookups, nodes, refresh
 from termweave.streaming.feeds import read_feed
 
 
@@ -103,6 +106,21 @@ SELECT concept_id, concept_name AS name, {sql.LABELS} AS labels, invalid_reason,
 """
 
 
+def stream_graph_refresh(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    """Stream both kinds of revisions into a stored graph, and count its edges by type afterwards."""
+    store, source = _store(spark, location), read_source(spark, folder)
+    if not store.snapshot():
+        load_source(source, store.location)
+    feeds = (read_feed(spark, folder, table) for table in ("concept_revision", "relationship_revision"))
+    refresh.follow_revisions(*feeds, source, store).awaitTermination()
+    return edge_counts_by_type(GraphStore(spark, store.location).read())
+
+
+STREAM_GRAPH_REFRESH_SQL = sql.in_newest_release(
+    f"WITH {sql.GRAPH} SELECT rel_type, count(*) AS edge_count FROM edges GROUP BY rel_type"
+)
+
+
 def stream_synonym_fold(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Stream the synonym rows into a sorted list per concept, and show the lists as text."""
     store, concepts = _store(spark, location), read_source(spark, folder).concept

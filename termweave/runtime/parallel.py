@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -16,5 +17,7 @@ def for_each(spark: SparkSession, names: Iterable[str], action: Callable[[str],
     """Call `action` for all names at once, in the caller's job group. Fails only after all have ended."""
     names = list(names)
     with ThreadPoolExecutor(max_workers=max(len(names), 1)) as pool:
-        running = {name: pool.submit(inheritable_thread_target(spark)(action), name) for name in names}
+        running = {
+            name: pool.submit(copy_context().run, inheritable_thread_target(spark)(action), name) for name in names
+        }
     return {name: future.result() for name, future in running.items()}

@@ -47,9 +47,9 @@ def _typed(text: str, kind: DataType) -> str:
     """SQL for the value of the field `text`; null if the field is empty or malformed."""
     if kind == DateType():
         day = f"concat_ws('-', left({text}, 4), substr({text}, 5, 2), right({text}, 2))"
-        return rf"IF({text} RLIKE r'^(?!0000)[0-9]{{8}}\z', try_cast({day} AS DATE), NULL)"
+        return rf"IF({text} RLIKE r'^(?!0000)\d{{8}}\z', try_cast({day} AS DATE), NULL)"
     if kind in _DIGITS:
-        return rf"IF({text} RLIKE r'^[0-9]{{1,{_DIGITS[kind]}}}\z', try_cast({text} AS {kind.simpleString()}), NULL)"
+        return rf"IF({text} RLIKE r'^\d{{1,{_DIGITS[kind]}}}\z', try_cast({text} AS {kind.simpleString()}), NULL)"
     return f"nullif({text}, '')"
 
 

@@ -34,6 +34,7 @@ def test_jobs_from_source_to_cleared_graph(run, tmp_path):
     assert json.loads(run("validate", graph, "--concept-id", 1001))["sample_concept_verification"]["synonym_count"] == 1
     assert "TREATS" in run("refresh", source, source, graph)
     assert edge_count() == 6
+    assert "|concept_nodes|2|1|0|" in run("reconcile", source, graph).replace(" ", "")
     assert run("export-bulk", staging, bulk, "--chunk-size", 2, "--id-spaces").count("--nodes=") == 4
     run("import-bulk", bulk, graph)
     assert edge_count() == 9

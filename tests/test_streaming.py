@@ -22,6 +22,7 @@ FEEDS = {
     "stream_pending_edges": ["relationship_revision", "concept_revision"],
     "stream_node_counts": ["concept"],
     "stream_concept_upsert": ["concept_revision"],
+    "stream_graph_refresh": ["concept_revision", "relationship_revision"],
     "stream_synonym_fold": ["concept_synonym"],
     "stream_lookup_resolution": ["concept_lookup"],
     "stream_daily_lookup_misses": ["concept_lookup"],
