@@ -15,8 +15,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from termweave.runtime.scratch import materialize
+from termweave.runtime.session import shuffle_width
 
-_LISTING_BYTES = 1 << 20
+_LARGEST_LISTING_BYTES = 1 << 20
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate, which goes by the sizes of files and is huge where it knows none."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def _will_be_broadcast(rows: DataFrame) -> bool:
+    return _estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
@@ -29,6 +39,16 @@ def union_named(tables: Mapping[str, DataFrame], column: str) -> DataFrame:
     return union_all(rows.select(F.lit(name).alias(column), "*") for name, rows in tables.items())
 
 
+def _tagged_equality(rows: DataFrame, pairs: Mapping[str, str], tag: int) -> Column:
+    """Equality of all pairs of columns, in a form whose hash partitioning depends on `tag`."""
+    (left, right), *further = pairs.items()
+    if isinstance(rows.schema[left].dataType, IntegralType):
+        tagged = f"(`{left}` ^ {tag}L) = (`{right}` ^ {tag}L)"
+    else:
+        tagged = f"`{left}` = `{right}` AND hash(`{left}`, {tag}L) = hash(`{right}`, {tag}L)"
+    return F.expr(" AND ".join([tagged, *(f"`{name}` = `{match}`" for name, match in further)]))
+
+
 def skew_join(
     rows: DataFrame,
     other: DataFrame,
@@ -48,16 +68,16 @@ def skew_join(
     """
     pairs = on if isinstance(on, Mapping) else {name: name for name in ([on] if isinstance(on, str) else on)}
     renamed = {name: f"_other_{name}" for name in pairs.values()}
-    (left, right), *further = [(name, renamed[match]) for name, match in pairs.items()]
+    only_filters = how in ("semi", "anti")
+    if only_filters and where is None:
+        # These joins can be split on the side of `rows` alone, so `other` must not bring a hot key to a shuffle.
+        other = other.select(*renamed)
+        other = other if _will_be_broadcast(other) else other.distinct()
     # Joins of the same shape get the same tag, so they can still share a broadcast, a shuffle and generated code.
     tag = zlib.crc32(repr((rows.columns, other.columns, how)).encode())
-    if isinstance(rows.schema[left].dataType, IntegralType):
-        tagged = f"(`{left}` ^ {tag}L) = (`{right}` ^ {tag}L)"
-    else:
-        tagged = f"`{left}` = `{right}` AND hash(`{left}`, {tag}L) = hash(`{right}`, {tag}L)"
-    matches = F.expr(" AND ".join([tagged, *(f"`{name}` = `{match}`" for name, match in further)]))
+    matches = _tagged_equality(rows, {name: renamed[match] for name, match in pairs.items()}, tag)
     joined = rows.join(other.withColumnsRenamed(renamed), matches if where is None else matches & where, how)
-    return joined if how in ("semi", "anti") else joined.drop(*renamed.values())
+    return joined if only_filters else joined.drop(*renamed.values())
 
 
 def listing_join(rows: DataFrame, listing: DataFrame, on: str, how: str = "inner") -> DataFrame:
@@ -65,7 +85,7 @@ def listing_join(rows: DataFrame, listing: DataFrame, on: str, how: str = "inner
 
     The listing is broadcast if its stored size is known to be small, and goes through `skew_join` otherwise.
     """
-    if listing._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= _LISTING_BYTES:
+    if _estimated_bytes(listing) <= _LARGEST_LISTING_BYTES:
         listing = F.broadcast(listing)
     return skew_join(rows, listing, on, how)
 
@@ -78,14 +98,14 @@ def between_concepts(rows: DataFrame, concepts: DataFrame, ends: Sequence[str] =
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Use the full shuffle width, evenly or by `keys`, before a step that costs more than its input suggests."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(shuffle_width(rows.sparkSession), *keys)
 
 
 def tiled_join(left: DataFrame, right: DataFrame, key: str, tile_rows: int = 1_000) -> DataFrame:
     """An inner join for keys that repeat on both sides, where the output and not the input is skewed.
 
     The matches of a crowded key are cut into tiles of about `tile_rows` by `tile_rows`, and the tiles are
-    spread over the tasks. Every match is produced exactly once.
+    spread over the tasks. Every match is produced exactly once. Identical rows share a tile.
     """
     keys = union_named({"_across": left.select(key), "_down": right.select(key)}, "side")
     strips = [F.expr(f"ceil(count_if(side = '{side}') / {tile_rows}) AS {side}") for side in ("_across", "_down")]

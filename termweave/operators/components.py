@@ -115,8 +115,9 @@ def cycle_groups(links: DataFrame) -> DataFrame:
     Nodes of one component agree on the smallest id above them and on the smallest below. Where those two are
     equal, the component is found; links between nodes that disagree are on no cycle and are dropped.
     """
+    links, count = materialize_counted(links, F.expr("src <> dst"))
     found = [links.where("src = dst").selectExpr("src AS concept_id", "src AS group_id")]
-    links, count = _peeled(*materialize_counted(links.where("src <> dst")))
+    links, count = _peeled(links.where("src <> dst"), count)
     while count:
         labels = _smallest_in_reach(links)
         inside = skew_join(links, labels, {"src": "node"})

@@ -28,7 +28,7 @@ def translate_codes(codes: DataFrame, source: Source, link_type: str = RESOLVES_
 
     A code without a target keeps one row, as 'unmapped' or, if no concept bears it, as 'unknown_code'.
     """
-    bearers = skew_join(source.concept.select("concept_id", *_CODE), codes.select(_CODE), _CODE, "semi").distinct()
+    bearers = skew_join(source.concept.select("concept_id", *_CODE), codes, _CODE, "semi").distinct()
     mapped = skew_join(standard_mappings(source, link_type), bearers, "concept_id").select(*_CODE, "target_id")
     # One row per code and target, and one with a null target per known code.
     found = materialize(union_all([mapped, bearers.select(_CODE)]).distinct())

@@ -5,19 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termweave.operators.combining import skew_join, spread, union_all
-from termweave.runtime.scratch import discard, materialize, materialize_measured
+from termweave.operators.combining import skew_join, union_all
+from termweave.runtime.scratch import discard, materialize_counted, materialize_measured
+from termweave.runtime.session import shuffle_width
 
 # The number of lists that a node's links are salted into, so that no list is much longer than 4,096.
 _LISTS = "ceil(degree / 4096)"
 
+_FEWEST_LINKS_PER_TASK = 50_000
 
-def _link_lists(links: DataFrame, degrees: DataFrame) -> DataFrame:
+
+def _link_lists(links: DataFrame, degrees: DataFrame, link_count: int) -> DataFrame:
     """The `ends` of the links per `concept_id` and `salt`, partitioned and sorted for a join on those two."""
     salted = skew_join(links, degrees, {"src": "concept_id"})
     salted = salted.selectExpr("src AS concept_id", f"pmod(xxhash64(dst), {_LISTS}) AS salt", "dst")
-    lists = spread(salted, "concept_id", "salt").groupBy("concept_id", "salt").agg(F.collect_list("dst").alias("ends"))
-    return lists.sortWithinPartitions("concept_id", "salt")
+    width = min(link_count // _FEWEST_LINKS_PER_TASK + 1, shuffle_width(links.sparkSession))
+    lists = salted.repartition(width, "concept_id", "salt").groupBy("concept_id", "salt")
+    return lists.agg(F.collect_list("dst").alias("ends")).sortWithinPartitions("concept_id", "salt")
 
 
 def pagerank(nodes: DataFrame, links: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -26,14 +30,14 @@ def pagerank(nodes: DataFrame, links: DataFrame, iterations: int = 20, damping:
     Repeated links count once and self-loops not at all. A node without outgoing links shares its score among
     all nodes. Both ends of every link must be nodes. The links are shuffled once; iterations move only scores.
     """
-    links = materialize(links.where("src <> dst").select("src", "dst").distinct())
+    links, link_count = materialize_counted(links.where("src <> dst").select("src", "dst").distinct())
     ends = union_all([links.selectExpr("src AS concept_id", "dst"), nodes.select("concept_id")])
     degrees, totals = materialize_measured(
         ends.groupBy("concept_id").agg(F.count("dst").alias("degree")),
         nodes=F.count("*"),
         sinks=F.count_if(F.col("degree") == 0),
     )
-    count, lists = max(totals["nodes"], 1), _link_lists(links, degrees).persist()
+    count, lists = max(totals["nodes"], 1), _link_lists(links, degrees, link_count).persist()
     # A score is the part that all nodes have in common plus the node's own damped inflow.
     common, state, sink_inflow = 1 / count, degrees.withColumn("inflow", F.lit(0.0)), 0.0
     try:

@@ -17,7 +17,7 @@ _STORED_LINK_KEY = dict(zip(("src", "dst", "relationship_id"), LINK_KEY))
 def _away_from(rows: DataFrame, concepts: DataFrame, *ends: str) -> DataFrame:
     """The rows that have one of `concepts` at none of their `ends`."""
     for end in ends:
-        rows = skew_join(rows, concepts.select("concept_id"), {end: "concept_id"}, "anti")
+        rows = skew_join(rows, concepts, {end: "concept_id"}, "anti")
     return rows
 
 
@@ -46,7 +46,7 @@ def refreshed_graph(graph: Graph, source: Source, concept_changes: DataFrame, li
         return _away_from(stored, concept_changes, key).unionByName(of_upserts)
 
     def unrevised(edges: DataFrame) -> DataFrame:
-        return skew_join(edges, link_changes.select(*LINK_KEY), _STORED_LINK_KEY, "anti")
+        return skew_join(edges, link_changes, _STORED_LINK_KEY, "anti")
 
     def extended(stored: DataFrame, candidates: DataFrame) -> DataFrame:
         return _away_from(stored, deletes, "src", "dst").unionByName(between_concepts(candidates, nodes))

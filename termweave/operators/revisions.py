@@ -24,7 +24,7 @@ def as_changes(revisions: DataFrame) -> DataFrame:
 
 def apply_changes(rows: DataFrame, winners: DataFrame, keys: Sequence[str]) -> DataFrame:
     """`rows` after each key's one winning change has replaced or removed all rows of that key."""
-    kept = skew_join(rows, winners.select(*keys), keys, "anti")
+    kept = skew_join(rows, winners, keys, "anti")
     return kept.unionByName(winners.where("NOT deleted").select(rows.columns))
 
 
@@ -59,7 +59,7 @@ def _states(revisions: DataFrame, keys: Sequence[str]) -> DataFrame:
 def release_diff(concepts: DataFrame, revisions: DataFrame) -> DataFrame:
     """The concepts that all `revisions` together have 'added', 'removed' or 'changed'."""
     new = _states(revisions, ["concept_id"]).selectExpr("concept_id", "state AS new")
-    revised = skew_join(concepts, new.select("concept_id"), "concept_id", "semi").select(CONCEPT.names).distinct()
+    revised = skew_join(concepts, new, "concept_id", "semi").select(CONCEPT.names).distinct()
     compared = new.join(revised.select("concept_id", F.struct(*_PROPERTIES).alias("old")), "concept_id", "left")
     differing = ", ".join(f"IF(old.{name} <=> new.{name}, NULL, '{name}')" for name in _PROPERTIES)
     return compared.where("old IS DISTINCT FROM new").selectExpr(

@@ -37,7 +37,7 @@ def shortest_paths_from(source: Source, concept_id: int) -> DataFrame:
     start = start.selectExpr("concept_id", "CAST(NULL AS BIGINT) AS previous_id").distinct()
     # A walk from a concept stays among concepts if every step ends at one.
     steps = between_concepts(valid_links(source.concept_relationship).select("src", "dst"), source.concept, ["dst"])
-    reached = breadth_first(materialize(steps.where("src <> dst")), start, previous_id=F.min("src"))
+    reached = breadth_first(materialize(steps.where("src <> dst").distinct()), start, previous_id=F.min("src"))
     return reached.select("concept_id", "hops", "previous_id")
 
 
@@ -48,7 +48,7 @@ def nearest_standard_concepts(
     others = source.concept.where(~is_valid_standard()).select("concept_id")
     backwards = valid_links(source.concept_relationship, *link_types).selectExpr("dst AS src", "src AS dst")
     goals = source.concept.where(is_valid_standard()).selectExpr("concept_id", "concept_id AS standard_id").distinct()
-    steps = materialize(between_concepts(backwards, others, ["dst"]))
+    steps = materialize(between_concepts(backwards, others, ["dst"]).distinct())
     reached = breadth_first(steps, goals, standard_id=F.min("standard_id"))
     return others.distinct().join(reached.where("hops > 0"), "concept_id", "left")
 

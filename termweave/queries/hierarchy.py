@@ -9,7 +9,7 @@ from termweave.operators import closure, components, hierarchy, traversal
 from termweave.operators.links import concept_links, hierarchy_links, undirected
 from termweave.plans.derive import rebuild_ancestors
 from termweave.queries import sql
-from termweave.runtime.scratch import materialize, scratch_path
+from termweave.runtime.scratch import scratch_path
 from termweave.sources.parquet import read_source
 
 _ANCESTRY = f"""
@@ -179,7 +179,7 @@ WHERE computed_levels IS DISTINCT FROM supplied_levels AND ancestor_id <> descen
 
 def hierarchy_cycles(spark: SparkSession, folder: str) -> DataFrame:
     """The concepts that are their own ancestors, grouped by the cycle that they are caught in."""
-    return components.cycle_groups(materialize(hierarchy_links(read_source(spark, folder))))
+    return components.cycle_groups(hierarchy_links(read_source(spark, folder)))
 
 
 HIERARCHY_CYCLES_SQL = f"""

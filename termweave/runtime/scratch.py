@@ -6,7 +6,6 @@ size, so that a small search frontier is broadcast and a large one is shuffled.
 
 from __future__ import annotations
 
-import re
 import tempfile
 import threading
 from collections.abc import Iterator, Sequence
@@ -19,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from termweave.runtime.files import TransientFolder
+from termweave.runtime.session import runs_locally
 
 _lock = threading.Lock()
 _folders: dict[tuple[str, str | None], TransientFolder] = {}
@@ -29,7 +29,7 @@ _short_lived: ContextVar[list[DataFrame]] = ContextVar("short_lived")
 def _scratch_folder(spark: SparkSession) -> TransientFolder:
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not shared and not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not shared and not runs_locally(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
     owner = (context.applicationId, shared)
     with _lock:

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 # Results do not depend on these settings; the library works in any session.
 DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -26,6 +29,21 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def runs_locally(spark: SparkSession) -> bool:
+    """Whether all tasks run inside this machine's one Spark process."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
+def shuffle_width(spark: SparkSession) -> int:
+    """The number of partitions for a shuffle that adaptive execution will not coalesce.
+
+    It is the session's setting, except that one machine is spared Spark's default of 200.
+    """
+    if runs_locally(spark) and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
+
+
 @contextmanager
 def unless_configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """For the length of a block, apply those of `settings` that the session's owner has left unset."""

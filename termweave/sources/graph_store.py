@@ -13,19 +13,25 @@ from termweave.model import EDGE_TABLES, GRAPH_TABLES, Graph
 from termweave.schemas import InputError
 from termweave.sources.store import Changes, TableStore
 
+# Each row group gets the smallest of these filters that suits its number of codes, from 8 KB to 4 MB.
+_CODE_FILTER = {
+    "parquet.bloom.filter.enabled#concept_code": True,
+    "parquet.bloom.filter.adaptive.enabled": True,
+    "parquet.bloom.filter.candidates.number#concept_code": 10,
+    "parquet.bloom.filter.max.bytes": 4 << 20,
+}
+
 
 def _concept_writer(nodes: DataFrame) -> DataFrameWriter:
-    ordered = nodes.repartitionByRange("is_standard", "concept_id").sortWithinPartitions("is_standard", "concept_id")
-    return (
-        ordered.write.partitionBy("is_standard")
-        .option("parquet.bloom.filter.enabled#concept_code", True)
-        .option("parquet.bloom.filter.adaptive.enabled", True)
-    )
+    order = ["is_standard", "concept_id"]
+    ordered = nodes.repartitionByRange(*order).sortWithinPartitions(*order)
+    return ordered.write.partitionBy("is_standard").options(**_CODE_FILTER)
 
 
 def _edge_writer(edges: DataFrame) -> DataFrameWriter:
-    # Ranges over both ends let a hub's edges span several files.
-    return edges.repartitionByRange("src", "dst").sortWithinPartitions("src", "dst").write
+    # Ranges over both ends and a salt let a hub's edges, and even the copies of one edge, span several files.
+    ranged = edges.withColumn("_salt", F.spark_partition_id()).repartitionByRange("src", "dst", "_salt")
+    return ranged.drop("_salt").sortWithinPartitions("src", "dst").write
 
 
 _LOOKUP_LAYOUT = {"concept_nodes": _concept_writer, **dict.fromkeys(EDGE_TABLES, _edge_writer)}

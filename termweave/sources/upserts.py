@@ -56,7 +56,6 @@ class UpsertTable:
     def _resolved(self, *further_changes: DataFrame) -> DataFrame:
         stored = self.store.snapshot()
         table, pending = stored[self.name], union_all([stored[self._pending], *further_changes])
-        touched = pending.select(*self.keys).distinct()
-        rivals = skew_join(table.where(F.col(self.version[0]).isNotNull()), touched, self.keys, "semi")
+        rivals = skew_join(table.where(F.col(self.version[0]).isNotNull()), pending, self.keys, "semi")
         winners = latest_per_key(union_all([rivals, pending]), self.keys, self.version)
-        return union_all([skew_join(table, touched, self.keys, "anti"), winners])
+        return union_all([skew_join(table, pending, self.keys, "anti"), winners])

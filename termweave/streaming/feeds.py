@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from termweave.runtime import files
 from termweave.runtime.scratch import short_lived_tables
-from termweave.runtime.session import unless_configured
+from termweave.runtime.session import SHUFFLE_PARTITIONS, shuffle_width, unless_configured
 from termweave.schemas import SCHEMAS, InputError
 from termweave.sources.parquet import table_path
 from termweave.sources.store import Changes, TableStore
@@ -80,5 +80,5 @@ def stream_into(
     writer = rows.writeStream.outputMode(output_mode).foreachBatch(commit)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     # A stream copies the session's settings when it starts.
-    with unless_configured(store.spark, _STATE_SETTINGS):
+    with unless_configured(store.spark, {**_STATE_SETTINGS, SHUFFLE_PARTITIONS: str(shuffle_width(store.spark))}):
         return writer.option("checkpointLocation", files.child(store.location, "checkpoints", name)).start()

@@ -37,7 +37,7 @@ _CODE = ["vocabulary_id", "concept_code"]
 
 def _answers(requests: DataFrame, concepts: DataFrame) -> DataFrame:
     offered = concepts.selectExpr("concept_id", _OFFERED_KEYS)
-    wanted = skew_join(offered, requests.select(_KEY).distinct(), _KEY, "semi").distinct()
+    wanted = skew_join(offered, requests, _KEY, "semi").distinct()
     matches = wanted.groupBy(_KEY).agg(F.count("*").alias("matches"), F.min("concept_id").alias("matched_id"))
     answered = skew_join(requests, matches, _KEY, "left")
     return answered.selectExpr("lookup_id", "matched_by", "coalesce(matches, 0) AS match_count", "matched_id")
@@ -59,7 +59,7 @@ def resolve_lookups(
 
 
 def _outcomes(requests: DataFrame, concepts: DataFrame) -> DataFrame:
-    known = skew_join(concepts.select(_CODE), requests.select(_CODE).distinct(), _CODE, "semi").distinct()
+    known = skew_join(concepts.select(_CODE), requests, _CODE, "semi").distinct()
     checked = skew_join(requests, known.withColumn("found", F.lit(True)), _CODE, "left")
     return checked.selectExpr("request_day", "vocabulary_id", "1L AS lookup_count", "IF(found, 0L, 1L) AS miss_count")
 

@@ -63,7 +63,7 @@ def fold_synonyms(
         return synonym_lists(rows).withColumns({"folded_in": version, "deleted": F.lit(False)})
 
     def changes_for(batch: DataFrame) -> Changes:
-        earlier = between_concepts(table.read(), batch.select("concept_id").distinct(), ["concept_id"])
+        earlier = between_concepts(table.read(), batch, ["concept_id"])
         earlier = earlier.select("concept_id", F.explode("names").alias("concept_synonym_name"))
         return table.merging(as_change(union_all([earlier, between_concepts(batch, concepts, ["concept_id"])])))
 

@@ -19,6 +19,8 @@ def local_session() -> SparkSession:
         # Thousands of tiny jobs gain more from a quick compiler and small pages than from peak speed.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.buffer.pageSize": "1m",
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.artifact.isolation.enabled": "false",
     }
     spark = build_session("local[*]", settings)
     spark.sparkContext.setLogLevel("OFF")

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from termweave.operators.bulk import bulk_datasets
-from termweave.operators.combining import listing_join, skew_join, tiled_join
+from termweave.operators.combining import between_concepts, listing_join, skew_join, tiled_join
 from termweave.operators.grouping import count_with_smallest, top_per_group
 from termweave.plans.extract import extract
 from termweave.queries import statistics
@@ -58,6 +58,14 @@ def test_hot_key_is_split_in_each_of_two_joins_on_it(spark):
         assert final_plan(joined.selectExpr("sum(value + x)")).count("skew=true") == 2
 
 
+def test_copies_among_the_concepts_are_merged_before_they_are_shuffled(spark):
+    copies = spark.range(2_000_000).selectExpr("id % 2 AS concept_id")
+    with configured(spark, AS_IF_LARGE):
+        kept = between_concepts(hot_rows(spark), copies, ["key"])
+        assert re.search(r"Exchange hashpartitioning\(concept_id.*\n.*HashAggregate", final_plan(kept))
+        assert bag(kept) == bag([(0, 0)])
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_skew_join_treats_nulls_like_a_plain_join(spark, how):
     keys = [(number, text) for number in (None, 0, -1, -(2**63)) for text in (None, "", "a")]

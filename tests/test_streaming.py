@@ -76,6 +76,8 @@ def test_running_stream_keeps_its_table_current(spark, tmp_path):
             add_file(folder, "concept", [concept(1), concept(count)])
             running.processAllAvailable()
             assert store.read(nodes.NODE_COUNTS).first().node_count == count
+        assert "rocksdbPutCount" in running.lastProgress.stateOperators[0].customMetrics
+        assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
     finally:
         running.stop()
 
