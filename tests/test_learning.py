@@ -92,7 +92,7 @@ def test_most_held_out_sources_get_a_true_target(source):
     truth = set(bag(standard_mappings(source).join(held_out, "concept_id", "semi")))
     hits = truth & set(bag(suggest_mappings(source).select("concept_id", "target_id")))
     assert len(dict(truth)) > 100
-    assert len(dict(hits)) / len(dict(truth)) > 0.65
+    assert len(dict(hits)) / len(dict(truth)) > 0.75
 
 
 def test_suggestions_are_ranked_targets_and_ignore_held_out_links(odd_source):
