@@ -80,14 +80,21 @@ def skew_join(
     return joined if only_filters else joined.drop(*renamed.values())
 
 
-def listing_join(rows: DataFrame, listing: DataFrame, on: str, how: str = "inner") -> DataFrame:
+def listing_join(
+    rows: DataFrame,
+    listing: DataFrame,
+    on: str | Sequence[str] | Mapping[str, str],
+    how: str = "inner",
+    where: Column | None = None,
+    most_bytes: int = _LARGEST_LISTING_BYTES,
+) -> DataFrame:
     """Join to a table that should be short, such as the domains, and whose keys are therefore all hot.
 
-    The listing is broadcast if its stored size is known to be small, and goes through `skew_join` otherwise.
+    The listing is broadcast if its stored size is known to be at most `most_bytes`, and is shuffled otherwise.
     """
-    if _estimated_bytes(listing) <= _LARGEST_LISTING_BYTES:
+    if _estimated_bytes(listing) <= most_bytes:
         listing = F.broadcast(listing)
-    return skew_join(rows, listing, on, how)
+    return skew_join(rows, listing, on, how, where)
 
 
 def between_concepts(rows: DataFrame, concepts: DataFrame, ends: Sequence[str] = ("src", "dst")) -> DataFrame:
