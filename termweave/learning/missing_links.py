@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termweave.model import Source
-from termweave.operators.combining import between_concepts, listing_join, skew_join, union_all
+from termweave.operators.combining import between_concepts, listing_join, skew_join, tiled_join, union_all
 from termweave.operators.grouping import top_per_group
 from termweave.operators.links import listed_parents, valid_links
 from termweave.runtime.scratch import materialize
@@ -23,32 +23,67 @@ LISTED_PARENT = "(listed parent)"
 # Occurrences without the link that every pattern is assumed to have, so that rare ones earn no confidence.
 _DOUBT = 5
 
+_PATH = "concat(first, ' > ', second) AS pattern"
 
-def _occurrences(facts: DataFrame) -> DataFrame:
-    """Each `pattern` with the distinct pairs of `src` and `dst` that it joins.
 
-    Paths take only steps that have a single answer, such as *the* site of *the* parent. Those say the most
-    about their end, and they never fan out at a hub.
+def _single_steps(steps: DataFrame) -> DataFrame:
+    """Each `pattern` of one step with the pairs of `src` and `dst` that it joins."""
+    reverses = steps.selectExpr("dst AS src", "src AS dst", "concat('reverse of ', step) AS pattern")
+    return union_all([reverses, steps.where(F.col("step") == LISTED_PARENT).withColumnRenamed("step", "pattern")])
+
+
+def _path_counts(steps: DataFrame) -> DataFrame:
+    """Summands of each two-step `pattern`'s `count` of paths between different concepts. No path is listed."""
+    ways_in = steps.groupBy(F.col("dst").alias("middle"), F.col("step").alias("first")).agg(F.expr("count(*) AS ins"))
+    ways_on = steps.groupBy(F.col("src").alias("middle"), F.col("step").alias("second")).agg(F.expr("count(*) AS outs"))
+    returns = steps.selectExpr("dst AS src", "src AS dst", "step AS second")
+    round_trips = steps.withColumnRenamed("step", "first").join(returns, ["src", "dst"])
+    paths = ways_in.join(ways_on, "middle").selectExpr(_PATH, "double(ins) * outs AS count")
+    return union_all([paths, round_trips.selectExpr(_PATH, "-1L AS count")])
+
+
+def _confirmed_paths(steps: DataFrame) -> DataFrame:
+    """The `pattern` of each two-step path and the `relationship_id` of each link that joins its ends.
+
+    They are found from the links. The middle is sought among the neighbours of the end that has fewer, so the
+    links of a hub never look through the hub's neighbours.
     """
-    steps = facts.selectExpr("src", "dst", f"coalesce(relationship_id, '{LISTED_PARENT}') AS step")
-    answered = steps.groupBy("src", "step").agg(F.min("dst").alias("dst"), F.count("*").alias("answers"))
-    single = answered.where("answers = 1")
-    paths = skew_join(single.selectExpr("src", "step AS first", "dst AS middle"), single, {"middle": "src"})
-    return union_all(
-        [
-            steps.selectExpr("dst AS src", "src AS dst", "concat('reverse of ', step) AS pattern"),
-            steps.where(F.col("step") == LISTED_PARENT).withColumnRenamed("step", "pattern"),
-            paths.where("src <> dst").selectExpr("src", "dst", "concat(first, ' > ', step) AS pattern"),
-        ]
-    )
-
-
-def mine_rules(occurrences: DataFrame, links: DataFrame) -> DataFrame:
-    """The `confidence` with which each `pattern` implies each `relationship_id`."""
-    confirmed = occurrences.join(links, ["src", "dst"])
-    support = confirmed.groupBy("pattern", "relationship_id").agg(F.count("*").alias("support"))
-    rules = support.join(occurrences.groupBy("pattern").count(), "pattern")
-    return rules.selectExpr("pattern", "relationship_id", f"support / (count + {_DOUBT}) AS confidence")
+    pairs = materialize(steps.groupBy("src", "dst").agg(F.collect_list("step").alias("steps")))
+    links = pairs.withColumnRenamed("steps", "types")
+    for end in ("src", "dst"):
+        links = skew_join(links, pairs.groupBy(end).agg(F.count("*").alias(f"{end}_degree")), end)
+    firsts = pairs.selectExpr("src", "dst AS middle", "steps AS firsts")
+    seconds = pairs.selectExpr("src AS middle", "dst", "steps AS seconds")
+    forwards = skew_join(skew_join(links.where("src_degree <= dst_degree"), firsts, "src"), seconds, ["middle", "dst"])
+    backwards = skew_join(skew_join(links.where("src_degree > dst_degree"), seconds, "dst"), firsts, ["src", "middle"])
+    triangles = union_all([forwards, backwards])
+    for name, values in {"first": "firsts", "second": "seconds", "relationship_id": "types"}.items():
+        triangles = triangles.withColumn(name, F.explode(values))
+    return triangles.selectExpr(_PATH, "first", "second", "relationship_id")
+
+
+def mine_rules(steps: DataFrame) -> DataFrame:
+    """The `confidence` with which each `pattern` implies each `relationship_id`, from distinct `steps`.
+
+    A pattern of two steps also has their names as `first` and `second`.
+    """
+    singles = _single_steps(steps)
+    confirmed_singles = singles.join(steps.withColumnRenamed("step", "relationship_id"), ["src", "dst"])
+    confirmed = union_all([_confirmed_paths(steps), confirmed_singles]).where(F.col("relationship_id") != LISTED_PARENT)
+    support = confirmed.groupBy("pattern", "first", "second", "relationship_id").agg(F.count("*").alias("support"))
+    counts = union_all([_path_counts(steps), singles.selectExpr("pattern", "1L AS count")]).groupBy("pattern")
+    rules = support.join(counts.agg(F.sum("count").alias("count")), "pattern")
+    return rules.withColumn("confidence", F.expr(f"support / (count + {_DOUBT})")).drop("support", "count")
+
+
+def _paths(steps: DataFrame, rules: DataFrame) -> DataFrame:
+    """The `src` and `dst` of every path of the rules' two-step patterns. Each has support / confidence of them."""
+    patterns = rules.select("first", "second").dropna().distinct()
+    heads = listing_join(steps.selectExpr("src", "dst AS middle", "step AS first"), patterns, "first")
+    heads = heads.selectExpr("src", _PATH, "concat_ws(' ', middle, second) AS joint")
+    tails = listing_join(steps, patterns, {"step": "second"}, "semi")
+    paths = tiled_join(heads, tails.selectExpr("dst", "concat_ws(' ', src, step) AS joint"), "joint")
+    return paths.where("src <> dst").drop("joint")
 
 
 def propose_links(source: Source, k: int = 10, min_confidence: float = 0.3) -> DataFrame:
@@ -57,10 +92,11 @@ def propose_links(source: Source, k: int = 10, min_confidence: float = 0.3) -> D
     A link that has any row, even a withdrawn one, is not proposed.
     """
     facts = union_all([valid_links(source.concept_relationship), listed_parents(source.concept_ancestor)])
-    facts = materialize(between_concepts(facts.where("src <> dst"), source.concept).distinct())
-    occurrences = materialize(_occurrences(facts))
-    rules = mine_rules(occurrences, facts.dropna(subset="relationship_id"))
-    implied = listing_join(occurrences, materialize(rules.where(F.col("confidence") >= min_confidence)), "pattern")
+    steps = facts.where("src <> dst").selectExpr("src", "dst", f"coalesce(relationship_id, '{LISTED_PARENT}') AS step")
+    steps = materialize(between_concepts(steps, source.concept).distinct())
+    rules = materialize(mine_rules(steps).where(F.col("confidence") >= min_confidence))
+    occurrences = union_all([_single_steps(steps), _paths(steps, rules)])
+    implied = listing_join(occurrences, rules.select("pattern", "relationship_id", "confidence"), "pattern")
     implied = implied.withColumnsRenamed({"src": "concept_id_1", "dst": "concept_id_2"})
     absent = implied.join(source.concept_relationship.select(*LINK_KEY).distinct(), list(LINK_KEY), "anti")
     proposals = absent.groupBy(*LINK_KEY).agg(F.max(F.struct("confidence", "pattern")).alias("best"))

@@ -67,24 +67,25 @@ def _merged_labels(choices: DataFrame) -> DataFrame:
     return walks.selectExpr("node", "IF(step_4 = step_2, least(step_2, step_3), step_2) AS label")
 
 
-def communities(nodes: DataFrame, links: DataFrame, min_gain: float = 0.02) -> DataFrame:
+def communities(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Each `concept_id` with its `community_id`, the smallest id in it, and the `community_size`.
 
     Links are taken as undirected and distinct. Each level shrinks the graph to about a third. Merging ends
-    with the first level that adds less than `min_gain` to the modularity. All sums are exact and ties are
-    broken by id, so the same graph always gives the same division.
+    with the first level that doesn't raise the modularity, however little the earlier ones did. All sums are
+    exact and ties are broken by id, so the same graph always gives the same division.
     """
     level, renamings = _level(undirected(links).selectExpr("*", "1L AS weight")), []
     while True:
-        labels = materialize(_merged_labels(materialize(_choices(level))))
+        choices = materialize(_choices(level))
+        labels = materialize(_merged_labels(choices))
         ends = F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")
         coarser = _level(relabelled(level.links, labels).groupBy(*ends).agg(F.sum("weight").alias("weight")))
-        discard(level.links, level.volumes)
-        level, gain = coarser, coarser.modularity - level.modularity
-        if gain > 0:
-            renamings.append(labels)
-        if gain <= max(min_gain, 0):
+        discard(choices, level.links, level.volumes)
+        if coarser.modularity <= level.modularity:
             break
+        level = coarser
+        renamings.append(labels)
     members = materialize(compose_labels(nodes.select("concept_id").distinct(), renamings))
+    discard(labels, coarser.links, coarser.volumes, *renamings)
     named = with_group_totals(members, ["label"], community_id=F.min("concept_id"), community_size=F.count("*"))
     return named.drop("label")

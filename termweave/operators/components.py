@@ -82,15 +82,16 @@ def _peeled(links: DataFrame, count: int) -> tuple[DataFrame, int]:
     while count:
         ends = links.selectExpr("stack(2, src, 1, dst, 2) AS (concept_id, side)")
         passable = ends.groupBy("concept_id").agg(F.bit_or("side").alias("sides")).where("sides = 3")
-        before = count
+        unpeeled, before = links, count
         links, count = materialize_counted(between_concepts(links, passable))
+        discard(unpeeled)
         if count >= _PEELING_YIELD * before:
             break
     return links, count
 
 
 def _smallest_in_reach(links: DataFrame) -> DataFrame:
-    """Per `node`, the smallest id `above` it and `below` it, itself included."""
+    """Per `node` and `side`, the smallest id above it or below it, itself included, as its `label`."""
     arcs = links.selectExpr(f"stack(2, src, dst, {_ABOVE}, dst, src, {_BELOW}) AS (sender, node, side)")
     first_news = arcs.selectExpr("side", "stack(2, node, least(node, sender), sender, sender) AS (node, label)")
     labels = materialize(first_news.groupBy("node", "side").agg(F.min("label").alias("label")))
@@ -103,10 +104,7 @@ def _smallest_in_reach(links: DataFrame) -> DataFrame:
         previous = labels
         labels, changed = materialize_counted(updated, F.expr("label < before"))
         discard(previous)
-    return labels.groupBy("node").agg(
-        F.expr(f"min(IF(side = {_ABOVE}, label, NULL)) AS above"),
-        F.expr(f"min(IF(side = {_BELOW}, label, NULL)) AS below"),
-    )
+    return labels
 
 
 def cycle_groups(links: DataFrame) -> DataFrame:
@@ -119,10 +117,15 @@ def cycle_groups(links: DataFrame) -> DataFrame:
     found = [links.where("src = dst").selectExpr("src AS concept_id", "src AS group_id")]
     links, count = _peeled(links.where("src <> dst"), count)
     while count:
-        labels = _smallest_in_reach(links)
+        reach = _smallest_in_reach(links)
+        labels = reach.groupBy("node").agg(
+            F.expr(f"min(IF(side = {_ABOVE}, label, NULL)) AS above"),
+            F.expr(f"min(IF(side = {_BELOW}, label, NULL)) AS below"),
+        )
         inside = skew_join(links, labels, {"src": "node"})
         inside = skew_join(inside, labels, {"dst": "node", "above": "above", "below": "below"}, "semi")
         inside, count = materialize_counted(inside, F.expr("above <> below"))
+        discard(links, reach)
         found.append(inside.where("above = below").selectExpr("src AS concept_id", "above AS group_id"))
         links, count = _peeled(inside.where("above <> below").select("src", "dst"), count)
     members = union_all(found).groupBy("concept_id").agg(F.min("group_id").alias("group_id"))

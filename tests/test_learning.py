@@ -15,7 +15,7 @@ from termweave.learning.domains import predict_domains
 from termweave.learning.embeddings import embed_concepts, most_similar
 from termweave.learning.link_types import predict_link_types
 from termweave.learning.mapping_suggestions import suggest_mappings
-from termweave.learning.missing_links import propose_links
+from termweave.learning.missing_links import mine_rules, propose_links
 from termweave.operators.links import concept_links
 from termweave.operators.mappings import standard_mappings
 from termweave.queries import sql, suggestions
@@ -139,6 +139,22 @@ def test_proposal_names_its_rule_and_spares_withdrawn_links(source_of):
     assert bag(propose_links(family)) == bag([(1, 1, 0, "Kind of", 18 / 25, "reverse of Has kind")])
 
 
+def test_concept_with_two_parents_gets_proposals_through_both(source_of):
+    links = [link(parent, parent + 2, "Has site") for parent in (0, 1)] + [link(4, 0, "Kind of"), link(4, 1, "Kind of")]
+    for child in range(5, 25):
+        links += [link(child, child % 2, "Kind of"), link(child, child % 2 + 2, "Has site")]
+    proposed = propose_links(source_of(concept=map(concept, range(25)), concept_relationship=links))
+    assert bag(proposed) == bag([(4, site - 1, site, "Has site", 20 / 27, "Kind of > Has site") for site in (2, 3)])
+
+
+def test_billions_of_paths_through_a_hub_are_counted_without_being_listed(spark):
+    steps = spark.range(1, 60_001).selectExpr(
+        "stack(3, id, 0L, 'In module', 0L, id, 'Module of', id, id % 60000 + 1, 'Akin to') AS (src, dst, step)"
+    )
+    (rule,) = mine_rules(steps).where("pattern = 'In module > Module of'").collect()
+    assert (rule.relationship_id, rule.confidence) == ("Akin to", 60_000 / (60_000 * 59_999 + 5))
+
+
 def test_embeddings_place_the_ends_of_hidden_links_close_together(source):
     hiding = F.expr("pmod(hash(concept_id_1 + concept_id_2), 10) = 0 AND concept_id_1 <> concept_id_2")
     shown, hidden = (
