@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 import logging
 from dataclasses import dataclass
 
@@ -11,14 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from termweave.model import Source
 from termweave.runtime import files
 from termweave.runtime.parallel import for_each
-from termweave.schemas import SCHEMAS, InputError
+from termweave.schemas import InputError
 from termweave.sources.download import QUARANTINE, QUARANTINE_SCHEMA, TABLE_FILES, parse_download, read_lines
-from termweave.sources.parquet import empty_table, read_source, table_path, write_table
+from termweave.sources.parquet import read_receipt, read_source, table_path, write_receipt, write_table
 
 _log = logging.getLogger(__name__)
 
-_RECEIPT = "ingest.json"
-
 
 @dataclass(frozen=True)
 class Ingested:
@@ -37,7 +34,8 @@ class Ingested:
 def ingest_download(spark: SparkSession, download_folder: str, target: str) -> Ingested:
     """Write one typed table per table file that is present, and a `quarantine` table of the bad lines.
 
-    A missing file is logged and skipped. Running the job again leaves the same tables.
+    A file that is missing or has no line is logged and skipped, and its table then reads as empty, even if an
+    earlier download had it. Running the job again leaves the same tables.
     """
     if not files.exists(spark, download_folder):
         raise InputError(f"There is no download at {download_folder}")
@@ -46,17 +44,17 @@ def ingest_download(spark: SparkSession, download_folder: str, target: str) -> I
     for name in missing:
         _log.warning("%s is not in the download and is skipped", name)
     tables = parse_download(spark, lines_by_file)
+    write_receipt(spark, target, None)
     for_each(spark, tables, lambda table: write_table(tables[table], target, table))
-    files.write_text(spark, files.child(target, _RECEIPT), json.dumps({"missing_files": missing}))
+    write_receipt(spark, target, [TABLE_FILES[name] for name in missing])
     return read_ingested(spark, target)
 
 
 def read_ingested(spark: SparkSession, target: str) -> Ingested:
-    """What the last completed ingest left at `target`."""
-    receipt = files.read_text(spark, files.child(target, _RECEIPT))
-    if receipt is None:
+    """What the last ingest left at `target`. If that didn't finish, an `InputError`."""
+    missing_tables = read_receipt(spark, target)
+    if missing_tables is None:
         raise InputError(f"No download has been ingested into {target}")
-    missing = json.loads(receipt)["missing_files"]
-    empty = {TABLE_FILES[name]: empty_table(spark, SCHEMAS[TABLE_FILES[name]]) for name in missing}
     quarantine = spark.read.schema(QUARANTINE_SCHEMA).parquet(table_path(target, QUARANTINE))
-    return Ingested(read_source(spark, target).replace(**empty), quarantine, missing)
+    missing_files = [name for name, table in TABLE_FILES.items() if table in missing_tables]
+    return Ingested(read_source(spark, target), quarantine, missing_files)

@@ -30,6 +30,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.isDirectory(hadoop_path)
 
 
+def has_content(spark: SparkSession, path: str) -> bool:
+    """Whether a file at `path`, or any file in a folder there, has at least one byte."""
+    file_system, hadoop_path = _locate(spark, path)
+    return file_system.exists(hadoop_path) and file_system.getContentSummary(hadoop_path).getLength() > 0
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     """The content of a small UTF-8 file; None if there is none, or only one whose writing was cut short."""
     file_system, hadoop_path = _locate(spark, path)

@@ -38,9 +38,9 @@ _DIGITS = {LongType(): 18, IntegerType(): 9}
 
 
 def read_lines(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """The `line_text` of each table file that is present. A file may also be a folder of parts."""
-    paths = {name: files.child(folder, name) for name in TABLE_FILES}
-    return {name: spark.read.text(path).toDF("line_text") for name, path in paths.items() if files.exists(spark, path)}
+    """The `line_text` of each table file that is present and has a line. A file may also be a folder of parts."""
+    present = (name for name in TABLE_FILES if files.has_content(spark, files.child(folder, name)))
+    return {name: spark.read.text(files.child(folder, name)).toDF("line_text") for name in present}
 
 
 def _typed(text: str, kind: DataType) -> str:

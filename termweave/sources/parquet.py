@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,17 +12,37 @@ from termweave.model import Source
 from termweave.runtime import files
 from termweave.schemas import SCHEMAS, InputError, require_columns
 
+_RECEIPT = "ingest.json"
+
 
 def table_path(folder: str, table: str) -> str:
     """Where a source folder keeps `table`."""
     return files.child(folder, f"{table}.parquet")
 
 
+def write_receipt(spark: SparkSession, folder: str, missing_tables: list[str] | None) -> None:
+    """Record which tables the download ingested into `folder` lacked, or with None that the ingest is under way."""
+    files.write_text(spark, files.child(folder, _RECEIPT), json.dumps({"missing_tables": missing_tables}))
+
+
+def read_receipt(spark: SparkSession, folder: str) -> list[str] | None:
+    """The tables that the download ingested into `folder` lacked; None if the tables came there another way."""
+    receipt = files.read_text(spark, files.child(folder, _RECEIPT))
+    if receipt is None:
+        return None
+    missing_tables = json.loads(receipt or "{}").get("missing_tables")
+    if missing_tables is None:
+        raise InputError(f"The ingest into {folder} has not finished, so its tables may mix two downloads")
+    return missing_tables
+
+
 def read_source(spark: SparkSession, folder: str, verify: bool = False) -> Source:
     """Open the tables of `folder` lazily, with their declared schemas.
 
     With `verify`, each table's stored schema is read instead, at the cost of one small job. A missing table
     or column then raises `InputError`, and further columns are kept.
+
+    If an ingest wrote the folder, a table that its download lacked is empty, whatever an earlier one left there.
     """
 
     def declared(table: str) -> DataFrame:
@@ -33,7 +54,9 @@ def read_source(spark: SparkSession, folder: str, verify: bool = False) -> Sourc
             raise InputError(f"The source table {table} is missing: nothing at {path}")
         return require_columns(spark.read.parquet(path), table, SCHEMAS[table].names)
 
-    return Source(**{table: partial(verified if verify else declared, table) for table in SCHEMAS})
+    source = Source(**{table: partial(verified if verify else declared, table) for table in SCHEMAS})
+    missing = read_receipt(spark, folder) or []
+    return source.replace(**{table: partial(empty_table, spark, SCHEMAS[table]) for table in missing})
 
 
 def write_table(rows: DataFrame, folder: str, table: str) -> DataFrame:
