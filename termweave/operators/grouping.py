@@ -20,18 +20,10 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
 
 
 def count_with_smallest(rows: DataFrame, keys: Sequence[str], value: str, k: int) -> DataFrame:
-    """Per group, its row `count` and its `k` `smallest` values, repeats kept, in one pass over `rows`.
-
-    Groups are salted with the input partition, so no list grows beyond what one task has read.
-    """
-    parts = rows.withColumn("_salt", F.spark_partition_id()).groupBy(*keys, "_salt")
-    parts = parts.agg(
-        F.count("*").alias("count"), F.slice(F.sort_array(F.collect_list(value)), 1, k).alias("smallest")
-    )
-    return parts.groupBy(*keys).agg(
-        F.sum("count").alias("count"),
-        F.slice(F.sort_array(F.flatten(F.collect_list("smallest"))), 1, k).alias("smallest"),
-    )
+    """Per group, its row `count` and its `k` `smallest` values, repeats kept. No list ever holds more than `k`."""
+    firsts = top_per_group(rows, keys, [F.asc_nulls_last(value)], k)
+    smallest = firsts.groupBy(*keys).agg(F.sort_array(F.collect_list(value)).alias("smallest"))
+    return rows.groupBy(*keys).count().join(smallest, list(keys))
 
 
 def with_group_totals(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:

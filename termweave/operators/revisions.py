@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 from termweave.model import Source
 from termweave.operators.combining import skew_join, union_all
 from termweave.operators.grouping import latest_per_key
+from termweave.operators.timelines import GREATEST, LEAST, TOTAL, cut_into_spans, with_running
 from termweave.schemas import CONCEPT, DELETE, LINK_KEY
 
 VERSION = ("released_at", "revision_id")
 
 _PROPERTIES = CONCEPT.names[1:]
+_LONGEST_WHOLE_TIMELINE = 100_000
 
 
 def as_changes(revisions: DataFrame) -> DataFrame:
@@ -72,42 +74,49 @@ def release_diff(concepts: DataFrame, revisions: DataFrame) -> DataFrame:
 
 
 def _timeline(concepts: DataFrame, revisions: DataFrame) -> DataFrame:
-    """One `state` per concept and release, after the loaded one, whose `released_at` is null.
-
-    However often a concept is revised, a window over its timeline holds only a row per release.
-    """
+    """One `state` per concept and release, after the loaded one, whose `released_at` is null."""
     return _states(union_all([revisions, concepts.select(CONCEPT.names)]), ["concept_id", "released_at"])
 
 
-def concept_history(concepts: DataFrame, revisions: DataFrame) -> DataFrame:
-    """Every version of every concept, published from `published_from` until just before `published_to`."""
-    in_order = Window.partitionBy("concept_id").orderBy("released_at")
-    states = _timeline(concepts, revisions).withColumn("previous", F.lag("state").over(in_order))
-    changes = states.where("state IS DISTINCT FROM previous").select(
+def concept_history(concepts: DataFrame, revisions: DataFrame, crowd: int = _LONGEST_WHOLE_TIMELINE) -> DataFrame:
+    """Every version of every concept, published from `published_from` until just before `published_to`.
+
+    A concept with more than `crowd` releases is spread over several tasks.
+    """
+    timeline = "concept_id", ["released_at"]
+    states = cut_into_spans(_timeline(concepts, revisions), "concept_id", "released_at", crowd)
+    states = with_running(states, *timeline, "previous", GREATEST, F.struct("released_at", "state"))
+    changes = states.where("state IS DISTINCT FROM previous.state")
+    changes = with_running(changes, *timeline, "earlier", TOTAL, F.isnotnull("state").cast("int"))
+    changes = with_running(changes, *timeline, "published_to", LEAST, F.col("released_at"), backwards=True)
+    return changes.where("state IS NOT NULL").selectExpr(
         "concept_id",
-        F.count("state").over(in_order).cast("int").alias("version_no"),
-        F.col("released_at").alias("published_from"),
-        F.lead("released_at").over(in_order).alias("published_to"),
-        "state",
+        "int(coalesce(earlier, 0) + 1) AS version_no",
+        "released_at AS published_from",
+        "published_to",
+        "state.*",
     )
-    return changes.where("state IS NOT NULL").select("*", "state.*").drop("state")
 
 
-def answer_as_of(lookups: DataFrame, concepts: DataFrame, revisions: DataFrame) -> DataFrame:
-    """Answer each lookup by id with the concept as published at its `requested_at`."""
-    asked = lookups.where("concept_id IS NOT NULL").select("lookup_id", "concept_id", "requested_at").distinct()
-    until = F.lead("released_at").over(Window.partitionBy("concept_id").orderBy("released_at"))
-    periods = _timeline(concepts, revisions).select(
+def answer_as_of(
+    lookups: DataFrame, concepts: DataFrame, revisions: DataFrame, crowd: int = _LONGEST_WHOLE_TIMELINE
+) -> DataFrame:
+    """Answer each lookup by id with the concept as published at its `requested_at`.
+
+    Requests and releases are merged into one timeline per concept, so no request is compared with every release.
+    A timeline of more than `crowd` moments is spread over several tasks.
+    """
+    asked = lookups.where("concept_id IS NOT NULL").selectExpr("lookup_id", "concept_id", "requested_at AS moment")
+    releases = _timeline(concepts, revisions).selectExpr(
         "concept_id",
-        *VERSION,
-        until.alias("replaced_at"),
-        F.expr("IF(state IS NULL, 'deleted', 'found') AS status"),
-        F.col("state.concept_name").alias("name"),
-        "state.standard_concept",
-        "state.invalid_reason",
-    )
-    in_period = F.expr("(released_at > requested_at OR replaced_at <= requested_at) IS NOT TRUE")
-    answers = skew_join(asked, periods, "concept_id", "left", in_period).fillna({"status": "unknown"})
-    return answers.select(
-        "lookup_id", "concept_id", "status", "revision_id", "name", "standard_concept", "invalid_reason"
+        "released_at AS moment",
+        "false AS is_request",
+        """struct(released_at, IF(state IS NULL, 'deleted', 'found') AS status, revision_id,
+                  state.concept_name AS name, state.standard_concept, state.invalid_reason) AS published""",
     )
+    events = union_all([releases, asked.selectExpr("concept_id", "moment", "true AS is_request").distinct()])
+    events = cut_into_spans(events, "concept_id", "moment", crowd)
+    events = with_running(events, "concept_id", ["moment", "is_request"], "latest", GREATEST, F.col("published"))
+    answers = events.where("is_request").select("concept_id", "moment", "latest.*").drop("released_at")
+    answered = skew_join(asked.distinct(), answers, ["concept_id", "moment"], "left")
+    return answered.drop("moment").fillna({"status": "unknown"})

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from termweave.functions.text import word_set
 from termweave.model import Source
-from termweave.operators.combining import between_concepts, skew_join, union_all
+from termweave.operators.combining import between_concepts, skew_join, tiled_join, union_all
 from termweave.operators.grouping import top_per_group
 from termweave.runtime.scratch import materialize
 
@@ -38,23 +38,29 @@ def _anchors(word_sets: DataFrame, postings: DataFrame, common: int) -> DataFram
     )
 
 
-def search_terms(queries: DataFrame, texts: DataFrame, k: int = 5, common: int = 100) -> DataFrame:
+def search_terms(
+    queries: DataFrame, texts: DataFrame, k: int = 5, common: int = 100, tile_rows: int = 1_000
+) -> DataFrame:
     """For each distinct `query_text`, the `k` concepts with a text that has all its words and the fewest others.
 
     A query is compared only with the texts that have its rarest word, or its two rarest if more than `common`
-    texts have the first. Every match has those words, so the result is exact.
+    texts have the first. Every match has those words, so the result is exact. Where even a pair of words is
+    common among both texts and queries, they meet in tiles of about `tile_rows` by `tile_rows`.
     """
     asked = queries.select("query_text", word_set("query_text").alias("wanted"))
     # Among concepts with the same words the smallest ids win, so no further one can be among the best k.
     terms = texts.select("concept_id", word_set("text").alias("words")).distinct()
-    terms = materialize(top_per_group(terms, ["words"], ["concept_id"], k).drop("place"))
-    postings = terms.withColumn("word", F.explode("words"))
-    anchors = materialize(_anchors(asked.select("wanted"), postings, common))
+    terms = top_per_group(terms, ["words"], ["concept_id"], k).drop("place")
+    terms = materialize(terms.withColumn("term", F.monotonically_increasing_id()))
+    postings, anchor = terms.withColumn("word", F.explode("words")), F.xxhash64("word", "second").alias("anchor")
+    anchors = materialize(_anchors(asked.select("wanted"), postings, common).select("*", anchor))
 
+    # A term's pairs travel as two numbers. Only those that some query anchors on get the term's words back.
     uses = anchors.selectExpr("word", "second <> '' AS paired").distinct()
-    keyed = skew_join(postings, uses, "word").withColumn("second", F.expr("explode(IF(paired, words, array('')))"))
-    has_all_words = F.size(F.array_except("wanted", "words")) == 0
-    matches = skew_join(keyed, anchors, ["word", "second"], where=has_all_words).groupBy("wanted", "concept_id")
+    offers = skew_join(postings, uses, "word").withColumn("second", F.expr("explode(IF(paired, words, array('')))"))
+    keyed = materialize(skew_join(skew_join(offers.select("term", anchor), anchors, "anchor", "semi"), terms, "term"))
+    matches = tiled_join(keyed, anchors.select("anchor", "wanted"), "anchor", tile_rows)
+    matches = matches.where(F.size(F.array_except("wanted", "words")) == 0).groupBy("wanted", "concept_id")
     tightest = matches.agg(F.min(F.size("words") - F.size("wanted")).alias("extra_words"))
     best = top_per_group(tightest, ["wanted"], ["extra_words", "concept_id"], k)
     return skew_join(asked, best, "wanted").select("query_text", "place", "concept_id", "extra_words")

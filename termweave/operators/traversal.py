@@ -8,27 +8,38 @@ from pyspark.sql import functions as F
 from termweave.model import Source
 from termweave.operators.combining import between_concepts, skew_join, union_all
 from termweave.operators.links import hierarchy_links, is_valid, is_valid_standard, valid_links
-from termweave.runtime.scratch import materialize, materialize_counted, scan_together
+from termweave.runtime.scratch import discard, materialize, materialize_counted, scan_together
 from termweave.schemas import KIND_OF, RESOLVES_TO, SUPERSEDED_BY
 
+_LEVELS_PER_MERGE = 8
+
 
 def breadth_first(steps: DataFrame, starts: DataFrame, **carried: Column) -> DataFrame:
     """Each `concept_id` that `steps` lead to from any of `starts`, with the fewest `hops`.
 
     `starts` has distinct ids and a first value for each `carried` column. A carried column is an aggregate
     over the steps that reach a node first; it can use their `src`, their `dst` and the values at `src`.
-    `steps` is scanned once per level and should be a stored table.
+
+    Every few levels, those levels are merged and the steps into them are dropped. So a level reads only the steps
+    that can still reach something and the last few levels, however deep the search has gone.
     """
+    steps = materialize(steps)
     frontier, size = materialize_counted(starts.select("concept_id", *carried, F.lit(0).alias("hops")))
-    levels, hops = [frontier], 0
+    merged, recent, hops = [], [frontier], 0
     while size:
         hops += 1
         arrivals = skew_join(steps, frontier, {"src": "concept_id"}).groupBy("dst")
         reached = arrivals.agg(*(value.alias(name) for name, value in carried.items()), F.lit(hops).alias("hops"))
-        fresh = reached.withColumnRenamed("dst", "concept_id").join(scan_together(levels), "concept_id", "anti")
+        fresh = reached.withColumnRenamed("dst", "concept_id").join(scan_together(recent), "concept_id", "anti")
         frontier, size = materialize_counted(fresh)
-        levels.append(frontier)
-    return scan_together(levels)
+        if size and len(recent) == _LEVELS_PER_MERGE:
+            merged.append(materialize(scan_together(recent)))
+            remaining = materialize(skew_join(steps, merged[-1], {"dst": "concept_id"}, "anti"))
+            discard(steps, *recent)
+            steps, recent = remaining, []
+        recent.append(frontier)
+    discard(steps)
+    return scan_together([*merged, *recent])
 
 
 def shortest_paths_from(source: Source, concept_id: int) -> DataFrame:
@@ -37,7 +48,7 @@ def shortest_paths_from(source: Source, concept_id: int) -> DataFrame:
     start = start.selectExpr("concept_id", "CAST(NULL AS BIGINT) AS previous_id").distinct()
     # A walk from a concept stays among concepts if every step ends at one.
     steps = between_concepts(valid_links(source.concept_relationship).select("src", "dst"), source.concept, ["dst"])
-    reached = breadth_first(materialize(steps.where("src <> dst").distinct()), start, previous_id=F.min("src"))
+    reached = breadth_first(steps.where("src <> dst").distinct(), start, previous_id=F.min("src"))
     return reached.select("concept_id", "hops", "previous_id")
 
 
@@ -48,7 +59,7 @@ def nearest_standard_concepts(
     others = source.concept.where(~is_valid_standard()).select("concept_id")
     backwards = valid_links(source.concept_relationship, *link_types).selectExpr("dst AS src", "src AS dst")
     goals = source.concept.where(is_valid_standard()).selectExpr("concept_id", "concept_id AS standard_id").distinct()
-    steps = materialize(between_concepts(backwards, others, ["dst"]).distinct())
+    steps = between_concepts(backwards, others, ["dst"]).distinct()
     reached = breadth_first(steps, goals, standard_id=F.min("standard_id"))
     return others.distinct().join(reached.where("hops > 0"), "concept_id", "left")
 
@@ -64,6 +75,7 @@ def root_paths(source: Source) -> DataFrame:
         root_id=F.min_by("root_id", "src"),
         id_path=F.concat_ws("/", F.min_by("id_path", "src"), "dst"),
     )
+    discard(links)
     return concepts.join(reached, "concept_id", "left").selectExpr("concept_id", "root_id", "hops AS depth", "id_path")
 
 
@@ -90,6 +102,7 @@ def replacement_chains(source: Source, link_type: str = SUPERSEDED_BY) -> DataFr
         moving = walks.where(is_open).selectExpr("concept_id", "final_id AS at", "hops AS so_far")
         moved = skew_join(moving, walks, {"at": "concept_id"})
         moved = moved.selectExpr("concept_id", "status", "final_id", "so_far + hops AS hops")
-        open_before = still_open
+        shorter, open_before = walks, still_open
         walks, still_open = materialize_counted(walks.where(~is_open).unionByName(moved), is_open)
+        discard(shorter)
     return union_all([walks.where(~is_open), walks.where(is_open).selectExpr("concept_id", "'cycle' AS status")])
