@@ -21,6 +21,7 @@ from termweave.plans.bulk import export_bulk, import_bulk
 from termweave.plans.extract import extract
 from termweave.plans.ingest import ingest_download
 from termweave.plans.load import clear_graph, lay_out_graph, load_graph
+from termweave.plans.lookup import REQUESTS, answer_request
 from termweave.plans.migration import Migration
 from termweave.plans.refresh import refresh_graph
 from termweave.plans.validate import reconcile_graph, validate_graph
@@ -38,7 +39,8 @@ def _source(spark: SparkSession, args: Namespace) -> Source:
     if not args.source.startswith("jdbc:"):
         return read_source(spark, args.source, verify=True)
     properties = json.loads(Path(args.jdbc_properties).read_text()) if args.jdbc_properties else {}
-    return read_database(spark, Database(args.source, args.schema, properties, args.connections))
+    database = Database(args.source, args.schema, properties, args.connections, id_ranges=args.id_ranges)
+    return read_database(spark, database)
 
 
 def _ingest(spark: SparkSession, args: Namespace) -> None:
@@ -54,7 +56,7 @@ def _extract(spark: SparkSession, args: Namespace) -> None:
 
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Replace the stored graph with that of the staging datasets."""
-    load_graph(spark, args.staging, args.graph, args.style)
+    load_graph(spark, args.staging, args.graph, args.style, args.lay_out)
 
 
 def _export_bulk(spark: SparkSession, args: Namespace) -> None:
@@ -78,6 +80,11 @@ def _clear(spark: SparkSession, args: Namespace) -> None:
     clear_graph(spark, args.graph)
 
 
+def _lookup(spark: SparkSession, args: Namespace) -> None:
+    """Find concepts of the stored graph by id, code or the label Standard, or go one hop from a concept."""
+    answer_request(spark, args.graph, args.request, args.value).show(_ROWS_SHOWN, truncate=False)
+
+
 def _validate(spark: SparkSession, args: Namespace) -> None:
     """Print the validation report of the stored graph."""
     print(json.dumps(validate_graph(spark, args.graph, args.concept_id), indent=2, ensure_ascii=False))
@@ -139,10 +146,14 @@ _ARGUMENTS = {
     "folder": {"help": "the folder for every stage's output"},
     "tables": {"help": "a folder of <table>.parquet"},
     "name": {"choices": sorted(all_queries()), "metavar": "name", "help": "one of: %(choices)s"},
+    "request": {"choices": list(REQUESTS), "help": "what to look up; out and in follow the edges of a concept"},
+    "value": {"nargs": "?", "help": "the concept id or the code"},
     "--schema": {"default": "public", "help": "the database schema (default: %(default)s)"},
     "--jdbc-properties": {"metavar": "FILE", "help": "a JSON file of connection properties, such as user and password"},
     "--connections": {"type": int, "default": 8, "help": "parallel connections per large table (default: %(default)s)"},
+    "--id-ranges": {"action": "store_true", "help": "give each connection a range of ids, which an index can serve"},
     "--style": {"choices": EDGE_TYPE_STYLES, "default": "bulk", "help": "the rule for edge types (default: bulk)"},
+    "--lay-out": {"action": "store_true", "help": "write the graph ready for fast lookups"},
     "--chunk-size": {"type": int, "default": DEFAULT_CHUNK_SIZE, "help": "records per file (default: %(default)s)"},
     "--id-spaces": {"action": "store_true", "help": "qualify ids by node kind"},
     "--label-delimiter": {"default": LABEL_DELIMITER, "help": "between a node's labels (default: %(default)s)"},
@@ -152,15 +163,16 @@ _ARGUMENTS = {
     "--set": {"action": "append", "default": [], "metavar": "NAME=VALUE", "help": "a parameter of the query"},
     "--output": {"help": "write the whole result to this new Parquet folder instead of showing its first rows"},
 }
-_SOURCE = "source --schema --jdbc-properties --connections"
+_SOURCE = "source --schema --jdbc-properties --connections --id-ranges"
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], None], str]] = {
     "ingest": (_ingest, "download target"),
     "extract": (_extract, f"{_SOURCE} staging"),
-    "load": (_load, "staging graph --style"),
+    "load": (_load, "staging graph --style --lay-out"),
     "export-bulk": (_export_bulk, "staging bulk --chunk-size --id-spaces --label-delimiter"),
     "import-bulk": (_import_bulk, "bulk graph --label-delimiter"),
     "lay-out": (_lay_out, "graph"),
     "clear": (_clear, "graph"),
+    "lookup": (_lookup, "graph request value"),
     "validate": (_validate, "graph --concept-id"),
     "reconcile": (_reconcile, f"{_SOURCE} graph"),
     "refresh": (_refresh, f"{_SOURCE} revisions graph"),

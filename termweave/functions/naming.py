@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from termweave.schemas import STANDARD
 
-# What separates the parts of a name: runs of anything but ASCII letters and digits. The online edge-type rule also
-# keeps underscores. Java matches these named classes several times faster than ranges such as [^A-Za-z0-9].
-SEPARATORS = r"\P{Alnum}+"
-ONLINE_SEPARATORS = r"\W+"
+# What separates the parts of a name. The online rule for edge types also keeps underscores.
+SEPARATORS = "[^A-Za-z0-9]+"
+ONLINE_SEPARATORS = "[^A-Za-z0-9_]+"
 
+STANDARD_LABEL = "Standard"
 EDGE_TYPE_STYLES = ("bulk", "online")
 
 
@@ -47,7 +47,7 @@ def label_set(labels: Column) -> Column:
 
 def concept_labels() -> Column:
     """A concept row's labels: Concept, the label of its domain, and Standard if it is standard."""
-    standard = F.when(is_standard(), "Standard").otherwise("")
+    standard = F.when(is_standard(), STANDARD_LABEL).otherwise("")
     return label_set(F.array(F.lit("Concept"), node_label("domain_id"), standard))
 
 

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from termweave.functions.naming import SEPARATORS, edge_type
 from termweave.operators.combining import union_all
 
 # Edge types that do not come from the data.
@@ -131,9 +133,20 @@ class Graph(Tables):
         """The edges between two concepts, with both ends as ids."""
         return union_all([self.semantic_edges, self.ancestor_edges])
 
+    def edges_named(self, name: str, style: str = "bulk") -> DataFrame:
+        """The edges between concepts that have the type which `name` gives, in whatever spelling it comes."""
+        # In a view, types are derived as rows are read. This cheap test spares that for nearly all other rows.
+        longest_part = max(re.split(SEPARATORS, name), key=len).lower()
+        plausible = F.isnull("relationship_id") | F.lower("relationship_id").contains(longest_part)
+        return self.concept_edges().where(plausible & (F.col("rel_type") == edge_type(F.lit(name), style)))
+
     def hierarchy_edges(self) -> DataFrame:
         """All HAS_ANCESTOR edges, including relationships whose name happens to give that type."""
-        return self.concept_edges().where(F.col("rel_type") == HAS_ANCESTOR)
+        return self.edges_named(HAS_ANCESTOR)
+
+    def concepts_labelled(self, label: str) -> DataFrame:
+        """The concept nodes that carry `label`."""
+        return self.concept_nodes.where(F.array_contains("labels", label))
 
     def create_views(self, prefix: str = "") -> None:
         """Register the seven tables, `vertices` and `edges` as temporary views for Spark SQL."""

@@ -17,7 +17,10 @@ from pyspark.sql.types import IntegralType
 from termweave.runtime.scratch import materialize
 from termweave.runtime.session import shuffle_width
 
+JoinKeys = str | Sequence[str] | Mapping[str, str]
+
 _LARGEST_LISTING_BYTES = 1 << 20
+_FILTERING = ("semi", "anti")
 
 
 def _estimated_bytes(rows: DataFrame) -> int:
@@ -49,12 +52,36 @@ def _tagged_equality(rows: DataFrame, pairs: Mapping[str, str], tag: int) -> Col
     return F.expr(" AND ".join([tagged, *(f"`{name}` = `{match}`" for name, match in further)]))
 
 
+def _equi_join(
+    rows: DataFrame, other: DataFrame, on: JoinKeys, how: str, where: Column | None, broadcast: bool
+) -> DataFrame:
+    pairs = _key_pairs(on)
+    renamed = {name: f"_other_{name}" for name in pairs.values()}
+    pairs = {name: renamed[match] for name, match in pairs.items()}
+    only_filters = how in _FILTERING
+    if broadcast:
+        # Nothing is shuffled, and a plain equality lets the optimizer carry a filter on the keys across the join.
+        matches = F.expr(" AND ".join(f"`{name}` = `{match}`" for name, match in pairs.items()))
+    else:
+        if only_filters and where is None:
+            # These joins can be split on the side of `rows` alone, so `other` must not bring a hot key to a shuffle.
+            other = other.distinct()
+        # Joins of the same shape get the same tag, so they can still share a shuffle and generated code.
+        matches = _tagged_equality(rows, pairs, zlib.crc32(repr((rows.columns, other.columns, how)).encode()))
+    joined = rows.join(other.withColumnsRenamed(renamed), matches if where is None else matches & where, how)
+    return joined if only_filters else joined.drop(*renamed.values())
+
+
+def _key_pairs(on: JoinKeys) -> Mapping[str, str]:
+    return on if isinstance(on, Mapping) else {name: name for name in ([on] if isinstance(on, str) else on)}
+
+
+def _needed_columns(other: DataFrame, on: JoinKeys, how: str, where: Column | None) -> DataFrame:
+    return other.select(*dict.fromkeys(_key_pairs(on).values())) if how in _FILTERING and where is None else other
+
+
 def skew_join(
-    rows: DataFrame,
-    other: DataFrame,
-    on: str | Sequence[str] | Mapping[str, str],
-    how: str = "inner",
-    where: Column | None = None,
+    rows: DataFrame, other: DataFrame, on: JoinKeys, how: str = "inner", where: Column | None = None
 ) -> DataFrame:
     """An equi-join whose hot keys are split over several tasks.
 
@@ -64,26 +91,17 @@ def skew_join(
     Adaptive execution splits an oversized join partition only if both inputs come straight from a shuffle and no
     later step relies on the join's partitioning. A plain join next to an aggregate or another join on the same key
     meets neither condition and leaves a hub concept in one task. So the first key is compared in an equivalent,
-    tagged form that no neighbouring step is partitioned by, which gives the join a shuffle of its own.
+    tagged form that no neighbouring step is partitioned by, which gives the join a shuffle of its own. If `other`
+    is small enough for Spark to broadcast it, the join is a plain one.
     """
-    pairs = on if isinstance(on, Mapping) else {name: name for name in ([on] if isinstance(on, str) else on)}
-    renamed = {name: f"_other_{name}" for name in pairs.values()}
-    only_filters = how in ("semi", "anti")
-    if only_filters and where is None:
-        # These joins can be split on the side of `rows` alone, so `other` must not bring a hot key to a shuffle.
-        other = other.select(*renamed)
-        other = other if _will_be_broadcast(other) else other.distinct()
-    # Joins of the same shape get the same tag, so they can still share a broadcast, a shuffle and generated code.
-    tag = zlib.crc32(repr((rows.columns, other.columns, how)).encode())
-    matches = _tagged_equality(rows, {name: renamed[match] for name, match in pairs.items()}, tag)
-    joined = rows.join(other.withColumnsRenamed(renamed), matches if where is None else matches & where, how)
-    return joined if only_filters else joined.drop(*renamed.values())
+    other = _needed_columns(other, on, how, where)
+    return _equi_join(rows, other, on, how, where, _will_be_broadcast(other))
 
 
 def listing_join(
     rows: DataFrame,
     listing: DataFrame,
-    on: str | Sequence[str] | Mapping[str, str],
+    on: JoinKeys,
     how: str = "inner",
     where: Column | None = None,
     most_bytes: int = _LARGEST_LISTING_BYTES,
@@ -92,9 +110,9 @@ def listing_join(
 
     The listing is broadcast if its stored size is known to be at most `most_bytes`, and is shuffled otherwise.
     """
-    if _estimated_bytes(listing) <= most_bytes:
-        listing = F.broadcast(listing)
-    return skew_join(rows, listing, on, how, where)
+    listing = _needed_columns(listing, on, how, where)
+    is_small = _estimated_bytes(listing) <= most_bytes
+    return _equi_join(rows, F.broadcast(listing) if is_small else listing, on, how, where, is_small)
 
 
 def between_concepts(rows: DataFrame, concepts: DataFrame, ends: Sequence[str] = ("src", "dst")) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termweave.model import GRAPH_TABLES, Graph, Source
-from termweave.operators.combining import between_concepts, skew_join, union_named
+from termweave.operators.combining import between_concepts, skew_join, union_all, union_named
 from termweave.operators.links import is_valid_standard
 from termweave.operators.mappings import standard_mappings
 from termweave.schemas import RESOLVES_TO
@@ -18,14 +18,19 @@ def _occurrences(before: DataFrame, after: DataFrame) -> DataFrame:
     return rows.agg(F.expr("count_if(state = 'before') AS before"), F.expr("count_if(state = 'after') AS after"))
 
 
-def edge_changes(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Per `rel_type`, the edges in two states of an edge table, and the pairs of ends gained and lost."""
-    pairs = _occurrences(*(edges.select("rel_type", "src", "dst") for edges in (before, after)))
-    return pairs.groupBy("rel_type").agg(
-        F.expr("sum(before) AS edges_before"),
-        F.expr("sum(after) AS edges_after"),
-        F.expr("count_if(before = 0) AS pairs_added"),
-        F.expr("count_if(after = 0) AS pairs_removed"),
+def edge_changes(edges: DataFrame, replaced: DataFrame, replacements: DataFrame) -> DataFrame:
+    """Per `rel_type`, the `edges` before and after some were replaced, and the pairs of ends gained and lost.
+
+    `replaced` has all edges of each pair that changes. Only these are shuffled; the others are merely counted.
+    """
+    pairs = _occurrences(*(rows.select("rel_type", "src", "dst") for rows in (replaced, replacements)))
+    effects = pairs.selectExpr("rel_type", "after - before AS gain", "before = 0 AS added", "after = 0 AS removed")
+    by_type = union_all([edges.selectExpr("rel_type", "true AS existed"), effects]).groupBy("rel_type")
+    return by_type.agg(
+        F.expr("count(existed) AS edges_before"),
+        F.expr("count(existed) + coalesce(sum(gain), 0) AS edges_after"),
+        F.expr("count_if(added) AS pairs_added"),
+        F.expr("count_if(removed) AS pairs_removed"),
     )
 
 

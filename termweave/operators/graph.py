@@ -6,14 +6,17 @@ that is no date fails the job. Edges are never merged, so repeats, self-loops an
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termweave.functions.naming import concept_labels, edge_type
 from termweave.functions.text import split_list
 from termweave.model import FROM_VOCABULARY, HAS_ANCESTOR, IN_DOMAIN, Graph, Source, Staging
 from termweave.operators.combining import between_concepts, listing_join, skew_join, union_all, union_named
-from termweave.operators.staging import with_synonyms
+from termweave.operators.staging import known_synonyms, with_synonyms
+
+_SAMPLED_LINKS = 10_000
+_REMEMBERED_SPELLINGS = 64
 
 
 def concept_nodes(concepts: DataFrame) -> DataFrame:
@@ -56,12 +59,24 @@ def vocabulary_nodes(vocabularies: DataFrame) -> DataFrame:
     )
 
 
-def semantic_candidates(relationships: DataFrame, style: str = "bulk") -> DataFrame:
-    """One edge per relationship row, whether or not its ends exist.
+def remembered_edge_type(relationships: DataFrame, style: str = "bulk") -> Column:
+    """The `edge_type` of `relationship_id`, worked out only once for each common spelling.
+
+    A glance at some rows finds those spellings. Any other is worked out row by row, so the result is the same.
+    """
+    spellings = relationships.select("relationship_id").dropna().limit(_SAMPLED_LINKS).groupBy("relationship_id")
+    common = spellings.count().orderBy(F.desc("count")).select("relationship_id", edge_type("relationship_id", style))
+    known = F.create_map(*(F.lit(text) for pair in common.take(_REMEMBERED_SPELLINGS) for text in pair))
+    return F.coalesce(known.cast("map<string, string>")[F.col("relationship_id")], edge_type("relationship_id", style))
+
+
+def semantic_candidates(relationships: DataFrame, rel_type: Column | None = None) -> DataFrame:
+    """One edge per relationship row, whether or not its ends exist. `rel_type` defaults to the bulk rule.
 
     The raw `relationship_id` stays as a property, because later revisions name a link by it.
     """
-    return relationships.withColumn("rel_type", edge_type("relationship_id", style)).selectExpr(
+    rel_type = edge_type("relationship_id") if rel_type is None else rel_type
+    return relationships.withColumn("rel_type", rel_type).selectExpr(
         "try_cast(concept_id_1 AS BIGINT) AS src",
         "try_cast(concept_id_2 AS BIGINT) AS dst",
         "rel_type",
@@ -104,11 +119,11 @@ def from_vocabulary_edges(concepts: DataFrame, domains: DataFrame, vocabularies:
     return listed.selectExpr("concept_id AS src", "vocabulary_id AS dst", f"'{FROM_VOCABULARY}' AS rel_type")
 
 
-def build_graph(staging: Staging, keys: DataFrame | None = None, style: str = "bulk") -> Graph:
+def build_graph(staging: Staging, keys: DataFrame | None = None, rel_type: Column | None = None) -> Graph:
     """The graph of the staged tables. Edges with a missing end are left out; see `dropped_edges`.
 
     `keys` is a copy of the concepts' `concept_keys` that is cheaper to scan than the staged concepts.
-    `style` chooses the rule for edge types.
+    `rel_type` derives the type of a semantic edge.
     """
     keys = concept_keys(staging.concepts_optimized) if keys is None else keys
     return Graph(
@@ -117,7 +132,7 @@ def build_graph(staging: Staging, keys: DataFrame | None = None, style: str = "b
         vocabulary_nodes=lambda: vocabulary_nodes(staging.vocabulary),
         in_domain_edges=lambda: in_domain_edges(keys, staging.domain),
         from_vocabulary_edges=lambda: from_vocabulary_edges(keys, staging.domain, staging.vocabulary),
-        semantic_edges=lambda: between_concepts(semantic_candidates(staging.concept_relationship, style), keys),
+        semantic_edges=lambda: between_concepts(semantic_candidates(staging.concept_relationship, rel_type), keys),
         ancestor_edges=lambda: between_concepts(ancestor_candidates(staging.concept_ancestor), keys),
     )
 
@@ -125,7 +140,7 @@ def build_graph(staging: Staging, keys: DataFrame | None = None, style: str = "b
 def staging_view(source: Source) -> Staging:
     """`stage` for a source with sound keys. Concepts merge by id, so unused columns are never read."""
     return Staging(
-        concepts_optimized=lambda: with_synonyms(source.distinct_concepts, source.concept_synonym),
+        concepts_optimized=lambda: with_synonyms(source.distinct_concepts, known_synonyms(source)),
         domain=lambda: source.concept_domain,
         vocabulary=lambda: source.vocabulary,
         concept_relationship=lambda: source.concept_relationship,
@@ -133,13 +148,14 @@ def staging_view(source: Source) -> Staging:
     )
 
 
-def graph_view(source: Source, check_ends: bool = True) -> Graph:
+def graph_view(source: Source, check_ends: bool = True, style: str = "bulk") -> Graph:
     """The graph that loading `source` would store, as a lazy view straight over the source tables.
 
     An operator that joins both ends of an edge to their nodes drops dangling edges by itself. For those,
     `check_ends=False` saves two joins.
     """
-    graph = build_graph(staging_view(source), keys=source.concept).replace(
+    rel_type = edge_type("relationship_id", style)
+    graph = build_graph(staging_view(source), source.concept, rel_type).replace(
         in_domain_edges=lambda: in_domain_edges(source.distinct_concepts, source.concept_domain),
         from_vocabulary_edges=lambda: from_vocabulary_edges(
             source.distinct_concepts, source.concept_domain, source.vocabulary
@@ -148,11 +164,20 @@ def graph_view(source: Source, check_ends: bool = True) -> Graph:
     if check_ends:
         return graph
     return graph.replace(
-        semantic_edges=lambda: semantic_candidates(source.concept_relationship),
+        semantic_edges=lambda: semantic_candidates(source.concept_relationship, rel_type),
         ancestor_edges=lambda: ancestor_candidates(source.concept_ancestor),
     )
 
 
+def view_around(source: Source, concepts: DataFrame) -> Graph:
+    """`graph_view` without the check of ends, for callers that have the concept nodes in a table already."""
+    return graph_view(source, check_ends=False).replace(
+        concept_nodes=concepts,
+        in_domain_edges=lambda: in_domain_edges(concepts, source.concept_domain),
+        from_vocabulary_edges=lambda: from_vocabulary_edges(concepts, source.concept_domain, source.vocabulary),
+    )
+
+
 def with_missing_end(edges: DataFrame, concepts: DataFrame) -> DataFrame:
     """Add the `reason` why an edge between concepts cannot be stored, or null if it can."""
     ids, flagged = concepts.select("concept_id").distinct(), edges

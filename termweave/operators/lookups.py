@@ -40,16 +40,31 @@ def concepts_by_code(concept_nodes: DataFrame, wanted: str | DataFrame) -> DataF
 
 
 def nodes_with_label(graph: Graph, label: str) -> DataFrame:
-    """The vertices that carry `label`."""
-    return graph.vertices().where(F.array_contains("labels", label))
+    """The vertices that carry `label`. A stored graph in the lookup layout has an index for Standard."""
+    narrowed = graph.replace(concept_nodes=graph.concepts_labelled(label))
+    return narrowed.vertices().where(F.array_contains("labels", label))
 
 
-def out_neighbors(graph: Graph, concepts: DataFrame) -> DataFrame:
-    """One row per edge that leaves one of `concepts`, with the node it leads to.
+def _seed_nodes(graph: Graph, concepts: int | DataFrame) -> DataFrame:
+    return concepts if isinstance(concepts, DataFrame) else concepts_by_id(graph.concept_nodes, concepts)
+
+
+def _near(edges: DataFrame, end: str, concepts: int | DataFrame) -> DataFrame:
+    """For a single id, only the edges with it at `end`, by a filter that reaches their scan."""
+    return edges if isinstance(concepts, DataFrame) else edges.where(F.col(end) == concepts)
+
+
+def _at_seeds(graph: Graph, edges: DataFrame, end: str, concepts: int | DataFrame | None) -> DataFrame:
+    if concepts is None:
+        return edges
+    return skew_join(_near(edges, end, concepts), _seed_nodes(graph, concepts), {end: "concept_id"}, "semi")
+
+
+def out_neighbors(graph: Graph, concepts: int | DataFrame | None = None) -> DataFrame:
+    """One row per edge that leaves a concept, one of a table of `concepts` or any id, with the node it leads to.
 
     `neighbor_id` is that node's concept id, which domains and vocabularies have too, or else its own key.
     """
-    seeds = concepts.select("concept_id")
     edges = {
         "Concept": graph.concept_edges(),
         "Domain": graph.in_domain_edges,
@@ -59,9 +74,8 @@ def out_neighbors(graph: Graph, concepts: DataFrame) -> DataFrame:
     def hop(kind: str) -> DataFrame:
         table, key = NODE_KINDS[kind]
         nodes = graph[table].selectExpr(f"{key} AS dst", "concept_id AS neighbor_concept_id", "name")
-        leaving = skew_join(edges[kind], seeds, {"src": "concept_id"}, "semi")
         join = skew_join if kind == "Concept" else listing_join
-        return join(leaving, nodes, "dst").selectExpr(
+        return join(_at_seeds(graph, edges[kind], "src", concepts), nodes, "dst").selectExpr(
             "src AS concept_id",
             "rel_type",
             f"'{kind}' AS neighbor_kind",
@@ -72,26 +86,26 @@ def out_neighbors(graph: Graph, concepts: DataFrame) -> DataFrame:
     return union_all(map(hop, edges))
 
 
-def descendant_edges(graph: Graph, concepts: DataFrame) -> DataFrame:
-    """One row per HAS_ANCESTOR edge that arrives at one of `concepts`, with the concept it comes from."""
-    arriving = skew_join(graph.hierarchy_edges(), concepts.select("concept_id"), {"dst": "concept_id"}, "semi")
+def descendant_edges(graph: Graph, concepts: int | DataFrame | None = None) -> DataFrame:
+    """One row per HAS_ANCESTOR edge that arrives at `concepts`, as in `out_neighbors`, with where it comes from."""
+    arriving = _at_seeds(graph, graph.hierarchy_edges(), "dst", concepts)
     named = skew_join(arriving, graph.concept_nodes.select("concept_id", "name"), {"src": "concept_id"})
     return named.selectExpr("dst AS concept_id", "src AS descendant_id", "name AS descendant_name")
 
 
-def descendants(graph: Graph, concepts: DataFrame) -> DataFrame:
+def descendants(graph: Graph, concepts: int | DataFrame) -> DataFrame:
     """`descendant_edges`, and a row with nulls for each concept that has none."""
-    found = descendant_edges(graph, concepts)
+    found, seeds = descendant_edges(graph, concepts), _seed_nodes(graph, concepts).select("concept_id")
     # An outer join from the concepts could not be split at the root of the hierarchy.
-    childless = concepts.select("concept_id").join(found.select("concept_id").distinct(), "concept_id", "anti")
-    return union_all([found, childless])
+    return union_all([found, seeds.join(found.select("concept_id").distinct(), "concept_id", "anti")])
 
 
-def ancestors(graph: Graph, concepts: DataFrame) -> DataFrame:
-    """One row per HAS_ANCESTOR edge that leaves one of `concepts`, with the concept it leads to."""
-    edges = graph.hierarchy_edges().selectExpr("src AS concept_id", "dst AS ancestor_id", "min_levels")
+def ancestors(graph: Graph, concepts: int | DataFrame) -> DataFrame:
+    """One row per HAS_ANCESTOR edge that leaves a concept, or one of a table of them, with where it leads."""
+    edges = _near(graph.hierarchy_edges(), "src", concepts)
+    edges = edges.selectExpr("src AS concept_id", "dst AS ancestor_id", "min_levels")
     above = graph.concept_nodes.selectExpr(
         "concept_id AS ancestor_id", "name AS ancestor_name", "domain_id AS ancestor_domain_id"
     )
-    leaving = skew_join(edges, concepts.select("concept_id", "name"), "concept_id")
+    leaving = skew_join(edges, _seed_nodes(graph, concepts).select("concept_id", "name"), "concept_id")
     return skew_join(leaving, above, "ancestor_id").select("concept_id", "name", *above.columns, "min_levels")

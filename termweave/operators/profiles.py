@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from termweave.functions.naming import concept_labels
 from termweave.functions.text import split_list
 from termweave.model import Graph, Source
-from termweave.operators.combining import union_all
+from termweave.operators.combining import between_concepts, union_all
+from termweave.operators.graph import view_around
 from termweave.operators.grouping import count_with_smallest
 from termweave.operators.lookups import concepts_by_id, descendant_edges, out_neighbors
 from termweave.operators.statistics import edge_counts_by_type, node_counts_by_combination
+from termweave.runtime.scratch import materialize
 
 # The concept that a report shows by default, and how many names its two summaries list.
 SAMPLE_CONCEPT_ID = 1177480
@@ -24,8 +26,8 @@ def node_headlines(concept_nodes: DataFrame) -> DataFrame:
     return concept_nodes.selectExpr("concept_id", "name", "labels", "CAST(size(synonyms) AS BIGINT) AS synonym_count")
 
 
-def source_headlines(source: Source) -> DataFrame:
-    """`node_headlines` straight from the source, counting synonyms without gathering them."""
+def source_headlines(source: Source, *further: str) -> DataFrame:
+    """`node_headlines` and any `further` concept columns from the source, counting synonyms without gathering them."""
     pieces = F.sum(F.size(split_list("concept_synonym_name")))
     counts = source.concept_synonym.groupBy("concept_id").agg(pieces.alias("pieces"))
     return source.distinct_concepts.join(counts, "concept_id", "left").select(
@@ -33,36 +35,51 @@ def source_headlines(source: Source) -> DataFrame:
         F.col("concept_name").alias("name"),
         concept_labels().alias("labels"),
         F.coalesce("pieces", F.lit(0)).alias("synonym_count"),
+        *further,
     )
 
 
-def relationships_summary(graph: Graph, concepts: DataFrame, names: int = NEIGHBOR_NAMES) -> DataFrame:
-    """Per concept and outgoing edge type, the `count` and, unless `names` is 0, the first `sample_neighbors`."""
-    neighbors, keys = out_neighbors(graph, concepts), ["concept_id", "rel_type"]
+def _outgoing(graph: Graph, seeds: int | DataFrame | None, names: int) -> DataFrame:
+    neighbors, keys = out_neighbors(graph, seeds), ["concept_id", "rel_type"]
     if not names:
         return neighbors.groupBy(*keys).count()
     summary = count_with_smallest(neighbors, keys, "neighbor_name", names)
     return summary.withColumnRenamed("smallest", "sample_neighbors")
 
 
-def ancestors_summary(graph: Graph, concepts: DataFrame, names: int = HIERARCHY_NAMES) -> DataFrame:
+def relationships_summary(graph: Graph, seeds: int | DataFrame | None = None, names: int = NEIGHBOR_NAMES) -> DataFrame:
+    """Per concept and outgoing edge type, the `count` and, unless `names` is 0, the first `sample_neighbors`.
+
+    `seeds` is one id or a table of concepts. Without it all concepts are summarised, and the starts of the edges
+    are checked only after the edges have been aggregated.
+    """
+    summary = _outgoing(graph, seeds, names)
+    return between_concepts(summary, graph.concept_nodes, ["concept_id"]) if seeds is None else summary
+
+
+def ancestors_summary(
+    graph: Graph, concepts: DataFrame, names: int = HIERARCHY_NAMES, seeds: int | DataFrame | None = None
+) -> DataFrame:
     """Add the `count` of each concept's incoming HAS_ANCESTOR edges and the first `sample_ancestors`.
 
     Those edges come from the concept's *descendants*; the field names are the ones that readers of the
-    validation report expect. `lookups.ancestors` goes the other way.
+    validation report expect. `lookups.ancestors` goes the other way. If `concepts` are only a few, pass them or
+    their one id as `seeds` too, so that no other edges are aggregated.
     """
-    summary = count_with_smallest(descendant_edges(graph, concepts), ["concept_id"], "descendant_name", names)
+    summary = count_with_smallest(descendant_edges(graph, seeds), ["concept_id"], "descendant_name", names)
     return concepts.join(summary, "concept_id", "left").selectExpr(
         *concepts.columns, "coalesce(count, 0) AS count", "coalesce(smallest, array()) AS sample_ancestors"
     )
 
 
-def concept_profiles(graph: Graph, headlines: DataFrame, neighbor_names: int = NEIGHBOR_NAMES) -> DataFrame:
-    """Add a `relationships_summary` map by edge type and an `ancestors_summary` struct to each concept."""
-    by_type = relationships_summary(graph, headlines, neighbor_names)
+def concept_profiles(
+    graph: Graph, headlines: DataFrame, neighbor_names: int = NEIGHBOR_NAMES, seeds: int | DataFrame | None = None
+) -> DataFrame:
+    """Add a `relationships_summary` map by edge type and an `ancestors_summary` struct, which explains `seeds`."""
+    by_type = _outgoing(graph, seeds, neighbor_names)
     entry = F.struct("rel_type", F.struct(*by_type.columns[2:]))
     outgoing = by_type.groupBy("concept_id").agg(F.sort_array(F.collect_list(entry)).alias("entries"))
-    profiles = ancestors_summary(graph, headlines).join(outgoing, "concept_id", "left")
+    profiles = ancestors_summary(graph, headlines, seeds=seeds).join(outgoing, "concept_id", "left")
     return profiles.select(
         *headlines.columns,
         F.map_from_entries(F.coalesce("entries", F.array())).alias("relationships_summary"),
@@ -70,20 +87,15 @@ def concept_profiles(graph: Graph, headlines: DataFrame, neighbor_names: int = N
     )
 
 
-def _around(graph: Graph, concept_id: int) -> Graph:
-    """`graph` without the edges that don't touch one concept, as filters that reach the scans."""
-    leaves, arrives = F.col("src") == concept_id, F.col("dst") == concept_id
-    return graph.replace(
-        in_domain_edges=graph.in_domain_edges.where(leaves),
-        from_vocabulary_edges=graph.from_vocabulary_edges.where(leaves),
-        semantic_edges=graph.semantic_edges.where(leaves | arrives),
-        ancestor_edges=graph.ancestor_edges.where(leaves | arrives),
-    )
+def source_profiles(source: Source, neighbor_names: int = NEIGHBOR_NAMES) -> DataFrame:
+    """`concept_profiles` of all concepts straight from the source, whose concept table is read only once."""
+    concepts = materialize(source_headlines(source, "domain_id", "vocabulary_id"))
+    return concept_profiles(view_around(source, concepts), concepts.drop("domain_id", "vocabulary_id"), neighbor_names)
 
 
 def validation_report(graph: Graph, sample_id: int = SAMPLE_CONCEPT_ID) -> DataFrame:
     """One row: node counts (largest first), edge counts (by type) and the profile of one concept, if known."""
-    sample = concept_profiles(_around(graph, sample_id), node_headlines(concepts_by_id(graph.concept_nodes, sample_id)))
+    sample = concept_profiles(graph, node_headlines(concepts_by_id(graph.concept_nodes, sample_id)), seeds=sample_id)
     parts = [
         node_counts_by_combination(graph).selectExpr(
             "struct(-node_count, labels AS key, node_count AS value) AS nodes"

@@ -1,66 +1,96 @@
-"""Applying revisions to a graph."""
+"""What revisions of concepts and links do to a graph."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+from dataclasses import dataclass
 
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from termweave.functions.naming import edge_type
 from termweave.model import Graph, Source
 from termweave.operators import graph as build
-from termweave.operators.combining import between_concepts, skew_join
+from termweave.operators.combining import between_concepts, skew_join, union_all
 from termweave.operators.staging import with_synonyms
-from termweave.runtime.scratch import materialize
-from termweave.schemas import LINK_KEY
+from termweave.runtime.scratch import materialize_counted
+
+REVISED_CONCEPTS, REVISED_LINKS = "revised_concepts", "revised_links"
+
+_LINK = ["src", "dst", "relationship_id"]
+
+# The tables whose rows are made from one concept, and the column that names it.
+_OWNED_BY_A_CONCEPT = {"concept_nodes": "concept_id", "in_domain_edges": "src", "from_vocabulary_edges": "src"}
+
+
+@dataclass(frozen=True)
+class Revision:
+    """The `keys` of the revised concepts and links, whose rows go, and the rows `added` to each table in their place.
+
+    A table that the revision doesn't concern has no entry.
+    """
+
+    keys: Mapping[str, DataFrame]
+    added: Mapping[str, DataFrame]
 
-_STORED_LINK_KEY = dict(zip(("src", "dst", "relationship_id"), LINK_KEY))
 
+def unrevised(table: str, rows: DataFrame, keys: Mapping[str, DataFrame], where: Column | None = None) -> DataFrame:
+    """Those `rows` of a graph table that outlast the revision of `keys`, or of those keys that meet `where`.
 
-def _away_from(rows: DataFrame, concepts: DataFrame, *ends: str) -> DataFrame:
-    """The rows that have one of `concepts` at none of their `ends`."""
-    for end in ends:
-        rows = skew_join(rows, concepts, {end: "concept_id"}, "anti")
+    The rows are filtered where they are read, without a shuffle, as long as the keys are few enough to broadcast.
+    """
+    if REVISED_CONCEPTS in keys and table in _OWNED_BY_A_CONCEPT:
+        rows = skew_join(rows, keys[REVISED_CONCEPTS], {_OWNED_BY_A_CONCEPT[table]: "concept_id"}, "anti", where)
+    if REVISED_CONCEPTS in keys and table in ("semantic_edges", "ancestor_edges"):
+        for end in ("src", "dst"):
+            rows = skew_join(rows, keys[REVISED_CONCEPTS].where("deleted"), {end: "concept_id"}, "anti", where)
+    if REVISED_LINKS in keys and table == "semantic_edges":
+        rows = skew_join(rows, keys[REVISED_LINKS], _LINK, "anti", where)
     return rows
 
 
-def _touching(edges: DataFrame, concepts: DataFrame) -> DataFrame:
-    """The edges that have one of the distinct `concepts` at either end."""
+def touching(edges: DataFrame, concepts: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
+    """The edges that have one of the distinct `concepts` at either end, or that join one of the distinct `pairs`."""
+    marks = {f"at_{end}": (concepts.select("concept_id"), {end: "concept_id"}) for end in ("src", "dst")}
+    if pairs is not None:
+        marks["between"] = pairs, ["src", "dst"]
     flagged = edges
-    for end in ("src", "dst"):
-        marks = concepts.selectExpr("concept_id", f"true AS at_{end}")
-        flagged = skew_join(flagged, marks, {end: "concept_id"}, "left")
-    return flagged.where("at_src OR at_dst").select(edges.columns)
+    for flag, (keys, on) in marks.items():
+        flagged = skew_join(flagged, keys.withColumn(flag, F.lit(True)), on, "left")
+    return flagged.where(" OR ".join(marks)).select(edges.columns)
 
 
-def refreshed_graph(graph: Graph, source: Source, concept_changes: DataFrame, link_changes: DataFrame) -> Graph:
-    """`graph` after one change per concept and link, equal to a full load of the changed tables.
+def revision_of(
+    graph: Graph, source: Source, concept_changes: DataFrame | None, link_changes: DataFrame, style: str = "bulk"
+) -> Revision:
+    """What turns `graph` into a full load of its tables after one change per concept, if any, and per link.
 
     `source` holds the synonyms, links and ancestor rows as they were before the changes. Those that had no
-    concept to attach to are picked up when it arrives. The edge tables are only ever joined to changes, so they
-    are filtered in place, without a shuffle, as long as the changes are small enough to broadcast.
+    concept to attach to are picked up when it arrives, and only then are the source's links read.
     """
-    upserts, deletes = concept_changes.where("NOT deleted"), concept_changes.where("deleted")
-    present = between_concepts(graph.concept_nodes.select("concept_id"), upserts, ["concept_id"])
-    arrived = materialize(upserts.select("concept_id").join(present, "concept_id", "anti"))
-    synonyms = between_concepts(source.concept_synonym, upserts, ["concept_id"])
-
-    def rebuilt(stored: DataFrame, key: str, of_upserts: DataFrame) -> DataFrame:
-        return _away_from(stored, concept_changes, key).unionByName(of_upserts)
-
-    def unrevised(edges: DataFrame) -> DataFrame:
-        return skew_join(edges, link_changes, _STORED_LINK_KEY, "anti")
-
-    def extended(stored: DataFrame, candidates: DataFrame) -> DataFrame:
-        return _away_from(stored, deletes, "src", "dst").unionByName(between_concepts(candidates, nodes))
-
-    nodes = rebuilt(graph.concept_nodes, "concept_id", build.concept_nodes(with_synonyms(upserts, synonyms)))
-    in_domain = build.in_domain_edges(upserts, graph.domain_nodes)
-    from_vocabulary = build.from_vocabulary_edges(upserts, graph.domain_nodes, graph.vocabulary_nodes)
-    revised_links = build.semantic_candidates(link_changes.where("NOT deleted"))
-    waiting_links = unrevised(_touching(build.semantic_candidates(source.concept_relationship), arrived))
-    waiting_ancestors = _touching(build.ancestor_candidates(source.concept_ancestor), arrived)
-    return graph.replace(
-        concept_nodes=nodes,
-        in_domain_edges=rebuilt(graph.in_domain_edges, "src", in_domain),
-        from_vocabulary_edges=rebuilt(graph.from_vocabulary_edges, "src", from_vocabulary),
-        semantic_edges=extended(unrevised(graph.semantic_edges), waiting_links.unionByName(revised_links)),
-        ancestor_edges=extended(graph.ancestor_edges, waiting_ancestors),
-    )
+    rel_type = edge_type("relationship_id", style)
+    keys = {REVISED_LINKS: build.semantic_candidates(link_changes).select(_LINK)}
+    candidates = {"semantic_edges": build.semantic_candidates(link_changes.where("NOT deleted"), rel_type)}
+    ids, added = graph.concept_nodes.select("concept_id"), {}
+    if concept_changes is not None:
+        keys[REVISED_CONCEPTS] = concept_changes.select("concept_id", "deleted")
+        upserts = concept_changes.where("NOT deleted")
+        synonyms = between_concepts(source.concept_synonym, upserts, ["concept_id"])
+        added = {
+            "concept_nodes": build.concept_nodes(with_synonyms(upserts, synonyms)),
+            "in_domain_edges": build.in_domain_edges(upserts, graph.domain_nodes),
+            "from_vocabulary_edges": build.from_vocabulary_edges(upserts, graph.domain_nodes, graph.vocabulary_nodes),
+        }
+        present = between_concepts(ids, upserts, ["concept_id"])
+        arrived, arrivals = materialize_counted(upserts.select("concept_id").join(present, "concept_id", "anti"))
+        ids = union_all([unrevised("concept_nodes", ids, keys), upserts.select("concept_id")])
+
+        def waiting(edges: DataFrame) -> DataFrame:
+            return touching(edges, arrived) if arrivals else edges.limit(0)
+
+        links = waiting(build.semantic_candidates(source.concept_relationship, rel_type))
+        candidates = {
+            "semantic_edges": union_all([candidates["semantic_edges"], unrevised("semantic_edges", links, keys)]),
+            "ancestor_edges": waiting(build.ancestor_candidates(source.concept_ancestor)),
+        }
+    return Revision(keys, added | {table: between_concepts(edges, ids) for table, edges in candidates.items()})

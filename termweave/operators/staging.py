@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termweave.model import Source, Staging
+from termweave.operators.combining import between_concepts
 from termweave.schemas import CONCEPT, GRAPH_SOURCES, LIST_DELIMITER, SCHEMAS, STAGING_COLUMNS, require_columns
 
 
@@ -17,6 +18,11 @@ def synonym_lists(synonyms: DataFrame) -> DataFrame:
     return synonyms.groupBy("concept_id").agg(F.sort_array(F.collect_list("concept_synonym_name")).alias("names"))
 
 
+def known_synonyms(source: Source) -> DataFrame:
+    """The synonym rows whose concept exists, so that no list is gathered only to be dropped."""
+    return between_concepts(source.concept_synonym, source.concept, ["concept_id"])
+
+
 def with_synonyms(concepts: DataFrame, synonyms: DataFrame) -> DataFrame:
     """Add each concept's `synonyms` as one delimited text, null if it has none."""
     joined = F.when(F.size("names") > 0, F.array_join("names", LIST_DELIMITER))
@@ -32,7 +38,7 @@ def stage(source: Source) -> Staging:
     for table in GRAPH_SOURCES:
         require_columns(source[table], table, SCHEMAS[table].names)
     return Staging(
-        concepts_optimized=with_synonyms(source.concept.select(CONCEPT.names).distinct(), source.concept_synonym),
+        concepts_optimized=with_synonyms(source.concept.select(CONCEPT.names).distinct(), known_synonyms(source)),
         domain=source.concept_domain,
         vocabulary=source.vocabulary,
         concept_relationship=source.concept_relationship.select(STAGING_COLUMNS["concept_relationship"]),

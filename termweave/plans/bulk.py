@@ -14,7 +14,8 @@ from termweave.operators.keys import require_unique_keys
 from termweave.operators.staging import stage
 from termweave.operators.subgraphs import induced_source, vocabulary_members
 from termweave.runtime.parallel import for_each
-from termweave.runtime.scratch import materialize
+from termweave.runtime.scratch import discard, materialize
+from termweave.schemas import RESOLVES_TO
 from termweave.sources.csv_datasets import DEFAULT_CHUNK_SIZE, BulkFiles, read_bulk, read_staging, write_bulk
 from termweave.sources.graph_store import GraphStore
 
@@ -38,10 +39,14 @@ def export_bulk(
 
 
 def export_vocabularies(
-    source: Source, vocabularies: Sequence[str], import_folder: str, chunk_size: int = DEFAULT_CHUNK_SIZE
+    source: Source,
+    vocabularies: Sequence[str],
+    import_folder: str,
+    chunk_size: int = DEFAULT_CHUNK_SIZE,
+    link_type: str = RESOLVES_TO,
 ) -> tuple[BulkFiles, DataFrame]:
     """Write self-contained bulk files, with id spaces, for some vocabularies. Also return the concepts taken."""
-    members = materialize(vocabulary_members(source, vocabularies))
+    members = materialize(vocabulary_members(source, vocabularies, link_type))
     datasets = bulk_datasets(stage(induced_source(source, members)), id_spaces=True)
     return write_bulk(datasets, import_folder, chunk_size), members
 
@@ -64,5 +69,7 @@ def import_bulk(
         for table, rows in edges.items()
     }
     store = GraphStore(spark, location)
-    store.replace(graph.replace(**kept, **{SKIPPED_EDGES: union_named(skipped, "graph_table")}), lookup_layout=True)
+    stored = graph.replace(**kept, **{SKIPPED_EDGES: union_named(skipped, "graph_table")})
+    store.replace(stored, lookup_layout=True, has_link_names=False)
+    discard(graph.concept_nodes, *edges.values())
     return store.read()

@@ -7,39 +7,48 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from termweave.model import Graph, Source, Staging
-from termweave.operators.graph import build_graph, concept_keys, dropped_edges, graph_view
+from termweave.operators.graph import build_graph, concept_nodes, dropped_edges, graph_view, remembered_edge_type
 from termweave.operators.keys import require_unique_keys
 from termweave.operators.staging import stage
 from termweave.operators.subgraphs import in_force_on
-from termweave.runtime.scratch import materialize
+from termweave.runtime.parallel import for_each
+from termweave.runtime.scratch import discard, materialize
 from termweave.schemas import GRAPH_SOURCES, SCHEMAS
 from termweave.sources.csv_datasets import read_staging
 from termweave.sources.graph_store import GraphStore
 from termweave.sources.parquet import empty_table, write_table
 
 
-def load_graph(spark: SparkSession, staging_folder: str, location: str, style: str = "bulk") -> Graph:
+def load_graph(
+    spark: SparkSession, staging_folder: str, location: str, style: str = "bulk", lookup_layout: bool = False
+) -> Graph:
     """Replace the graph at `location` with that of the staging datasets, and return it.
 
     A repeated node key raises `DuplicateKeyError` before anything is written there. A load that stops leaves
-    the earlier graph in place and can simply be run again. `style` chooses the rule for edge types.
+    the earlier graph in place and can simply be run again. `style` chooses the rule for edge types. With
+    `lookup_layout`, the graph is written as `lay_out_graph` would leave it. Refreshes keep both choices.
     """
-    return load_staged(read_staging(spark, staging_folder), location, style)
+    return load_staged(read_staging(spark, staging_folder), location, style, lookup_layout)
 
 
-def load_source(source: Source, location: str, style: str = "bulk") -> Graph:
+def load_source(source: Source, location: str, style: str = "bulk", lookup_layout: bool = False) -> Graph:
     """`load_graph` straight from the source tables, without staging files."""
-    return load_staged(stage(source), location, style)
+    return load_staged(stage(source), location, style, lookup_layout)
 
 
-def load_staged(staging: Staging, location: str, style: str = "bulk") -> Graph:
+def load_staged(staging: Staging, location: str, style: str = "bulk", lookup_layout: bool = False) -> Graph:
     """`load_graph` from staging tables."""
-    # The key check and all four edge tables use these columns; the staged concepts are parsed for them once.
-    keys = materialize(concept_keys(staging.concepts_optimized))
-    graph = build_graph(staging, keys, style)
-    require_unique_keys(graph.replace(concept_nodes=keys))
-    store = GraphStore(keys.sparkSession, location)
-    store.replace(graph)
+    store = GraphStore(staging.domain.sparkSession, location)
+    preparations = {
+        # The key check and five of the tables need the concepts, which are parsed and typed for them once.
+        "nodes": lambda: materialize(concept_nodes(staging.concepts_optimized)),
+        "types": lambda: remembered_edge_type(staging.concept_relationship, style),
+    }
+    nodes, rel_type = for_each(store.tables.spark, preparations, lambda name: preparations[name]()).values()
+    graph = build_graph(staging, nodes, rel_type).replace(concept_nodes=nodes)
+    require_unique_keys(graph)
+    store.replace(graph, lookup_layout, style)
+    discard(nodes)
     return store.read()
 
 
@@ -49,11 +58,10 @@ def load_graph_as_of(source: Source, day: date, location: str) -> Graph:
 
 
 def lay_out_graph(spark: SparkSession, location: str) -> Graph:
-    """Check the stored graph's keys and rewrite it so that lookups by id, code and standard flag skip data."""
+    """Check the stored graph's keys and rewrite it so that lookups and hops from one concept skip data."""
     store = GraphStore(spark, location)
-    graph = store.read()
-    require_unique_keys(graph)
-    store.lay_out(graph)
+    require_unique_keys(store.read())
+    store.lay_out()
     return store.read()
 
 

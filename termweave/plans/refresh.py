@@ -5,45 +5,61 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termweave.model import EDGE_TABLES, Source
+from termweave.model import Graph, Source
+from termweave.operators.combining import skew_join
 from termweave.operators.comparisons import edge_changes
 from termweave.operators.grouping import latest_per_key
-from termweave.operators.refresh import refreshed_graph
+from termweave.operators.refresh import revision_of, touching
 from termweave.operators.revisions import VERSION, apply_changes, as_changes
 from termweave.runtime.parallel import for_each
-from termweave.runtime.scratch import materialize_counted
-from termweave.schemas import LINK_KEY
+from termweave.runtime.scratch import materialize_counted, short_lived_tables
+from termweave.schemas import LINK_KEY, InputError
 from termweave.sources.graph_store import GraphStore
 
-# The side tables that remember each key's winning revision since the last full load.
+# The side tables that log every revision applied since the last full load.
 _CONCEPTS, _LINKS = "applied_concept_revisions", "applied_link_revisions"
 _KEYS = {_CONCEPTS: ("concept_id",), _LINKS: LINK_KEY}
 
 
-def refresh_graph(source: Source, concept_revisions: DataFrame, link_revisions: DataFrame, location: str) -> DataFrame:
-    """Apply revisions to the graph that was loaded from `source`, and report the change per edge type.
+def apply_revisions(
+    source: Source, concept_revisions: DataFrame, link_revisions: DataFrame, store: GraphStore
+) -> Graph:
+    """Apply revisions to the graph that was loaded from `source`, in one commit, and return the graph.
 
-    All tables change in one commit. Revisions may come in any batches and order; those that are already applied
-    or outdated change nothing. A graph imported from bulk files lacks the raw link names that this needs.
-    The report is computed only if it is read, which has to happen before the graph changes again.
+    Revisions may come in any batches and order; those that are already applied or outdated change nothing. The
+    graph keeps its rule for edge types and its layout. One that was imported from bulk files lacks the raw link
+    names that revisions go by, and is refused with an `InputError`.
     """
-    spark = concept_revisions.sparkSession
-    store = GraphStore(spark, location)
+    graph = store.read()
+    if not store.has_link_names:
+        raise InputError(f"The graph at {store.tables.location} was imported from bulk files; load it to refresh it")
     incoming = {_CONCEPTS: as_changes(concept_revisions), _LINKS: as_changes(link_revisions)}
+    applied = {log: store.tables.read(log, default=changes.limit(0)) for log, changes in incoming.items()}
+
+    def news(log: str) -> tuple[DataFrame, int]:
+        rivals = skew_join(applied[log], incoming[log], _KEYS[log], "semi").withColumn("applied", F.lit(True))
+        rivals = rivals.unionByName(incoming[log].withColumn("applied", F.lit(False)))
+        winners = latest_per_key(rivals, _KEYS[log], [*VERSION, "applied"])
+        return materialize_counted(winners.where("NOT applied").drop("applied"))
+
+    with short_lived_tables():
+        (concepts, new_concepts), (links, new_links) = for_each(store.tables.spark, incoming, news).values()
+        if new_concepts or new_links:
+            revised = latest_per_key(applied[_LINKS], LINK_KEY, VERSION)
+            source = source.replace(concept_relationship=apply_changes(source.concept_relationship, revised, LINK_KEY))
+            revision = revision_of(graph, source, concepts if new_concepts else None, links, store.style)
+            store.revise(revision, {_CONCEPTS: concepts, _LINKS: links})
+    return store.read()
+
 
-    def winners(log: str) -> tuple[DataFrame, int]:
-        applied = store.tables.read(log, default=incoming[log].limit(0))
-        rivals = applied.withColumn("applied", F.lit(True)).unionByName(
-            incoming[log].withColumn("applied", F.lit(False))
-        )
-        return materialize_counted(latest_per_key(rivals, _KEYS[log], [*VERSION, "applied"]), ~F.col("applied"))
-
-    (concepts, new_concepts), (links, new_links) = for_each(spark, incoming, winners).values()
-    changes = concepts.where("NOT applied"), links.where("NOT applied")
-    before = store.read()
-    if new_concepts or new_links:
-        current_links = apply_changes(source.concept_relationship, links.where("applied"), LINK_KEY)
-        after = refreshed_graph(before, source.replace(concept_relationship=current_links), *changes)
-        tables = {table: after[table] for table in ("concept_nodes", *EDGE_TABLES)}
-        store.update({**tables, _CONCEPTS: concepts.drop("applied"), _LINKS: links.drop("applied")})
-    return edge_changes(before.semantic_edges, store.read().semantic_edges)
+def refresh_graph(source: Source, concept_revisions: DataFrame, link_revisions: DataFrame, location: str) -> DataFrame:
+    """`apply_revisions` to the graph at `location`, and report the change per edge type.
+
+    The report is computed only if it is read, which has to happen before the graph changes again.
+    """
+    store = GraphStore(concept_revisions.sparkSession, location)
+    before, after = store.read(), apply_revisions(source, concept_revisions, link_revisions, store)
+    concepts = concept_revisions.select("concept_id").distinct()
+    pairs = link_revisions.selectExpr("concept_id_1 AS src", "concept_id_2 AS dst").distinct()
+    touched = (touching(graph.semantic_edges, concepts, pairs) for graph in (before, after))
+    return edge_changes(before.semantic_edges, *touched)

@@ -13,12 +13,7 @@ from termweave.operators.comparisons import reconcile
 from termweave.operators.graph import graph_view
 from termweave.operators.profiles import SAMPLE_CONCEPT_ID, validation_report
 from termweave.runtime import files
-from termweave.sources.graph_store import GraphStore
-
-
-def report_path(location: str) -> str:
-    """Where the report on the graph at `location` is written."""
-    return files.child(location, "validation_report.json")
+from termweave.sources.graph_store import GraphStore, report_path
 
 
 def validate_graph(spark: SparkSession, location: str, sample_id: int = SAMPLE_CONCEPT_ID) -> dict[str, Any]:
@@ -31,4 +26,5 @@ def validate_graph(spark: SparkSession, location: str, sample_id: int = SAMPLE_C
 
 def reconcile_graph(source: Source, location: str) -> DataFrame:
     """Compare every stored row and property with what a load of `source` would store, table by table."""
-    return reconcile(GraphStore(source.concept.sparkSession, location).read(), graph_view(source))
+    store = GraphStore(source.concept.sparkSession, location)
+    return reconcile(store.read(), graph_view(source, style=store.style))

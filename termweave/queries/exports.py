@@ -17,7 +17,7 @@ from termweave.plans.bulk import export_bulk, export_vocabularies
 from termweave.plans.extract import extract
 from termweave.queries import sql
 from termweave.runtime.scratch import scratch_path
-from termweave.schemas import SCHEMAS, STAGING_COLUMNS
+from termweave.schemas import RESOLVES_TO, SCHEMAS, STAGING_COLUMNS
 from termweave.sources.csv_datasets import read_bulk, read_staging, write_bulk
 from termweave.sources.parquet import read_source
 
@@ -206,11 +206,11 @@ BULK_ID_SPACES_SQL = f"WITH {sql.CONCEPTS} " + " UNION ALL ".join(
 
 
 def vocabulary_subgraph_export(
-    spark: SparkSession, folder: str, vocabularies: Sequence[str] = ("KDX9", "KDX10")
+    spark: SparkSession, folder: str, vocabularies: Sequence[str] = ("KDX9", "KDX10"), link_type: str = RESOLVES_TO
 ) -> DataFrame:
     """Export self-contained bulk files for some vocabularies, and list each concept with its written edges."""
     import_folder = scratch_path(spark, "bulk")
-    _, members = export_vocabularies(read_source(spark, folder), vocabularies, import_folder)
+    _, members = export_vocabularies(read_source(spark, folder), vocabularies, import_folder, link_type=link_type)
     datasets = read_bulk(spark, import_folder)
     edges = {name: typed_records(datasets[f"rels_{name}"]) for name in ("from_vocabulary", "semantic", "ancestor")}
     written = union_named(edges, "family").groupBy(F.col("src").cast("long").alias("concept_id"))

@@ -24,13 +24,13 @@ from termweave.plans.load import (
     quarantine_dropped_edges,
 )
 from termweave.plans.migration import Migration
-from termweave.plans.validate import report_path, validate_graph
+from termweave.plans.validate import validate_graph
 from termweave.queries import sql
 from termweave.queries.exports import extracted_folder
 from termweave.runtime.scratch import materialize, scratch_path
 from termweave.schemas import GRAPH_SOURCES
 from termweave.sources.csv_datasets import read_staging
-from termweave.sources.graph_store import GraphStore
+from termweave.sources.graph_store import GraphStore, report_path
 from termweave.sources.parquet import read_source
 
 

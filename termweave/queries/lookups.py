@@ -9,10 +9,11 @@ from termweave.functions.naming import label_combination
 from termweave.model import Graph, Source
 from termweave.operators import lookups, profiles
 from termweave.operators.combining import between_concepts
-from termweave.operators.graph import graph_view
+from termweave.operators.graph import graph_view, view_around
 from termweave.operators.grouping import with_group_totals
 from termweave.operators.search import concept_texts, search_terms
 from termweave.queries import sql
+from termweave.runtime.scratch import materialize
 from termweave.schemas import LIST_DELIMITER
 from termweave.sources.parquet import read_source
 
@@ -143,7 +144,8 @@ WHERE rel_type = 'HAS_ANCESTOR' AND seed.concept_name IN (SELECT concept_name FR
 def relationships_summary(spark: SparkSession, folder: str) -> DataFrame:
     """For every concept and outgoing edge type, the number of edges and the first three neighbours' names."""
     source, graph = _open(spark, folder)
-    return profiles.relationships_summary(graph, source.concept).select(
+    concepts = materialize(graph.concept_nodes.select("concept_id", "name", "domain_id", "vocabulary_id"))
+    return profiles.relationships_summary(view_around(source, concepts)).select(
         "concept_id",
         "rel_type",
         F.col("count").alias("edge_count"),
@@ -180,9 +182,8 @@ ANCESTORS_SUMMARY_SQL = f"WITH {sql.GRAPH}, {_INCOMING} FROM incoming"
 
 def concept_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Every concept as validation profiles one: labels, synonyms, edges by type and the hierarchy summary."""
-    source, graph = _open(spark, folder)
     counts = "transform(map_entries(relationships_summary), entry -> concat(entry.key, '=', entry.value.count))"
-    return profiles.concept_profiles(graph, profiles.source_headlines(source), neighbor_names=0).select(
+    return profiles.source_profiles(read_source(spark, folder), neighbor_names=0).select(
         "concept_id",
         "name",
         label_combination().alias("labels"),

@@ -7,13 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from termweave.operators import mappings
 from termweave.operators.lookups import requested
 from termweave.queries import sql
+from termweave.schemas import RESOLVES_TO
 from termweave.sources.parquet import read_source
 
 
-def map_codes_to_standard(spark: SparkSession, folder: str) -> DataFrame:
+def map_codes_to_standard(spark: SparkSession, folder: str, link_type: str = RESOLVES_TO) -> DataFrame:
     """Every requested source code with its standard concepts; codes that can't be translated are kept."""
     source = read_source(spark, folder)
-    return mappings.translate_codes(requested(source.concept_lookup, "vocabulary_id", "concept_code"), source)
+    codes = requested(source.concept_lookup, "vocabulary_id", "concept_code")
+    return mappings.translate_codes(codes, source, link_type)
 
 
 MAP_CODES_TO_STANDARD_SQL = f"""
@@ -33,9 +35,9 @@ LEFT JOIN (SELECT DISTINCT vocabulary_id, concept_code, true AS borne FROM conce
 """
 
 
-def mapping_coverage(spark: SparkSession, folder: str) -> DataFrame:
+def mapping_coverage(spark: SparkSession, folder: str, link_type: str = RESOLVES_TO) -> DataFrame:
     """Per vocabulary and domain, the share of concepts that resolve to a standard concept."""
-    return mappings.mapping_coverage(read_source(spark, folder))
+    return mappings.mapping_coverage(read_source(spark, folder), link_type)
 
 
 MAPPING_COVERAGE_SQL = f"""
@@ -49,10 +51,14 @@ GROUP BY vocabulary_id, domain_id
 
 
 def vocabulary_crosswalk(
-    spark: SparkSession, folder: str, from_vocabulary: str = "KDX9", to_vocabulary: str = "KDX10"
+    spark: SparkSession,
+    folder: str,
+    from_vocabulary: str = "KDX9",
+    to_vocabulary: str = "KDX10",
+    link_type: str = RESOLVES_TO,
 ) -> DataFrame:
     """Codes of one vocabulary in terms of another, through the standard concepts that both resolve to."""
-    return mappings.crosswalk(read_source(spark, folder), from_vocabulary, to_vocabulary)
+    return mappings.crosswalk(read_source(spark, folder), from_vocabulary, to_vocabulary, link_type)
 
 
 VOCABULARY_CROSSWALK_SQL = f"""
@@ -66,10 +72,10 @@ WHERE a.vocabulary_id = 'KDX9' AND b.vocabulary_id = 'KDX10' GROUP BY ALL
 """
 
 
-def concept_set_expansion(spark: SparkSession, folder: str) -> DataFrame:
+def concept_set_expansion(spark: SparkSession, folder: str, link_type: str = RESOLVES_TO) -> DataFrame:
     """Each requester's concepts, widened by their descendants and by the source concepts that resolve to them."""
     source = read_source(spark, folder)
-    return mappings.expand_concept_sets(source.concept_lookup, "requester", source)
+    return mappings.expand_concept_sets(source.concept_lookup, "requester", source, link_type)
 
 
 CONCEPT_SET_EXPANSION_SQL = f"""

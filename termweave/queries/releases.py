@@ -6,15 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from termweave.model import GRAPH_TABLES
 from termweave.operators import revisions
+from termweave.operators.combining import union_named
 from termweave.operators.comparisons import mapping_changes
+from termweave.operators.profiles import SAMPLE_CONCEPT_ID
 from termweave.plans.derive import write_concept_history
 from termweave.plans.load import load_source
+from termweave.plans.lookup import answer_request
 from termweave.plans.merge import merge_concepts, merge_relationships
-from termweave.plans.refresh import refresh_graph
+from termweave.plans.refresh import apply_revisions, refresh_graph
 from termweave.plans.validate import reconcile_graph
 from termweave.queries import sql
-from termweave.runtime.scratch import scratch_path
-from termweave.schemas import CONCEPT
+from termweave.runtime.scratch import materialize, scratch_path
+from termweave.schemas import CONCEPT, RESOLVES_TO
+from termweave.sources.graph_store import GraphStore
 from termweave.sources.parquet import read_source
 
 _PROPERTIES = CONCEPT.names[1:]
@@ -62,6 +66,39 @@ FROM pairs GROUP BY rel_type
 """
 
 
+def indexed_graph_lifecycle(
+    spark: SparkSession, folder: str, concept_id: int = SAMPLE_CONCEPT_ID, code: str = "00001"
+) -> DataFrame:
+    """Load the graph ready for lookups and answer one request of each kind; then refresh it and answer them again."""
+    source, location = read_source(spark, folder), scratch_path(spark, "graph")
+    requests = {"id": concept_id, "code": code, "standard": None, "out": concept_id, "in": concept_id}
+
+    def answers() -> DataFrame:
+        found = {request: answer_request(spark, location, request, value) for request, value in requests.items()}
+        return union_named(found, "request")
+
+    load_source(source, location, lookup_layout=True)
+    loaded = materialize(answers())
+    apply_revisions(source, source.concept_revision, source.relationship_revision, GraphStore(spark, location))
+    return union_named({"loaded": loaded, "refreshed": answers()}, "phase")
+
+
+_ANSWERS = f"""
+WITH {sql.GRAPH}, hits AS (
+    SELECT 'id' AS request, {SAMPLE_CONCEPT_ID}::BIGINT AS concept_id, NULL::VARCHAR AS rel_type
+    UNION ALL SELECT 'code', concept_id, NULL FROM concepts WHERE concept_code = '00001'
+    UNION ALL SELECT 'standard', concept_id, NULL FROM concepts
+    WHERE standard_concept = 'S' OR {sql.label("domain_id")} = 'Standard'
+    UNION ALL SELECT 'out', dst, rel_type FROM concept_edges WHERE src = {SAMPLE_CONCEPT_ID}
+    UNION ALL SELECT 'in', src, rel_type FROM concept_edges
+    WHERE dst = {SAMPLE_CONCEPT_ID} AND rel_type = 'HAS_ANCESTOR')
+SELECT request, concept_id, concept_name AS name, rel_type FROM hits JOIN concepts USING (concept_id)
+"""
+INDEXED_GRAPH_LIFECYCLE_SQL = f"""
+SELECT 'loaded' AS phase, * FROM ({_ANSWERS}) UNION ALL SELECT 'refreshed', * FROM ({sql.in_newest_release(_ANSWERS)})
+"""
+
+
 def graph_staleness(spark: SparkSession, folder: str) -> DataFrame:
     """Store the graph, and count the rows of each table that the newest release confirms, adds or outdates."""
     source, location = read_source(spark, folder), scratch_path(spark, "graph")
@@ -86,10 +123,10 @@ FROM unnest({list(GRAPH_TABLES)}) AS names(graph_table) LEFT JOIN verdicts USING
 """
 
 
-def mapping_drift(spark: SparkSession, folder: str) -> DataFrame:
+def mapping_drift(spark: SparkSession, folder: str, link_type: str = RESOLVES_TO) -> DataFrame:
     """The mappings to standard concepts that the newest release gains or loses, and why; mapped data must follow."""
     source = read_source(spark, folder)
-    return mapping_changes(source, revisions.newest_release(source))
+    return mapping_changes(source, revisions.newest_release(source), link_type)
 
 
 _MAPPING_FACTS = f"""

@@ -3,22 +3,27 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from string import ascii_lowercase
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termweave.operators import components, traversal
+from termweave.operators.combining import skew_join
 from termweave.operators.communities import communities
+from termweave.operators.graph import graph_view
 from termweave.operators.links import concept_links
 from termweave.operators.pagerank import pagerank
+from termweave.operators.patterns import Step, match_chain
 from termweave.operators.profiles import SAMPLE_CONCEPT_ID
 from termweave.queries import sql
+from termweave.schemas import KIND_OF, RESOLVES_TO, SUPERSEDED_BY, InputError
 from termweave.sources.parquet import read_source
 
 
-def replacement_chains(spark: SparkSession, folder: str) -> DataFrame:
+def replacement_chains(spark: SparkSession, folder: str, link_type: str = SUPERSEDED_BY) -> DataFrame:
     """Each retired concept followed through its replacements to the concept that stands for it today."""
-    return traversal.replacement_chains(read_source(spark, folder))
+    return traversal.replacement_chains(read_source(spark, folder), link_type)
 
 
 REPLACEMENT_CHAINS_SQL = f"""
@@ -39,9 +44,11 @@ FROM retired LEFT JOIN (FROM walks ANTI JOIN successors ON src = final_id) USING
 """
 
 
-def mapping_components(spark: SparkSession, folder: str) -> DataFrame:
+def mapping_components(
+    spark: SparkSession, folder: str, link_types: tuple[str, ...] = (RESOLVES_TO, SUPERSEDED_BY)
+) -> DataFrame:
     """Groups of concepts that mean the same, directly or through any chain of mappings and replacements."""
-    return components.mapping_components(read_source(spark, folder))
+    return components.mapping_components(read_source(spark, folder), link_types)
 
 
 MAPPING_COMPONENTS_SQL = f"""
@@ -61,9 +68,11 @@ FROM concepts JOIN smallest USING (concept_id) WINDOW component AS (PARTITION BY
 """
 
 
-def nearest_standard_concept(spark: SparkSession, folder: str) -> DataFrame:
+def nearest_standard_concept(
+    spark: SparkSession, folder: str, link_types: tuple[str, ...] = (RESOLVES_TO, SUPERSEDED_BY, KIND_OF)
+) -> DataFrame:
     """The closest standard concept for every other concept, through mappings, replacements and parents."""
-    return traversal.nearest_standard_concepts(read_source(spark, folder))
+    return traversal.nearest_standard_concepts(read_source(spark, folder), link_types)
 
 
 NEAREST_STANDARD_CONCEPT_SQL = f"""
@@ -95,6 +104,48 @@ FROM reached
 """
 
 
+def graph_pattern_match(
+    spark: SparkSession,
+    folder: str,
+    labels: Sequence[str] = ("Remedy:Standard", "Ailment", "Standard", "BodySite"),
+    names: Sequence[str] = ("may ease", "has ancestor", "Has site"),
+    directions: Sequence[str] = ("out", "in", "out"),
+) -> DataFrame:
+    """The concepts `a_id`, `b_id`, ... on the paths that fit a chain, the names at its ends, and the `path_count`.
+
+    `labels` has an entry per concept, with ':' between several labels. `names` and `directions` have one per edge.
+    The default chain leads from remedies through the ailments they ease and their descendants to body sites.
+    """
+    if not len(labels) - 1 == len(names) == len(directions) or not set(directions) <= {"out", "in"}:
+        raise InputError("A chain needs a name and a direction, 'out' or 'in', between each two entries of labels")
+    graph = graph_view(read_source(spark, folder), check_ends=False)
+    start, *further = ([label for label in entry.split(":") if label] for entry in labels)
+    steps = [Step(name, wanted, direction == "in") for name, wanted, direction in zip(names, further, directions)]
+    letters = [ascii_lowercase[place % 26] * (place // 26 + 1) for place in range(len(labels))]
+    paths = match_chain(graph, start, steps).toDF(*(f"{letter}_id" for letter in letters), "path_count")
+    for end in dict.fromkeys([letters[0], letters[-1]]):
+        named = graph.concept_nodes.selectExpr(f"concept_id AS {end}_id", f"name AS {end}_name")
+        paths = skew_join(paths, named, f"{end}_id")
+    return paths.select(*(name for name in paths.columns if name != "path_count"), "path_count")
+
+
+GRAPH_PATTERN_MATCH_SQL = f"""
+WITH {sql.GRAPH},
+labelled AS (SELECT concept_id, name, string_split(labels, ':') AS labels FROM nodes WHERE kind = 'Concept')
+SELECT a.concept_id AS a_id, b.concept_id AS b_id, c.concept_id AS c_id, d.concept_id AS d_id,
+       a.name AS a_name, d.name AS d_name, count(*) AS path_count
+FROM concept_edges eases
+JOIN concept_edges below ON below.dst = eases.dst
+JOIN concept_edges site ON site.src = below.src
+JOIN labelled a ON a.concept_id = eases.src AND list_has_all(a.labels, ['Remedy', 'Standard'])
+JOIN labelled b ON b.concept_id = eases.dst AND list_contains(b.labels, 'Ailment')
+JOIN labelled c ON c.concept_id = site.src AND list_contains(c.labels, 'Standard')
+JOIN labelled d ON d.concept_id = site.dst AND list_contains(d.labels, 'BodySite')
+WHERE eases.rel_type = 'MAY_EASE' AND below.rel_type = 'HAS_ANCESTOR' AND site.rel_type = 'HAS_SITE'
+GROUP BY ALL
+"""
+
+
 def concept_pagerank(spark: SparkSession, folder: str) -> DataFrame:
     """Each concept's importance in the graph of valid relationships, after 20 iterations of PageRank."""
     source = read_source(spark, folder)

@@ -2,22 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from termweave.functions.naming import is_standard
-from termweave.model import EDGE_TABLES, GRAPH_TABLES, Graph
+from termweave.functions.naming import STANDARD_LABEL, is_standard
+from termweave.model import EDGE_TABLES, GRAPH_TABLES, Graph, Tables
+from termweave.operators.refresh import REVISED_CONCEPTS, REVISED_LINKS, Revision, unrevised
+from termweave.runtime import files
 from termweave.schemas import InputError
 from termweave.sources.store import Changes, TableStore
 
-# Each row group gets the smallest of these filters that suits its number of codes, from 8 KB to 4 MB.
-_CODE_FILTER = {
+# Each row group gets the smallest Bloom filter that suits its number of values, from 8 KB to 4 MB.
+_BLOOM_FILTERS = {
     "parquet.bloom.filter.enabled#concept_code": True,
+    "parquet.bloom.filter.enabled#dst": True,
     "parquet.bloom.filter.adaptive.enabled": True,
     "parquet.bloom.filter.candidates.number#concept_code": 10,
+    "parquet.bloom.filter.candidates.number#dst": 10,
     "parquet.bloom.filter.max.bytes": 4 << 20,
 }
 
@@ -25,54 +29,155 @@ _CODE_FILTER = {
 def _concept_writer(nodes: DataFrame) -> DataFrameWriter:
     order = ["is_standard", "concept_id"]
     ordered = nodes.repartitionByRange(*order).sortWithinPartitions(*order)
-    return ordered.write.partitionBy("is_standard").options(**_CODE_FILTER)
+    return ordered.write.partitionBy("is_standard").options(**_BLOOM_FILTERS)
 
 
 def _edge_writer(edges: DataFrame) -> DataFrameWriter:
     # Ranges over both ends and a salt let a hub's edges, and even the copies of one edge, span several files.
     ranged = edges.withColumn("_salt", F.spark_partition_id()).repartitionByRange("src", "dst", "_salt")
-    return ranged.drop("_salt").sortWithinPartitions("src", "dst").write
+    return ranged.drop("_salt").sortWithinPartitions("src", "dst").write.options(**_BLOOM_FILTERS)
+
+
+def _addition_writer(rows: DataFrame) -> DataFrameWriter:
+    return rows.sortWithinPartitions(rows.columns[0]).write.options(**_BLOOM_FILTERS)
 
 
 _LOOKUP_LAYOUT = {"concept_nodes": _concept_writer, **dict.fromkeys(EDGE_TABLES, _edge_writer)}
 
+# Table -> the side table of the rows that refreshes have added to it since it was last written.
+_ADDITIONS = {table: f"{table}_added" for table in _LOOKUP_LAYOUT}
+
+
+def report_path(location: str) -> str:
+    """Where the report on the graph at `location` is written. It reads `null` once a job has changed the graph."""
+    return files.child(location, "validation_report.json")
+
+
+def _flagged(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """`tables` as they are stored: the concept nodes have a column that tells whether they carry Standard."""
+    flag = F.array_contains("labels", STANDARD_LABEL).eqNullSafe(True)
+    return {
+        name: rows.withColumn("is_standard", flag) if name == "concept_nodes" else rows for name, rows in tables.items()
+    }
+
+
+class _StoredGraph(Graph):
+    """A graph whose nodes with the label Standard can be read without the others."""
+
+    def __init__(self, open_table: Callable[..., DataFrame]):
+        super().__init__(**{table: partial(open_table, table) for table in GRAPH_TABLES})
+        self._open_table = open_table
+
+    def concepts_labelled(self, label: str) -> DataFrame:
+        if label == STANDARD_LABEL:
+            return self._open_table("concept_nodes", F.col("is_standard"))
+        return super().concepts_labelled(label)
+
+    def replace(self, **tables: DataFrame | Callable[[], DataFrame]) -> Graph:
+        return Graph(**{**self._tables, **tables})
+
 
 class GraphStore:
     """The seven graph tables at one location, along with the side tables that jobs keep there.
 
-    In the lookup layout, files hold sorted ranges of ids, standard concepts have a folder of their own and
-    codes have a Bloom filter, so that a lookup by any of the three skips unrelated data.
+    In the lookup layout, files hold sorted ranges of concept ids or edge starts, nodes labelled Standard have a
+    folder of their own, and codes and edge ends have Bloom filters. A lookup by any of these skips unrelated data.
+
+    A refresh writes only the keys that it revises and the rows that it adds, and reading applies them. Every
+    `compact_every` refreshes they are folded into the tables, in the layout that the graph had.
     """
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str, compact_every: int = 16):
         self.tables = TableStore(spark, location)
+        self.compact_every = compact_every
+
+    @property
+    def style(self) -> str:
+        """The rule by which the graph's edge types were derived."""
+        return self.tables.properties().get("style", "bulk")
+
+    @property
+    def has_link_names(self) -> bool:
+        """Whether the semantic edges have the raw `relationship_id` by which revisions name them."""
+        return self.tables.properties().get("has_link_names", True)
 
     def read(self) -> Graph:
         """The graph as of the last completed job."""
         stored = self.tables.snapshot()
         if not all(table in stored for table in GRAPH_TABLES):
             raise InputError(f"No graph is stored at {self.tables.location}")
-        graph = Graph(**{table: partial(stored.get, table) for table in GRAPH_TABLES})
-        return graph.replace(concept_nodes=lambda: stored.concept_nodes.drop("is_standard"))
+        pending = Tables(**{name: partial(stored.get, name) for name in self.tables.properties().get("pending", ())})
+
+        def open_table(table: str, where: Column | None = None) -> DataFrame:
+            rows = unrevised(table, stored[table], pending)
+            if _ADDITIONS.get(table) in pending:
+                added = unrevised(table, pending[_ADDITIONS[table]], pending, F.expr("revised_in > added_in"))
+                rows = rows.unionByName(added.drop("added_in"))
+            return (rows if where is None else rows.where(where)).drop("is_standard")
+
+        return _StoredGraph(open_table)
 
     def standard_concepts(self) -> DataFrame:
         """The nodes of standard concepts. In the lookup layout, no other file is opened."""
-        return self.tables.read("concept_nodes").where(F.col("is_standard")).drop("is_standard")
+        return self.read().concepts_labelled(STANDARD_LABEL).where(is_standard())
 
-    def update(self, tables: Mapping[str, DataFrame], lookup_layout: bool = False) -> None:
-        """Replace some tables in one commit and keep the others."""
-        tables = dict(tables)
-        if "concept_nodes" in tables:
-            tables["concept_nodes"] = tables["concept_nodes"].withColumn("is_standard", is_standard())
-        self.tables.commit(Changes(replace=tables, writers=_LOOKUP_LAYOUT if lookup_layout else {}))
+    def replace(
+        self, graph: Graph, lookup_layout: bool = False, style: str = "bulk", has_link_names: bool = True
+    ) -> None:
+        """Store `graph` in place of everything that was there.
 
-    def lay_out(self, graph: Graph) -> None:
-        """Rewrite the large tables of the stored `graph` in the lookup layout."""
-        self.update({table: graph[table] for table in _LOOKUP_LAYOUT}, lookup_layout=True)
-
-    def replace(self, graph: Graph, lookup_layout: bool = False) -> None:
-        """Store `graph` in place of everything that was there; earlier side tables are emptied."""
+        Earlier side tables are emptied, the report is voided, and streams into the graph start from the beginning.
+        """
         stored = self.tables.snapshot()
         side_tables = {table: stored[table].limit(0) for table in stored if table not in graph}
-        self.update({**side_tables, **graph}, lookup_layout)
+        changes = Changes(
+            replace={**side_tables, **_flagged(graph)},
+            writers=_LOOKUP_LAYOUT if lookup_layout else {},
+            properties={"lookup_layout": lookup_layout, "style": style, "has_link_names": has_link_names},
+        )
+        self._void_report()
+        self.tables.commit(changes, start_over=True)
         self.tables.empty_previous_copies()
+
+    def revise(self, revision: Revision, logs: Mapping[str, DataFrame]) -> None:
+        """Store a revision beside the tables, and append to the side tables `logs` in the same commit."""
+        properties = self.tables.properties()
+        number = properties.get("refreshes", 0) + 1
+        batches = {name: keys.withColumn("revised_in", F.lit(number)) for name, keys in revision.keys.items()}
+        for table, rows in _flagged(revision.added).items():
+            batches[_ADDITIONS[table]] = rows.withColumn("added_in", F.lit(number))
+        changes = Changes(
+            append={**batches, **logs},
+            writers=dict.fromkeys([REVISED_CONCEPTS, REVISED_LINKS, *_ADDITIONS.values()], _addition_writer),
+            properties={"refreshes": number, "pending": sorted({*properties.get("pending", ()), *batches})},
+        )
+        self._void_report()
+        self.tables.commit(changes)
+        if number >= self.compact_every:
+            self.compact()
+
+    def compact(self) -> None:
+        """Fold the pending refreshes, if there are any, into the tables that they concern."""
+        properties = self.tables.properties()
+        if pending := properties.get("pending"):
+            revised = [table for table, additions in _ADDITIONS.items() if additions in pending]
+            self._rewrite(revised, properties.get("lookup_layout", False))
+
+    def lay_out(self) -> None:
+        """Rewrite the large tables in the lookup layout, which later refreshes keep."""
+        self._rewrite(list(_LOOKUP_LAYOUT), lookup_layout=True)
+
+    def _rewrite(self, tables: list[str], lookup_layout: bool) -> None:
+        graph, stored = self.read(), self.tables.snapshot()
+        folded = {name: stored[name].limit(0) for name in self.tables.properties().get("pending", ())}
+        changes = Changes(
+            replace={**folded, **_flagged({table: graph[table] for table in tables})},
+            writers=_LOOKUP_LAYOUT if lookup_layout else {},
+            properties={"lookup_layout": lookup_layout, "refreshes": 0, "pending": []},
+        )
+        self.tables.commit(changes)
+
+    def _void_report(self) -> None:
+        spark, path = self.tables.spark, report_path(self.tables.location)
+        if files.exists(spark, path):
+            files.write_text(spark, path, "null")

@@ -7,7 +7,7 @@ has one writer at a time.
 
     <location>/manifest-0.json, manifest-1.json    the last two commits
     <location>/<table>/a, b                        the current and the previous copy
-    <location>/<table>/a/_appended/<n>             batches added to that copy
+    <location>/<table>/a/_appended/<level>-<n>     batches added to that copy; eight of a level merge into one
 """
 
 from __future__ import annotations
@@ -36,11 +36,13 @@ class Changes:
     """What one commit does. Appending to a table that doesn't exist creates it.
 
     `writers` gives, for a replaced table, the function that sets up its writer, for example to partition it.
+    `properties` are small facts about the tables, which are kept until a later commit sets them again.
     """
 
     replace: Mapping[str, DataFrame] = field(default_factory=dict)
     append: Mapping[str, DataFrame] = field(default_factory=dict)
     writers: Mapping[str, Callable[[DataFrame], DataFrameWriter]] = field(default_factory=dict)
+    properties: Mapping[str, Any] = field(default_factory=dict)
 
 
 class TableStore:
@@ -58,6 +60,14 @@ class TableStore:
         """The last batch number committed for `stream`, or -1."""
         return self._manifest()["progress"].get(stream, -1)
 
+    def properties(self) -> dict[str, Any]:
+        """The properties as of the last commit."""
+        return self._manifest()["properties"]
+
+    def generation(self) -> int:
+        """How often the store has started over."""
+        return self._manifest()["generation"]
+
     def read(self, table: str, default: DataFrame | None = None) -> DataFrame:
         """A table as of the last commit. If it was never written, `default` or else an `InputError`."""
         rows = self.snapshot().get(table, default)
@@ -70,17 +80,22 @@ class TableStore:
         entries = self._manifest()["tables"]
         return Tables(**{table: partial(self._open, table, entry) for table, entry in entries.items()})
 
-    def commit(self, changes: Changes, progress: Mapping[str, int] | None = None) -> None:
-        """Write all changes side by side, then publish them at once, along with a stream's `progress`."""
+    def commit(self, changes: Changes, progress: Mapping[str, int] | None = None, start_over: bool = False) -> None:
+        """Write all changes side by side, then publish them at once, along with a stream's `progress`.
+
+        With `start_over`, a new generation begins, which has none of the earlier progress and properties.
+        """
         manifest = self._manifest()
+        if start_over:
+            manifest |= {"generation": manifest["generation"] + 1, "progress": {}, "properties": {}}
         entries, rows, paths = manifest["tables"], {**changes.append, **changes.replace}, {}
         for table in rows:
             if table in changes.replace or table not in entries:
                 copy = _OTHER_COPY[entries[table]["copy"]] if table in entries else "a"
                 entries[table] = {"copy": copy, "appended": 0, "schema": rows[table].schema.jsonValue()}
+                paths[table] = self._paths(table, entries[table])[0]
             else:
-                entries[table]["appended"] += 1
-            paths[table] = self._paths(table, entries[table])[-1]
+                paths[table], rows[table] = self._next_batch(table, entries[table], rows[table])
 
         def write(table: str) -> None:
             writer = changes.writers[table](rows[table]) if table in changes.writers else rows[table].write
@@ -89,10 +104,11 @@ class TableStore:
         for_each(self.spark, rows, write)
         manifest["commit"] += 1
         manifest["progress"].update(progress or {})
+        manifest["properties"].update(changes.properties)
         files.write_text(self.spark, self._manifest_path(manifest["commit"] % 2), json.dumps(manifest))
 
     def compact(self, table: str) -> None:
-        """Rewrite a table that has gathered many appended batches as a single copy."""
+        """Rewrite a table and its appended batches as a single copy."""
         self.commit(Changes(replace={table: self.read(table)}))
 
     def empty_previous_copies(self) -> None:
@@ -106,6 +122,19 @@ class TableStore:
 
         for_each(self.spark, entries, empty)
 
+    def _next_batch(self, table: str, entry: dict[str, Any], batch: DataFrame) -> tuple[str, DataFrame]:
+        """Count one more batch, and return its folder and its rows together with those of the folders it absorbs.
+
+        Folders carry like the digits of that count, so both their number and the rewrites of a row are logarithmic.
+        """
+        before = set(self._paths(table, entry))
+        entry["appended"] += 1
+        after = set(self._paths(table, entry))
+        if absorbed := sorted(before - after):
+            earlier = self.spark.read.schema(StructType.fromJson(entry["schema"])).parquet(*absorbed)
+            batch = union_all([batch, earlier])
+        return (after - before).pop(), batch
+
     def _open(self, table: str, entry: dict[str, Any]) -> DataFrame:
         schema = StructType.fromJson(entry["schema"])
         copy, *batches = self._paths(table, entry)
@@ -115,17 +144,20 @@ class TableStore:
 
     def _paths(self, table: str, entry: dict[str, Any]) -> list[str]:
         copy = files.child(self.location, table, entry["copy"])
-        return [copy, *(files.child(copy, "_appended", str(batch)) for batch in range(entry["appended"]))]
+        digits = enumerate(reversed(f"{entry['appended']:o}"))
+        batches = (f"{level}-{number}" for level, digit in digits for number in range(int(digit)))
+        return [copy, *(files.child(copy, "_appended", batch) for batch in batches)]
 
     def _manifest_path(self, parity: int) -> str:
         return files.child(self.location, f"manifest-{parity}.json")
 
     def _manifest(self) -> dict[str, Any]:
-        manifests = [{"commit": 0, "tables": {}, "progress": {}}]
+        blank = {"commit": 0, "generation": 0, "tables": {}, "progress": {}, "properties": {}}
+        manifests = [blank]
         for parity in (0, 1):
             try:
                 manifests.append(json.loads(files.read_text(self.spark, self._manifest_path(parity)) or ""))
             except json.JSONDecodeError:
                 # Absent, or cut short by a stop; the other file then holds the last complete commit.
                 continue
-        return max(manifests, key=lambda manifest: manifest["commit"])
+        return blank | max(manifests, key=lambda manifest: manifest["commit"])

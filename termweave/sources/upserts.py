@@ -12,6 +12,8 @@ from termweave.operators.combining import skew_join, union_all
 from termweave.operators.grouping import latest_per_key
 from termweave.sources.store import Changes, TableStore
 
+_MOST_LISTED_KEYS = 200
+
 
 @dataclass(frozen=True)
 class UpsertTable:
@@ -47,12 +49,23 @@ class UpsertTable:
         """The commit that merges one batch of changes."""
         if self.store.appended_batches(self._pending) + 1 < self.compact_every:
             return Changes(append={self._pending: latest_per_key(changes, self.keys, self.version)})
-        return Changes(replace={self.name: self._resolved(changes), self._pending: changes.limit(0)})
+        compacted = self._resolved(changes).sortWithinPartitions(*self.keys)
+        return Changes(replace={self.name: compacted, self._pending: changes.limit(0)})
 
     def read(self) -> DataFrame:
         """The current rows. The `version` columns are null for a row that was never changed."""
         return self._resolved().where(~F.col("deleted")).drop("deleted")
 
+    def rows_for(self, wanted: DataFrame) -> DataFrame:
+        """The current rows with a key that `wanted` has. Its values, or their range, let the scans skip data."""
+        key = F.col(self.keys[0])
+        values = [value for (value,) in wanted.select(key).take(_MOST_LISTED_KEYS + 1)]
+        if len(values) <= _MOST_LISTED_KEYS:
+            near = key.isin(values)
+        else:
+            near = key.between(*wanted.agg(F.min(key), F.max(key)).first())
+        return skew_join(self.read().where(near), wanted, self.keys, "semi")
+
     def _resolved(self, *further_changes: DataFrame) -> DataFrame:
         stored = self.store.snapshot()
         table, pending = stored[self.name], union_all([stored[self._pending], *further_changes])

@@ -10,6 +10,7 @@ from termweave.operators.combining import between_concepts, skew_join, union_all
 from termweave.operators.graph import ancestor_candidates, semantic_candidates, with_missing_end
 from termweave.operators.revisions import VERSION, as_changes
 from termweave.runtime.scratch import materialize
+from termweave.sources.graph_store import GraphStore
 from termweave.sources.store import Changes, TableStore
 from termweave.streaming.feeds import first_deliveries, stream_into
 
@@ -26,6 +27,8 @@ def load_edges(
 
     Rows with an end that is not among `concepts` go to `REJECTED_EDGES` with the reason.
     """
+    # Refreshes that are still pending would also hide the new edges of a concept that was deleted and came back.
+    GraphStore(store.spark, store.location).compact()
     families = {"semantic_edges": semantic_candidates(relationships), "ancestor_edges": ancestor_candidates(ancestors)}
 
     def changes_for(batch: DataFrame) -> Changes:

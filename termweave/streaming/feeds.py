@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
 
@@ -42,14 +44,21 @@ def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int
     return reader.parquet(path if files.is_folder(spark, path) else table_path(folder, f"{{{table}}}"))
 
 
-def first_deliveries(rows: DataFrame, key: str) -> DataFrame:
+def first_deliveries(rows: DataFrame, key: str, thin_for: str = "1 hour") -> DataFrame:
     """One row per `key`. A repeat may come any time later, so the keys seen are kept without a watermark.
 
     Deduplication sends all copies of a key to one task. A salted step ahead of it lets through only one copy
-    per input partition.
+    per input partition, and forgets a key after `thin_for`. Its clock is the start of the micro-batch and not
+    a time in the data, so no row is ever late for it.
     """
-    thinned = rows.withColumn("_salt", F.spark_partition_id()).dropDuplicates([key, "_salt"])
-    return thinned.drop("_salt").dropDuplicates([key])
+    salted = rows.withColumns({"_salt": F.spark_partition_id(), "_read_at": F.current_timestamp()})
+    thinned = salted.withWatermark("_read_at", thin_for).dropDuplicatesWithinWatermark([key, "_salt"])
+    return thinned.drop("_salt", "_read_at").dropDuplicates([key])
+
+
+def checkpoint_path(store: TableStore, name: str) -> str:
+    """Where a stream into `store` keeps its checkpoint. A store that has started over gives it a new one."""
+    return files.child(store.location, "checkpoints", str(store.generation()), name)
 
 
 def stream_into(
@@ -62,23 +71,30 @@ def stream_into(
 ) -> StreamingQuery:
     """Start a stream that commits `changes_for(batch)` to `store` once for every micro-batch.
 
-    The batch number is part of the commit, so a batch that Spark replays after a stop is recognised and skipped.
+    The stream's id and the batch number are part of the commit, so the batch that Spark replays after a stop is
+    recognised and skipped. Any other batch than that or the next one means that the checkpoint was lost, replaced
+    or rolled back, or that the store was. The stream then fails, since going on would lose or double rows.
     With an `interval` such as '1 minute' the stream keeps running; without, it ends once it has caught up.
 
     A stateful stream runs without adaptive execution. `materialize(batch, store.spark)` brings a batch back into
     the store's own session, where hot keys are split; such tables are discarded after the commit.
     """
+    writer_property = f"stream {name}"
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        if batch_id > store.progress(name):
-            with short_lived_tables():
-                store.commit(changes_for(batch), progress={name: batch_id})
-        else:
+        stream_id, committed = store.spark.sparkContext.getLocalProperty("sql.streaming.queryId"), store.progress(name)
+        if store.properties().get(writer_property, stream_id) != stream_id or batch_id - committed not in (0, 1):
+            raise InputError(f"The checkpoint of the stream {name} does not belong to the tables at {store.location}")
+        if batch_id == committed:
             # Stateful operators advance only when the batch is computed.
             batch.write.format("noop").mode("append").save()
+            return
+        with short_lived_tables():
+            changes = replace(changes_for(batch), properties={writer_property: stream_id})
+            store.commit(changes, progress={name: batch_id})
 
     writer = rows.writeStream.outputMode(output_mode).foreachBatch(commit)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     # A stream copies the session's settings when it starts.
     with unless_configured(store.spark, {**_STATE_SETTINGS, SHUFFLE_PARTITIONS: str(shuffle_width(store.spark))}):
-        return writer.option("checkpointLocation", files.child(store.location, "checkpoints", name)).start()
+        return writer.option("checkpointLocation", checkpoint_path(store, name)).start()

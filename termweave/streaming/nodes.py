@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from termweave.functions.naming import concept_labels, label_combination
-from termweave.operators.combining import between_concepts, union_all
+from termweave.operators.combining import between_concepts
 from termweave.operators.revisions import VERSION, as_changes
 from termweave.operators.staging import synonym_lists
+from termweave.runtime.scratch import materialize
 from termweave.schemas import CONCEPT
 from termweave.sources.parquet import empty_table
 from termweave.sources.store import Changes, TableStore
@@ -55,19 +56,21 @@ def current_synonyms(store: TableStore) -> UpsertTable:
 def fold_synonyms(
     synonyms: DataFrame, concepts: DataFrame, store: TableStore, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep the synonym lists of the known `concepts` current. A batch writes only the lists that it extends."""
+    """Keep the synonym lists of the known `concepts` current. A batch reads and writes only those that it extends."""
     table = current_synonyms(store)
 
-    def as_change(rows: DataFrame) -> DataFrame:
+    def as_change(lists: DataFrame) -> DataFrame:
         version = F.lit(store.progress(table.name) + 1).cast("long")
-        return synonym_lists(rows).withColumns({"folded_in": version, "deleted": F.lit(False)})
+        return lists.withColumns({"folded_in": version, "deleted": F.lit(False)})
 
     def changes_for(batch: DataFrame) -> Changes:
-        earlier = between_concepts(table.read(), batch, ["concept_id"])
-        earlier = earlier.select("concept_id", F.explode("names").alias("concept_synonym_name"))
-        return table.merging(as_change(union_all([earlier, between_concepts(batch, concepts, ["concept_id"])])))
+        arrived = materialize(synonym_lists(between_concepts(batch, concepts, ["concept_id"])), store.spark)
+        earlier = table.rows_for(arrived).selectExpr("concept_id", "names AS earlier")
+        merged = arrived.join(earlier, "concept_id", "left")
+        merged = merged.selectExpr("concept_id", "sort_array(concat(coalesce(earlier, array()), names)) AS names")
+        return table.merging(as_change(merged))
 
     if not table.exists():
-        nothing = as_change(empty_table(store.spark, synonyms.schema))
+        nothing = as_change(synonym_lists(empty_table(store.spark, synonyms.schema)))
         table.start(nothing, nothing)
     return stream_into(store, table.name, synonyms.select("concept_id", "concept_synonym_name"), changes_for, interval)

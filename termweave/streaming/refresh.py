@@ -8,8 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from termweave.model import Source
 from termweave.operators.combining import union_named
-from termweave.plans.refresh import refresh_graph
+from termweave.plans.refresh import apply_revisions
 from termweave.runtime.scratch import materialize
+from termweave.sources.graph_store import GraphStore
 from termweave.sources.store import Changes, TableStore
 from termweave.streaming.feeds import stream_into
 
@@ -21,17 +22,14 @@ def follow_revisions(
     store: TableStore,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Refresh the graph in `store`, which was loaded from `source`, with every micro-batch of revisions.
-
-    A refresh rewrites the graph's large tables, so this suits feeds that arrive release by release.
-    """
+    """Refresh the graph in `store`, which was loaded from `source`, with every micro-batch of revisions."""
     feeds = {"concepts": concept_revisions, "links": link_revisions}
 
     def changes_for(batch: DataFrame) -> Changes:
         batch = materialize(batch, store.spark)
         revisions = (batch.where(F.col("feed") == name).select(feed.columns) for name, feed in feeds.items())
         # The refresh makes its own commit, and changes nothing if a stop makes it run again.
-        refresh_graph(source, *revisions, store.location)
+        apply_revisions(source, *revisions, GraphStore(store.spark, store.location))
         return Changes()
 
     return stream_into(store, "revisions", union_named(feeds, "feed"), changes_for, interval)

@@ -1,17 +1,22 @@
 from __future__ import annotations
 
 import os
+import threading
 from pathlib import Path
 
 import pytest
 
 from termweave.sources.parquet import read_source
 from tests.support.odd_vocabulary import odd_vocabulary
-from tests.support.session import local_session
+from tests.support.session import configured, local_session
 from tests.support.tables import write_source
 
 pytest.register_assert_rewrite("tests.support.comparing")
 
+# Spark gives up on a stage that fails four times in a row.
+LOSSES = 3
+WATCHED_SHUFFLES = 50
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -39,3 +44,25 @@ def odd_source(spark, folders):
 def source_of(spark, tmp_path_factory):
     """Builds a `Source` from Python rows per table."""
     return lambda **tables: read_source(spark, write_source(tmp_path_factory.mktemp("source"), **tables))
+
+
+@pytest.fixture
+def lost_outputs(spark):
+    """Drops all shuffle outputs whenever a new one appears, and lists how many that were each time."""
+    environment, finished, losses = spark._jsc.sc().env(), threading.Event(), []
+    tracker, first_shuffle = environment.mapOutputTracker(), spark._jsc.sc().newShuffleId()
+
+    def lose() -> None:
+        while len(losses) < LOSSES and not finished.wait(0.02):
+            outputs = sum(map(tracker.getNumAvailableOutputs, range(first_shuffle, first_shuffle + WATCHED_SHUFFLES)))
+            if outputs:
+                tracker.removeOutputsOnExecutor(environment.executorId())
+                losses.append(outputs)
+                finished.wait(0.5)
+
+    thread = threading.Thread(target=lose)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        thread.start()
+        yield losses
+        finished.set()
+        thread.join()

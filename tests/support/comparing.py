@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame
 
 from termweave.model import GRAPH_TABLES, Graph
 
+# DuckDB's names for types, where Spark's differ. DuckDB widens every sum of integers.
+_SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "HUGEINT": "bigint", "TIMESTAMP": "timestamp_ntz"}
+
 
 def bag(rows: DataFrame | list[tuple]) -> Counter:
     """How often each row occurs."""
@@ -23,19 +26,20 @@ def contents(graph: Graph) -> dict[str, Counter]:
     return {table: bag(graph[table]) for table in GRAPH_TABLES}
 
 
-def run_sql(folder: str, statement: str) -> tuple[list[str], list[tuple]]:
-    """The column names and rows of a DuckDB statement over the tables of `folder`."""
+def run_sql(folder: str, statement: str) -> tuple[list[tuple[str, str]], list[tuple]]:
+    """The columns, with Spark's names for their types, and the rows of a DuckDB statement over `folder`."""
     with duckdb.connect() as database:
         for path in Path(folder).glob("*.parquet"):
             database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         result = database.sql(statement)
-        return result.columns, result.fetchall()
+        kinds = (_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in result.types)
+        return list(zip(result.columns, kinds)), result.fetchall()
 
 
 def assert_matches_sql(result: DataFrame, folder: str, statement: str) -> None:
-    """Check that `result` has the statement's columns and rows; floating-point values may differ by rounding."""
+    """Check that `result` has the statement's columns, types and rows; doubles may differ by rounding."""
     columns, expected = run_sql(folder, statement)
-    assert result.columns == columns
+    assert result.dtypes == columns
     inexact = [kind == "double" for _, kind in result.dtypes]
 
     def split(rows: list[tuple]) -> tuple[list[tuple], list[float]]:

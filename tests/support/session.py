@@ -20,6 +20,7 @@ def local_session() -> SparkSession:
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.buffer.pageSize": "1m",
         "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.maxMetadataStringLength": "1000",
         "spark.sql.artifact.isolation.enabled": "false",
     }
     spark = build_session("local[*]", settings)

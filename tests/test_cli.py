@@ -8,6 +8,8 @@ from datetime import datetime
 import pytest
 
 from termweave.cli import main
+from termweave.sources.csv_datasets import read_staging
+from termweave.sources.download import TABLE_FILES
 from tests.support.tables import THREE_CONCEPTS, concept, write_source
 
 
@@ -29,7 +31,8 @@ def test_jobs_from_source_to_cleared_graph(run, tmp_path):
         return sum(json.loads(run("validate", graph))["relationship_counts_by_type"].values())
 
     run("extract", source, staging)
-    run("load", staging, graph)
+    run("load", staging, graph, "--lay-out")
+    assert "Headache" in run("lookup", graph, "out", 1001) and "Pain Killer" not in run("lookup", graph, "standard")
     run("lay-out", graph)
     assert json.loads(run("validate", graph, "--concept-id", 1001))["sample_concept_verification"]["synonym_count"] == 1
     assert "TREATS" in run("refresh", source, source, graph)
@@ -49,6 +52,40 @@ def test_download_is_ingested_and_migrated(run, tmp_path):
     assert json.loads(printed)["stages_run"] == ["ingest", "extract"]
 
 
+def test_extract_after_ingest_sees_only_the_latest_download(spark, run, tmp_path):
+    downloads = [
+        {"DOMAIN.csv": "Ailment\tAilment\t0\n", "CONCEPT_ANCESTOR.csv": "1\t2\t1\t1\n"},
+        {"DOMAIN.csv": "", "VOCABULARY.csv": "VOC\tVOC\t\t\t0\n"},
+    ]
+    filled = [{"domain", "concept_ancestor"}, {"vocabulary"}]
+    for number, download in enumerate(downloads):
+        (folder := tmp_path / f"download-{number}").mkdir()
+        for name, text in download.items():
+            (folder / name).write_text(text)
+        missing = json.loads(run("ingest", folder, tmp_path / "tables"))["missing_files"]
+        assert set(missing) == {name for name in TABLE_FILES if not download.get(name)}
+        run("extract", tmp_path / "tables", tmp_path / "staging")
+        staged = read_staging(spark, tmp_path / "staging")
+        assert {name for name, rows in staged.items() if not rows.isEmpty()} == filled[number]
+
+
+def test_tables_of_an_unfinished_ingest_are_refused(run, tmp_path, monkeypatch):
+    run("ingest", tmp_path, tmp_path / "tables")
+    monkeypatch.setattr("termweave.plans.ingest.write_table", lambda *arguments: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        run("ingest", tmp_path, tmp_path / "tables")
+    with pytest.raises(SystemExit):
+        run("extract", tmp_path / "tables", tmp_path / "staging")
+
+
+def test_codes_are_mapped_by_the_relationship_name_that_the_data_uses(run, tmp_path):
+    request = (1, datetime(2025, 1, 1), None, None, None, "RxNorm", "C3")
+    source = write_source(tmp_path, **THREE_CONCEPTS, concept_lookup=[request])
+    assert "unmapped" in run("query", "map_codes_to_standard", source)
+    shown = run("query", "map_codes_to_standard", source, "--set", "link_type=maps to")
+    assert "|C3|1|mapped|1001|" in shown.replace(" ", "")
+
+
 def test_query_is_shown_or_written(spark, run, tmp_path):
     source = write_source(tmp_path / "source", **THREE_CONCEPTS)
     assert "Concept:Drug:Standard" in run("query", "concept_labels", source)

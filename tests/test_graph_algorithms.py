@@ -13,7 +13,9 @@ from termweave.operators import traversal
 from termweave.operators.closure import transitive_closure
 from termweave.operators.communities import communities
 from termweave.operators.components import connected_components, cycle_groups
+from termweave.operators.graph import graph_view
 from termweave.operators.pagerank import pagerank
+from termweave.operators.patterns import Step, match_chain
 from termweave.queries import sql
 from termweave.queries.traversals import concept_communities
 from tests.support.comparing import bag, run_sql
@@ -105,6 +107,45 @@ def test_search_goes_on_to_the_end_of_a_long_chain(source_of):
     assert traversal.shortest_paths_from(source, 99).isEmpty()
 
 
+def test_deep_search_reads_few_levels_at_a_time_and_never_turns_back(spark, monkeypatch):
+    links = [*pairwise(range(40)), *((node, node // 3) for node in range(40))]
+    scan_together, widths = traversal.scan_together, []
+    monkeypatch.setattr(traversal, "scan_together", lambda tables: widths.append(len(tables)) or scan_together(tables))
+    assert bag(traversal.breadth_first(table(spark, links), nodes(spark, 1))) == bag(list(enumerate(range(40))))
+    *per_level, in_the_result = widths
+    assert max(per_level) == 8 and in_the_result == 4 + 9
+
+
+@pytest.mark.parametrize(
+    "chain",
+    [
+        [],
+        [("Akin to", False), ("AKIN-TO", True), ("akin to", False)],
+        [("Has ancestor", True), ("Akin to", False), ("has ancestor", False), ("has_ancestor", False)],
+    ],
+)
+def test_chain_matches_equal_those_of_trying_every_edge(source_of, chain):
+    akin, above = random_links(7, 30, seed=4), random_links(7, 16, seed=5)
+    source = source_of(
+        concept=[concept(number, standard="S" if number % 2 else None) for number in range(6)],
+        concept_relationship=[link(*ends, "Akin to") for ends in akin] + [link(*above[0], "has-ancestor")],
+        concept_ancestor=[(dst, src, 1, 1) for src, dst in above],
+    )
+    edges = [(*ends, "a") for ends in akin] + [(*ends, "h") for ends in [above[0], *above]]
+    paths = [((start,), ()) for start in (1, 3, 5)]
+    for name, backwards in chain:
+        paths = [
+            ((*visited, src if backwards else dst), (*used, number))
+            for visited, used in paths
+            for number, (src, dst, initial) in enumerate(edges)
+            if initial == name[0].lower() and (dst if backwards else src) == visited[-1]
+            if number not in used and max(src, dst) < 6
+        ]
+    expected = [(*visited, count) for visited, count in Counter(visited for visited, _ in paths).items()]
+    steps = [Step(name, ["Ailment"], backwards) for name, backwards in chain]
+    assert expected and bag(match_chain(graph_view(source), ["Ailment", "Standard"], steps)) == bag(expected)
+
+
 def test_replacements_are_followed_along_a_long_chain_and_into_a_cycle(source_of):
     steps = [*pairwise(range(301)), *pairwise(range(400, 450)), (449, 440), (500, 501), (500, 502), (501, 999)]
     retired = [*range(300), *range(400, 450), 500, 501]
@@ -140,6 +181,12 @@ def test_communities_recover_loosely_joined_cliques(spark):
     assert bag(found) == bag([(node, node - node % 6, 6) for node in range(36)] + [(36, 36, 1)])
 
 
+def test_dense_communities_are_found_although_the_first_merges_gain_little(spark):
+    pairs = spark.range(1_600 * 400).selectExpr("id div 400 AS src", "id div 160000 * 400 + id % 400 AS dst")
+    found = communities(nodes(spark, 1_600), pairs)
+    assert bag(found) == bag([(node, node - node % 400, 400) for node in range(1_600)])
+
+
 def test_communities_are_modular_and_repeatable(spark, folders):
     rows = concept_communities(spark, folders["medium"]).collect()
     with configured(

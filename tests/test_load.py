@@ -19,8 +19,8 @@ from termweave.operators.graph import dropped_edges, graph_view
 from termweave.operators.keys import DuplicateKeyError
 from termweave.operators.staging import as_text, stage
 from termweave.plans.load import clear_graph, lay_out_graph, load_source, load_staged
-from termweave.plans.validate import report_path, validate_graph
-from termweave.sources.graph_store import GraphStore
+from termweave.plans.validate import validate_graph
+from termweave.sources.graph_store import GraphStore, report_path
 from tests.support.comparing import bag, contents
 from tests.support.session import configured, final_plan
 from tests.support.tables import OPEN, THREE_CONCEPTS, concept, link
@@ -181,6 +181,20 @@ def test_cleared_graph_keeps_its_schemas_and_can_be_loaded_again(spark, three, t
     assert load_source(three, tmp_path).vertices().count() == 7
 
 
+def test_no_report_outlives_its_graph(spark, three, tmp_path):
+    load_source(three, tmp_path)
+    for change in (lambda: load_source(three, tmp_path), lambda: clear_graph(spark, tmp_path)):
+        validate_graph(spark, tmp_path)
+        change()
+        assert json.loads(Path(report_path(tmp_path)).read_text()) is None
+
+
+def test_spellings_too_rare_to_be_remembered_get_their_types_too(source_of, tmp_path):
+    source = source_of(concept=[concept(1)], concept_relationship=[link(1, 1, f"has {n}") for n in range(100)])
+    types = load_source(source, tmp_path).semantic_edges.select("rel_type")
+    assert bag(types) == bag([(f"HAS_{n}",) for n in range(100)])
+
+
 def test_clearing_succeeds_where_there_is_nothing_to_clear(spark, tmp_path):
     clear_graph(spark, tmp_path)
     assert contents(clear_graph(spark, tmp_path)) == dict.fromkeys(GRAPH_TABLES, bag([]))

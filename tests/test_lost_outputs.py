@@ -2,38 +2,16 @@
 
 from __future__ import annotations
 
-import threading
-
 import pytest
 
 from tests.support.comparing import assert_matches_sql
-from tests.support.session import configured
 from tests.test_queries import QUERIES, STATEMENTS
 
-# Spark gives up on a stage that fails four times in a row.
-LOSSES = 3
-
-
-@pytest.fixture
-def losing_outputs(spark):
-    environment, finished = spark._jsc.sc().env(), threading.Event()
-
-    def lose() -> None:
-        for _ in range(LOSSES):
-            if not finished.wait(0.7):
-                environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-
-    thread = threading.Thread(target=lose)
-    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        thread.start()
-        yield
-        finished.set()
-        thread.join()
-
 
 # These use salts, generated ids or counts observed while writing, which a recomputation must not disturb.
 @pytest.mark.parametrize(
-    "name", ["ancestors_summary", "near_duplicate_names", "replacement_chains", "stream_node_counts"]
+    "name", ["ancestors_summary", "near_duplicate_names", "replacement_chains", "stream_node_counts", "term_search"]
 )
-def test_result_is_unchanged(spark, folders, losing_outputs, name):
+def test_result_is_unchanged(spark, folders, lost_outputs, name):
     assert_matches_sql(QUERIES[name](spark, folders["small"]), folders["small"], STATEMENTS[name])
+    assert lost_outputs

@@ -11,9 +11,8 @@ from termweave.operators.graph import graph_view
 from termweave.operators.keys import DuplicateKeyError
 from termweave.plans.ingest import ingest_download
 from termweave.plans.migration import Migration
-from termweave.plans.validate import report_path
 from termweave.schemas import CONCEPT, InputError
-from termweave.sources.graph_store import GraphStore
+from termweave.sources.graph_store import GraphStore, report_path
 from tests.support.comparing import bag, contents
 from tests.support.tables import THREE_CONCEPTS, concept
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from datetime import datetime, timedelta
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -13,13 +14,17 @@ from pyspark.sql import functions as F
 from termweave.operators.bulk import bulk_datasets
 from termweave.operators.combining import between_concepts, listing_join, skew_join, tiled_join
 from termweave.operators.grouping import count_with_smallest, top_per_group
+from termweave.operators.revisions import answer_as_of, concept_history
+from termweave.operators.search import search_terms
+from termweave.operators.timelines import cut_into_spans
 from termweave.plans.extract import extract
-from termweave.queries import statistics
+from termweave.queries import lookups, releases, statistics
 from termweave.runtime.scratch import discard, materialize, scratch_path, short_lived_tables
 from termweave.sources.csv_datasets import read_staging
-from tests.support.comparing import bag
+from termweave.sources.parquet import read_source
+from tests.support.comparing import assert_matches_sql, bag
 from tests.support.session import configured, final_plan
-from tests.support.tables import frame
+from tests.support.tables import concept, frame, write_source
 
 # Makes a few megabytes behave like tables that are too large to broadcast or to join in one task.
 AS_IF_LARGE = {
@@ -92,7 +97,55 @@ def test_tiled_join_spreads_the_matches_of_one_key(spark):
 
 def test_groups_are_cut_down_before_they_meet(spark):
     assert re.search(r"WindowGroupLimit .* Partial", final_plan(top_per_group(hot_rows(spark), ["key"], ["value"], 2)))
-    assert count_with_smallest(hot_rows(spark), ["key"], "value", 3).where("key = 7").first() == (7, 30_000, [1, 4, 7])
+    summary = count_with_smallest(hot_rows(spark), ["key"], "value", 3).where("key = 7")
+    assert summary.first() == (7, 30_000, [1, 4, 7])
+    assert re.search(r"(?s)collect_list.*Exchange.*WindowGroupLimit [^\n]* 3, Partial", final_plan(summary))
+
+
+def test_profiles_of_all_concepts_take_few_shuffles(spark, folders):
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = final_plan(lookups.concept_profile(spark, folders["small"]))
+    assert len(re.findall(r"- Exchange ", plan)) <= 11 and "concept.parquet" not in plan
+
+
+def test_broadcast_join_lets_a_filter_on_its_key_reach_the_other_side(odd_source):
+    joined = skew_join(odd_source.concept_synonym, odd_source.concept.where("concept_id = 1"), "concept_id")
+    assert final_plan(joined).count("EqualTo(concept_id,1)") == 2
+
+
+def test_search_is_exact_when_one_pair_of_words_anchors_every_query(spark):
+    # Each text has the words of the set bits of its id, and `rare scarce`; many more texts have the other words.
+    def words(number: int) -> str:
+        return " ".join(f"w{bit}" for bit in range(7) if number >> bit & 1)
+
+    texts = [(number, f"rare scarce {words(number)}") for number in range(128)]
+    fillers = [(1_000 + number, f"{words(127)} x{number}") for number in range(200)]
+    queries = frame(spark, [(text,) for _, text in texts], "query_text string")
+    found = search_terms(queries, frame(spark, texts + fillers, "concept_id long, text string"), 2, tile_rows=20)
+    expected = []
+    for wanted, text in texts:
+        matches = sorted(((number ^ wanted).bit_count(), number) for number in range(128) if number & wanted == wanted)
+        expected += [(text, place, number, extra) for place, (extra, number) in enumerate(matches[:2], 1)]
+    assert bag(found) == bag(expected)
+
+
+def test_long_timeline_is_spread_over_tasks_with_the_same_results(spark, tmp_path):
+    def at(minute: int) -> datetime:
+        return datetime(2025, 1, 1) + timedelta(minutes=minute)
+
+    revisions = [
+        (n, at(n // 2 * 2), "delete" if n % 500 < 30 else "upsert", *concept(1 if n % 97 else 2, f"name {n // 700}"))
+        for n in range(3_000)
+    ]
+    requests = [(n, at(n - 5), None, 1 if n % 50 else 2, None, None, None) for n in range(3_010)]
+    folder = write_source(tmp_path, concept=[concept(1)], concept_revision=revisions, concept_lookup=requests)
+    source = read_source(spark, folder)
+    history = concept_history(source.concept, source.concept_revision, crowd=100)
+    assert_matches_sql(history, folder, releases.CONCEPT_HISTORY_SQL)
+    answers = answer_as_of(source.concept_lookup, source.concept, source.concept_revision, crowd=100)
+    assert_matches_sql(answers, folder, releases.LOOKUP_AS_OF_REQUEST_SQL)
+    spans = cut_into_spans(source.concept_revision, "concept_id", "released_at", crowd=100)
+    assert max(bag(spans.select("concept_id", "_span")).values()) < 400
 
 
 def test_bulk_export_needs_no_shuffle(spark, odd_source, tmp_path):

@@ -1,4 +1,4 @@
-"""Commits to stored tables, merges by key, and refreshing a graph."""
+"""Commits to stored tables, and merges by key."""
 
 from __future__ import annotations
 
@@ -8,18 +8,14 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from termweave.operators.graph import graph_view
 from termweave.operators.revisions import VERSION, arrival_batches, as_changes
-from termweave.plans.load import lay_out_graph, load_source
 from termweave.plans.merge import merge_concepts
-from termweave.plans.refresh import refresh_graph
 from termweave.queries.releases import MERGE_CONCEPT_REVISIONS_SQL, MERGE_RELATIONSHIP_REVISIONS_SQL
-from termweave.schemas import CONCEPT, CONCEPT_RELATIONSHIP, LINK_KEY, InputError
-from termweave.sources.graph_store import GraphStore
+from termweave.schemas import LINK_KEY, InputError
 from termweave.sources.store import Changes, TableStore
 from termweave.sources.upserts import UpsertTable
-from tests.support.comparing import assert_matches_sql, contents, run_sql
-from tests.support.tables import frame
+from tests.support.comparing import assert_matches_sql
+from tests.support.session import final_plan
 
 
 @pytest.fixture
@@ -42,6 +38,14 @@ def test_table_can_be_appended_to_and_replaced_from_itself(spark, store):
     assert ids(store, "t") == [20, 21, 21, 22]
 
 
+def test_appended_batches_merge_so_that_few_folders_remain(spark, store, tmp_path):
+    for number in range(76):
+        store.commit(Changes(append={"t": spark.range(number, number + 1, numPartitions=1)}))
+    assert ids(store, "t") == list(range(76))
+    assert len({path.rpartition("/")[0] for path in store.read("t").inputFiles()}) == 1 + 1 + 1 + 3
+    assert len(list(tmp_path.glob("t/a/_appended/*"))) <= 15
+
+
 def test_failed_commit_publishes_nothing(spark, store):
     store.commit(Changes(replace={"t": spark.range(1), "u": spark.range(1)}), progress={"feed": 0})
     failing = spark.range(1).select(F.raise_error("made to fail").cast("long").alias("id"))
@@ -86,26 +90,10 @@ def test_stopped_merge_can_be_run_again(folders, odd_source, tmp_path):
     )
 
 
-def test_refresh_in_any_order_equals_a_full_load_of_the_merged_tables(spark, folders, odd_source, tmp_path):
-    merged = odd_source.replace(
-        concept=frame(spark, run_sql(folders["odd"], MERGE_CONCEPT_REVISIONS_SQL)[1], CONCEPT),
-        concept_relationship=frame(
-            spark, run_sql(folders["odd"], MERGE_RELATIONSHIP_REVISIONS_SQL)[1], CONCEPT_RELATIONSHIP
-        ),
-    )
-    feeds = odd_source.concept_revision, odd_source.relationship_revision
-    concept_batches, link_batches = (arrival_batches(feed, 3) for feed in feeds)
-    load_source(odd_source, tmp_path)
-    lay_out_graph(spark, tmp_path)
-    for concepts, links in zip(reversed(concept_batches), link_batches):
-        refresh_graph(odd_source, concepts, links, tmp_path)
-    assert contents(GraphStore(spark, tmp_path).read()) == contents(graph_view(merged))
-
-    files = {path: path.stat().st_mtime_ns for path in tmp_path.rglob("*")}
-    repeated = refresh_graph(odd_source, *feeds, tmp_path).collect()
-    assert all(row.edges_before == row.edges_after and row.pairs_added == row.pairs_removed == 0 for row in repeated)
-    assert {path: path.stat().st_mtime_ns for path in tmp_path.rglob("*")} == files
-
-    load_source(odd_source, tmp_path)
-    refresh_graph(odd_source, *feeds, tmp_path)
-    assert contents(GraphStore(spark, tmp_path).read()) == contents(graph_view(merged))
+@pytest.mark.parametrize(("count", "pushed"), [(3, "In(id, [5"), (300, "GreaterThanOrEqual(id,5)")])
+def test_reading_some_keys_filters_the_scan(spark, store, count, pushed):
+    table = UpsertTable(store, "t", ["id"], ["version"])
+    table.start(spark.range(1_000).toDF("id"), spark.range(0).selectExpr("id", "1 AS version", "false AS deleted"))
+    found = table.rows_for(spark.range(5, 5 + count))
+    assert sorted(row.id for row in found.collect()) == list(range(5, 5 + count))
+    assert pushed in final_plan(found)

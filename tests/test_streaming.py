@@ -6,15 +6,15 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from termweave.operators.graph import graph_view
-from termweave.plans.load import load_source
+from termweave.plans.load import clear_graph, load_source
 from termweave.queries import streams
 from termweave.sources.graph_store import GraphStore
-from termweave.sources.store import TableStore
-from termweave.streaming import edges, nodes
+from termweave.sources.store import Changes, TableStore
+from termweave.streaming import edges, feeds, nodes
 from termweave.streaming.feeds import read_feed
 from tests.support.comparing import assert_matches_sql, bag, contents
 from tests.support.odd_vocabulary import odd_vocabulary
-from tests.support.tables import add_file, concept, write_source
+from tests.support.tables import THREE_CONCEPTS, add_file, concept, link, write_source
 
 FEEDS = {
     "stream_download_ingest": ["download_line"],
@@ -85,8 +85,47 @@ def test_running_stream_keeps_its_table_current(spark, tmp_path):
 def test_edges_can_be_streamed_into_a_stored_graph(spark, folders, odd_source, tmp_path):
     tables = FEEDS["stream_edge_load"]
     graph = load_source(odd_source.replace(**{table: odd_source[table].limit(0) for table in tables}), tmp_path)
-    store, feeds = GraphStore(spark, tmp_path), (read_feed(spark, folders["odd"], table) for table in tables)
-    edges.load_edges(*feeds, graph.concept_nodes, store.tables).awaitTermination()
+    store, rows = GraphStore(spark, tmp_path), (read_feed(spark, folders["odd"], table) for table in tables)
+    edges.load_edges(*rows, graph.concept_nodes, store.tables).awaitTermination()
     assert contents(store.read()) == contents(graph_view(odd_source))
     set_aside = store.tables.read(edges.REJECTED_EDGES).count()
     assert store.read().concept_edges().count() + set_aside == sum(odd_source[table].count() for table in tables)
+
+
+def test_cleared_store_takes_every_edge_again(spark, tmp_path):
+    folder, location = write_source(tmp_path / "source", **THREE_CONCEPTS), str(tmp_path / "store")
+    stored = bag(streams.stream_edge_load(spark, folder, location))
+    assert stored.total() == 3 and clear_graph(spark, location).edges().isEmpty()
+    assert bag(streams.stream_edge_load(spark, folder, location)) == stored
+
+
+def test_foreign_checkpoint_is_refused_and_nothing_is_lost(spark, tmp_path, monkeypatch):
+    folder, location = write_source(tmp_path / "source", **THREE_CONCEPTS), str(tmp_path / "store")
+    streams.stream_edge_load(spark, folder, location)
+    add_file(folder, "concept_relationship", [link(1001, 1003, "Akin to")])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="does not belong"):
+        patch.setattr(feeds, "checkpoint_path", lambda store, name: str(tmp_path / "other checkpoint"))
+        streams.stream_edge_load(spark, folder, location)
+    assert streams.stream_edge_load(spark, folder, location).count() == 4
+
+
+def test_salted_step_forgets_its_keys_and_still_no_repeat_gets_through(spark, tmp_path):
+    folder, store = write_source(tmp_path / "source"), TableStore(spark, tmp_path / "store")
+    for last in range(1, 11):
+        add_file(folder, "concept", map(concept, range(last)))
+    rows = feeds.first_deliveries(read_feed(spark, folder, "concept", files_per_batch=1), "concept_id", "0 seconds")
+    stream = feeds.stream_into(store, "ids", rows, lambda batch: Changes(append={"ids": batch.select("concept_id")}))
+    stream.awaitTermination()
+    assert bag(store.read("ids")) == bag([(number,) for number in range(10)])
+    steps = [step for progress in stream.recentProgress for step in progress.stateOperators]
+    assert {step.operatorName for step in steps if step.numRowsRemoved} == {"dedupeWithinWatermark"}
+
+
+def test_synonym_lists_stay_right_over_many_batches(spark, tmp_path):
+    folder, store = write_source(tmp_path / "source", concept=map(concept, range(3))), TableStore(spark, tmp_path / "s")
+    for number in range(18):
+        add_file(folder, "concept_synonym", [(0, f"name {number % 7}", 0), (number % 4, f"other {number}", 0)])
+    synonyms = read_feed(spark, folder, "concept_synonym", files_per_batch=1)
+    nodes.fold_synonyms(synonyms, spark.range(3).toDF("concept_id"), store).awaitTermination()
+    folded = streams.stream_synonym_fold(spark, folder, store.location)
+    assert_matches_sql(folded, folder, streams.STREAM_SYNONYM_FOLD_SQL)
