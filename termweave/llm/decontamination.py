@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termweave.llm.arrays import as_lists, character_symbols, owners, ranges, squeezed
+from termweave.llm.arrays import as_lists, character_symbols, ranges, squeezed
 from termweave.llm.texts import attach, boxed, fingerprint, map_texts, text_or_empty, unboxed
 from termweave.runtime.scratch import discard, materialize, materialize_counted, scan_together
 

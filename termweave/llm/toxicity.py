@@ -24,11 +24,16 @@ _STEM_LENGTH = 5
 _LEAST_EVIDENCE = 10.0
 _STEPS = 400
 _LEARNING_RATE = 0.1
-_SPARSITY = 0.02
+_SPARSITY = 0.005
+_LEAST_WEIGHT = 0.1
 
 
 class ToxicityModel(NamedTuple):
-    """A linear model over the presence of terms: their sorted hashes, their weights, and a bias."""
+    """The sorted hashes of some terms, their weights, and a bias.
+
+    A text's margin is the bias plus the 3-norm of the weights of its terms. Harmless text can't dilute an insult,
+    and unlike in a sum, the many faint terms of a very long text don't add up to one.
+    """
 
     terms: np.ndarray
     weights: np.ndarray
@@ -71,30 +76,34 @@ def _telling_terms(sample: DataFrame, most_terms: int) -> np.ndarray:
 
 
 def risk_slopes(margins: np.ndarray, toxic: np.ndarray, prior: float) -> np.ndarray:
-    """The derivative, by each text's margin, of what a step minimises: the non-negative risk under logistic loss."""
+    """The derivative, by each text's margin, of what a step minimises: the non-negative risk under sigmoid loss."""
     chances = _sigmoid(margins)
     toxic_weights = toxic * prior / toxic.sum()
     clean_weights = ~toxic / (~toxic).sum() - toxic_weights
-    if clean_weights @ np.logaddexp(0, margins) < 0:
-        return -clean_weights * chances
-    return clean_weights * chances - toxic_weights * (1 - chances)
+    overfitted = clean_weights @ chances < 0
+    return chances * (1 - chances) * (-clean_weights if overfitted else clean_weights - toxic_weights)
 
 
-def _descend(rows: np.ndarray, columns: np.ndarray, width: int, toxic: np.ndarray, prior: float) -> np.ndarray:
-    """The weights and, last, the bias that projected Adam finds for a sparse matrix of ones.
+def _pooled(weights: np.ndarray, rows: np.ndarray, columns: np.ndarray, height: int) -> np.ndarray:
+    """For each row of a sparse matrix of ones, the 3-norm of the weights of its columns."""
+    return np.cbrt(np.bincount(rows, (weights**3)[columns], height))
 
-    Weights stay at or above zero, so that no amount of harmless text can dilute an insult.
-    """
-    point = np.append(np.zeros(width), np.log(prior / (1 - prior)))
+
+def _descend(rows: np.ndarray, columns: np.ndarray, width: int, toxic: np.ndarray, prior: float) -> np.ndarray:
+    """The weights and, last, the bias that projected Adam finds for a sparse matrix of ones."""
+    point = np.append(np.full(width, _LEAST_WEIGHT), np.log(prior / (1 - prior)))
     momentum, energy = np.zeros(width + 1), np.zeros(width + 1)
     penalty = _SPARSITY * prior / np.sqrt(toxic.sum())
     for step in range(1, _STEPS + 1):
-        slopes = risk_slopes(np.bincount(rows, point[columns], len(toxic)) + point[-1], toxic, prior)
-        gradient = np.append(np.bincount(columns, slopes[rows], width) + penalty, slopes.sum())
+        weights = point[:-1]
+        pooled = _pooled(weights, rows, columns, len(toxic))
+        slopes = risk_slopes(pooled + point[-1], toxic, prior)
+        shares = slopes / np.maximum(pooled, _LEAST_WEIGHT) ** 2
+        gradient = np.append(np.bincount(columns, shares[rows], width) * weights**2 + penalty, slopes.sum())
         momentum += 0.1 * (gradient - momentum)
         energy += 0.01 * (gradient**2 - energy)
         point -= _LEARNING_RATE * momentum / (np.sqrt(energy / (1 - 0.99**step)) + 1e-12)
-        point[:-1] = np.maximum(point[:-1], 0)
+        point[:-1] = np.maximum(point[:-1], _LEAST_WEIGHT)
     return point
 
 
@@ -129,8 +138,7 @@ def fit_toxicity(
     point = _descend(
         places.value_parent_indices().to_numpy(), places.flatten().to_numpy(), len(terms), confirmed, prior
     )
-    used = np.flatnonzero(point[:-1])
-    return ToxicityModel(terms[used], point[used], float(point[-1]))
+    return ToxicityModel(terms, point[:-1], float(point[-1]))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -141,7 +149,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     def scores(texts: pa.Array) -> pa.Array:
         places, bounds = _known_terms(texts, model.terms)
-        return pa.array(_sigmoid(np.bincount(owners(np.diff(bounds)), model.weights[places], len(texts)) + model.bias))
+        return pa.array(_sigmoid(_pooled(model.weights, owners(np.diff(bounds)), places, len(texts)) + model.bias))
 
     scored = docs.withColumn("score", map_texts(docs.sparkSession, scores, "double"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

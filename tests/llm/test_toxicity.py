@@ -32,11 +32,14 @@ def model(spark):
 def test_slopes_are_those_of_the_corrected_risk_and_reverse_where_it_turns_negative():
     toxic = np.arange(10) < 3
 
+    def loss_if_clean(margins: np.ndarray) -> float:
+        return np.mean(1 / (1 + np.exp(-margins)))
+
     def clean_risk(margins: np.ndarray) -> float:
-        return np.logaddexp(0, margins[~toxic]).mean() - 0.3 * np.logaddexp(0, margins[toxic]).mean()
+        return loss_if_clean(margins[~toxic]) - 0.3 * loss_if_clean(margins[toxic])
 
     def whole_risk(margins: np.ndarray) -> float:
-        return 0.3 * np.logaddexp(0, -margins[toxic]).mean() + clean_risk(margins)
+        return 0.3 * loss_if_clean(-margins[toxic]) + clean_risk(margins)
 
     def slopes(risk, margins: np.ndarray) -> np.ndarray:
         return np.array([(risk(margins + step) - risk(margins - step)) / 2e-6 for step in 1e-6 * np.eye(10)])
