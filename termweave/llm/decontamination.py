@@ -36,7 +36,7 @@ class Leak(NamedTuple):
     characters would be found by chance and are not looked for.
     """
 
-    length: int = 80
+    length: int = 60
     edit_rate: float = 0.08
     shortest: int = 30
 
@@ -59,7 +59,8 @@ class _PassageIndex:
         self.symbols = np.array(passages, f"U{leak.length}").view(np.uint32).reshape(-1, leak.length)
         self.sizes = np.array([len(passage) for passage in passages], np.int64)
         self.budgets = (self.sizes * leak.edit_rate + 1e-9).astype(np.int64)
-        self.q = int((self.sizes // (self.budgets + 1)).min(initial=_LONGEST_Q))
+        # With this q every passage needs more than q hits, which chance rarely gives it.
+        self.q = int((self.sizes // (self.budgets + 2)).min(initial=_LONGEST_Q))
         self.needed = self.sizes - self.q + 1 - self.q * self.budgets
         # Bands start this far apart and are twice as wide, so one of them holds all diagonals of an alignment.
         self.step = int(self.budgets.max(initial=1))
