@@ -51,17 +51,18 @@ def _in_fold(fold: int, folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
-def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+def toxicity_scores(spark: SparkSession, folder: str, most_toxic: int = 5_000) -> DataFrame:
     """Each document's toxicity `score` and `predicted` label, and whether it was `held_out` from learning.
 
-    Outside the held-out fifth, documents labelled toxic are the confirmed examples and all documents are the
-    unlabelled ones. The labels of clean documents serve only to estimate the share of toxic ones.
+    Outside the held-out fifth, up to `most_toxic` documents labelled toxic are the confirmed examples, and all
+    documents are the unlabelled ones. The labels of clean documents serve only to estimate the share of toxic ones.
     """
     docs, held_out = _texts(spark, folder), _in_fold(0, 5)
     labels = read_table(spark, folder, "labels").where(~held_out)
     prior = labels.agg(F.avg((F.col("toxic") == 1).cast("double"))).first()[0] or 0.0
-    confirmed = attach(docs, materialize(labels.where("toxic = 1").select("doc_id")), "doc_id", "semi")
-    scored = score_toxicity(docs, fit_toxicity(confirmed, docs.where(~held_out), prior))
+    chosen = labels.where("toxic = 1").select("doc_id").distinct().orderBy(F.xxhash64("doc_id")).limit(most_toxic)
+    confirmed = attach(docs, materialize(chosen), "doc_id", "semi")
+    scored = score_toxicity(docs, fit_toxicity(confirmed, docs.where(~held_out), prior, most_toxic))
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
@@ -88,11 +89,11 @@ def embedding_neighbors(spark: SparkSession, folder: str, k: int = 20) -> DataFr
     return nearest_neighbors(vectors, vectors.where("vec_id % 20 = 0"), k)
 
 
-def url_verdicts(spark: SparkSession, folder: str, blocklist: str | None = None) -> DataFrame:
-    """Each page's host, path, longest fitting rule and verdict. `blocklist` is a Parquet table of further URLs."""
+def url_verdicts(spark: SparkSession, folder: str, blocklist: DataFrame | None = None) -> DataFrame:
+    """Each page's host, path, longest fitting rule and verdict. `blocklist` has further `url`s to block."""
     pages = read_table(spark, folder, "pages").select("page_id", "url")
     rules = _constants(spark, URL_RULES, "host", "path", "verdict")
-    return judge_urls(pages, rules, spark.read.parquet(blocklist) if blocklist else None).drop("url")
+    return judge_urls(pages, rules, blocklist).drop("url")
 
 
 URL_VERDICTS_SQL = """

@@ -13,6 +13,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from termweave.llm import queries
+from termweave.llm.__main__ import main
 from tests.support.comparing import assert_matches_sql, bag
 
 TABLES = ("documents", "embeddings", "pages", "benchmark", "labels")
@@ -137,3 +138,8 @@ def test_license_mentions_match_a_plain_search(spark, corpora, data):
     assert bag([row[:6] for row in rows]) == bag(expected)
     assert all(set(row.base_labels.split(",")) <= {"", *row.labels.split(",")} for row in rows)
     assert all((row.score > 0) == bool(row.labels) for row in rows)
+
+
+def test_command_line_writes_the_whole_result(spark, corpora, tmp_path):
+    main(["deduplicated_lines", corpora["odd"], str(tmp_path / "result")])
+    assert_matches_sql(spark.read.parquet(str(tmp_path / "result")), corpora["odd"], queries.DEDUPLICATED_LINES_SQL)
