@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termweave.model import Source
-from termweave.operators.combining import between_concepts, skew_join, union_all
+from termweave.operators.combining import between_concepts, many_to_many_join, union_all
 from termweave.operators.components import without_cycles
 from termweave.operators.links import hierarchy_links
 from termweave.runtime.scratch import discard, materialize, materialize_counted
@@ -27,7 +27,7 @@ def transitive_closure(links: DataFrame, longest: bool = False) -> DataFrame:
     covered, extensible = 1, True
     while extensible:
         heads = paths.where(extent == covered).selectExpr("src", "dst AS middle")
-        joined = skew_join(heads, paths, {"middle": "src"}).where("src <> dst")
+        joined = many_to_many_join(heads, paths.withColumnRenamed("src", "middle"), "middle").where("src <> dst")
         longer = joined.selectExpr("src", "dst", *(f"{name} + {covered} AS {name}" for name in measures))
         merged = paths.unionByName(longer).groupBy("src", "dst")
         shorter, covered = paths, 2 * covered

@@ -146,3 +146,9 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str, tile_rows: int = 1_0
 
     left, right = tiled(left, "_across", "_down"), tiled(right, "_down", "_across")
     return left.join(right.hint("merge"), [key, "_across", "_down"]).drop("_across", "_down")
+
+
+def many_to_many_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """`tiled_join`, unless both sides are small enough to broadcast, which spares them the count of their keys."""
+    is_small = _will_be_broadcast(left) and _will_be_broadcast(right)
+    return skew_join(left, right, key) if is_small else tiled_join(left, right, key)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termweave.model import Source
-from termweave.operators.combining import between_concepts, skew_join, union_all
+from termweave.operators.combining import between_concepts, many_to_many_join, skew_join, union_all
 from termweave.operators.links import concept_links
 from termweave.runtime.scratch import materialize, materialize_counted
 
@@ -111,8 +111,8 @@ def transitivity_gaps(ancestors: DataFrame) -> DataFrame:
     """Ancestors of a concept's parents that the table doesn't list for the concept itself."""
     listed = _listed(ancestors)
     parents = listed.where("distance = 1").selectExpr("concept_id", "ancestor_id AS parent_id").distinct()
-    pairs = listed.select(_PAIR).distinct()
-    implied = skew_join(parents, pairs, {"parent_id": "concept_id"}).where("ancestor_id <> concept_id")
+    above_parents = listed.selectExpr("concept_id AS parent_id", "ancestor_id").distinct()
+    implied = many_to_many_join(parents, above_parents, "parent_id").where("ancestor_id <> concept_id")
     # A listed pair has no parent_id, so one aggregation both counts the parents and finds the unlisted pairs.
     support = union_all([implied, listed.select(_PAIR)]).groupBy(_PAIR)
     support = support.agg(
@@ -127,7 +127,7 @@ def transitivity_gaps(ancestors: DataFrame) -> DataFrame:
 def inherited_links(source: Source, link_type: str) -> DataFrame:
     """Each target that a concept or an ancestor states by `link_type`, with the nearest one that states it."""
     stated = concept_links(source, link_type).distinct().toDF("ancestor_id", "target_id")
-    claims = skew_join(ancestry(source), stated, "ancestor_id").groupBy("concept_id", "target_id")
+    claims = many_to_many_join(ancestry(source), stated, "ancestor_id").groupBy("concept_id", "target_id")
     return claims.agg(F.min(F.struct("distance", "ancestor_id")).alias("nearest")).selectExpr(
         "concept_id", "target_id", "nearest.ancestor_id AS stated_by", "nearest.distance AS distance"
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from termweave.functions.naming import is_standard
 from termweave.model import Source
-from termweave.operators.combining import between_concepts, skew_join, tiled_join, union_all
+from termweave.operators.combining import between_concepts, many_to_many_join, skew_join, tiled_join, union_all
 from termweave.operators.grouping import first_that_applies, with_group_totals
 from termweave.operators.links import is_valid_standard, valid_links
 from termweave.runtime.scratch import materialize
@@ -88,7 +88,8 @@ def expand_concept_sets(members: DataFrame, set_column: str, source: Source, lin
         return between_concepts(rows, source.concept, ["concept_id"])
 
     def brought_in(sets: DataFrame, steps: DataFrame) -> DataFrame:
-        return skew_join(known(steps), sets.select(set_column, "concept_id"), {"via": "concept_id"}).drop("via")
+        entries = sets.select(set_column, F.col("concept_id").alias("via"))
+        return many_to_many_join(known(steps), entries, "via").drop("via")
 
     keys = [set_column, "concept_id"]
     chosen = known(members.select(keys).dropna()).distinct()

@@ -25,6 +25,7 @@ from termweave.sources.parquet import read_source
 from tests.support.comparing import assert_matches_sql, bag
 from tests.support.session import configured, final_plan
 from tests.support.tables import concept, frame, write_source
+from tests.test_queries import QUERIES, STATEMENTS
 
 # Makes a few megabytes behave like tables that are too large to broadcast or to join in one task.
 AS_IF_LARGE = {
@@ -95,6 +96,15 @@ def test_tiled_join_spreads_the_matches_of_one_key(spark):
     assert max(per_task.values()) < per_task.total() / 3
 
 
+@pytest.mark.parametrize(
+    "name",
+    ["hierarchy_closure_drift", "hierarchy_transitivity_gaps", "inherited_relationships", "concept_set_expansion"],
+)
+def test_many_to_many_queries_are_the_same_when_their_joins_are_tiled(spark, folders, name):
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_matches_sql(QUERIES[name](spark, folders["odd"]), folders["odd"], STATEMENTS[name])
+
+
 def test_groups_are_cut_down_before_they_meet(spark):
     assert re.search(r"WindowGroupLimit .* Partial", final_plan(top_per_group(hot_rows(spark), ["key"], ["value"], 2)))
     summary = count_with_smallest(hot_rows(spark), ["key"], "value", 3).where("key = 7")
