@@ -20,6 +20,7 @@ from termweave.runtime.session import shuffle_width
 JoinKeys = str | Sequence[str] | Mapping[str, str]
 
 _LARGEST_LISTING_BYTES = 1 << 20
+_MOST_LISTED_KEYS = 200
 _FILTERING = ("semi", "anti")
 
 
@@ -121,6 +122,17 @@ def between_concepts(rows: DataFrame, concepts: DataFrame, ends: Sequence[str] =
     return reduce(lambda kept, end: skew_join(kept, ids, {end: "concept_id"}, "semi"), ends, rows)
 
 
+def narrowed_to(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
+    """At least those `rows` whose `key` occurs in `wanted`, by a filter that lets their scan skip data.
+
+    The filter lists the wanted values if they are few, and is their range otherwise. Finding them runs a job.
+    """
+    values = [value for (value,) in wanted.select(key).take(_MOST_LISTED_KEYS + 1)]
+    if len(values) <= _MOST_LISTED_KEYS:
+        return rows.where(F.col(key).isin(values))
+    return rows.where(F.col(key).between(*wanted.agg(F.min(key), F.max(key)).first()))
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Use the full shuffle width, evenly or by `keys`, before a step that costs more than its input suggests."""
     return rows.repartition(shuffle_width(rows.sparkSession), *keys)

@@ -5,11 +5,13 @@ A lookup takes either one value, which is pushed down to the scan, or a table of
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termweave.model import NODE_KINDS, Graph
-from termweave.operators.combining import listing_join, skew_join, union_all
+from termweave.operators.combining import listing_join, narrowed_to, skew_join, union_all
 
 
 def requested(lookups: DataFrame, *columns: str) -> DataFrame:
@@ -60,6 +62,11 @@ def _at_seeds(graph: Graph, edges: DataFrame, end: str, concepts: int | DataFram
     return skew_join(_near(edges, end, concepts), _seed_nodes(graph, concepts), {end: "concept_id"}, "semi")
 
 
+def _with_far_ends(edges: DataFrame, nodes: DataFrame, key: str, concepts: int | DataFrame | None) -> DataFrame:
+    """Join edges to the nodes at their far end. For a single id, only its neighbours' nodes are read."""
+    return skew_join(edges, narrowed_to(nodes, key, edges) if isinstance(concepts, int) else nodes, key)
+
+
 def out_neighbors(graph: Graph, concepts: int | DataFrame | None = None) -> DataFrame:
     """One row per edge that leaves a concept, one of a table of `concepts` or any id, with the node it leads to.
 
@@ -74,8 +81,9 @@ def out_neighbors(graph: Graph, concepts: int | DataFrame | None = None) -> Data
     def hop(kind: str) -> DataFrame:
         table, key = NODE_KINDS[kind]
         nodes = graph[table].selectExpr(f"{key} AS dst", "concept_id AS neighbor_concept_id", "name")
-        join = skew_join if kind == "Concept" else listing_join
-        return join(_at_seeds(graph, edges[kind], "src", concepts), nodes, "dst").selectExpr(
+        leaving = _at_seeds(graph, edges[kind], "src", concepts)
+        join = partial(_with_far_ends, concepts=concepts) if kind == "Concept" else listing_join
+        return join(leaving, nodes, "dst").selectExpr(
             "src AS concept_id",
             "rel_type",
             f"'{kind}' AS neighbor_kind",
@@ -89,7 +97,7 @@ def out_neighbors(graph: Graph, concepts: int | DataFrame | None = None) -> Data
 def descendant_edges(graph: Graph, concepts: int | DataFrame | None = None) -> DataFrame:
     """One row per HAS_ANCESTOR edge that arrives at `concepts`, as in `out_neighbors`, with where it comes from."""
     arriving = _at_seeds(graph, graph.hierarchy_edges(), "dst", concepts)
-    named = skew_join(arriving, graph.concept_nodes.select("concept_id", "name"), {"src": "concept_id"})
+    named = _with_far_ends(arriving, graph.concept_nodes.selectExpr("concept_id AS src", "name"), "src", concepts)
     return named.selectExpr("dst AS concept_id", "src AS descendant_id", "name AS descendant_name")
 
 
@@ -108,4 +116,5 @@ def ancestors(graph: Graph, concepts: int | DataFrame) -> DataFrame:
         "concept_id AS ancestor_id", "name AS ancestor_name", "domain_id AS ancestor_domain_id"
     )
     leaving = skew_join(edges, _seed_nodes(graph, concepts).select("concept_id", "name"), "concept_id")
-    return skew_join(leaving, above, "ancestor_id").select("concept_id", "name", *above.columns, "min_levels")
+    named = _with_far_ends(leaving, above, "ancestor_id", concepts)
+    return named.select("concept_id", "name", *above.columns, "min_levels")

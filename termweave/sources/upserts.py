@@ -8,12 +8,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termweave.operators.combining import skew_join, union_all
+from termweave.operators.combining import narrowed_to, skew_join, union_all
 from termweave.operators.grouping import latest_per_key
 from termweave.sources.store import Changes, TableStore
 
-_MOST_LISTED_KEYS = 200
-
 
 @dataclass(frozen=True)
 class UpsertTable:
@@ -58,13 +56,7 @@ class UpsertTable:
 
     def rows_for(self, wanted: DataFrame) -> DataFrame:
         """The current rows with a key that `wanted` has. Its values, or their range, let the scans skip data."""
-        key = F.col(self.keys[0])
-        values = [value for (value,) in wanted.select(key).take(_MOST_LISTED_KEYS + 1)]
-        if len(values) <= _MOST_LISTED_KEYS:
-            near = key.isin(values)
-        else:
-            near = key.between(*wanted.agg(F.min(key), F.max(key)).first())
-        return skew_join(self.read().where(near), wanted, self.keys, "semi")
+        return skew_join(narrowed_to(self.read(), self.keys[0], wanted), wanted, self.keys, "semi")
 
     def _resolved(self, *further_changes: DataFrame) -> DataFrame:
         stored = self.store.snapshot()

@@ -132,7 +132,9 @@ def test_lookups_and_hops_skip_data_after_the_load_and_after_a_refresh(spark, so
 
     for graph in (loaded, apply_revisions(source, *feeds(source), GraphStore(spark, tmp_path))):
         for hop, end in ((lookups.out_neighbors, "src"), (lookups.ancestors, "src"), (lookups.descendants, "dst")):
-            assert all(f"EqualTo({end},1)" in scan for scan in scans(hop(graph, 1), r"\w+_edges"))
+            found = hop(graph, 1)
+            assert all(f"EqualTo({end},1)" in scan for scan in scans(found, r"\w+_edges"))
+            assert all(re.search(r"(EqualTo|In)\(concept_id", scan) for scan in scans(found, "concept_nodes"))
         by_code = lookups.concepts_by_code(graph.concept_nodes, "1")
         assert all("EqualTo(concept_code,1)" in scan for scan in scans(by_code, "concept_nodes"))
         assert "PartitionFilters: [isnotnull(is_standard" in final_plan(lookups.nodes_with_label(graph, "Standard"))
