@@ -39,10 +39,9 @@ def boxed(rows: DataFrame, **columns: Column) -> DataFrame:
 
 def unboxed(rows: DataFrame, **columns: Column) -> DataFrame:
     """The rows that were `boxed`, with `columns` added in place of any of the same name."""
-    kept = [name for name in rows.schema["row"].dataType.names if name.lower() not in columns]
-    return rows.select(
-        *(F.col("row")[name].alias(name) for name in kept), *(value.alias(name) for name, value in columns.items())
-    )
+    names = rows.schema["row"].dataType.names
+    given = {name.lower() if name.lower() in columns else name: F.col("row")[name] for name in names}
+    return rows.select(*(value.alias(name) for name, value in (given | columns).items()))
 
 
 def attach(

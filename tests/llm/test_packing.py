@@ -9,7 +9,7 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from termweave.llm.packing import best_fit, pack_sequences
+from termweave.llm.packing import SEQUENCE_COSTS, best_fit, pack_sequences
 from termweave.llm.tokens import SPLIT_PATTERN, Tokenizer, read_vocabulary
 from tests.llm.support import documents, prose, with_clashing_columns
 from tests.support.comparing import bag
@@ -53,6 +53,14 @@ def test_best_fit_places_every_item_once_in_the_smallest_bin_that_holds_it(lengt
         assert capacity == min(size for size in COSTS if size >= sum(lengths[item] for item in items))
 
 
+def test_several_lengths_cost_less_than_one_and_little_more_than_a_lower_bound():
+    generator = random.Random(11)
+    lengths = [min(int(generator.lognormvariate(6.5, 1.1)) + 1, 8_192) for _ in range(3_000)]
+    cost = sum(SEQUENCE_COSTS[capacity] for capacity, _ in best_fit(lengths, SEQUENCE_COSTS))
+    bound = sum(n * min(price / size for size, price in SEQUENCE_COSTS.items() if size >= n) for n in lengths)
+    assert bound <= cost < 1.02 * bound < sum(lengths) / 8_192 * SEQUENCE_COSTS[8_192]
+
+
 def test_sequences_give_back_every_token_of_every_row(spark, vocabulary, plain_encode):
     generator = random.Random(9)
     rows = [(number, prose(generator, generator.randint(1, 30))) for number in range(300)]
