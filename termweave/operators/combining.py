@@ -127,7 +127,7 @@ def narrowed_to(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
 
     The filter lists the wanted values if they are few, and is their range otherwise. Finding them runs a job.
     """
-    values = [value for (value,) in wanted.select(key).take(_MOST_LISTED_KEYS + 1)]
+    values = [value for (value,) in wanted.select(key).orderBy(key).take(_MOST_LISTED_KEYS + 1)]
     if len(values) <= _MOST_LISTED_KEYS:
         return rows.where(F.col(key).isin(values))
     return rows.where(F.col(key).between(*wanted.agg(F.min(key), F.max(key)).first()))
