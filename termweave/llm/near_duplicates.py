@@ -67,6 +67,8 @@ def _bands(threshold: float) -> Column:
 
 def _spanning_links(tile: pa.Table, likeness: Likeness) -> pa.Table:
     """Just enough confirmed links between the `label`s of some texts to join all that their links join."""
+    # A task that runs again must choose the same links, since part of its first output may have been read already.
+    tile = tile.sort_by("node")
     shingles, bounds = shingle_sets(tile["text"].combine_chunks(), likeness.width)
     sizes, labels = np.diff(bounds), tile["label"].to_numpy().copy()
     sketches = arrays.utf8_bytes(tile["sketch"].combine_chunks())[0].view(np.uint16).reshape(len(sizes), -1)
@@ -128,9 +130,10 @@ def _neighborhoods(texts: DataFrame, likeness: Likeness) -> tuple[DataFrame, int
     entries = texts.select("node", "n_shingles", F.explode(_bands(likeness.threshold)).alias("bucket"))
     buckets = entries.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("members"))
     buckets = materialize(buckets.where("members > 1").drop("members"))
-    load = F.greatest(F.lit(1 / likeness.block_texts), F.col("n_shingles") / likeness.block_shingles)
     members = materialize(attach(entries, buckets, "bucket").drop("bucket").distinct())
-    loaded = members.withColumn("load", F.least(load, F.lit(0.5)))
+    # A member's share of a block is a decimal, so that its sums don't depend on the order of the rows.
+    load = F.greatest(F.lit(1 / likeness.block_texts), F.col("n_shingles") / likeness.block_shingles)
+    loaded = members.withColumn("load", F.least(load, F.lit(0.5)).cast("decimal(12, 9)"))
     loaded = with_group_totals(loaded, ["pivot"], blocks=F.ceil(F.sum("load")))
     sized = materialize_counted(loaded, F.expr("blocks > 1"))
     discard(buckets, members)
@@ -172,7 +175,7 @@ def _across_blocks(crowds: DataFrame) -> DataFrame:
 
 
 def _grouped_texts(docs: DataFrame, likeness: Likeness) -> DataFrame:
-    """Per `fingerprint` of a text with words: `n_shingles`, and its group's `members` and `first` text."""
+    """Per `fingerprint` of a text with words: `n_shingles`, and its group's number of `members` and `first` text."""
     if not 0 < likeness.threshold <= 1 or likeness.width < 1:
         raise ValueError("The threshold must be above 0 and at most 1, and a shingle needs at least one word")
     texts = _sketched_texts(docs, likeness.width)

@@ -4,6 +4,7 @@ import itertools
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from termweave.llm import near_duplicates, setsketch
@@ -91,6 +92,15 @@ def test_crowds_of_near_copies_or_of_shared_boilerplate_take_linear_work(spark,
     assert within < 20 * len(texts) and largest < 100 and not across
 
 
+def test_a_tile_gives_the_same_forest_in_whatever_order_its_rows_arrive():
+    base = prose(random.Random(5), 100)
+    texts = pa.array([f"{base} {number}" for number in range(6)])
+    registers = [row.tobytes() for row in setsketch.sketch_sets(*near_duplicates.shingle_sets(texts, 5))]
+    tile = pa.table({"node": range(6), "label": range(6), "text": texts, "sketch": registers, "bands": [[0]] * 6})
+    forest = near_duplicates._spanning_links(tile, Likeness())
+    assert forest.num_rows == 5 and near_duplicates._spanning_links(tile[::-1], Likeness()) == forest
+
+
 def test_threshold_is_exact_and_long_texts_count_to_their_end(spark):
     generator = random.Random(4)
     short, long = words(generator, 104), words(generator, 200_000)
