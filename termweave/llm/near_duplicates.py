@@ -125,6 +125,10 @@ def _sketched_texts(docs: DataFrame, width: int) -> DataFrame:
     return materialize(texts.withColumn("node", F.monotonically_increasing_id()).where("n_shingles > 0"))
 
 
+def _blocks_for(load: Column) -> Column:
+    return F.ceil(load).cast("long")
+
+
 def _neighborhoods(texts: DataFrame, likeness: Likeness) -> tuple[DataFrame, int]:
     """Each `pivot`'s `node`s, with the number of `blocks` they fill; and how many are in more than one block."""
     entries = texts.select("node", "n_shingles", F.explode(_bands(likeness.threshold)).alias("bucket"))
@@ -134,7 +138,7 @@ def _neighborhoods(texts: DataFrame, likeness: Likeness) -> tuple[DataFrame, int
     # A member's share of a block is a decimal, so that its sums don't depend on the order of the rows.
     load = F.greatest(F.lit(1 / likeness.block_texts), F.col("n_shingles") / likeness.block_shingles)
     loaded = members.withColumn("load", F.least(load, F.lit(0.5)).cast("decimal(12, 9)"))
-    loaded = with_group_totals(loaded, ["pivot"], blocks=F.ceil(F.sum("load")))
+    loaded = with_group_totals(loaded, ["pivot"], blocks=_blocks_for(F.sum("load")))
     sized = materialize_counted(loaded, F.expr("blocks > 1"))
     discard(buckets, members)
     return sized
@@ -161,8 +165,8 @@ def _across_blocks(crowds: DataFrame) -> DataFrame:
     groups = crowds.groupBy("pivot", "label").agg(F.sum("load").alias("load"))
     layout = groups.groupBy("pivot").agg(
         F.max_by("label", "load").alias("main"),
-        F.ceil(F.max("load")).alias("main_blocks"),
-        F.ceil(F.sum("load") - F.max("load")).alias("other_blocks"),
+        _blocks_for(F.max("load")).alias("main_blocks"),
+        _blocks_for(F.sum("load") - F.max("load")).alias("other_blocks"),
     )
     placed = skew_join(crowds, materialize(layout.where("other_blocks > 0")), "pivot").selectExpr(
         "pivot",
