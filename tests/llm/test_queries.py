@@ -15,6 +15,7 @@ import pytest
 from termweave.llm import queries
 from termweave.llm.__main__ import main
 from tests.support.comparing import assert_matches_sql, bag
+from tests.support.session import configured, final_plan
 
 TABLES = ("documents", "embeddings", "pages", "benchmark", "labels")
 SCHEMAS = {
@@ -56,7 +57,19 @@ def test_query_matches_its_sql(spark, corpora, name, data):
     assert_matches_sql(result, corpora[data], getattr(queries, f"{name.upper()}_SQL"))
 
 
-def test_near_duplicates_survive_lost_shuffle_outputs(spark, corpora, lost_outputs):
+@pytest.mark.parametrize(
+    "query", [queries.benchmark_leaks, queries.license_mentions, queries.deduplicated_lines, queries.url_verdicts]
+)
+def test_findings_too_large_to_broadcast_give_the_same_result(spark, corpora, monkeypatch, query):
+    expected = bag(query(spark, corpora["odd"]))
+    monkeypatch.setattr("termweave.llm.texts._LARGEST_BROADCAST_BYTES", 0)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        shuffled = query(spark, corpora["odd"])
+        assert bag(shuffled) == expected and "Broadcast" not in final_plan(shuffled)
+
+
+def test_near_duplicates_survive_lost_shuffle_outputs(spark, corpora, monkeypatch, lost_outputs):
+    monkeypatch.setattr("termweave.llm.texts._LARGEST_BROADCAST_BYTES", 0)
     result = queries.near_duplicate_documents(spark, corpora["odd"])
     assert_matches_sql(result, corpora["odd"], queries.NEAR_DUPLICATE_DOCUMENTS_SQL)
     assert lost_outputs
