@@ -11,6 +11,10 @@ from termweave.runtime.scratch import discard, materialize
 
 _WHITESPACE = " \t\n\v\f\r"
 
+# For each line up to the last of the sorted `dropped` positions, whether it is one of them.
+_DROP_MARKS = """flatten(transform(dropped, (position, n) ->
+    array_append(array_repeat(false, position - coalesce(get(dropped, n - 1) + 1, 0)), true)))"""
+
 
 def _positions_to_drop(docs: DataFrame, least_documents: int, least_length: int, keep_first: bool) -> DataFrame:
     """The `dropped` line numbers of each `version`, a text under an id, that loses any. No text is shuffled."""
@@ -23,7 +27,7 @@ def _positions_to_drop(docs: DataFrame, least_documents: int, least_length: int,
     if keep_first:
         doomed = doomed.where("NOT doc_id <=> first_id")
     per_text = doomed.groupBy("version", F.col("doc_id").alias("holder_id"))
-    positions = materialize(per_text.agg(F.collect_set("position").alias("dropped")))
+    positions = materialize(per_text.agg(F.sort_array(F.collect_set("position")).alias("dropped")))
     discard(lines)
     return positions
 
@@ -43,7 +47,7 @@ def drop_repeated_lines(
     docs = boxed(docs, doc_id=F.col("doc_id"), text=text_or_empty(), version=F.xxhash64("doc_id", text_or_empty()))
     positions = _positions_to_drop(docs, least_documents, least_length, keep_first)
     docs = attach(docs, positions, "version", "left", F.expr("doc_id <=> holder_id"))
-    kept = F.expr("transform(array_except(sequence(0, size(lines) - 1), dropped), position -> lines[position])")
+    kept = F.expr(f"zip_with(lines, {_DROP_MARKS}, (line, marked) -> IF(marked, NULL, line))")
     return unboxed(
         docs.withColumn("lines", F.split("text", "\n")),
         text=F.when(F.expr("dropped IS NULL OR text = ''"), F.col("row.text")).otherwise(F.array_join(kept, "\n")),

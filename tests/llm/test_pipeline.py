@@ -54,6 +54,13 @@ def test_each_stage_removes_what_it_is_for_and_nothing_else(spark, folder, tmp_p
     assert corpus_pipeline.pack(spark, docs, folder).count() > 0
 
 
+def test_line_stage_takes_a_text_of_very_many_lines(spark, folder):
+    lines = [f"line number {number}" for number in range(100_000)]
+    rows = [(number, "\n".join(part), None, None, 0) for number, part in enumerate([lines[::2], lines])]
+    kept = corpus_pipeline.deduplicate_lines(spark, table(spark, rows, DOCUMENTS), folder)
+    assert kept.where("doc_id = 1").first().text == "\n".join(lines[1::2])
+
+
 def test_run_packs_the_documents_that_all_stages_keep(spark, folder):
     pieces = corpus_pipeline.run(spark, folder).selectExpr("inline(pieces)").where("start = 0").collect()
     assert sorted((piece.doc_id for piece in pieces), key=str) == sorted([5, 7, 10, None, *ORDINARY], key=str)
