@@ -1,7 +1,7 @@
 """Packs tokenised documents into training sequences of several permitted lengths, by best-fit decreasing.
 
 A document is cut only if it exceeds the longest sequence. Spark deals the pieces into pools of bounded size by
-a hash, which also mixes the corpus, and each pool is packed in one task. A pool holds thousands of pieces, so
+a hash, which also mixes the corpus, and each pool is packed in one task. A pool holds so many pieces that
 packing it alone wastes hardly more than packing everything together would.
 """
 
@@ -19,11 +19,12 @@ from termweave.llm.arrays import as_lists, bounds_of, owners, ranges, slices, ut
 from termweave.llm.crowds import with_lanes
 from termweave.llm.texts import bound_batches, text_or_empty
 from termweave.llm.tokens import Tokenizer
+from termweave.runtime.session import shuffle_width
 
 # What a sequence costs, in tokens: a fixed overhead, its length, and attention, which grows with the square.
 SEQUENCE_COSTS = {length: 128 + length + length**2 / 32_768 for length in (512, 1_024, 2_048, 4_096, 8_192)}
 
-_BYTES_PER_ENCODING = 4 << 20
+_BYTES_PER_ENCODING = 2 << 20
 _BYTES_PER_ROW = 256
 _SEQUENCES = (
     "sequence_id long, capacity int, n_tokens int, "
@@ -80,7 +81,7 @@ def pack_sequences(
     docs: DataFrame,
     vocabulary: dict[bytes, int],
     costs: Mapping[int, float] = SEQUENCE_COSTS,
-    pool_bytes: int = 8 << 20,
+    pool_bytes: int = 4 << 20,
 ) -> DataFrame:
     """One row per sequence: a unique `sequence_id`, its `capacity`, `n_tokens`, `pieces` and unpadded `tokens`.
 
@@ -117,7 +118,8 @@ def pack_sequences(
     pieces = _pieces(with_lanes(docs, "key", crowd=16), vocabulary, max(costs), token_type).withColumns(
         {
             "length": (F.octet_length("tokens") / token_type.itemsize).cast("int"),
-            "pool": F.pmod(F.xxhash64("doc_id", "lane", "start"), F.lit(pools)),
+            "pool": F.pmod(F.xxhash64("doc_id", "lane", "start"), F.lit(pools)).cast("int"),
         }
     )
-    return pieces.groupBy("pool").applyInArrow(pack, _SEQUENCES)
+    dealt = pieces.repartitionById(min(pools, shuffle_width(docs.sparkSession)), "pool")
+    return dealt.groupBy("pool").applyInArrow(pack, _SEQUENCES)

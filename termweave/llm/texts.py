@@ -52,9 +52,9 @@ def attach(
 
 
 def bound_batches(spark: SparkSession) -> None:
-    """Keep the batches that Spark hands to Python at 8 MB, unless the session's owner has chosen a size."""
+    """Keep the batches that Spark hands to Python at 2 MB, unless the session's owner has chosen a size."""
     if spark.conf.get(_BATCH_BYTES, None) is None:
-        spark.conf.set(_BATCH_BYTES, "8m")
+        spark.conf.set(_BATCH_BYTES, "2m")
 
 
 def map_texts(spark: SparkSession, function: Callable[..., pa.Array], result_type: str, *further: Column) -> Column:
