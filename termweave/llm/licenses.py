@@ -17,8 +17,12 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from termweave.llm import arrays
 from termweave.llm.texts import attach, bound_batches, boxed, map_texts, text_or_empty, unboxed
+from termweave.operators.combining import listing_join
 from termweave.runtime.scratch import discard, materialize, materialize_measured
 
+# Some millions of template words. Beyond that, every k-gram of the corpus has to be shuffled.
+_LARGEST_BROADCAST_INDEX_BYTES = 32 << 20
+
 _ALPHABET = arrays.byte_alphabet(rb"[\x00-\x2F\x3A-\x60\x7B-\x7F]")
 _SPAN = pa.struct(
     {
@@ -82,7 +86,7 @@ def _regions(docs: DataFrame, templates: DataFrame, widths: list[int]) -> DataFr
     index = index.where("width = k AND position + k <= size(words)").selectExpr(
         "gram", "key AS template", "position AS offset", "budget", "size(words) - k + 1 - k * budget AS needed"
     )
-    hits = attach(_grams(docs, widths), materialize(index), "gram")
+    hits = listing_join(_grams(docs, widths), materialize(index), "gram", most_bytes=_LARGEST_BROADCAST_INDEX_BYTES)
     hits = hits.selectExpr("key", "template", "budget", "needed", "position - offset AS diagonal", "offset")
     # Copies of a text share its key and vote once.
     votes = hits.distinct().groupBy("key", "template", "budget", "needed", "diagonal").agg(F.count("*").alias("votes"))
