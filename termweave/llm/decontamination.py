@@ -3,7 +3,8 @@
 Benchmark items are cut into overlapping passages. By the q-gram lemma, a passage of m characters that occurs with
 at most e edits shares at least m - q + 1 - qe of its q-grams with the text, on e + 1 adjacent diagonals. Shared
 q-grams are counted in overlapping bands of diagonals, and only bands that reach the bound are aligned. The
-filter loses nothing. The corpus is searched where it is read, for one block of passages at a time.
+filter loses nothing. The corpus is searched where it is read, for one block of passages at a time. If one block
+holds the whole benchmark, each text is judged on the spot, and nothing of the corpus is shuffled or written.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ _LONGEST_Q = 10
 _HASH_FACTOR = np.uint32(0x9E3779B1)
 _HITS_AT_ONCE = 1 << 19
 _BANDS_AT_ONCE = 1 << 14
-_MATCH_FIELDS = ["passage", "start", "end", "edits"]
+_LEAK_FIELDS = ["item_id", "start", "end", "passages", "edits"]
 
 
 class Leak(NamedTuple):
@@ -52,10 +53,11 @@ def _q_grams(symbols: np.ndarray, q: int) -> np.ndarray:
 
 
 class _PassageIndex:
-    """The q-grams of a block of passages, and the search for those passages in texts."""
+    """The q-grams of a block of passages, which come in order of item, and the search for them in texts."""
 
-    def __init__(self, numbers: np.ndarray, passages: list[str], leak: Leak):
-        self.numbers = numbers
+    def __init__(self, item_ids: pa.Array, passages: list[str], leak: Leak):
+        items = item_ids.dictionary_encode(null_encoding="encode")
+        self.item_ids, self.items = items.dictionary, items.indices.to_numpy()
         self.symbols = np.array(passages, f"U{leak.length}").view(np.uint32).reshape(-1, leak.length)
         self.sizes = np.array([len(passage) for passage in passages], np.int64)
         self.budgets = (self.sizes * leak.edit_rate + 1e-9).astype(np.int64)
@@ -108,7 +110,7 @@ class _PassageIndex:
         return found[:, edits <= self.budgets[rows]]
 
     def search(self, texts: pa.Array) -> pa.Array:
-        """Per text, the passages in it, with where they start and end among its code points."""
+        """Per text, the items that have passages in it, as `find_leaks` describes them."""
         symbols, bounds = character_symbols(texts)
         kept = squeezed(symbols)
         # A stretch that matches nothing parts the texts, and no alignment can afford to cross it.
@@ -118,14 +120,25 @@ class _PassageIndex:
         text[(origins[1:] - gap - 1)] = 0
         found = [np.zeros((4, 0), np.int64), *(self._aligned(text, *bands) for bands in self._promising_bands(text))]
         found = np.concatenate(found, axis=1)
-        rows, starts, ends, edits = found[:, np.argsort(found[1] + found[2])]
-        owner = np.searchsorted(origins, (starts + ends) // 2, "right") - 1
+        found = np.vstack([np.searchsorted(origins, (found[1] + found[2]) // 2, "right") - 1, found])
+        owner, rows, starts, ends, edits = found[:, np.lexsort([found[1], found[0]])]
 
         def original(places: np.ndarray) -> np.ndarray:
             return kept[(places - gap * (owner + 1)).clip(limits[owner], limits[owner + 1] - 2)] - bounds[owner]
 
-        matches = [self.numbers[rows], original(starts), original(ends - 1) + 1, edits]
-        return as_lists(pa.StructArray.from_arrays(matches, _MATCH_FIELDS), np.searchsorted(owner, range(len(bounds))))
+        def changes(values: np.ndarray) -> np.ndarray:
+            return np.diff(owner * len(self.sizes) + values, prepend=-1) != 0
+
+        firsts = np.flatnonzero(changes(self.items[rows]))
+        leaks = [
+            self.item_ids.take(self.items[rows[firsts]]),
+            np.minimum.reduceat(original(starts), firsts),
+            np.maximum.reduceat(original(ends - 1) + 1, firsts),
+            np.add.reduceat(changes(rows), firsts),
+            np.minimum.reduceat(edits, firsts),
+        ]
+        per_text = np.searchsorted(owner[firsts], range(len(bounds)))
+        return as_lists(pa.StructArray.from_arrays(leaks, _LEAK_FIELDS), per_text)
 
 
 def _passages(benchmark: DataFrame, leak: Leak) -> DataFrame:
@@ -146,50 +159,69 @@ def _passages(benchmark: DataFrame, leak: Leak) -> DataFrame:
     return passages.withColumn("passage", F.monotonically_increasing_id())
 
 
-def _leaks_per_text(docs: DataFrame, benchmark: DataFrame, leak: Leak, block_passages: int) -> DataFrame:
-    """The `leaks` of each text that has any, by its `fingerprint`."""
-    if not (4 <= leak.shortest <= leak.length <= 10_000 and 0 <= leak.edit_rate <= 0.25):
-        raise ValueError("Passages need between 4 and 10,000 characters, and an edit rate between 0 and 0.25")
-    match_type = f"array<struct<{', '.join(f'{name}: long' for name in _MATCH_FIELDS)}>>"
-    passages, count = materialize_counted(_passages(benchmark, leak))
-    passes, searched = [], -1
-    for _ in range(0, max(count, 1), block_passages):
-        block = passages.where(F.col("passage") > searched).orderBy("passage").limit(block_passages).toArrow()
-        index = _PassageIndex(block["passage"].to_numpy(), block["wording"].to_pylist(), leak)
-        searched = int(index.numbers.max(initial=searched))
-        matches = map_texts(docs.sparkSession, index.search, match_type)
-        scanned = docs.select(fingerprint(text_or_empty()).alias("fingerprint"), matches.alias("matches"))
+def _searches(passages: DataFrame, blocks: int, block_passages: int, leak: Leak) -> Iterator[Column]:
+    """For one block of `passages` after another, a column with each text's leaks from that block."""
+    types = [passages.schema["item_id"].dataType.simpleString(), "long", "long", "long", "long"]
+    leaks_type = f"array<struct<{', '.join(f'{name}: {kind}' for name, kind in zip(_LEAK_FIELDS, types))}>>"
+    searched = -1
+    for _ in range(blocks):
+        block = passages.where(F.col("passage") > searched).orderBy("passage").limit(block_passages)
+        block = block.orderBy("item_id").toArrow()
+        searched = int(block["passage"].to_numpy().max(initial=searched))
+        index = _PassageIndex(block["item_id"].combine_chunks(), block["wording"].to_pylist(), leak)
+        yield map_texts(passages.sparkSession, index.search, leaks_type)
+
+
+def _leaks_per_text(docs: DataFrame, searches: Iterator[Column]) -> DataFrame:
+    """The `leaks` that all searches together find in a text, by its `fingerprint`. Each search takes one scan."""
+    passes = []
+    for search in searches:
+        scanned = docs.select(fingerprint(text_or_empty()).alias("fingerprint"), search.alias("leaks"))
         # A plain `inline` would add a filter for empty lists, and with it a second search of every text.
-        passes.append(materialize(scanned.select("fingerprint", F.inline_outer("matches")).dropna()))
-    per_item = attach(scan_together(passes), passages.drop("wording"), "passage").groupBy("fingerprint", "item_id")
+        passes.append(materialize(scanned.select("fingerprint", F.inline_outer("leaks")).where("end > 0").distinct()))
+    per_item = scan_together(passes).groupBy("fingerprint", "item_id")
     per_item = per_item.agg(
         F.min("start").alias("start"),
         F.max("end").alias("end"),
-        F.count_distinct("passage").alias("passages"),
+        F.sum("passages").alias("passages"),
         F.min("edits").alias("edits"),
     )
-    leaks = F.sort_array(F.collect_list(F.struct("item_id", "start", "end", "passages", "edits")))
+    leaks = F.sort_array(F.collect_list(F.struct(*_LEAK_FIELDS)))
     per_text = materialize(per_item.groupBy("fingerprint").agg(leaks.alias("leaks")))
-    discard(passages, *passes)
+    discard(*passes)
     return per_text
 
 
+def _judged(docs: DataFrame, benchmark: DataFrame, leak: Leak, block_passages: int) -> DataFrame:
+    """Each `row` beside the `leaks` of its text."""
+    if not (4 <= leak.shortest <= leak.length <= 10_000 and 0 <= leak.edit_rate <= 0.25):
+        raise ValueError("Passages need between 4 and 10,000 characters, and an edit rate between 0 and 0.25")
+    passages, count = materialize_counted(_passages(benchmark, leak))
+    blocks = max(-(-count // block_passages), 1)
+    searches = _searches(passages, blocks, block_passages, leak)
+    if blocks == 1:
+        judged = boxed(docs, leaks=next(searches))
+    else:
+        keyed = boxed(docs, fingerprint=fingerprint(text_or_empty()))
+        judged = attach(keyed, _leaks_per_text(docs, searches), "fingerprint", "left")
+    discard(passages)
+    return judged.withColumn("leaks", F.coalesce("leaks", F.array()))
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, leak: Leak = Leak(), block_passages: int = 100_000) -> DataFrame:
     """Add each whole text's `leaks` from `benchmark`, which has an `item_id` and a `text`, in order of item.
 
     An entry holds the `item_id`, the code points from `start` to before `end` that span its leaked passages, the
     number of those `passages`, and the fewest `edits` of any. At most `block_passages` passages are collected
-    and sent to the executors at a time, and each further block takes one more scan of the corpus.
+    and sent to the executors at a time. A benchmark within that bound costs one scan of the corpus and no shuffle.
+    A longer one costs a scan per block, and a join that brings the findings back to the rows.
 
     Every row is returned, repeats too. Null and empty texts have no leaks, null and empty items match nothing,
     and items that share an id, or have none, are reported as one.
     """
-    leaks = _leaks_per_text(docs, benchmark, leak, block_passages)
-    judged = attach(boxed(docs, fingerprint=fingerprint(text_or_empty())), leaks, "fingerprint", "left")
-    return unboxed(judged, leaks=F.coalesce("leaks", F.array()))
+    return unboxed(_judged(docs, benchmark, leak, block_passages), leaks=F.col("leaks"))
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, leak: Leak = Leak(), block_passages: int = 100_000) -> DataFrame:
     """The rows, unchanged, in which `find_leaks` finds nothing."""
-    leaks = _leaks_per_text(docs, benchmark, leak, block_passages)
-    return unboxed(attach(boxed(docs, fingerprint=fingerprint(text_or_empty())), leaks, "fingerprint", "anti"))
+    return unboxed(_judged(docs, benchmark, leak, block_passages).where(F.size("leaks") == 0))

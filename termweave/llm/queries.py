@@ -115,9 +115,9 @@ FROM parts LEFT JOIN winners USING (host, path)
 """
 
 
-def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+def benchmark_leaks(spark: SparkSession, folder: str, block_passages: int = 100_000) -> DataFrame:
     """Whether each document is `contaminated` by the benchmark, and its `leaks`: which items, and where."""
-    found = find_leaks(_texts(spark, folder), read_table(spark, folder, "benchmark"))
+    found = find_leaks(_texts(spark, folder), read_table(spark, folder, "benchmark"), block_passages=block_passages)
     return found.select("doc_id", (F.size("leaks") > 0).alias("contaminated"), "leaks")
 
 

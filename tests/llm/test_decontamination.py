@@ -14,6 +14,7 @@ from tests.llm.support import (
     with_clashing_columns,
 )
 from tests.support.comparing import bag
+from tests.support.session import final_plan
 
 
 def benchmark(spark, rows):
@@ -77,6 +78,25 @@ def test_nulls_repeats_and_clashing_columns(spark):
     assert bag(kept.select("doc_id", "text", "leaks")) == bag([(*row, "leaks") for row in rows if row[1] != item])
 
 
+def test_one_block_and_many_give_the_same_leaks_for_items_with_names(spark):
+    generator = random.Random(8)
+    items = {name: prose(generator, 25) for name in ("quiz/2", None, "exam/1")}
+    texts = [" ".join(generator.sample([*items.values(), prose(generator, 30)], 2)) for _ in range(12)]
+    docs, named = documents(spark, texts * 2), table(spark, list(items.items()), "item_id string, text string")
+    at_once = sorted(find_leaks(docs, named).collect())
+    assert [[leak.item_id for leak in row.leaks] for row in at_once] == [
+        [name for name in (None, "exam/1", "quiz/2") if items[name] in text] for text in texts * 2
+    ]
+    assert sorted(find_leaks(docs, named, block_passages=8).collect()) == at_once
+
+
+@pytest.mark.parametrize("operator", [find_leaks, drop_leaks])
+def test_one_block_is_searched_once_where_the_texts_are_read(spark, operator):
+    item = prose(random.Random(9), 20)
+    plan = final_plan(operator(documents(spark, [item, "other"]), benchmark(spark, [(1, item)])))
+    assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan and "Join" not in plan
+
+
 def test_no_documents_or_no_benchmark(spark):
     assert find_leaks(documents(spark, []), benchmark(spark, [(1, "word " * 20)])).count() == 0
     assert drop_leaks(documents(spark, ["word " * 20]), benchmark(spark, [])).count() == 1

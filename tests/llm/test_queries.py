@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import zlib
 from collections import Counter
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -58,7 +59,14 @@ def test_query_matches_its_sql(spark, corpora, name, data):
 
 
 @pytest.mark.parametrize(
-    "query", [queries.benchmark_leaks, queries.license_mentions, queries.deduplicated_lines, queries.url_verdicts]
+    "query",
+    [
+        queries.benchmark_leaks,
+        pytest.param(partial(queries.benchmark_leaks, block_passages=1_000), id="benchmark_leaks_in_blocks"),
+        queries.license_mentions,
+        queries.deduplicated_lines,
+        queries.url_verdicts,
+    ],
 )
 def test_findings_too_large_to_broadcast_give_the_same_result(spark, corpora, monkeypatch, query):
     expected = bag(query(spark, corpora["odd"]))
