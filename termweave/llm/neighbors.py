@@ -24,6 +24,10 @@ from termweave.runtime.scratch import discard, materialize, materialize_counted,
 CODE_BITS = 64
 
 _ROTATION_STEPS = 30
+# By default a shard and a block each hold this many components, 16 MB as doubles, and at most this many rows.
+_CELL_COMPONENTS, _CELL_ROWS = 1 << 21, 1 << 15
+# Idle cores are not worth shards of fewer vectors.
+_SMALL_SHARD_ROWS = 4_000
 _MATCHES = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64(), "distance": pa.int32()})
 
 
@@ -107,19 +111,28 @@ def _usable(rows: DataFrame) -> tuple[DataFrame, dict]:
     return materialize_measured(rows, count=F.count("*"), width=F.max(F.size("embedding")), longest=F.max(length))
 
 
+def grid_shape(vectors: int, queries: int, shard_rows: int, block_rows: int, cores: int) -> tuple[int, int]:
+    """The numbers of shards and of blocks for so many vectors and queries.
+
+    Every block costs a copy of all vectors, so there are as few as fit. Cores that would be idle get further
+    shards, which cost only a copy of the queries.
+    """
+    blocks = queries // block_rows + 1
+    return max(vectors // shard_rows + 1, min(cores // blocks, vectors // _SMALL_SHARD_ROWS)), blocks
+
+
 def _search(
     vectors: DataFrame, shards: int, queries: DataFrame, blocks: int, width: int, k: int, radius: int
 ) -> DataFrame:
     """Each query's `k` best among the vectors whose codes lie within `radius` of its own."""
 
     def search_shard(shard: pa.Table, block: pa.Table) -> pa.Table:
-        found = [_MATCHES.empty_table()]
         if not shard.num_rows or not block.num_rows:
-            return found[0]
+            return _MATCHES.empty_table()
         shard = shard.sort_by("vec_id")
         ids, codes = shard["vec_id"].to_numpy(), shard["code"].to_numpy().view(np.uint64)
         matrix, wanted = (_matrix(side["embedding"].combine_chunks(), width) for side in (shard, block))
-        index = MultiIndex(codes, radius)
+        index, found = MultiIndex(codes, radius), []
         for query_id, code, query in zip(block["vec_id"].to_numpy(), block["code"].to_numpy().view(np.uint64), wanted):
             near = index.within(int(code))
             near = near[ids[near] != query_id]
@@ -128,8 +141,8 @@ def _search(
             best = np.flatnonzero(scores >= np.partition(scores, -k)[-k]) if len(near) > k else np.arange(len(near))
             best = best[np.argsort(-scores[best], kind="stable")[:k]]
             distances = np.bitwise_count(codes[near[best]] ^ code)
-            found.append(pa.table([np.full(len(best), query_id), ids[near[best]], scores[best], distances], _MATCHES))
-        return pa.concat_tables(found).combine_chunks()
+            found.append((np.full(len(best), query_id), ids[near[best]], scores[best], distances))
+        return pa.table([np.concatenate(column) for column in zip(*found)], _MATCHES)
 
     def dealt(rows: DataFrame, own: str, count: int, other: str, copies: int) -> DataFrame:
         rows = rows.withColumn(own, F.pmod(F.hash("vec_id"), F.lit(count)))
@@ -151,8 +164,8 @@ def nearest_neighbors(
     radius: int | None = None,
     training_rows: int = 10_000,
     trial_queries: int = 100,
-    shard_rows: int = 16_000,
-    block_rows: int = 1_000,
+    shard_rows: int | None = None,
+    block_rows: int | None = None,
 ) -> DataFrame:
     """Each query's `k` nearest: `query_id`, `rank` from 1, `vec_id`, `score` and the codes' Hamming `distance`.
 
@@ -160,7 +173,8 @@ def nearest_neighbors(
     go to the smaller id, and a query never finds its own id. The rotation is learnt from at most `training_rows`
     vectors, and all are indexed. Unless a `radius` is given, `trial_queries` queries are compared with every
     vector, and the radius is the smallest that covers the share `recall` of their true neighbours. A query that
-    finds fewer than `k` is repeated with wider ones, until it has `k` or all there are.
+    finds fewer than `k` is repeated with wider ones, until it has `k` or all there are. A task holds about
+    `shard_rows` vectors and `block_rows` queries, by default up to 16 MB of each.
 
     Rows without an id take no part, nor do vectors that are null or zero or hold a null or non-finite value.
     Of several vectors with one id the greatest counts, and shorter vectors are continued with zeros.
@@ -176,7 +190,10 @@ def nearest_neighbors(
     discard(plain_vectors, plain_queries)
 
     def search(some: DataFrame, count: int, radius: int) -> DataFrame:
-        return _search(vectors, stored["count"] // shard_rows + 1, some, count // block_rows + 1, width, k, radius)
+        rows = min(_CELL_COMPONENTS // max(width, k) + 1, _CELL_ROWS)
+        cores = vectors.sparkSession.sparkContext.defaultParallelism
+        shards, blocks = grid_shape(stored["count"], count, shard_rows or rows, block_rows or rows, cores)
+        return _search(vectors, shards, some, blocks, width, k, radius)
 
     if radius is None:
         exact = search(queries.orderBy(F.xxhash64("vec_id")).limit(trial_queries), trial_queries, CODE_BITS)

@@ -5,7 +5,7 @@ import math
 import numpy as np
 import pytest
 
-from termweave.llm.neighbors import CODE_BITS, MultiIndex, nearest_neighbors
+from termweave.llm.neighbors import CODE_BITS, MultiIndex, grid_shape, nearest_neighbors
 from tests.llm.support import table, with_clashing_columns
 from tests.support.comparing import bag
 
@@ -45,6 +45,13 @@ def test_recall_against_brute_force_with_unequal_lengths_over_many_shards(spark,
     assert [row.score for row in found] == pytest.approx(exact, rel=1e-12)
 
 
+@pytest.mark.parametrize(
+    "count, cores, shape", [(0, 8, (1, 1)), (2_000, 4_000, (1, 1)), (50_000, 6, (6, 1)), (9_999_999, 8, (334, 17))]
+)
+def test_vectors_are_copied_only_for_queries_that_overflow_a_block(count, cores, shape):
+    assert grid_shape(count, count // 20, 30_000, 30_000, cores) == shape
+
+
 def test_a_radius_that_finds_too_few_is_widened_and_ties_go_to_the_smaller_id(spark):
     matrix = np.random.default_rng(0).normal(size=(200, 33))
     matrix[100:170] = matrix[0] * 3
