@@ -233,6 +233,10 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
     )
     copied = materialize(copied)
     discard(grouped)
-    firsts = attach(docs, copied, "fingerprint", "semi", F.expr("leads AND doc_id <=> first_id"))
+    is_first = F.expr("leads AND doc_id <=> first_id")
+    if docs.groupBy("doc_id").count().where("count > 1").isEmpty():
+        # With no ties to break, the texts pass through one join instead of two.
+        return unboxed(attach(docs, copied, "fingerprint", "anti", ~is_first))
+    firsts = attach(docs, copied, "fingerprint", "semi", is_first)
     firsts = firsts.groupBy("fingerprint").agg(F.min_by("row", F.xxhash64(F.col("row").cast("string"))).alias("row"))
     return unboxed(attach(docs, copied, "fingerprint", "anti").select("row").unionByName(firsts.select("row")))

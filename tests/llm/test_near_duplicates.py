@@ -12,6 +12,7 @@ from termweave.llm.arrays import bounds_of, scramble
 from termweave.llm.near_duplicates import Likeness, drop_near_duplicates, near_duplicate_groups
 from tests.llm.support import assert_clashing_columns_survive, documents, prose, with_clashing_columns, words
 from tests.support.comparing import bag
+from tests.support.session import configured, final_plan
 
 
 def sketches(*sets: range) -> np.ndarray:
@@ -123,5 +124,15 @@ def test_nulls_short_texts_repeated_rows_and_clashing_columns(spark):
     assert bag(kept.select("doc_id")) == bag([(n,) for n in (1, 2, 3, 4, 5, 7, 8, 9, 9, None)])
 
 
+def test_rows_with_unique_ids_are_dropped_in_one_join(spark, monkeypatch):
+    essay = prose(random.Random(6), 200)
+    rows = [(1, None), (2, ""), (3, ""), (6, essay), (4, f"{essay} x"), (5, f"{essay} x"), (None, essay), (7, "a")]
+    monkeypatch.setattr("termweave.llm.texts._LARGEST_BROADCAST_BYTES", 0)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        kept = drop_near_duplicates(documents(spark, rows))
+        assert bag(kept) == bag([row for row in rows if row[0] in (1, 2, 3, 4, 7)])
+        assert final_plan(kept).count("Join") == 1
+
+
 def test_empty_table(spark):
     assert near_duplicate_groups(documents(spark, [])).count() == 0
