@@ -34,13 +34,13 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     A document goes if this leaves it nothing but white space. Texts that were null or empty before stay.
     """
-    cleaned = drop_repeated_lines(boxed(docs, doc_id=F.col("doc_id"), text=F.col("text")))
-    row = F.col("row").withField("text", F.col("text"))
+    texts = boxed(docs, doc_id=F.col("doc_id"), text=F.col("text"))
+    cleaned = drop_repeated_lines(texts.withColumn("row", F.col("row").withField("text", F.lit(""))))
+    row, untouched = F.col("row").withField("text", F.col("text")), F.col("n_dropped") == 0
     if "n_chars" in docs.columns:
-        row = row.withField("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    untouched = F.col("n_dropped") == 0
-    cleaned = cleaned.where(untouched | F.col("text").rlike(r"\S"))
-    return unboxed(cleaned.withColumn("row", F.when(untouched, F.col("row")).otherwise(row)))
+        recounted = F.length("text").cast(docs.schema["n_chars"].dataType)
+        row = row.withField("n_chars", F.when(untouched, F.col("row.n_chars")).otherwise(recounted))
+    return unboxed(cleaned.where(untouched | F.col("text").rlike(r"\S")).withColumn("row", row))
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

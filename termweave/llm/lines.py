@@ -46,7 +46,9 @@ def drop_repeated_lines(
     """
     docs = boxed(docs, doc_id=F.col("doc_id"), text=text_or_empty(), version=F.xxhash64("doc_id", text_or_empty()))
     positions = _positions_to_drop(docs, least_documents, least_length, keep_first)
-    docs = attach(docs, positions, "version", "left", F.expr("doc_id <=> holder_id"))
+    # The join may shuffle the rows, so the text passes through it only inside its row.
+    docs = attach(docs.drop("text"), positions, "version", "left", F.expr("doc_id <=> holder_id"))
+    docs = docs.withColumn("text", F.coalesce("row.text", F.lit("")))
     kept = F.expr(f"zip_with(lines, {_DROP_MARKS}, (line, marked) -> IF(marked, NULL, line))")
     return unboxed(
         docs.withColumn("lines", F.split("text", "\n")),

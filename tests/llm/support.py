@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -38,6 +39,12 @@ def assert_clashing_columns_survive(rows: DataFrame) -> None:
     assert {tuple(row[name] for name in CLASHING) for row in rows.collect()} == {tuple(CLASHING)}
 
 
+def shuffled_texts(rows: DataFrame) -> int:
+    """How many columns that hold a text, by itself or within its row, enter the shuffles of a plan."""
+    plan = rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+    return len(re.findall(r"\b(?:row|text)#", " ".join(re.findall(r"\) Exchange\nInput (.*)", plan))))
+
+
 def words(generator: random.Random, count: int, letters: str = "abcdefghijklmnop") -> list[str]:
     """Random words of two to seven letters."""
     return ["".join(generator.choices(letters, k=generator.randint(2, 7))) for _ in range(count)]

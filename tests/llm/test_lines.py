@@ -7,9 +7,9 @@ from collections import defaultdict
 import pytest
 
 from termweave.llm.lines import drop_repeated_lines
-from tests.llm.support import assert_clashing_columns_survive, documents, with_clashing_columns
+from tests.llm.support import assert_clashing_columns_survive, documents, shuffled_texts, with_clashing_columns
 from tests.support.comparing import bag
-from tests.support.session import final_plan
+from tests.support.session import configured, final_plan
 
 
 @pytest.mark.parametrize("least_documents, keep_first", [(2, True), (12, False)])
@@ -65,3 +65,9 @@ def test_empty_table_clashing_columns_and_a_plan_without_python(spark):
     assert_clashing_columns_survive(result)
     assert bag(result.select("n_lines", "n_dropped")) == bag([(1, 0), (1, 1)])
     assert not re.search("Python|Arrow|Pandas|RDD", final_plan(result))
+
+
+def test_each_text_is_shuffled_once_if_the_findings_are_too_large_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr("termweave.llm.texts._LARGEST_BROADCAST_BYTES", 0)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert shuffled_texts(drop_repeated_lines(documents(spark, ["a repeated line"] * 2))) == 1

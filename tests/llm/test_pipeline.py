@@ -61,6 +61,11 @@ def test_line_stage_takes_a_text_of_very_many_lines(spark, folder):
     assert kept.where("doc_id = 1").first().text == "\n".join(lines[1::2])
 
 
+def test_line_stage_leaves_untouched_rows_as_they_were(spark, folder):
+    rows = [(1, None, None, None, None), (2, "", "xa", "web", 7), (3, " ", "xa", None, 0), (4, FOOTER, None, "", 1)]
+    assert sorted(corpus_pipeline.deduplicate_lines(spark, table(spark, rows, DOCUMENTS), folder).collect()) == rows
+
+
 def test_run_packs_the_documents_that_all_stages_keep(spark, folder):
     pieces = corpus_pipeline.run(spark, folder).selectExpr("inline(pieces)").where("start = 0").collect()
     assert sorted((piece.doc_id for piece in pieces), key=str) == sorted([5, 7, 10, None, *ORDINARY], key=str)
