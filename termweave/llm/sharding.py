@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from termweave.llm.crowds import with_lanes
-from termweave.llm.texts import attach, boxed, unboxed
+from termweave.llm.texts import boxed, unboxed
 from termweave.runtime.scratch import discard, materialize, materialize_measured, scan_together
 from termweave.runtime.session import shuffle_width
 
@@ -113,7 +113,8 @@ def assign_shards(
     # Maps can't be hashed, but their rendering can.
     content = F.col("row").cast("string") if "map<" in rows.schema.simpleString() else F.col("row")
     place = F.row_number().over(Window.partitionBy(*cell).orderBy("position", F.xxhash64(content)))
-    ranked = attach(located.withColumn("place", place), cells, cell).withColumn("rank", F.expr("earlier + place - 1"))
+    # No cell is crowded, and a plain join on the window's keys needs no further shuffle of the rows.
+    ranked = located.withColumn("place", place).join(cells, cell).withColumn("rank", F.expr("earlier + place - 1"))
     admitted = ranked.join(F.broadcast(_admissions(ledger)), "point").where("rank >= placed AND rank < placed + taken")
     return unboxed(admitted, shard=F.col("shard"), slot=F.expr("first_slot + rank - placed"))
 

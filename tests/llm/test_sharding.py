@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from termweave.llm.crowds import with_lanes
 from termweave.llm.sharding import assign_shards, ring_arcs, write_shards
-from tests.llm.support import assert_clashing_columns_survive, documents, with_clashing_columns
+from tests.llm.support import assert_clashing_columns_survive, documents, shuffled_texts, with_clashing_columns
 from tests.support.comparing import bag
-from tests.support.session import final_plan
+from tests.support.session import configured, final_plan
 
 
 def loads(assigned, shards: int) -> list[int]:
@@ -61,6 +61,12 @@ def test_hot_key_nulls_and_identical_rows_are_all_placed_evenly(spark):
     assert set(loads(assigned, 8)) == {129}
 
 
+def test_rows_are_shuffled_once_even_if_the_cells_are_too_many_to_broadcast(spark):
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assigned = assign_shards(documents(spark, [f"text {number}" for number in range(50)]), 3)
+        assert shuffled_texts(assigned) == 1
+
+
 def test_lanes_split_identical_rows(spark):
     rows = spark.range(3_000).selectExpr("IF(id < 1000, -1, id) AS key")
     sizes = with_lanes(rows, "key", crowd=100).groupBy("key", "lane").count()
