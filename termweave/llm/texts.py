@@ -75,11 +75,12 @@ def sample_texts(rows: DataFrame, size: int, stratum: Column) -> DataFrame:
     """At most `size` distinct pairs of `stratum` and `text`, with an equal allowance for each stratum.
 
     The choice goes by a hash of the text, the `draw`, so it depends neither on the order nor on the layout of `rows`.
+    Strata are counted without reading their texts, so null texts, like repeats, use up their share of an allowance.
     """
-    rows = rows.select(stratum.alias("stratum"), "text").dropna()
+    rows = rows.select(stratum.alias("stratum"), "text").dropna(subset="stratum")
     counts, strata = materialize_counted(rows.groupBy("stratum").count())
     allowance = size // max(strata, 1)
-    thinned = listing_join(rows.withColumn("draw", F.xxhash64("text")), counts, "stratum")
+    thinned = listing_join(rows.dropna().withColumn("draw", F.xxhash64("text")), counts, "stratum")
     thinned = materialize(thinned.where(F.pmod("draw", "count") < allowance).drop("count").distinct())
     cutoffs = thinned.groupBy("stratum").agg(F.get(F.sort_array(F.collect_list("draw")), allowance).alias("cutoff"))
     return listing_join(thinned, materialize(cutoffs), "stratum", "anti", F.expr("draw >= cutoff"))
