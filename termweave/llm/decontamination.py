@@ -1,10 +1,13 @@
 """Finds benchmark text in a corpus, even after small edits, by q-gram filtering (Rasmussen, Stoye and Myers, 2006).
 
-Benchmark items are cut into overlapping passages. By the q-gram lemma, a passage of m characters that occurs with
-at most e edits shares at least m - q + 1 - qe of its q-grams with the text, on e + 1 adjacent diagonals. Shared
-q-grams are counted in overlapping bands of diagonals, and only bands that reach the bound are aligned. The
-filter loses nothing. The corpus is searched where it is read, for one block of passages at a time. If one block
-holds the whole benchmark, each text is judged on the spot, and nothing of the corpus is shuffled or written.
+A passage starts at every character of a benchmark item. By the q-gram lemma, a passage of m characters that occurs
+with at most e edits shares at least m - q + 1 - qe of its q-grams with the text, on e + 1 adjacent diagonals.
+Neighbouring passages are indexed together, as the excerpt of the item that they span. Its shared q-grams are counted
+in overlapping bands of diagonals, and its passages are aligned only in bands that reach the bound. An excerpt has
+all q-grams of its passages, so the filter loses nothing.
+
+The corpus is searched where it is read, for one block of excerpts at a time. If one block holds the whole
+benchmark, each text is judged on the spot, and nothing of the corpus is shuffled or written.
 """
 
 from __future__ import annotations
@@ -14,10 +17,10 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termweave.llm.arrays import as_lists, character_symbols, ranges, squeezed
+from termweave.llm.arrays import as_lists, bounds_of, character_symbols, owners, ranges, squeezed
 from termweave.llm.texts import attach, boxed, fingerprint, map_texts, text_or_empty, unboxed
 from termweave.runtime.scratch import discard, materialize, materialize_counted, scan_together
 
@@ -32,7 +35,7 @@ class Leak(NamedTuple):
     """What counts as a leak.
 
     Texts are compared in lower case, with one space for each run of characters other than letters and digits. A
-    passage has `length` characters, or is a whole shorter item, and one starts every quarter of that length. It
+    passage has `length` characters, or is a whole shorter item, and one starts at every character of an item. It
     has leaked if it occurs with at most `edit_rate` edits per character. Items of fewer than `shortest`
     characters would be found by chance and are not looked for.
     """
@@ -52,22 +55,21 @@ def _q_grams(symbols: np.ndarray, q: int) -> np.ndarray:
     return grams
 
 
-class _PassageIndex:
-    """The q-grams of a block of passages, which come in order of item, and the search for them in texts."""
-
-    def __init__(self, item_ids: pa.Array, passages: list[str], leak: Leak):
-        items = item_ids.dictionary_encode(null_encoding="encode")
-        self.item_ids, self.items = items.dictionary, items.indices.to_numpy()
-        self.symbols = np.array(passages, f"U{leak.length}").view(np.uint32).reshape(-1, leak.length)
-        self.sizes = np.array([len(passage) for passage in passages], np.int64)
-        self.budgets = (self.sizes * leak.edit_rate + 1e-9).astype(np.int64)
+def _passages_per_excerpt(leak: Leak) -> int:
+    """How many neighbouring passages are indexed together. This decides the cost of a search, not its result."""
+    return leak.length // 4
+
+
+class _BandFilter:
+    """The q-grams of some excerpts, whose passages have the given `sizes` and `budgets` of edits."""
+
+    def __init__(self, symbols: np.ndarray, sizes: np.ndarray, budgets: np.ndarray, step: int):
+        self.step, self.reach = step, symbols.shape[1] + 2 * step
         # With this q every passage needs more than q hits, which chance rarely gives it.
-        self.q = int((self.sizes // (self.budgets + 2)).min(initial=_LONGEST_Q))
-        self.needed = self.sizes - self.q + 1 - self.q * self.budgets
-        # Bands start this far apart and are twice as wide, so one of them holds all diagonals of an alignment.
-        self.step = int(self.budgets.max(initial=1))
-        grams = _q_grams(self.symbols, self.q)
-        rows, offsets = np.nonzero(np.arange(grams.shape[1]) <= (self.sizes - self.q)[:, None])
+        self.q = int((sizes // (budgets + 2)).min(initial=_LONGEST_Q))
+        self.needed = sizes - self.q + 1 - self.q * budgets
+        grams = _q_grams(symbols, self.q)
+        rows, offsets = np.nonzero(symbols[:, self.q - 1 :])
         order = np.argsort(grams[rows, offsets])
         self.rows, self.offsets = rows[order].astype(np.int32), offsets[order].astype(np.int16)
         self.grams = grams[self.rows, self.offsets]
@@ -75,38 +77,67 @@ class _PassageIndex:
         self.occupied = np.zeros(1 << (32 - self.shift), bool)
         self.occupied[self.grams >> self.shift] = True
 
-    def _promising_bands(self, text: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The passages and first diagonals of the bands that hold enough shared q-grams, in bounded portions."""
+    def promising_bands(self, text: np.ndarray, at_once: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The excerpts and first diagonals of the bands that hold enough shared q-grams, in bounded portions."""
         grams = _q_grams(text, self.q)
         places = np.flatnonzero(self.occupied.take(grams >> self.shift))
         firsts = np.searchsorted(self.grams, grams[places])
         counts = np.searchsorted(self.grams, grams[places], "right") - firsts
         starts = np.flatnonzero(np.diff(np.cumsum(counts) // _HITS_AT_ONCE, prepend=-1))
         # A portion reads on until the bands that begin in it are complete.
-        ends = np.searchsorted(places, places[starts[1:]] + self.symbols.shape[1] + 2 * self.step)
+        ends = np.searchsorted(places, places[starts[1:]] + self.reach)
         for part in map(slice, starts, [*ends, len(places)]):
             entries = ranges(firsts[part], counts[part])
             diagonals = np.repeat(places[part], counts[part]) - self.offsets[entries]
-            keys = diagonals // self.step * len(self.sizes) + self.rows[entries]
-            keys, votes = np.unique(np.concatenate([keys, keys - len(self.sizes)]), return_counts=True)
-            keys = keys[votes >= self.needed[keys % len(self.sizes)]]
-            for first in range(0, len(keys), _BANDS_AT_ONCE):
-                bands, rows = np.divmod(keys[first : first + _BANDS_AT_ONCE], len(self.sizes))
+            keys = diagonals // self.step * len(self.needed) + self.rows[entries]
+            keys, votes = np.unique(np.concatenate([keys, keys - len(self.needed)]), return_counts=True)
+            keys = keys[votes >= self.needed[keys % len(self.needed)]]
+            for first in range(0, len(keys), at_once):
+                bands, rows = np.divmod(keys[first : first + at_once], len(self.needed))
                 yield rows, bands * self.step
 
+
+class _PassageIndex:
+    """The passages of a block of excerpts, which come in order of item, and the search for them in texts."""
+
+    def __init__(self, block: pa.Table, leak: Leak):
+        wordings, shifts = block["wording"].to_pylist(), block["shifts"].combine_chunks()
+        self.length, longest = leak.length, leak.length + _passages_per_excerpt(leak) - 1
+        self.symbols = np.array(wordings, f"U{longest}").view(np.uint32).reshape(-1, longest)
+        sizes = np.minimum(np.count_nonzero(self.symbols, axis=1), leak.length)
+        budgets = (sizes * leak.edit_rate + 1e-9).astype(np.int64)
+        # Bands start this far apart and are twice as wide, so one of them holds all diagonals of an alignment.
+        self.step = int(budgets.max(initial=1))
+        self.filter = _BandFilter(self.symbols, sizes, budgets, self.step)
+        self.counts, self.shifts = shifts.value_lengths().to_numpy(), shifts.flatten().to_numpy()
+        self.bounds, self.excerpts = bounds_of(self.counts), owners(self.counts).astype(np.int32)
+        self.sizes, self.budgets = sizes.astype(np.int16)[self.excerpts], budgets.astype(np.int16)[self.excerpts]
+        items = block["item_id"].combine_chunks().dictionary_encode(null_encoding="encode")
+        self.item_ids, self.items = items.dictionary, items.indices.to_numpy()[self.excerpts]
+
+    def _promising_bands(self, text: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Every passage of the excerpts that pass the filter, with the first diagonal of its band."""
+        at_once = _BANDS_AT_ONCE // self.counts.max(initial=1)
+        for excerpts, diagonals in self.filter.promising_bands(text, at_once):
+            rows = ranges(self.bounds[excerpts], self.counts[excerpts])
+            yield rows, np.repeat(diagonals, self.counts[excerpts]) + self.shifts[rows]
+
     def _aligned(self, text: np.ndarray, rows: np.ndarray, diagonals: np.ndarray) -> np.ndarray:
         """Align each passage within its band. Those within budget give a column of passage, start, end and edits."""
         width, sizes = 2 * self.step, self.sizes[rows]
         # A cell holds its edits times the width, plus the diagonal on which its alignment began.
-        slope = width * np.arange(width)
-        cells = np.tile(np.arange(width), (len(rows), 1))
-        region = text.take(diagonals[:, None] + np.arange(self.symbols.shape[1] + width), mode="clip")
-        for place, symbols in enumerate(self.symbols[rows].T):
-            below = cells + width * (region[:, place : place + width] != symbols[:, None])
-            below[:, :-1] = np.minimum(below[:, :-1], cells[:, 1:] + width)
-            np.copyto(cells, np.minimum.accumulate(below - slope, axis=1) + slope, where=(place < sizes)[:, None])
-        edits, began = np.divmod(cells.min(axis=1), width)
-        found = np.stack([rows, diagonals + began, diagonals + cells.argmin(axis=1) + sizes, edits])
+        cells = np.tile(np.arange(width, dtype=np.int32)[:, None], len(rows))
+        region = text.take(diagonals + np.arange(self.length + width)[:, None], mode="clip")
+        passages = self.symbols[self.excerpts[rows], self.shifts[rows] + np.arange(self.length)[:, None]]
+        for place, symbols in enumerate(passages):
+            below = cells + np.int32(width) * (region[place : place + width] != symbols)
+            np.minimum(below[:-1], cells[1:] + width, out=below[:-1])
+            # Any run of insertions is a sum of runs whose lengths are powers of two.
+            for run in (1 << power for power in range((width - 1).bit_length())):
+                np.minimum(below[run:], below[:-run] + run * width, out=below[run:])
+            np.copyto(cells, below, where=place < sizes)
+        edits, began = np.divmod(cells.min(axis=0), width)
+        found = np.stack([rows, diagonals + began, diagonals + cells.argmin(axis=0) + sizes, edits])
         return found[:, edits <= self.budgets[rows]]
 
     def search(self, texts: pa.Array) -> pa.Array:
@@ -141,35 +172,41 @@ class _PassageIndex:
         return as_lists(pa.StructArray.from_arrays(leaks, _LEAK_FIELDS), per_text)
 
 
-def _passages(benchmark: DataFrame, leak: Leak) -> DataFrame:
-    """The distinct pairs of `item_id` and normalised passage, the `wording`, each with a `passage` number."""
+def _excerpts(benchmark: DataFrame, leak: Leak) -> DataFrame:
+    """Numbered excerpts: an `item_id`, a normalised `wording`, and the `shifts` at which passages start in it.
+
+    Each distinct passage of an id is listed exactly once.
+    """
+    together = _passages_per_excerpt(leak)
 
     def cut(items: pa.Array) -> pa.Array:
         symbols, bounds = character_symbols(items)
-        passages = []
+        excerpts = []
         for item in np.split(np.maximum(symbols, ord(" ")), bounds[1:-1]):
             item = " ".join(item.tobytes().decode("utf-32-le").split())
-            last = max(len(item) - leak.length, 0)
-            starts = [*range(0, last, leak.length // 4), last] if len(item) >= leak.shortest else []
-            passages.append([item[start : start + leak.length] for start in starts])
-        return pa.array(passages, pa.list_(pa.string()))
+            starts = range(0, max(len(item) - leak.length, 0) + 1, together) if len(item) >= leak.shortest else []
+            excerpts.append([item[start : start + leak.length + together - 1] for start in starts])
+        return pa.array(excerpts, pa.list_(pa.string()))
 
     wording = F.explode(map_texts(benchmark.sparkSession, cut, "array<string>"))
-    passages = benchmark.select("item_id", wording.alias("wording")).distinct()
-    return passages.withColumn("passage", F.monotonically_increasing_id())
+    shift = F.explode(F.sequence(F.lit(0), F.greatest(F.length("wording") - leak.length, F.lit(0))))
+    passages = benchmark.select("item_id", wording.alias("wording")).withColumn("shift", shift)
+    passages = passages.groupBy("item_id", F.substring("wording", F.col("shift") + 1, leak.length))
+    passages = passages.agg(F.min(F.struct("wording", "shift")).alias("first")).select("item_id", "first.*")
+    excerpts = passages.groupBy("item_id", "wording").agg(F.collect_list("shift").alias("shifts"))
+    return excerpts.withColumn("excerpt", F.monotonically_increasing_id())
 
 
-def _searches(passages: DataFrame, blocks: int, block_passages: int, leak: Leak) -> Iterator[Column]:
-    """For one block of `passages` after another, a column with each text's leaks from that block."""
-    types = [passages.schema["item_id"].dataType.simpleString(), "long", "long", "long", "long"]
+def _searches(excerpts: DataFrame, blocks: int, block_passages: int, leak: Leak) -> Iterator[Column]:
+    """For one block of `excerpts` after another, a column with each text's leaks from that block."""
+    types = [excerpts.schema["item_id"].dataType.simpleString(), "long", "long", "long", "long"]
     leaks_type = f"array<struct<{', '.join(f'{name}: {kind}' for name, kind in zip(_LEAK_FIELDS, types))}>>"
     searched = -1
     for _ in range(blocks):
-        block = passages.where(F.col("passage") > searched).orderBy("passage").limit(block_passages)
+        block = excerpts.where(F.col("excerpt") > searched).orderBy("excerpt").limit(block_passages)
         block = block.orderBy("item_id").toArrow()
-        searched = int(block["passage"].to_numpy().max(initial=searched))
-        index = _PassageIndex(block["item_id"].combine_chunks(), block["wording"].to_pylist(), leak)
-        yield map_texts(passages.sparkSession, index.search, leaks_type)
+        searched = int(block["excerpt"].to_numpy().max(initial=searched))
+        yield map_texts(excerpts.sparkSession, _PassageIndex(block, leak).search, leaks_type)
 
 
 def _leaks_per_text(docs: DataFrame, searches: Iterator[Column]) -> DataFrame:
@@ -196,15 +233,15 @@ def _judged(docs: DataFrame, benchmark: DataFrame, leak: Leak, block_passages: i
     """Each `row` beside the `leaks` of its text."""
     if not (4 <= leak.shortest <= leak.length <= 10_000 and 0 <= leak.edit_rate <= 0.25):
         raise ValueError("Passages need between 4 and 10,000 characters, and an edit rate between 0 and 0.25")
-    passages, count = materialize_counted(_passages(benchmark, leak))
+    excerpts, count = materialize_counted(_excerpts(benchmark, leak))
     blocks = max(-(-count // block_passages), 1)
-    searches = _searches(passages, blocks, block_passages, leak)
+    searches = _searches(excerpts, blocks, block_passages, leak)
     if blocks == 1:
         judged = boxed(docs, leaks=next(searches))
     else:
         keyed = boxed(docs, fingerprint=fingerprint(text_or_empty()))
         judged = attach(keyed, _leaks_per_text(docs, searches), "fingerprint", "left")
-    discard(passages)
+    discard(excerpts)
     return judged.withColumn("leaks", F.coalesce("leaks", F.array()))
 
 
@@ -212,9 +249,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, leak: Leak = Leak(), block
     """Add each whole text's `leaks` from `benchmark`, which has an `item_id` and a `text`, in order of item.
 
     An entry holds the `item_id`, the code points from `start` to before `end` that span its leaked passages, the
-    number of those `passages`, and the fewest `edits` of any. At most `block_passages` passages are collected
-    and sent to the executors at a time. A benchmark within that bound costs one scan of the corpus and no shuffle.
-    A longer one costs a scan per block, and a join that brings the findings back to the rows.
+    number of those `passages`, and the fewest `edits` of any. At most `block_passages` excerpts, each under
+    a quarter longer than a passage, are collected and sent to the executors at a time. A benchmark within that
+    bound costs one scan of the corpus and no shuffle of it. A longer one costs a scan per block, and a join that
+    brings the findings back to the rows.
 
     Every row is returned, repeats too. Null and empty texts have no leaks, null and empty items match nothing,
     and items that share an id, or have none, are reported as one.

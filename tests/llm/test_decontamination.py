@@ -40,7 +40,7 @@ def test_matches_aligning_every_passage_with_every_text(spark, leak, block_passa
     expected = []
     for item_id, item in enumerate(items):
         last = max(len(item) - leak.length, 0)
-        passages = {item[at : at + leak.length] for at in [*range(0, last, leak.length // 4), last]}
+        passages = {item[at : at + leak.length] for at in range(last + 1)}
         for doc_id, text in enumerate(texts):
             distances = [(fewest_edits(passage, text), len(passage)) for passage in passages]
             close = [edits for edits, size in distances if edits <= size * leak.edit_rate and size >= leak.shortest]
@@ -50,6 +50,18 @@ def test_matches_aligning_every_passage_with_every_text(spark, leak, block_passa
     assert bag(found.selectExpr("doc_id", "inline(leaks)").drop("start", "end")) == bag(expected)
 
 
+@pytest.mark.parametrize("edits", [0, 4, 5])
+def test_quote_is_judged_alike_wherever_it_starts_in_the_item(spark, edits):
+    item = "".join(random.Random(11).choices("abcdefghijklmnop", k=200))
+    quotes = [list(item[at : at + 60]) for at in range(141)]
+    # Made-up quotes, deliberately corrupted at places that spoil as many q-grams as possible.
+    for quote in quotes:
+        quote[9 : 10 * edits : 10] = "x" * edits
+    docs = documents(spark, [f"zzzzzzzz{''.join(quote)}zzzzzzzz" for quote in quotes])
+    found = find_leaks(docs, benchmark(spark, [(1, item)])).selectExpr("doc_id", "inline(leaks)")
+    assert bag(found.select("doc_id", "edits")) == bag([(at, edits) for at in range(141) if edits <= 4])
+
+
 def test_span_is_found_at_the_end_of_a_long_text_despite_case_and_punctuation(spark):
     generator = random.Random(6)
     item, before = prose(generator, 40, "abcdéñ"), "😀 İ ... " + prose(generator, 400_000) + " -- "
