@@ -13,6 +13,7 @@ benchmark, each text is judged on the spot, and nothing of the corpus is shuffle
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -35,9 +36,10 @@ class Leak(NamedTuple):
     """What counts as a leak.
 
     Texts are compared in lower case, with one space for each run of characters other than letters and digits. A
-    passage has `length` characters, or is a whole shorter item, and one starts at every character of an item. It
-    has leaked if it occurs with at most `edit_rate` edits per character. Items of fewer than `shortest`
-    characters would be found by chance and are not looked for.
+    passage has `length` characters, or is a whole shorter item, and one starts at every character of an item. A
+    shorter line of an item is a passage too, since it may be all that removing repeated lines leaves of a quote.
+    A passage has leaked if it occurs with at most `edit_rate` edits per character. Items and lines of fewer than
+    `shortest` characters would be found by chance and are not looked for on their own.
     """
 
     length: int = 60
@@ -108,7 +110,12 @@ class _PassageIndex:
         budgets = (sizes * leak.edit_rate + 1e-9).astype(np.int64)
         # Bands start this far apart and are twice as wide, so one of them holds all diagonals of an alignment.
         self.step = int(budgets.max(initial=1))
-        self.filter = _BandFilter(self.symbols, sizes, budgets, self.step)
+        # Short passages need a small q, which would give all the others many hits by chance.
+        self.filters = [
+            (group, _BandFilter(self.symbols[group], sizes[group], budgets[group], self.step))
+            for group in map(np.flatnonzero, [sizes < leak.length, sizes == leak.length])
+            if len(group)
+        ]
         self.counts, self.shifts = shifts.value_lengths().to_numpy(), shifts.flatten().to_numpy()
         self.bounds, self.excerpts = bounds_of(self.counts), owners(self.counts).astype(np.int32)
         self.sizes, self.budgets = sizes.astype(np.int16)[self.excerpts], budgets.astype(np.int16)[self.excerpts]
@@ -118,9 +125,11 @@ class _PassageIndex:
     def _promising_bands(self, text: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Every passage of the excerpts that pass the filter, with the first diagonal of its band."""
         at_once = _BANDS_AT_ONCE // self.counts.max(initial=1)
-        for excerpts, diagonals in self.filter.promising_bands(text, at_once):
-            rows = ranges(self.bounds[excerpts], self.counts[excerpts])
-            yield rows, np.repeat(diagonals, self.counts[excerpts]) + self.shifts[rows]
+        for group, band_filter in self.filters:
+            for members, diagonals in band_filter.promising_bands(text, at_once):
+                excerpts = group[members]
+                rows = ranges(self.bounds[excerpts], self.counts[excerpts])
+                yield rows, np.repeat(diagonals, self.counts[excerpts]) + self.shifts[rows]
 
     def _aligned(self, text: np.ndarray, rows: np.ndarray, diagonals: np.ndarray) -> np.ndarray:
         """Align each passage within its band. Those within budget give a column of passage, start, end and edits."""
@@ -182,10 +191,14 @@ def _excerpts(benchmark: DataFrame, leak: Leak) -> DataFrame:
     def cut(items: pa.Array) -> pa.Array:
         symbols, bounds = character_symbols(items)
         excerpts = []
-        for item in np.split(np.maximum(symbols, ord(" ")), bounds[1:-1]):
-            item = " ".join(item.tobytes().decode("utf-32-le").split())
+        spaced = np.maximum(symbols, ord(" ")).tobytes().decode("utf-32-le")
+        for text, origin in zip(items.to_pylist(), bounds):
+            breaks = origin + bounds_of([len(line) for line in text.splitlines(keepends=True)])
+            lines = [" ".join(spaced[start:end].split()) for start, end in pairwise(breaks)]
+            item = " ".join(filter(None, lines))
             starts = range(0, max(len(item) - leak.length, 0) + 1, together) if len(item) >= leak.shortest else []
-            excerpts.append([item[start : start + leak.length + together - 1] for start in starts])
+            short_lines = [line for line in lines if leak.shortest <= len(line) < leak.length]
+            excerpts.append([item[start : start + leak.length + together - 1] for start in starts] + short_lines)
         return pa.array(excerpts, pa.list_(pa.string()))
 
     wording = F.explode(map_texts(benchmark.sparkSession, cut, "array<string>"))

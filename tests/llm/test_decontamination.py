@@ -62,6 +62,19 @@ def test_quote_is_judged_alike_wherever_it_starts_in_the_item(spark, edits):
     assert bag(found.select("doc_id", "edits")) == bag([(at, edits) for at in range(141) if edits <= 4])
 
 
+@pytest.mark.parametrize("line_break", ["\n", "!\r\n\r\n"])
+def test_short_line_of_a_long_item_is_a_passage_of_its_own(spark, line_break):
+    generator = random.Random(12)
+    lines = ["".join(generator.choices("abcdéñ", k=size)) for size in (29, 30, 45, 59, 60)]
+    # Made-up quotes of a line, deliberately corrupted up to its budget of edits and beyond.
+    quotes = [*lines, *(lines[2][:20] + "x" * edits + lines[2][20:] for edits in (3, 4))]
+    docs = documents(spark, [f"zzz {quote} zzz" for quote in quotes])
+    found = find_leaks(docs, benchmark(spark, [(0, "😀 İ\n"), (1, line_break.join(lines))]))
+    assert bag(found.selectExpr("doc_id", "inline(leaks)").select("doc_id", "item_id", "edits")) == bag(
+        [(1, 1, 0), (2, 1, 0), (3, 1, 0), (4, 1, 0), (5, 1, 3)]
+    )
+
+
 def test_span_is_found_at_the_end_of_a_long_text_despite_case_and_punctuation(spark):
     generator = random.Random(6)
     item, before = prose(generator, 40, "abcdéñ"), "😀 İ ... " + prose(generator, 400_000) + " -- "
