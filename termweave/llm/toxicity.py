@@ -7,6 +7,7 @@ it. That difference can't be negative. Where the estimate is, the model is overf
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -14,11 +15,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termweave.llm.arrays import as_lists, character_symbols, distinct_per_run, owners, split_words
-from termweave.llm.texts import map_texts, sample_texts
+from termweave.llm.arrays import as_lists, character_symbols, distinct_per_run, owners, slices, split_words
+from termweave.llm.texts import bound_batches, map_texts, sample_texts
 from termweave.operators.combining import union_all
 from termweave.runtime.parallel import for_each
-from termweave.runtime.scratch import short_lived_tables
+from termweave.runtime.scratch import materialize, short_lived_tables
 
 _STEM_LENGTH = 5
 _LEAST_EVIDENCE = 10.0
@@ -59,20 +60,38 @@ def _sigmoid(margins: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * margins)
 
 
-def _telling_terms(sample: DataFrame, most_terms: int) -> np.ndarray:
-    """The terms that are most surely commoner in toxic than in unlabelled texts, by a likelihood-ratio test."""
-    share = sample.agg(F.avg(F.col("stratum").cast("double"))).first()[0] or 0.0
-    terms = map_texts(sample.sparkSession, lambda texts: as_lists(*_terms(texts)), "array<long>")
-    counts = sample.select("stratum", F.explode_outer(terms).alias("term")).dropna().groupBy("term")
-    counts = counts.agg(F.count_if("stratum").alias("toxic"), F.count("*").alias("total"))
+def _term_counts(rows: DataFrame) -> DataFrame:
+    """For each batch of rows, the number of `texts` that hold each `term`. A null term counts all its texts."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for texts in (batch["text"] for batch in batches if len(batch)):
+            found = np.concatenate([_terms(texts[part])[0] for part in slices(texts)])
+            terms, counts = np.unique(found, return_counts=True)
+            terms = pa.concat_arrays([pa.array(terms), pa.nulls(1, pa.int64())])
+            yield pa.record_batch({"term": terms, "texts": np.append(counts, len(texts))})
+
+    bound_batches(rows.sparkSession)
+    texts = rows.select("text").dropna().select(F.make_valid_utf8("text").alias("text"))
+    return texts.mapInArrow(count, "term long, texts long")
+
+
+def _telling_terms(confirmed: DataFrame, unlabelled: DataFrame) -> np.ndarray:
+    """All terms that are surely commoner in toxic than in unlabelled texts, by a likelihood-ratio test."""
+    sides = [
+        _term_counts(confirmed).withColumn("toxic", F.col("texts")),
+        _term_counts(unlabelled).withColumn("toxic", F.lit(0)),
+    ]
+    counts = union_all(sides).groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("texts").alias("total"))
+    counts = materialize(counts.where("toxic > 0"))
     toxic, total = F.col("toxic"), F.col("total")
+    share = counts.where("term IS NULL").agg(F.max(toxic / total)).first()[0] or 0.0
 
     def surprise(observed: Column, expected: Column) -> Column:
         return F.coalesce(2 * observed * F.log(F.try_divide(observed, expected)), F.lit(0.0))
 
     evidence = surprise(toxic, total * share) + surprise(total - toxic, total * (1 - share))
-    best = counts.where((toxic > total * share) & (evidence >= _LEAST_EVIDENCE)).orderBy(evidence.desc(), "term")
-    return np.sort(np.array([row.term for row in best.take(most_terms)], np.int64))
+    telling = counts.dropna().where((toxic > total * share) & (evidence >= _LEAST_EVIDENCE))
+    return np.sort(telling.select("term").toArrow()["term"].to_numpy())
 
 
 def risk_slopes(margins: np.ndarray, toxic: np.ndarray, prior: float) -> np.ndarray:
@@ -113,13 +132,13 @@ def fit_toxicity(
     prior: float,
     most_toxic: int = 5_000,
     most_unlabelled: int = 20_000,
-    most_terms: int = 1_000,
 ) -> ToxicityModel:
     """Learn from the `text` of confirmed `toxic` rows and of `unlabelled` ones, of which the share `prior` is toxic.
 
-    The fit uses samples of at most `most_toxic` and `most_unlabelled` distinct texts. Spark picks the
-    `most_terms` most telling terms, and only their occurrences in the samples are collected. If either sample is
-    empty, or the prior is 0 or 1, the model gives every text the prior.
+    Spark counts the terms of every row that has a text, repeats too, and every telling term is kept. Their weights
+    are fitted on samples of at most `most_toxic` and `most_unlabelled` distinct texts, and only their occurrences
+    in the samples are collected. If either sample is empty, or the prior is 0 or 1, the model gives every text the
+    prior.
     """
     if not 0 <= prior <= 1:
         raise ValueError(f"The prior must be between 0 and 1, not {prior}")
@@ -127,7 +146,7 @@ def fit_toxicity(
     inputs = {"toxic": (toxic, most_toxic, F.lit(True)), "unlabelled": (unlabelled, most_unlabelled, F.lit(False))}
     with short_lived_tables():
         sample = union_all(for_each(spark, inputs, lambda name: sample_texts(*inputs[name])).values())
-        terms = _telling_terms(sample, most_terms)
+        terms = _telling_terms(toxic, unlabelled)
         places = map_texts(spark, lambda texts: as_lists(*_known_terms(texts, terms)), "array<int>")
         table = sample.select("stratum", "draw", places.alias("places")).toArrow()
     table = table.sort_by([("stratum", "ascending"), ("draw", "ascending")])

@@ -64,6 +64,23 @@ def test_odd_rows_and_insults_at_the_end_of_a_long_text(spark, model):
     )
 
 
+def test_terms_are_chosen_from_all_texts_whatever_the_sample(spark):
+    confirmed = documents(spark, texts(200, True, 1))
+    unlabelled = documents(spark, texts(300, True, 2) + texts(700, False, 3))
+    whole, sampled = (fit_toxicity(confirmed, unlabelled, 0.3, most_unlabelled=size) for size in (1_000, 10))
+    assert len(whole.terms) >= len(INSULTS) and sampled.terms.tolist() == whole.terms.tolist()
+
+
+def test_every_word_of_a_large_lexicon_raises_the_score(spark):
+    # Made-up insults, each of which is its own stem.
+    lexicon = [f"z{number:04}" for number in range(1_200)]
+    toxic = [f"{insult} {word}" for insult in lexicon for word in HARMLESS[:4]]
+    clean = [f"{number} {word}" for number in range(4_500) for word in HARMLESS[:4]]
+    model = fit_toxicity(documents(spark, toxic), documents(spark, clean), prior=0.1)
+    lowest, *scores = (row.score for row in sorted(score_toxicity(documents(spark, ["", *lexicon]), model).collect()))
+    assert len(model.terms) == len(lexicon) and min(scores) > lowest
+
+
 @pytest.mark.parametrize("toxic, unlabelled, prior", [([], [], 0.0), ([], ["a"], 0.2), (["a"], ["b"], 1.0)])
 def test_without_evidence_every_text_gets_the_prior(spark, toxic, unlabelled, prior):
     model = fit_toxicity(documents(spark, toxic), documents(spark, unlabelled), prior)
