@@ -9,27 +9,54 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termweave.model import Source
-from termweave.operators.combining import between_concepts, skew_join, union_all
-from termweave.operators.grouping import with_group_totals
+from termweave.operators.combining import spread, union_all
+from termweave.operators.ends import edges_between
 from termweave.operators.links import both_ways, listed_parents, undirected, valid_links
-from termweave.runtime.scratch import materialize, scan_together
+from termweave.runtime.scratch import materialize, materialize_counted
 
+# A concept with more arcs than this is a hub. The bar rises in a graph that could have too many hubs to broadcast.
+# Neither number affects the vectors.
+_HUB_DEGREE = 500
+_MOST_HUBS = 50_000
 
-def _arcs(source: Source) -> DataFrame:
-    """Valid links and listed parents in both directions, and each concept with itself.
 
-    An arc's `pull` is the weaker the more arcs its `dst` has, so that hubs don't make all vectors alike.
+def _unit_vector(rows: DataFrame, coordinates: list[str], name: str, *kept: str) -> DataFrame:
+    """The `kept` columns, and the array of `coordinates` scaled to length 1."""
+    axes = [f"x{axis}" for axis in range(len(coordinates))]
+    rows = rows.selectExpr(*kept, *(f"{value} AS {axis}" for value, axis in zip(coordinates, axes)))
+    norm = f"sqrt({' + '.join(f'{axis} * {axis}' for axis in axes)})"
+    scaled = rows.selectExpr("*", f"coalesce(try_divide(1D, {norm}), 0D) AS scale")
+    return scaled.selectExpr(*kept, f"array({', '.join(f'float({axis} * scale)' for axis in axes)}) AS {name}")
+
+
+def _hop(arcs: DataFrame, states: DataFrame, hub_degree: int, coordinates: list[str]) -> DataFrame:
+    """Each concept's next `state` beside its `previous` one. `coordinates` read a vector out of a state.
+
+    A state pulls the less the higher its concept's `degree`, so that hubs don't make all vectors alike. A hub's
+    state is broadcast, and only a hub's sum is begun before the shuffle. So a task never holds the sums of more
+    than the hubs or its own share of the concepts.
     """
-    pairs = union_all([valid_links(source.concept_relationship), listed_parents(source.concept_ancestor)])
-    selves = source.distinct_concepts.selectExpr("concept_id AS src", "concept_id AS dst")
-    arcs = both_ways(between_concepts(undirected(pairs), source.concept)).unionByName(selves)
-    return with_group_totals(arcs, ["dst"], pull=F.pow(F.count("src"), -0.5))
+    placed = spread(states.where("concept_id IS NOT NULL"), "concept_id")
+    hubs = states.where(F.col("degree") > hub_degree).toDF("dst", "hub_degree", "hub_state")
+    pull = F.pow("degree", -0.5)
 
+    def incoming(some: DataFrame) -> DataFrame:
+        ordinary = spread(some.where("hub_dst IS NULL").select("src", "dst"), "dst")
+        fetched = ordinary.join(placed.withColumnRenamed("concept_id", "dst").hint("merge"), "dst").drop("dst")
+        return union_all([fetched, some.where("hub_dst").select("src", "dst")])
 
-def _unit_length(vectors: DataFrame, axes: list[str]) -> DataFrame:
-    norm = f"sqrt({' + '.join(f'{axis} * {axis}' for axis in axes)})"
-    scaled = vectors.selectExpr("*", f"coalesce(try_divide(1D, {norm}), 0D) AS scale")
-    return scaled.selectExpr("concept_id", *(f"CAST({axis} * scale AS FLOAT) AS {axis}" for axis in axes))
+    def summed(heard: DataFrame, name: str) -> DataFrame:
+        heard = heard.join(F.broadcast(hubs), "dst", "left")
+        heard = heard.withColumns({column: F.coalesce(column, f"hub_{column}") for column in ("degree", "state")})
+        sums = F.array(*(F.expr(f"sum(pull * {value})") for value in coordinates)).alias(name)
+        return heard.withColumn("pull", pull).groupBy("src").agg(sums).withColumnRenamed("src", "concept_id")
+
+    at_others = summed(spread(incoming(arcs.where("hub_src IS NULL")), "src"), "sums")
+    at_hubs = summed(incoming(arcs.where("hub_src")), "hub_sums")
+    rows = placed.join(at_others.hint("merge"), "concept_id", "left").join(at_hubs.hint("merge"), "concept_id", "left")
+    rows = rows.withColumns({"sums": F.coalesce("sums", "hub_sums"), "pull": pull, "previous": F.col("state")})
+    totals = [f"coalesce(sums[{axis}], 0D) + pull * {value}" for axis, value in enumerate(coordinates)]
+    return _unit_vector(rows, totals, "state", "concept_id", "degree", "previous")
 
 
 def embed_concepts(source: Source, dimensions: int = 32, hops: int = 3, seed: int = 0) -> DataFrame:
@@ -37,24 +64,32 @@ def embed_concepts(source: Source, dimensions: int = 32, hops: int = 3, seed: in
 
     Every concept starts with a random vector of signs. In each hop it takes the sum of its neighbours' vectors
     and its own, in which hubs count for less. The embedding is the sum of the vectors after each hop.
+    Neighbours are joined by a valid link or as a listed parent and child.
     """
     if dimensions < 1 or hops < 1:
         raise ValueError("An embedding needs at least one dimension and one hop")
-    axes = [f"x{axis}" for axis in range(dimensions)]
-    # With a concept's arcs side by side, its sum is mostly complete before it is shuffled.
-    arcs = materialize(_arcs(source).repartitionByRange("src", "dst"))
-    signs = [f"getbit(xxhash64({seed}, {i // 64}, dst), {i % 64}) * 2 - 1 AS {axis}" for i, axis in enumerate(axes)]
-    sums = [F.expr(f"sum(pull * {axis}) AS {axis}") for axis in axes]
-    after_hops = []
-    for _ in range(hops):
-        if after_hops:
-            heard = skew_join(arcs, after_hops[-1], {"dst": "concept_id"}, "left")
-        else:
-            heard = arcs.selectExpr("*", *signs)
-        vectors = heard.groupBy(F.col("src").alias("concept_id")).agg(*sums)
-        after_hops.append(materialize(_unit_length(vectors, axes)))
-    totals = scan_together(after_hops).groupBy("concept_id").agg(*(F.expr(f"sum({axis}) AS {axis}") for axis in axes))
-    return _unit_length(totals, axes).selectExpr("concept_id", f"array({', '.join(axes)}) AS embedding")
+    pairs = union_all([valid_links(source.concept_relationship), listed_parents(source.concept_ancestor)])
+    pairs, pair_count = materialize_counted(undirected(edges_between(pairs, source.concept)))
+    arcs, hub_degree = both_ways(pairs), max(_HUB_DEGREE, 2 * pair_count // _MOST_HUBS)
+    ends = union_all([arcs.selectExpr("src AS concept_id"), source.distinct_concepts.select("concept_id")])
+    degrees = materialize(ends.groupBy("concept_id").agg(F.count("*").alias("degree")))
+    hubs = degrees.where(F.col("degree") > hub_degree)
+    for end in ("src", "dst"):
+        arcs = arcs.join(F.broadcast(hubs.selectExpr(f"concept_id AS {end}", f"true AS hub_{end}")), end, "left")
+
+    # Until the first hop, a concept's id stands in for the signs that are drawn from it.
+    signs = [f"(getbit(xxhash64({seed}, {axis // 64}, state), {axis % 64}) * 2 - 1)" for axis in range(dimensions)]
+    latest, earlier = _hop(arcs, degrees.withColumn("state", F.col("concept_id")), hub_degree, signs), []
+    for _ in range(hops - 1):
+        earlier.append(materialize(latest.drop("previous")))
+        latest = _hop(arcs, earlier[-1], hub_degree, [f"state[{axis}]" for axis in range(dimensions)])
+    vectors = ["state", "previous"][:hops]
+    for hop, states in enumerate(earlier[:-1]):
+        vectors.append(f"state_{hop}")
+        latest = latest.join(states.selectExpr("concept_id", f"state AS state_{hop}").hint("merge"), "concept_id")
+    totals = [" + ".join(f"double({vector}[{axis}])" for vector in vectors) for axis in range(dimensions)]
+    # A filter on a lazy result would be pushed through both scalings, and grow with the dimensions' fourth power.
+    return materialize(_unit_vector(latest, totals, "embedding", "concept_id"))
 
 
 def most_similar(embeddings: DataFrame, concept_id: int, k: int = 10) -> DataFrame:

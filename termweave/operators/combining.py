@@ -19,6 +19,9 @@ from termweave.runtime.session import shuffle_width
 
 JoinKeys = str | Sequence[str] | Mapping[str, str]
 
+# A stored table of bare keys is broadcast up to this size, which is about three million ids.
+LARGEST_KEY_TABLE_BYTES = 16 << 20
+
 _LARGEST_LISTING_BYTES = 1 << 20
 _MOST_LISTED_KEYS = 200
 _FILTERING = ("semi", "anti")
@@ -33,6 +36,11 @@ def _will_be_broadcast(rows: DataFrame) -> bool:
     return _estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether Spark will broadcast `rows`, with room to spare for an estimate that is far too low."""
+    return _estimated_bytes(rows) <= _LARGEST_LISTING_BYTES and _will_be_broadcast(rows)
+
+
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of all tables, matched by column name. Columns that a table lacks are null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
@@ -112,8 +120,8 @@ def listing_join(
     The listing is broadcast if its stored size is known to be at most `most_bytes`, and is shuffled otherwise.
     """
     listing = _needed_columns(listing, on, how, where)
-    is_small = _estimated_bytes(listing) <= most_bytes
-    return _equi_join(rows, F.broadcast(listing) if is_small else listing, on, how, where, is_small)
+    fits = _estimated_bytes(listing) <= most_bytes
+    return _equi_join(rows, F.broadcast(listing) if fits else listing, on, how, where, fits)
 
 
 def between_concepts(rows: DataFrame, concepts: DataFrame, ends: Sequence[str] = ("src", "dst")) -> DataFrame:
@@ -162,5 +170,5 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str, tile_rows: int = 1_0
 
 def many_to_many_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """`tiled_join`, unless both sides are small enough to broadcast, which spares them the count of their keys."""
-    is_small = _will_be_broadcast(left) and _will_be_broadcast(right)
-    return skew_join(left, right, key) if is_small else tiled_join(left, right, key)
+    both_fit = _will_be_broadcast(left) and _will_be_broadcast(right)
+    return skew_join(left, right, key) if both_fit else tiled_join(left, right, key)
