@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from termweave.functions.naming import concept_labels, edge_type
 from termweave.functions.text import split_list
 from termweave.model import FROM_VOCABULARY, HAS_ANCESTOR, IN_DOMAIN, Graph, Source, Staging
-from termweave.operators.combining import between_concepts, listing_join, skew_join, union_all, union_named
+from termweave.operators.combining import listing_join, skew_join, union_all, union_named
+from termweave.operators.ends import edges_between
 from termweave.operators.staging import known_synonyms, with_synonyms
 
 _SAMPLED_LINKS = 10_000
@@ -132,8 +133,8 @@ def build_graph(staging: Staging, keys: DataFrame | None = None, rel_type: Colum
         vocabulary_nodes=lambda: vocabulary_nodes(staging.vocabulary),
         in_domain_edges=lambda: in_domain_edges(keys, staging.domain),
         from_vocabulary_edges=lambda: from_vocabulary_edges(keys, staging.domain, staging.vocabulary),
-        semantic_edges=lambda: between_concepts(semantic_candidates(staging.concept_relationship, rel_type), keys),
-        ancestor_edges=lambda: between_concepts(ancestor_candidates(staging.concept_ancestor), keys),
+        semantic_edges=lambda: edges_between(semantic_candidates(staging.concept_relationship, rel_type), keys),
+        ancestor_edges=lambda: edges_between(ancestor_candidates(staging.concept_ancestor), keys),
     )
 
 
@@ -152,7 +153,7 @@ def graph_view(source: Source, check_ends: bool = True, style: str = "bulk") ->
     """The graph that loading `source` would store, as a lazy view straight over the source tables.
 
     An operator that joins both ends of an edge to their nodes drops dangling edges by itself. For those,
-    `check_ends=False` saves two joins.
+    `check_ends=False` saves the check, which for a large source runs a job when an edge table is opened.
     """
     rel_type = edge_type("relationship_id", style)
     graph = build_graph(staging_view(source), source.concept, rel_type).replace(

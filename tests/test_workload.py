@@ -63,3 +63,13 @@ def test_embeddings_deal_out_the_arcs_of_hubs_and_equal_the_matrix_product(spark
         total += vectors
     assert np.allclose([found[n] for n in range(size)], total / np.linalg.norm(total, axis=1, keepdims=True), atol=1e-5)
     assert work.most_read < 0.75 * size
+
+
+def test_degrees_are_counted_without_shuffling_the_edges(checked_work):
+    assert checked_work("degree_distribution").shuffled_rows < LINKS
+
+
+@pytest.mark.parametrize("most_bytes", [0, 1 << 20])
+def test_ends_are_checked_alike_whether_or_not_the_unknown_ids_are_broadcast(spark, folders, monkeypatch, most_bytes):
+    monkeypatch.setattr("termweave.operators.ends.LARGEST_KEY_TABLE_BYTES", most_bytes)
+    assert_matches_sql(QUERIES["graph_edges"](spark, folders["odd"]), folders["odd"], STATEMENTS["graph_edges"])
