@@ -6,15 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termweave.model import GRAPH_TABLES, Graph, Source
-from termweave.operators.combining import between_concepts, skew_join, union_all, union_named
+from termweave.operators.combining import between_concepts, skew_join, spread, union_all, union_named
 from termweave.operators.links import is_valid_standard
 from termweave.operators.mappings import standard_mappings
 from termweave.schemas import RESOLVES_TO
 
 
 def _occurrences(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Each distinct row of two tables, with how often it occurs `before` and `after`."""
-    rows = union_named({"before": before, "after": after}, "state").groupBy(before.columns)
+    """Each distinct row of two tables, with how often it occurs `before` and `after`.
+
+    Nearly all rows of a table differ, so counting them ahead of the shuffle would only fill each task's memory.
+    """
+    rows = spread(union_named({"before": before, "after": after}, "state"), *before.columns).groupBy(before.columns)
     return rows.agg(F.expr("count_if(state = 'before') AS before"), F.expr("count_if(state = 'after') AS after"))
 
 

@@ -103,7 +103,10 @@ def graph_staleness(spark: SparkSession, folder: str) -> DataFrame:
     """Store the graph, and count the rows of each table that the newest release confirms, adds or outdates."""
     source, location = read_source(spark, folder), scratch_path(spark, "graph")
     load_source(source, location)
-    return reconcile_graph(revisions.newest_release(source), location)
+    newest = revisions.newest_release(source)
+    # The comparison reads the revised tables several times.
+    revised = {table: materialize(newest[table]) for table in ("concept", "concept_relationship")}
+    return reconcile_graph(newest.replace(**revised), location)
 
 
 _GRAPH_ROWS = f"""

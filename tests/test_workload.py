@@ -73,3 +73,8 @@ def test_degrees_are_counted_without_shuffling_the_edges(checked_work):
 def test_ends_are_checked_alike_whether_or_not_the_unknown_ids_are_broadcast(spark, folders, monkeypatch, most_bytes):
     monkeypatch.setattr("termweave.operators.ends.LARGEST_KEY_TABLE_BYTES", most_bytes)
     assert_matches_sql(QUERIES["graph_edges"](spark, folders["odd"]), folders["odd"], STATEMENTS["graph_edges"])
+
+
+def test_comparison_of_two_graphs_is_spread_over_tasks(checked_work):
+    work = checked_work("graph_staleness")
+    assert work.most_read < 1.2 * LINKS and work.shuffled_rows < 8 * LINKS
