@@ -172,3 +172,12 @@ def many_to_many_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """`tiled_join`, unless both sides are small enough to broadcast, which spares them the count of their keys."""
     both_fit = _will_be_broadcast(left) and _will_be_broadcast(right)
     return skew_join(left, right, key) if both_fit else tiled_join(left, right, key)
+
+
+def node_join(edges: DataFrame, nodes: DataFrame, key: str, tile_rows: int = 10_000) -> DataFrame:
+    """An inner join of a whole edge table to its nodes, in even tasks. Both should be cheap to scan twice.
+
+    Adaptive execution sizes tasks by compressed bytes, so it leaves millions of narrow rows in one task, a hub's
+    among them. Here a hub's edges are dealt out in tiles, over the full shuffle width.
+    """
+    return skew_join(edges, nodes, key) if _will_be_broadcast(nodes) else tiled_join(edges, nodes, key, tile_rows)

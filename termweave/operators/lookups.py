@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termweave.model import NODE_KINDS, Graph
-from termweave.operators.combining import listing_join, narrowed_to, skew_join, union_all
+from termweave.operators.combining import listing_join, narrowed_to, node_join, skew_join, union_all
 
 
 def requested(lookups: DataFrame, *columns: str) -> DataFrame:
@@ -64,6 +64,8 @@ def _at_seeds(graph: Graph, edges: DataFrame, end: str, concepts: int | DataFram
 
 def _with_far_ends(edges: DataFrame, nodes: DataFrame, key: str, concepts: int | DataFrame | None) -> DataFrame:
     """Join edges to the nodes at their far end. For a single id, only its neighbours' nodes are read."""
+    if concepts is None:
+        return node_join(edges.select("src", "dst", "rel_type"), nodes, key)
     return skew_join(edges, narrowed_to(nodes, key, edges) if isinstance(concepts, int) else nodes, key)
 
 

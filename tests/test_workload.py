@@ -78,3 +78,9 @@ def test_ends_are_checked_alike_whether_or_not_the_unknown_ids_are_broadcast(spa
 def test_comparison_of_two_graphs_is_spread_over_tasks(checked_work):
     work = checked_work("graph_staleness")
     assert work.most_read < 1.2 * LINKS and work.shuffled_rows < 8 * LINKS
+
+
+def test_neighbours_are_named_without_gathering_a_hub(spark, checked_work):
+    # The few hundred kilobytes that follow the join would otherwise be merged into one task, whatever their keys.
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert checked_work("relationships_summary").most_read < LINKS
