@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termweave.model import Source
-from termweave.operators.combining import between_concepts, listing_join, skew_join, tiled_join, union_all
+from termweave.operators.combining import listing_join, skew_join, tiled_join, union_all
+from termweave.operators.ends import edges_between
 from termweave.operators.grouping import top_per_group
-from termweave.operators.links import listed_parents, valid_links
+from termweave.operators.links import both_ways, listed_parents, valid_links
 from termweave.runtime.scratch import materialize
 from termweave.schemas import LINK_KEY
 
@@ -32,46 +33,77 @@ def _single_steps(steps: DataFrame) -> DataFrame:
     return union_all([reverses, steps.where(F.col("step") == LISTED_PARENT).withColumnRenamed("step", "pattern")])
 
 
-def _path_counts(steps: DataFrame) -> DataFrame:
+def _linked_pairs(steps: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each linked pair once, with the smaller id as `src` and the number of its `kind`; and the kinds.
+
+    A kind lists the steps that lead `there` and `back`, and has the `count` of its pairs. Seen from its other
+    end, a pair has the kind `~kind`.
+    """
+    pairs = steps.groupBy(F.least("src", "dst").alias("low"), F.greatest("src", "dst").alias("high")).agg(
+        F.expr("sort_array(collect_list(IF(src < dst, step, NULL))) AS there"),
+        F.expr("sort_array(collect_list(IF(src > dst, step, NULL))) AS back"),
+    )
+    pairs = materialize(pairs.selectExpr("low AS src", "high AS dst", "there", "back"))
+    kinds = materialize(pairs.groupBy("there", "back").count().withColumn("kind", F.monotonically_increasing_id()))
+    numbered = materialize(listing_join(pairs, kinds, ["there", "back"]).select("src", "dst", "kind"))
+    mirrored = "stack(2, kind, there, back, ~kind, back, there) AS (kind, there, back)"
+    return numbered, kinds.selectExpr(mirrored, "count")
+
+
+def _path_counts(steps: DataFrame, kinds: DataFrame) -> DataFrame:
     """Summands of each two-step `pattern`'s `count` of paths between different concepts. No path is listed."""
     ways_in = steps.groupBy(F.col("dst").alias("middle"), F.col("step").alias("first")).agg(F.expr("count(*) AS ins"))
     ways_on = steps.groupBy(F.col("src").alias("middle"), F.col("step").alias("second")).agg(F.expr("count(*) AS outs"))
-    returns = steps.selectExpr("dst AS src", "src AS dst", "step AS second")
-    round_trips = steps.withColumnRenamed("step", "first").join(returns, ["src", "dst"])
+    round_trips = kinds.withColumn("first", F.explode("there")).withColumn("second", F.explode("back"))
     paths = ways_in.join(ways_on, "middle").selectExpr(_PATH, "double(ins) * outs AS count")
-    return union_all([paths, round_trips.selectExpr(_PATH, "-1L AS count")])
+    return union_all([paths, round_trips.selectExpr(_PATH, "-count AS count")])
 
 
-def _confirmed_paths(steps: DataFrame) -> DataFrame:
-    """The `pattern` of each two-step path and the `relationship_id` of each link that joins its ends.
+def _triangles(pairs: DataFrame) -> DataFrame:
+    """The `count` of triangles by the kinds of their sides `ab`, `bc` and `ac`.
 
-    They are found from the links. The middle is sought among the neighbours of the end that has fewer, so the
-    links of a hub never look through the hub's neighbours.
+    Each is found once, from the corner `a` with the fewest neighbours, so a hub's neighbours are never paired up.
     """
-    pairs = materialize(steps.groupBy("src", "dst").agg(F.collect_list("step").alias("steps")))
-    links = pairs.withColumnRenamed("steps", "types")
+    degrees, rated = materialize(both_ways(pairs).groupBy("src").count()), pairs
     for end in ("src", "dst"):
-        links = skew_join(links, pairs.groupBy(end).agg(F.count("*").alias(f"{end}_degree")), end)
-    firsts = pairs.selectExpr("src", "dst AS middle", "steps AS firsts")
-    seconds = pairs.selectExpr("src AS middle", "dst", "steps AS seconds")
-    forwards = skew_join(skew_join(links.where("src_degree <= dst_degree"), firsts, "src"), seconds, ["middle", "dst"])
-    backwards = skew_join(skew_join(links.where("src_degree > dst_degree"), seconds, "dst"), firsts, ["src", "middle"])
-    triangles = union_all([forwards, backwards])
-    for name, values in {"first": "firsts", "second": "seconds", "relationship_id": "types"}.items():
-        triangles = triangles.withColumn(name, F.explode(values))
-    return triangles.selectExpr(_PATH, "first", "second", "relationship_id")
+        rated = skew_join(rated, degrees.toDF(end, f"{end}_degree"), end)
+    upwards = rated.withColumn("rises", F.expr("src_degree <= dst_degree")).selectExpr(
+        "IF(rises, src, dst) AS a", "IF(rises, dst, src) AS b", "IF(rises, kind, ~kind) AS ab"
+    )
+    upwards = materialize(upwards)
+    corners = skew_join(upwards, upwards.toDF("a", "c", "ac"), "a").where("b < c")
+    return skew_join(corners, pairs.toDF("b", "c", "bc"), ["b", "c"]).groupBy("ab", "bc", "ac").count()
+
+
+def _confirmed_paths(pairs: DataFrame, kinds: DataFrame) -> DataFrame:
+    """Summands of the `count` of two-step paths by their `pattern` and each `relationship_id` that joins their ends."""
+    # A triangle holds six paths: through each corner, in either direction.
+    paths = materialize(_triangles(pairs)).selectExpr(
+        """stack(6, ab, bc, ac, ~bc, ~ab, ~ac,
+                    ac, ~bc, ab, bc, ~ac, ~ab,
+                    ~ab, ac, bc, ~ac, ab, ~bc) AS (first_kind, second_kind, link_kind)""",
+        "count",
+    )
+    for side, name in {"first_kind": "first", "second_kind": "second", "link_kind": "relationship_id"}.items():
+        paths = listing_join(paths, kinds.select("kind", F.explode("there").alias(name)), {side: "kind"})
+    return paths.selectExpr(_PATH, "first", "second", "relationship_id", "count")
 
 
 def mine_rules(steps: DataFrame) -> DataFrame:
-    """The `confidence` with which each `pattern` implies each `relationship_id`, from distinct `steps`.
+    """The `confidence` with which each `pattern` implies each `relationship_id`.
 
-    A pattern of two steps also has their names as `first` and `second`.
+    `steps` are distinct and join different concepts. A pattern of two steps also has their names as `first` and
+    `second`.
     """
-    singles = _single_steps(steps)
-    confirmed_singles = singles.join(steps.withColumnRenamed("step", "relationship_id"), ["src", "dst"])
-    confirmed = union_all([_confirmed_paths(steps), confirmed_singles]).where(F.col("relationship_id") != LISTED_PARENT)
-    support = confirmed.groupBy("pattern", "first", "second", "relationship_id").agg(F.count("*").alias("support"))
-    counts = union_all([_path_counts(steps), singles.selectExpr("pattern", "1L AS count")]).groupBy("pattern")
+    pairs, kinds = _linked_pairs(steps)
+    reverses = "transform(back, step -> concat('reverse of ', step))"
+    parents = f"filter(there, step -> step = '{LISTED_PARENT}')"
+    singles = kinds.selectExpr(f"explode(concat({reverses}, {parents})) AS pattern", "there", "count")
+    confirmed_singles = singles.selectExpr("pattern", "explode(there) AS relationship_id", "count")
+    confirmed = union_all([_confirmed_paths(pairs, kinds), confirmed_singles])
+    confirmed = confirmed.where(F.col("relationship_id") != LISTED_PARENT)
+    support = confirmed.groupBy("pattern", "first", "second", "relationship_id").agg(F.sum("count").alias("support"))
+    counts = union_all([_path_counts(steps, kinds), singles.select("pattern", "count")]).groupBy("pattern")
     rules = support.join(counts.agg(F.sum("count").alias("count")), "pattern")
     return rules.withColumn("confidence", F.expr(f"support / (count + {_DOUBT})")).drop("support", "count")
 
@@ -79,11 +111,15 @@ def mine_rules(steps: DataFrame) -> DataFrame:
 def _paths(steps: DataFrame, rules: DataFrame) -> DataFrame:
     """The `src` and `dst` of every path of the rules' two-step patterns. Each has support / confidence of them."""
     patterns = rules.select("first", "second").dropna().distinct()
-    heads = listing_join(steps.selectExpr("src", "dst AS middle", "step AS first"), patterns, "first")
-    heads = heads.selectExpr("src", _PATH, "concat_ws(' ', middle, second) AS joint")
-    tails = listing_join(steps, patterns, {"step": "second"}, "semi")
-    paths = tiled_join(heads, tails.selectExpr("dst", "concat_ws(' ', src, step) AS joint"), "joint")
-    return paths.where("src <> dst").drop("joint")
+    tails = listing_join(steps.selectExpr("src AS middle", "dst", "step AS second"), patterns, "second", "semi")
+    heads = listing_join(steps.selectExpr("src", "dst AS middle", "step AS first"), patterns, "first", "semi")
+    # A first step is copied only for those of its patterns that do go on from its end.
+    heads = skew_join(heads, tails.groupBy("middle").agg(F.collect_set("second").alias("onward")), "middle")
+    heads = listing_join(heads, patterns, "first", where=F.expr("array_contains(onward, second)"))
+    joint = "struct(middle, second) AS joint"
+    heads = materialize(heads.selectExpr("src", "first", joint))
+    paths = tiled_join(heads, tails.selectExpr("dst", joint), "joint").withColumn("second", F.col("joint.second"))
+    return paths.where("src <> dst").selectExpr("src", "dst", _PATH)
 
 
 def propose_links(source: Source, k: int = 10, min_confidence: float = 0.3) -> DataFrame:
@@ -93,7 +129,7 @@ def propose_links(source: Source, k: int = 10, min_confidence: float = 0.3) -> D
     """
     facts = union_all([valid_links(source.concept_relationship), listed_parents(source.concept_ancestor)])
     steps = facts.where("src <> dst").selectExpr("src", "dst", f"coalesce(relationship_id, '{LISTED_PARENT}') AS step")
-    steps = materialize(between_concepts(steps, source.concept).distinct())
+    steps = materialize(edges_between(steps, source.concept).distinct())
     rules = materialize(mine_rules(steps).where(F.col("confidence") >= min_confidence))
     occurrences = union_all([_single_steps(steps), _paths(steps, rules)])
     implied = listing_join(occurrences, rules.select("pattern", "relationship_id", "confidence"), "pattern")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from itertools import product
 
 import numpy as np
 import pytest
@@ -84,3 +85,15 @@ def test_neighbours_are_named_without_gathering_a_hub(spark, checked_work):
     # The few hundred kilobytes that follow the join would otherwise be merged into one task, whatever their keys.
     with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         assert checked_work("relationships_summary").most_read < LINKS
+
+
+def test_rule_mining_lists_each_triangle_once(spark, tmp_path_factory):
+    size, found = 80, []
+    links = [link(a, b, "Akin to") for a, b in product(range(size), repeat=2) if a != b]
+    # Many paths that no link confirms keep the pattern from becoming a rule, whose paths would be listed.
+    links += [link(*ends, "Akin to") for n in range(size, 1_500) for ends in ((n, 0), (0, n))][1:]
+    folder = write_source(tmp_path_factory.mktemp("in"), concept=map(concept, range(1_500)), concept_relationship=links)
+    propose = QUERIES["predict_missing_links"]
+    work = work_of(spark, tmp_path_factory.mktemp("log"), lambda: found.extend(propose(spark, folder).collect()))
+    assert found == [(size, 1, 0, "Akin to", (len(links) - 1) / (len(links) + 5), "reverse of Akin to")]
+    assert work.shuffled_rows < size**3 / 3
