@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from termweave.functions.naming import concept_labels, edge_type
 from termweave.functions.text import split_list
 from termweave.model import FROM_VOCABULARY, HAS_ANCESTOR, IN_DOMAIN, Graph, Source, Staging
-from termweave.operators.combining import listing_join, skew_join, union_all, union_named
-from termweave.operators.ends import edges_between
+from termweave.operators.combining import listing_join, union_all, union_named
+from termweave.operators.ends import edges_between, with_known_ends
 from termweave.operators.staging import known_synonyms, with_synonyms
 
 _SAMPLED_LINKS = 10_000
@@ -181,10 +181,8 @@ def view_around(source: Source, concepts: DataFrame) -> Graph:
 
 def with_missing_end(edges: DataFrame, concepts: DataFrame) -> DataFrame:
     """Add the `reason` why an edge between concepts cannot be stored, or null if it can."""
-    ids, flagged = concepts.select("concept_id").distinct(), edges
-    for end in ("src", "dst"):
-        flagged = skew_join(flagged, ids.withColumn(f"has_{end}", F.lit(True)), {end: "concept_id"}, "left")
-    no_src, no_dst = F.isnull("has_src"), F.isnull("has_dst")
+    flagged = with_known_ends(edges, concepts)
+    no_src, no_dst = ~F.col("has_src"), ~F.col("has_dst")
     reason = F.when(no_src & no_dst, "missing_both").when(no_src, "missing_src").when(no_dst, "missing_dst")
     return flagged.select(*edges.columns, reason.alias("reason"))
 

@@ -32,7 +32,8 @@ def load_edges(
     families = {"semantic_edges": semantic_candidates(relationships), "ancestor_edges": ancestor_candidates(ancestors)}
 
     def changes_for(batch: DataFrame) -> Changes:
-        judged = materialize(with_missing_end(batch, concepts), store.spark)
+        # The check reads the batch twice, and a stored batch has its edge types derived only once.
+        judged = materialize(with_missing_end(materialize(batch, store.spark), concepts))
         kept = {
             table: judged.where(f"reason IS NULL AND graph_table = '{table}'").select(edges.columns)
             for table, edges in families.items()

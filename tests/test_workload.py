@@ -97,3 +97,7 @@ def test_rule_mining_lists_each_triangle_once(spark, tmp_path_factory):
     work = work_of(spark, tmp_path_factory.mktemp("log"), lambda: found.extend(propose(spark, folder).collect()))
     assert found == [(size, 1, 0, "Akin to", (len(links) - 1) / (len(links) + 5), "reverse of Akin to")]
     assert work.shuffled_rows < size**3 / 3
+
+
+def test_streamed_edges_are_stored_without_being_shuffled(checked_work):
+    assert checked_work("stream_edge_load").shuffled_rows < LINKS
