@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from termweave.functions.naming import label_combination, node_label
 from termweave.model import Graph
-from termweave.operators.combining import skew_join, union_all, union_named
+from termweave.operators.combining import node_join, union_all, union_named
 from termweave.operators.grouping import top_per_group
+from termweave.runtime.scratch import materialize
 
 _FAMILIES = ("semantic", "ancestor")
 _DIRECTIONS = ("in", "out")
@@ -39,10 +40,10 @@ def edge_counts_by_type(graph: Graph) -> DataFrame:
 
 def schema_summary(graph: Graph) -> DataFrame:
     """Which domain labels the semantic edges join, with the numbers of edges and of distinct ends."""
-    edges = graph.semantic_edges
-    for end in ("src", "dst"):
-        labels = graph.concept_nodes.select("concept_id", node_label("domain_id").alias(f"{end}_label"))
-        edges = skew_join(edges, labels, {end: "concept_id"})
+    labels = materialize(graph.concept_nodes.select("concept_id", node_label("domain_id").alias("label")))
+    edges = graph.semantic_edges.select("src", "dst", "rel_type")
+    edges = materialize(node_join(edges, labels.toDF("src", "src_label"), "src"))
+    edges = node_join(edges, labels.toDF("dst", "dst_label"), "dst")
     return edges.groupBy("src_label", "rel_type", "dst_label").agg(
         F.count("*").alias("edge_count"),
         F.count_distinct("src").alias("source_count"),

@@ -101,3 +101,7 @@ def test_rule_mining_lists_each_triangle_once(spark, tmp_path_factory):
 
 def test_streamed_edges_are_stored_without_being_shuffled(checked_work):
     assert checked_work("stream_edge_load").shuffled_rows < LINKS
+
+
+def test_schema_summary_labels_the_edges_in_several_tasks(checked_work):
+    assert checked_work("graph_schema_summary").most_read < 0.7 * LINKS
