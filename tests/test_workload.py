@@ -105,3 +105,7 @@ def test_streamed_edges_are_stored_without_being_shuffled(checked_work):
 
 def test_schema_summary_labels_the_edges_in_several_tasks(checked_work):
     assert checked_work("graph_schema_summary").most_read < 0.7 * LINKS
+
+
+def test_profiles_are_made_without_gathering_a_hub(checked_work):
+    assert checked_work("concept_profile").most_read < LINKS
