@@ -12,7 +12,7 @@ from termweave.operators.keys import require_unique_keys
 from termweave.operators.staging import stage
 from termweave.operators.subgraphs import in_force_on
 from termweave.runtime.parallel import for_each
-from termweave.runtime.scratch import discard, materialize
+from termweave.runtime.scratch import discard, materialize, short_lived_tables
 from termweave.schemas import GRAPH_SOURCES, SCHEMAS
 from termweave.sources.csv_datasets import read_staging
 from termweave.sources.graph_store import GraphStore
@@ -47,7 +47,8 @@ def load_staged(staging: Staging, location: str, style: str = "bulk", lookup_lay
     nodes, rel_type = for_each(store.tables.spark, preparations, lambda name: preparations[name]()).values()
     graph = build_graph(staging, nodes, rel_type).replace(concept_nodes=nodes)
     require_unique_keys(graph)
-    store.replace(graph, lookup_layout, style)
+    with short_lived_tables():
+        store.replace(graph, lookup_layout, style)
     discard(nodes)
     return store.read()
 

@@ -109,3 +109,8 @@ def test_schema_summary_labels_the_edges_in_several_tasks(checked_work):
 
 def test_profiles_are_made_without_gathering_a_hub(checked_work):
     assert checked_work("concept_profile").most_read < LINKS
+
+
+def test_loads_do_not_shuffle_the_edges(checked_work):
+    # Each of the two loads also gathers 10,000 spellings of link types, at any size.
+    assert checked_work("graph_full_reload").shuffled_rows - 2 * 10_000 < LINKS
