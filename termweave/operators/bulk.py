@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from termweave.functions.naming import edge_type, is_standard, label_set, node_label
 from termweave.functions.text import split_list
 from termweave.model import EDGE_TABLES, FROM_VOCABULARY, HAS_ANCESTOR, IN_DOMAIN, NODE_KINDS, Graph, Staging
-from termweave.operators.combining import listing_join, skew_join
+from termweave.operators.combining import listing_join
+from termweave.operators.ends import with_known_ends
 from termweave.operators.graph import domain_nodes, vocabulary_nodes
 
 # Dataset -> the kind of its nodes.
@@ -184,9 +185,10 @@ def graph_of_records(records: Mapping[str, DataFrame]) -> Graph:
 
 def with_resolved_ends(graph: Graph, table: str) -> DataFrame:
     """An edge table with the flag `resolved`: whether both of the edge's own ends are nodes."""
-    node_table, key = NODE_KINDS[EDGE_TABLES[table]]
-    starts = graph.concept_nodes.selectExpr("concept_id AS src", "true AS has_start")
-    ends = graph[node_table].selectExpr(f"{key} AS dst", "true AS has_end")
-    join_ends = skew_join if EDGE_TABLES[table] == "Concept" else listing_join
-    flagged = join_ends(skew_join(graph[table], starts, "src", "left"), ends, "dst", "left")
-    return flagged.selectExpr(*graph[table].columns, "(has_start AND has_end) IS TRUE AS resolved")
+    if EDGE_TABLES[table] == "Concept":
+        flagged = with_known_ends(graph[table], graph.concept_nodes)
+    else:
+        node_table, key = NODE_KINDS[EDGE_TABLES[table]]
+        ends = graph[node_table].selectExpr(f"{key} AS dst", "true AS has_dst")
+        flagged = listing_join(with_known_ends(graph[table], graph.concept_nodes, ["src"]), ends, "dst", "left")
+    return flagged.selectExpr(*graph[table].columns, "(has_src AND has_dst) IS TRUE AS resolved")

@@ -29,13 +29,14 @@ def export_bulk(
     chunk_size: int = DEFAULT_CHUNK_SIZE,
     id_spaces: bool = False,
     label_delimiter: str = LABEL_DELIMITER,
+    compression: str = "none",
 ) -> BulkFiles:
     """Replace the seven bulk datasets in `import_folder` and return their files.
 
     An importer splits labels at its array delimiter, so pass `label_delimiter='|'` for a real import.
     """
     datasets = bulk_datasets(read_staging(spark, staging_folder), id_spaces, label_delimiter)
-    return write_bulk(datasets, import_folder, chunk_size)
+    return write_bulk(datasets, import_folder, chunk_size, compression)
 
 
 def export_vocabularies(

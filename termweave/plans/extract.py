@@ -7,6 +7,6 @@ from termweave.operators.staging import stage
 from termweave.sources.csv_datasets import write_staging
 
 
-def extract(source: Source, export_folder: str) -> None:
+def extract(source: Source, export_folder: str, compression: str = "none") -> None:
     """Check the source's columns, fold synonyms into their concepts and replace the staging datasets."""
-    write_staging(stage(source), export_folder)
+    write_staging(stage(source), export_folder, compression=compression)

@@ -58,11 +58,16 @@ class Migration:
         """Extract, load and validate."""
         return self._run("online", self._online_stages(lambda: source), stop_after)
 
-    def offline(self, source: Source, stop_after: str | None = None) -> list[str]:
-        """Extract, export bulk files, build and lay out the graph from those files alone, and validate."""
+    def offline(self, source: Source, stop_after: str | None = None, compression: str = "gzip") -> list[str]:
+        """Extract, export bulk files, build and lay out the graph from those files alone, and validate.
+
+        This writes the whole vocabulary as CSV twice, so the files are compressed unless `compression` is 'none'.
+        """
         stages = {
-            "extract": lambda: extract(source, self.staging_folder),
-            "export": lambda: export_bulk(self.spark, self.staging_folder, self.import_folder, id_spaces=True),
+            "extract": lambda: extract(source, self.staging_folder, compression),
+            "export": lambda: export_bulk(
+                self.spark, self.staging_folder, self.import_folder, id_spaces=True, compression=compression
+            ),
             "import": lambda: import_bulk(self.spark, self.import_folder, self.location),
             "validate": lambda: validate_graph(self.spark, self.location),
         }

@@ -1,6 +1,7 @@
 """The staging and bulk CSV datasets: UTF-8, a header in every file, and quoting as in RFC 4180.
 
 A dataset is a folder of part files named `<dataset>.csv`. A single file of that name is read just as well.
+Part files may be compressed, which their names then show, as in `.csv.gz`.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ def _path(folder: str, dataset: str) -> str:
     return files.child(folder, f"{dataset}.csv")
 
 
-def _write(datasets: Mapping[str, DataFrame], folder: str, part_rows: int, empty_text: str) -> None:
+def _write(datasets: Mapping[str, DataFrame], folder: str, part_rows: int, empty_text: str, compression: str) -> None:
     if part_rows < 1:
         raise ValueError(f"A file must be allowed at least one record, not {part_rows}")
 
@@ -39,6 +40,7 @@ def _write(datasets: Mapping[str, DataFrame], folder: str, part_rows: int, empty
         as_text(datasets[name]).write.option("maxRecordsPerFile", part_rows).csv(
             _path(folder, name),
             mode="overwrite",
+            compression=compression,
             header=True,
             escape='"',
             emptyValue=empty_text,
@@ -67,9 +69,9 @@ def _read(spark: SparkSession, folder: str, datasets: Iterable[str]) -> dict[str
     return for_each(spark, datasets, read)
 
 
-def write_staging(staging: Staging, folder: str, part_rows: int = STAGING_PART_ROWS) -> None:
+def write_staging(staging: Staging, folder: str, part_rows: int = STAGING_PART_ROWS, compression: str = "none") -> None:
     """Replace the five staging datasets. Null is an empty field and empty text is a pair of quotes."""
-    _write(staging, folder, part_rows, empty_text='""')
+    _write(staging, folder, part_rows, empty_text='""', compression=compression)
 
 
 def read_staging(spark: SparkSession, folder: str) -> Staging:
@@ -96,12 +98,14 @@ class BulkFiles:
         ]
 
 
-def write_bulk(datasets: Mapping[str, DataFrame], folder: str, chunk_size: int = DEFAULT_CHUNK_SIZE) -> BulkFiles:
+def write_bulk(
+    datasets: Mapping[str, DataFrame], folder: str, chunk_size: int = DEFAULT_CHUNK_SIZE, compression: str = "none"
+) -> BulkFiles:
     """Replace the seven bulk datasets, in files of at most `chunk_size` records.
 
     Null and empty text are both written as an empty field.
     """
-    _write(datasets, folder, chunk_size, empty_text="")
+    _write(datasets, folder, chunk_size, empty_text="", compression=compression)
     spark = datasets["nodes_concept"].sparkSession
 
     def parts(name: str) -> list[str]:

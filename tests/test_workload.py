@@ -9,6 +9,8 @@ import numpy as np
 import pytest
 
 from termweave.learning.embeddings import embed_concepts
+from termweave.plans.migration import Migration
+from termweave.sources.parquet import read_source
 from tests.support.comparing import assert_matches_sql
 from tests.support.session import configured
 from tests.support.tables import concept, link, write_source
@@ -114,3 +116,11 @@ def test_profiles_are_made_without_gathering_a_hub(checked_work):
 def test_loads_do_not_shuffle_the_edges(checked_work):
     # Each of the two loads also gathers 10,000 spellings of link types, at any size.
     assert checked_work("graph_full_reload").shuffled_rows - 2 * 10_000 < LINKS
+
+
+def test_offline_migration_compresses_its_files_and_shuffles_edges_only_to_sort_them(spark, hub_folder, tmp_path):
+    migration = Migration(spark, tmp_path / "work")
+    work = work_of(spark, tmp_path, lambda: migration.offline(read_source(spark, hub_folder)))
+    assert work.shuffled_rows < 4 * LINKS
+    for folder in ("staging", "bulk"):
+        assert {path.suffix for path in tmp_path.glob(f"work/{folder}/*/part-*")} == {".gz"}
