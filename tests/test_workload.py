@@ -124,3 +124,7 @@ def test_offline_migration_compresses_its_files_and_shuffles_edges_only_to_sort_
     assert work.shuffled_rows < 4 * LINKS
     for folder in ("staging", "bulk"):
         assert {path.suffix for path in tmp_path.glob(f"work/{folder}/*/part-*")} == {".gz"}
+
+
+def test_hubs_are_ranked_without_shuffling_the_edges(checked_work):
+    assert checked_work("top_hubs").shuffled_rows < LINKS
