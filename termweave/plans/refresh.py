@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termweave.model import Graph, Source
-from termweave.operators.combining import skew_join
+from termweave.operators.combining import is_small, skew_join
 from termweave.operators.comparisons import edge_changes
 from termweave.operators.grouping import latest_per_key
 from termweave.operators.refresh import revision_of, touching
@@ -59,6 +59,9 @@ def refresh_graph(source: Source, concept_revisions: DataFrame, link_revisions:
     """
     store = GraphStore(concept_revisions.sparkSession, location)
     before, after = store.read(), apply_revisions(source, concept_revisions, link_revisions, store)
+    if not (is_small(concept_revisions) and is_small(link_revisions)):
+        # Picking out the touched edges could take three shuffles, two of them by hubs. Comparing all takes one.
+        return edge_changes(before.semantic_edges, before.semantic_edges, after.semantic_edges)
     concepts = concept_revisions.select("concept_id").distinct()
     pairs = link_revisions.selectExpr("concept_id_1 AS src", "concept_id_2 AS dst").distinct()
     touched = (touching(graph.semantic_edges, concepts, pairs) for graph in (before, after))

@@ -128,3 +128,7 @@ def test_offline_migration_compresses_its_files_and_shuffles_edges_only_to_sort_
 
 def test_hubs_are_ranked_without_shuffling_the_edges(checked_work):
     assert checked_work("top_hubs").shuffled_rows < LINKS
+
+
+def test_report_on_a_large_refresh_does_not_shuffle_the_edges_per_kind_of_key(checked_work):
+    assert checked_work("graph_incremental_refresh").shuffled_rows < 7 * LINKS
