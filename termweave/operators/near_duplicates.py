@@ -1,24 +1,47 @@
-"""An exact similarity join of names by their trigrams."""
+"""An exact similarity join of names by their trigrams.
 
-from __future__ import annotations
+A set may lack only a few of a similar set's trigrams. So in the order of rarity, the first one that they share
+comes early in both, as does the second, and so on. A name has an entry in the bucket of each trigram that could
+be the first. A crowded bucket is split by the next one, and names are compared only within a bucket.
+
+The more names there are, the more buckets are split, which multiplies their entries. So a bucket is shuffled
+as soon as it fits into a task, and split further there.
+"""
 
-from dataclasses import dataclass
+from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termweave.functions.text import character_grams, plain_words
-from termweave.operators.buckets import bucket_mates
-from termweave.operators.combining import skew_join, spread
-from termweave.runtime.scratch import materialize
+from termweave.operators.combining import (
+    LARGEST_KEY_TABLE_BYTES,
+    listing_join,
+    skew_join,
+    spread,
+    tiled_join,
+    union_all,
+)
+from termweave.runtime.scratch import materialize, materialize_measured
+
+# A bucket that is still crowded after this many trigrams holds true look-alikes.
+_DEEPEST = 4
+
+# A bucket of more crowds than this is split before it is shuffled.
+_CROWDS_PER_TASK = 200
+
+# Buckets are sized from a sample that has about this many entries of a crowd. The sizes never affect the result.
+_SAMPLED_PER_CROWD = 50
+
+_COMPARED = ("id", "size", "reach", "low", "high")
 
 
 def _trigram_sets(names: DataFrame) -> DataFrame:
     """Each name with an `id`, its trigrams as numbers (`tokens`, rarest first) and two parity bitmaps of them."""
-    grams = spread(names).withColumn("gram", F.explode(character_grams("name", 3)))
-    token = F.shiftleft(F.count("*"), 24) + F.conv(F.hex("gram"), 16, 10).cast("long")
-    # Plain words have 37 different characters, so there are at most 37 ** 3 trigrams.
-    tokens = F.broadcast(grams.groupBy("gram").agg(token.alias("token")))
+    grams = spread(names, "name").withColumn("gram", F.explode(character_grams("name", 3)))
+    # Plain words have 37 different characters, so there are at most 37 ** 3 trigrams and a rank fits in two bytes.
+    rank = "CAST(row_number() OVER (ORDER BY count, gram) - 32768 AS SMALLINT) AS token"
+    tokens = F.broadcast(grams.groupBy("gram").count().selectExpr("gram", rank))
     bit = "pmod(hash(token), 128)"
     sets = grams.join(tokens, "gram").groupBy("name")
     return sets.agg(
@@ -33,54 +56,92 @@ def _at_least(share: float, size: str) -> str:
     return f"CAST(ceil(({size}) * {float(share)}D - 1e-9) AS INT)"
 
 
-@dataclass(frozen=True)
-class _SharedTrigrams:
-    """Buckets by the first trigrams that two sets share.
+def _overlap_needed(threshold: float, total_size: str) -> str:
+    return _at_least(threshold / (1 + threshold), total_size)
 
-    A set may lack only a few of a similar set's trigrams. So in the order of rarity, the first one that they
-    share has an early `position` in both, as has the second, and so on. An entry's `reach` is the largest
-    overlap that is still possible from there.
+
+def _by_bucket(entries: DataFrame, buckets: DataFrame, how: str) -> DataFrame:
+    listed = buckets.selectExpr("bucket", "true AS crowded")
+    return listing_join(entries, listed, "bucket", how, most_bytes=LARGEST_KEY_TABLE_BYTES)
+
+
+def _refined(entries: DataFrame, threshold: float) -> DataFrame:
+    """Replace each `crowded` entry by one for each of the tokens `ahead` that could be the next shared one.
+
+    `depth` counts the tokens that make up an entry's `bucket`, and `reach` is the largest overlap that is still
+    possible. An entry that may have a match without sharing a further token also gets a bucket for that case.
     """
+    overlap = _at_least(threshold, "size")
+    steps = f"sequence(IF(depth > 0 AND depth >= {overlap}, 0, 1), least(size(ahead), reach - {overlap} + 1))"
+    entries = entries.withColumn("split", F.expr(f"crowded AND depth < {_DEEPEST}"))
+    return entries.withColumn("step", F.expr(f"explode(IF(split, {steps}, array(0)))")).selectExpr(
+        *(name for name in entries.columns if name not in ("bucket", "depth", "reach", "ahead", "crowded", "split")),
+        "IF(split, xxhash64(bucket, get(ahead, step - 1)), bucket) AS bucket",
+        f"CASE WHEN step > 0 THEN depth + 1 WHEN split THEN {_DEEPEST} ELSE depth END AS depth",
+        "reach - greatest(step - 1, 0) AS reach",
+        "IF(step > 0, slice(ahead, step + 1, size(ahead)), ahead) AS ahead",
+    )
+
 
-    threshold: float
-
-    def refine(self, entries: DataFrame, depth: int) -> DataFrame:
-        least_overlap = _at_least(self.threshold, "size")
-        last = f"least(size, size - {least_overlap} + {depth})"
-        carried = ["id", "size", "tokens", "low", "high"]
-        moved = entries.where(f"position < {last}")
-        moved = moved.selectExpr(*carried, "bucket", f"explode(sequence(position + 1, {last})) AS position")
-        return moved.selectExpr(
-            *carried,
-            "position",
-            "xxhash64(bucket, element_at(tokens, position)) AS bucket",
-            f"size - position + {depth} AS reach",
-            f"{least_overlap} <= {depth} AS exhausted",
-        )
-
-    def worth_splitting(self, crowd: int) -> Column:
-        return F.lit(True)
-
-    def sides(self, entries: DataFrame) -> tuple[DataFrame, DataFrame]:
-        compared = ["id", "size", "reach", "low", "high"]
-        # Side a stands for the smaller set of a pair, which can afford to skip even fewer trigrams.
-        smaller = entries.where(f"reach >= {self._overlap_needed('2 * size')}")
-        return (
-            smaller.selectExpr("bucket", *(f"{name} AS {name}_a" for name in compared)),
-            entries.selectExpr("bucket", *(f"{name} AS {name}_b" for name in compared)),
-        )
-
-    def plausible(self) -> Column:
-        """Whether two bucket mates may be similar. Each differing bit stands for a trigram that only one has."""
-        needed = self._overlap_needed("size_a + size_b")
-        return F.expr(
-            f"""(size_a < size_b OR size_a = size_b AND id_a < id_b)
-                AND bit_count(low_a ^ low_b) + bit_count(high_a ^ high_b) <= size_a + size_b - 2 * {needed}
-                AND least(reach_a, reach_b) >= {needed}"""
-        )
-
-    def _overlap_needed(self, total_size: str) -> str:
-        return _at_least(self.threshold / (1 + self.threshold), total_size)
+def _split(entries: DataFrame, levels: list[DataFrame], threshold: float) -> DataFrame:
+    """Refine the entries of the buckets that each of `levels` lists, in turn."""
+    for buckets in levels:
+        entries = _refined(_by_bucket(entries, buckets, "left"), threshold)
+    return entries
+
+
+def _first_entries(sets: DataFrame, threshold: float) -> DataFrame:
+    whole = sets.withColumn("size", F.size("tokens")).withColumn("reach", F.col("size"))
+    ahead = f"slice(tokens, 1, size - {_at_least(threshold, 'size')} + {_DEEPEST}) AS ahead"
+    return _refined(whole.selectExpr(*_COMPARED, ahead, "0L AS bucket", "0 AS depth", "true AS crowded"), threshold)
+
+
+def _crowded_buckets(entries: DataFrame, threshold: float, crowd: int) -> list[tuple[DataFrame, int]]:
+    """For each depth that has any, the buckets with more than about `crowd` `entries`, and the most that one has."""
+    stride, levels = max(crowd // _SAMPLED_PER_CROWD, 1), []
+    sample = entries.where(F.xxhash64("id") % stride == 0)
+    for _ in range(_DEEPEST):
+        sizes = sample.groupBy("bucket").agg((F.count("*") * stride).alias("entries"))
+        crowded, measured = materialize_measured(sizes.where(F.col("entries") > crowd), most=F.max("entries"))
+        if not measured["most"]:
+            break
+        levels.append((crowded, measured["most"]))
+        sample = _split(sample, [crowded], threshold)
+    return levels
+
+
+def _bucket_mates(entries: DataFrame, threshold: float, crowd: int) -> DataFrame:
+    """The entries that share a bucket, as sides `a` and `b`. Buckets that stay crowded are tiled."""
+    found = _crowded_buckets(entries, threshold, crowd)
+    levels = [buckets for buckets, _ in found[: _DEEPEST - 1]]
+    task_rows = crowd * _CROWDS_PER_TASK
+    huge = [buckets.where(F.col("entries") > task_rows) for buckets, most in found[: _DEEPEST - 1] if most > task_rows]
+    routed = spread(_split(entries, huge, threshold).withColumn("route", F.col("bucket")), "route")
+    settled, mates = _split(routed, levels, threshold), []
+
+    # Side a stands for the smaller set of a pair, which can afford to skip even fewer trigrams.
+    entry, may_be_smaller = F.struct(*_COMPARED), F.expr(f"a.reach >= {_overlap_needed(threshold, '2 * a.size')}")
+    if len(found) == _DEEPEST:
+        dense, _ = found[-1]
+        settled = _by_bucket(settled, dense, "anti")
+        alike = _by_bucket(_split(entries, levels, threshold), dense, "semi")
+        alike = materialize(alike.select("bucket", entry.alias("a")))
+        mates.append(tiled_join(alike.where(may_be_smaller), alike.toDF("bucket", "b"), "bucket", crowd))
+    # Grouping by the route as well keeps each bucket in the task that it is already in.
+    buckets = settled.groupBy("route", "bucket").agg(F.collect_list(entry).alias("members")).where("size(members) > 1")
+    smaller = buckets.select("members", F.explode("members").alias("a")).where(may_be_smaller)
+    mates.append(smaller.withColumn("b", F.explode("members")))
+    return union_all(rows.select("a", "b") for rows in mates)
+
+
+def _plausible(threshold: float) -> Column:
+    """Whether two bucket mates may be similar. Each differing bit stands for a trigram that only one has."""
+    needed = _overlap_needed(threshold, "a.size + b.size")
+    return F.expr(
+        f"""bit_count(a.low ^ b.low) + bit_count(a.high ^ b.high) <= a.size + b.size - 2 * {needed}
+            AND (a.size < b.size OR a.size = b.size AND a.id < b.id)
+            AND least(a.reach, b.reach) >= {needed}"""
+    )
 
 
 def near_duplicates(texts: DataFrame, column: str, threshold: float = 0.8, crowd: int = 1_000) -> DataFrame:
@@ -90,16 +151,15 @@ def near_duplicates(texts: DataFrame, column: str, threshold: float = 0.8, crowd
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"The threshold must be above 0 and at most 1, not {threshold}")
-    names = texts.select(plain_words(column).alias("name")).distinct()
-    sets, signatures = materialize(_trigram_sets(names)), _SharedTrigrams(threshold)
-    mates = bucket_mates(sets.selectExpr("*", "size(tokens) AS size", "0 AS position"), signatures, crowd)
-    pairs = mates.where(signatures.plausible()).select("id_a", "id_b").distinct()
+    sets = materialize(_trigram_sets(texts.select(plain_words(column).alias("name")).distinct()))
+    mates = _bucket_mates(_first_entries(sets, threshold), threshold, crowd)
+    pairs = mates.where(_plausible(threshold)).selectExpr("a.id AS id_a", "b.id AS id_b").distinct()
     for side in "ab":
-        whole = sets.selectExpr("id", f"name AS text_{side}", f"tokens AS tokens_{side}")
-        pairs = skew_join(pairs, whole, {f"id_{side}": "id"})
-    scored = pairs.selectExpr(
-        "least(text_a, text_b) AS name_a",
-        "greatest(text_a, text_b) AS name_b",
-        "size(array_intersect(tokens_a, tokens_b)) / size(array_union(tokens_a, tokens_b)) AS similarity",
+        pairs = skew_join(pairs, sets.selectExpr("id", f"name AS text_{side}"), {f"id_{side}": "id"})
+    grams = [character_grams(f"text_{side}", 3) for side in "ab"]
+    scored = pairs.select(
+        F.least("text_a", "text_b").alias("name_a"),
+        F.greatest("text_a", "text_b").alias("name_b"),
+        (F.size(F.array_intersect(*grams)) / F.size(F.array_union(*grams))).alias("similarity"),
     )
     return scored.where(F.col("similarity") >= threshold)

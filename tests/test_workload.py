@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+import random
 from datetime import datetime
-from itertools import product
+from itertools import combinations, product
 
 import numpy as np
 import pytest
 
 from termweave.learning.embeddings import embed_concepts
+from termweave.operators.near_duplicates import near_duplicates
 from termweave.plans.migration import Migration
 from termweave.sources.parquet import read_source
 from tests.support.comparing import assert_matches_sql
 from tests.support.session import configured
-from tests.support.tables import concept, link, write_source
+from tests.support.tables import concept, frame, link, write_source
 from tests.support.work import work_of
 from tests.test_queries import QUERIES, STATEMENTS
 
@@ -132,3 +134,16 @@ def test_hubs_are_ranked_without_shuffling_the_edges(checked_work):
 
 def test_report_on_a_large_refresh_does_not_shuffle_the_edges_per_kind_of_key(checked_work):
     assert checked_work("graph_incremental_refresh").shuffled_rows < 7 * LINKS
+
+
+def test_splitting_crowded_buckets_does_not_multiply_the_shuffled_names(spark, tmp_path):
+    rng, found = random.Random(0), []
+    words = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=3)) for _ in range(40)]
+    names = sorted({" ".join(rng.sample(words, 8)) for _ in range(1_500)})
+    names = sorted(names + [f"{name} x" for name in names[:20]])
+    texts = frame(spark, [(name,) for name in names], "text string")
+    work = work_of(spark, tmp_path, lambda: found.extend(near_duplicates(texts, "text", crowd=20).collect()))
+    grams = {name: {name[start : start + 3] for start in range(len(name) - 2)} for name in names}
+    scored = ((a, b, len(grams[a] & grams[b]) / len(grams[a] | grams[b])) for a, b in combinations(names, 2))
+    assert sorted(found) == [pair for pair in scored if pair[2] >= 0.8]
+    assert work.shuffled_rows < 35 * len(names)
