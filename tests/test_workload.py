@@ -147,3 +147,7 @@ def test_splitting_crowded_buckets_does_not_multiply_the_shuffled_names(spark, t
     scored = ((a, b, len(grams[a] & grams[b]) / len(grams[a] | grams[b])) for a, b in combinations(names, 2))
     assert sorted(found) == [pair for pair in scored if pair[2] >= 0.8]
     assert work.shuffled_rows < 35 * len(names)
+
+
+def test_indexed_graph_shuffles_its_edges_once_to_load_them(checked_work):
+    assert checked_work("indexed_graph_lifecycle").shuffled_rows < 4 * LINKS
