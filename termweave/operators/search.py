@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 
 from termweave.functions.text import word_set
 from termweave.model import Source
-from termweave.operators.combining import between_concepts, skew_join, tiled_join, union_all
+from termweave.operators.combining import (
+    LARGEST_KEY_TABLE_BYTES,
+    between_concepts,
+    listing_join,
+    skew_join,
+    tiled_join,
+    union_all,
+)
 from termweave.operators.grouping import top_per_group
 from termweave.runtime.scratch import materialize
 
@@ -55,10 +62,14 @@ def search_terms(
     postings, anchor = terms.withColumn("word", F.explode("words")), F.xxhash64("word", "second").alias("anchor")
     anchors = materialize(_anchors(asked.select("wanted"), postings, common).select("*", anchor))
 
-    # A term's pairs travel as two numbers. Only those that some query anchors on get the term's words back.
-    uses = anchors.selectExpr("word", "second <> '' AS paired").distinct()
-    offers = skew_join(postings, uses, "word").withColumn("second", F.expr("explode(IF(paired, words, array('')))"))
-    keyed = materialize(skew_join(skew_join(offers.select("term", anchor), anchors, "anchor", "semi"), terms, "term"))
+    # Only common words begin a pair, and those are few, so a term's pairs are formed where the term is read.
+    paired = materialize(anchors.where("second <> ''").selectExpr("word", "true AS paired").distinct())
+    offers = listing_join(postings, paired, "word", "left", most_bytes=LARGEST_KEY_TABLE_BYTES)
+    offers = offers.withColumn("second", F.expr("explode(IF(paired, array_append(words, ''), array('')))"))
+    # They travel as two numbers. Only those that some query anchors on get the term's words back.
+    used = materialize(anchors.select("anchor").distinct())
+    taken = listing_join(offers.select("term", anchor), used, "anchor", "semi", most_bytes=LARGEST_KEY_TABLE_BYTES)
+    keyed = materialize(skew_join(taken, terms, "term"))
     matches = tiled_join(keyed, anchors.select("anchor", "wanted"), "anchor", tile_rows)
     matches = matches.where(F.size(F.array_except("wanted", "words")) == 0).groupBy("wanted", "concept_id")
     tightest = matches.agg(F.min(F.size("words") - F.size("wanted")).alias("extra_words"))

@@ -11,9 +11,10 @@ import pytest
 
 from termweave.learning.embeddings import embed_concepts
 from termweave.operators.near_duplicates import near_duplicates
+from termweave.operators.search import search_terms
 from termweave.plans.migration import Migration
 from termweave.sources.parquet import read_source
-from tests.support.comparing import assert_matches_sql
+from tests.support.comparing import assert_matches_sql, bag
 from tests.support.session import configured
 from tests.support.tables import concept, frame, link, write_source
 from tests.support.work import work_of
@@ -151,3 +152,14 @@ def test_splitting_crowded_buckets_does_not_multiply_the_shuffled_names(spark, t
 
 def test_indexed_graph_shuffles_its_edges_once_to_load_them(checked_work):
     assert checked_work("indexed_graph_lifecycle").shuffled_rows < 4 * LINKS
+
+
+def test_search_does_not_shuffle_a_text_once_for_each_of_its_words(spark, tmp_path):
+    rng, found = random.Random(0), []
+    texts = [(n, " ".join(f"w{rng.getrandbits(40):x}" for _ in range(60))) for n in range(300)]
+    queries = frame(spark, [(text.split()[0],) for _, text in texts], "query_text string")
+    table = frame(spark, texts, "concept_id long, text string")
+    with configured(spark, {"spark.sql.shuffle.partitions": "32"}):
+        work = work_of(spark, tmp_path, lambda: found.extend(search_terms(queries, table).collect()))
+    assert bag(found) == bag([(text.split()[0], 1, n, 59) for n, text in texts])
+    assert work.shuffled_bytes < 12 * sum(len(text) for _, text in texts)
