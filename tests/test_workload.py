@@ -163,3 +163,14 @@ def test_search_does_not_shuffle_a_text_once_for_each_of_its_words(spark, tmp_pa
         work = work_of(spark, tmp_path, lambda: found.extend(search_terms(queries, table).collect()))
     assert bag(found) == bag([(text.split()[0], 1, n, 59) for n, text in texts])
     assert work.shuffled_bytes < 12 * sum(len(text) for _, text in texts)
+
+
+def test_dropped_edges_are_found_without_shuffling_the_others(checked_work):
+    assert checked_work("dropped_edges").shuffled_rows < LINKS
+
+
+def test_null_ends_count_as_missing(spark, tmp_path):
+    links = [link(*ends, "Akin to") for ends in [(1, 1), (None, 1), (1, None), (None, 2)]]
+    folder = write_source(tmp_path, concept=[concept(1), concept(1)], concept_relationship=links)
+    dropped = QUERIES["dropped_edges"](spark, folder).where("family = 'semantic'").select("src", "dst", "reason")
+    assert bag(dropped) == bag([(None, "1", "missing_src"), (1, None, "missing_dst"), (None, "2", "missing_both")])
