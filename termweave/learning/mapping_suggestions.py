@@ -68,6 +68,11 @@ def _ranked_words(concepts: DataFrame, synonyms: DataFrame, lexicon: DataFrame)
     return ranked.where("size(words) > 0").drop("text")
 
 
+def _cues(texts: DataFrame, owner: str) -> DataFrame:
+    """Each `cue` of `texts` with its `strength` and the column `owner`. A text has many, so joins come before this."""
+    return texts.selectExpr("*", _CUES).selectExpr(owner, "cue", "weight * covered / size(words) AS strength")
+
+
 def suggest_mappings(source: Source, k: int = 3, link_type: str = RESOLVES_TO) -> DataFrame:
     """Up to `k` valid standard `target_id`s with a `score` for each concept that has no standard flag.
 
@@ -80,15 +85,16 @@ def suggest_mappings(source: Source, k: int = 3, link_type: str = RESOLVES_TO) -
 
     concepts = source.concept.where(is_source | is_valid_standard())
     texts = materialize(_ranked_words(concepts, source.concept_synonym, materialize(_lexicon(targets))))
-    cues = texts.selectExpr("*", _CUES).selectExpr("concept_id", "cue", "weight * covered / size(words) AS strength")
     # Decimals add up the same in any order, which keeps suggestions repeatable.
     vote = F.max(F.pow("strength", 2)).cast("decimal(8, 7)").alias("vote")
-    votes = materialize(skew_join(cues, labels, "concept_id").groupBy("cue", "target_id").agg(vote))
+    ballots = _cues(skew_join(texts, labels, "concept_id"), "target_id")
+    votes = materialize(ballots.groupBy("cue", "target_id").agg(vote))
     # A source scores a target by its best cue, so a target outside a cue's first k can't enter its first k that way.
     leaders = top_per_group(votes, ["cue"], [F.desc("vote"), "target_id"], k).drop("place")
     rules = leaders.join(votes.groupBy("cue").agg(F.sum("vote").cast("double").alias("turnout")), "cue")
 
-    offers = skew_join(between_concepts(cues, sources, ["concept_id"]), rules, "cue").groupBy("concept_id", "target_id")
+    asked = _cues(between_concepts(texts, sources, ["concept_id"]), "concept_id")
+    offers = skew_join(asked, rules, "cue").groupBy("concept_id", "target_id")
     scores = offers.agg(F.expr(f"max(strength * vote / (turnout + {_ABSTENTIONS}D)) AS score"))
     best = top_per_group(scores, ["concept_id"], [F.desc("score"), "target_id"], k)
     return best.select("concept_id", "place", "target_id", "score", held_out.alias("held_out"))

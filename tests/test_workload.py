@@ -174,3 +174,13 @@ def test_null_ends_count_as_missing(spark, tmp_path):
     folder = write_source(tmp_path, concept=[concept(1), concept(1)], concept_relationship=links)
     dropped = QUERIES["dropped_edges"](spark, folder).where("family = 'semantic'").select("src", "dst", "reason")
     assert bag(dropped) == bag([(None, "1", "missing_src"), (1, None, "missing_dst"), (None, "2", "missing_both")])
+
+
+def test_texts_meet_their_mappings_before_they_are_cut_into_cues(spark, tmp_path):
+    size, name, found = 500, " ".join(f"w{n}" for n in range(30)), []
+    concepts = [concept(n, name, standard=None if n else "S") for n in range(size)]
+    links = [link(n, 0, "Resolves to") for n in range(1, size)]
+    folder = write_source(tmp_path / "source", concept=concepts, concept_relationship=links)
+    work = work_of(spark, tmp_path, lambda: found.extend(QUERIES["suggest_standard_mapping"](spark, folder).collect()))
+    assert sorted(row[:3] for row in found) == [(n, 1, 0) for n in range(1, size)]
+    assert work.shuffled_rows < 130 * size
