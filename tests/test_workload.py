@@ -184,3 +184,7 @@ def test_texts_meet_their_mappings_before_they_are_cut_into_cues(spark, tmp_path
     work = work_of(spark, tmp_path, lambda: found.extend(QUERIES["suggest_standard_mapping"](spark, folder).collect()))
     assert sorted(row[:3] for row in found) == [(n, 1, 0) for n in range(1, size)]
     assert work.shuffled_rows < 130 * size
+
+
+def test_streamed_refresh_starts_from_a_load_that_shuffles_no_edges(checked_work):
+    assert checked_work("stream_graph_refresh").shuffled_rows < 5 * LINKS
