@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from termweave.functions.naming import concept_labels
 from termweave.functions.text import split_list
 from termweave.model import Graph, Source
-from termweave.operators.combining import between_concepts, union_all
+from termweave.operators.combining import between_concepts, spread, union_all
 from termweave.operators.graph import view_around
 from termweave.operators.grouping import count_with_smallest
 from termweave.operators.lookups import concepts_by_id, descendant_edges, out_neighbors
 from termweave.operators.statistics import edge_counts_by_type, node_counts_by_combination
 from termweave.runtime.scratch import materialize
+from termweave.runtime.session import small_tasks
 
 # The concept that a report shows by default, and how many names its two summaries list.
 SAMPLE_CONCEPT_ID = 1177480
@@ -75,10 +76,18 @@ def ancestors_summary(
 def concept_profiles(
     graph: Graph, headlines: DataFrame, neighbor_names: int = NEIGHBOR_NAMES, seeds: int | DataFrame | None = None
 ) -> DataFrame:
-    """Add a `relationships_summary` map by edge type and an `ancestors_summary` struct, which explains `seeds`."""
+    """Add a `relationships_summary` map by edge type and an `ancestors_summary` struct, which explains `seeds`.
+
+    Without `seeds`, a job sums up the outgoing edges first, and the parts are joined over the full shuffle width.
+    """
     by_type = _outgoing(graph, seeds, neighbor_names)
     entry = F.struct("rel_type", F.struct(*by_type.columns[2:]))
     outgoing = by_type.groupBy("concept_id").agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+    if seeds is None:
+        with small_tasks(headlines.sparkSession):
+            # These lists compress so well that Spark would broadcast hundreds of megabytes of them.
+            outgoing = materialize(outgoing).hint("merge")
+        headlines = spread(headlines, "concept_id")
     profiles = ancestors_summary(graph, headlines, seeds=seeds).join(outgoing, "concept_id", "left")
     return profiles.select(
         *headlines.columns,
@@ -89,8 +98,10 @@ def concept_profiles(
 
 def source_profiles(source: Source, neighbor_names: int = NEIGHBOR_NAMES) -> DataFrame:
     """`concept_profiles` of all concepts straight from the source, whose concept table is read only once."""
-    concepts = materialize(source_headlines(source, "domain_id", "vocabulary_id"))
-    return concept_profiles(view_around(source, concepts), concepts.drop("domain_id", "vocabulary_id"), neighbor_names)
+    with small_tasks(source.concept.sparkSession):
+        concepts = materialize(source_headlines(source, "domain_id", "vocabulary_id"))
+        headlines = concepts.drop("domain_id", "vocabulary_id")
+        return concept_profiles(view_around(source, concepts), headlines, neighbor_names)
 
 
 def validation_report(graph: Graph, sample_id: int = SAMPLE_CONCEPT_ID) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -22,6 +22,8 @@ DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_SMALL_TASKS = {"spark.sql.files.maxPartitionBytes": "8m", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4m"}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session. Without `master`, the one given to spark-submit applies."""
@@ -55,3 +57,12 @@ def unless_configured(spark: SparkSession, settings: Mapping[str, str]) -> Itera
     finally:
         for key in unset:
             spark.conf.unset(key)
+
+
+def small_tasks(spark: SparkSession) -> AbstractContextManager[None]:
+    """Give the jobs that run within a block more and smaller tasks, unless the session's owner has sized them.
+
+    Spark sizes a task by compressed bytes. Ids take ten to thirty times that room once they are hashed or sorted,
+    so at its default sizes a task that groups them by concept holds millions of rows.
+    """
+    return unless_configured(spark, _SMALL_TASKS)

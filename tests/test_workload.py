@@ -8,11 +8,15 @@ from itertools import combinations, product
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from termweave.learning.embeddings import embed_concepts
 from termweave.operators.near_duplicates import near_duplicates
+from termweave.operators.profiles import source_profiles
 from termweave.operators.search import search_terms
 from termweave.plans.migration import Migration
+from termweave.runtime.scratch import materialize
+from termweave.runtime.session import small_tasks
 from termweave.sources.parquet import read_source
 from tests.support.comparing import assert_matches_sql, bag
 from tests.support.session import configured
@@ -22,6 +26,7 @@ from tests.test_queries import QUERIES, STATEMENTS
 
 CONCEPTS = 1_000
 LINKS = 30_000
+CHAINED = 20_000
 
 
 @pytest.fixture(autouse=True)
@@ -188,3 +193,44 @@ def test_texts_meet_their_mappings_before_they_are_cut_into_cues(spark, tmp_path
 
 def test_streamed_refresh_starts_from_a_load_that_shuffles_no_edges(checked_work):
     assert checked_work("stream_graph_refresh").shuffled_rows < 5 * LINKS
+
+
+@pytest.fixture(scope="module")
+def chain(spark, tmp_path_factory):
+    """A source of many concepts with scattered ids, each linked to the next. The last link ends at no concept."""
+    rows = {"concept": [concept(0)], "concept_relationship": [link(0, 0, "Akin to")]}
+    source = read_source(spark, write_source(tmp_path_factory.mktemp("chain"), **rows))
+    own, following = F.xxhash64("id"), F.xxhash64(F.col("id") + 1)
+
+    def repeated(row, **ids):
+        return materialize(spark.range(CHAINED).crossJoin(F.broadcast(row)).withColumns(ids).drop("id"))
+
+    return source.replace(
+        concept=repeated(source.concept, concept_id=own),
+        concept_relationship=repeated(source.concept_relationship, concept_id_1=own, concept_id_2=following),
+    )
+
+
+@pytest.fixture
+def full_tasks(spark, monkeypatch):
+    """Tasks are filled to their advised size, as with far more data than cores. Small ones are scaled to `chain`."""
+    adaptive = "spark.sql.adaptive"
+    monkeypatch.setattr("termweave.runtime.session._SMALL_TASKS", {f"{adaptive}.advisoryPartitionSizeInBytes": "64k"})
+    settings = {"parallelismFirst": "false", "minPartitionSize": "1k"}
+    with configured(spark, {f"{adaptive}.coalescePartitions.{key}": value for key, value in settings.items()}):
+        yield
+
+
+def test_small_tasks_yield_to_the_session_and_leave_it_as_it_was(spark):
+    split, advised = "spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    with configured(spark, {split: "1g"}):
+        with small_tasks(spark):
+            assert (spark.conf.get(split), spark.conf.get(advised)) == ("1g", "4m")
+        assert (spark.conf.get(split), spark.conf.get(advised, None)) == ("1g", None)
+
+
+def test_profiles_of_many_concepts_are_made_in_small_tasks(spark, chain, full_tasks, tmp_path):
+    found, links = [], F.expr("relationships_summary['AKIN_TO'].count")
+    work = work_of(spark, tmp_path, lambda: found.extend(source_profiles(chain, 0).groupBy(links).count().collect()))
+    assert bag(found) == bag([(1, CHAINED - 1), (None, 1)])
+    assert work.most_read <= CHAINED
