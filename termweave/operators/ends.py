@@ -14,19 +14,21 @@ from pyspark.sql import functions as F
 
 from termweave.operators.combining import LARGEST_KEY_TABLE_BYTES, between_concepts, is_small, listing_join, union_all
 from termweave.runtime.scratch import materialize
+from termweave.runtime.session import small_tasks
 
 
 def _unknown_ids(edges: DataFrame, ids: DataFrame, ends: Sequence[str]) -> DataFrame:
     used = edges.select(F.explode(F.array(*ends)).alias("concept_id"), F.lit(False).alias("known"))
     seen = union_all([used, ids.withColumn("known", F.lit(True))]).groupBy("concept_id")
-    return seen.agg(F.max("known").alias("known")).where("NOT known").select("concept_id")
+    with small_tasks(edges.sparkSession):
+        return materialize(seen.agg(F.max("known").alias("known")).where("NOT known").select("concept_id"))
 
 
 def with_known_ends(edges: DataFrame, concepts: DataFrame, ends: Sequence[str] = ("src", "dst")) -> DataFrame:
     """Add `has_<end>` for each of `ends`: whether it occurs as a `concept_id`. Runs a job unless concepts are few."""
     ids = concepts.select("concept_id")
     lists_known = is_small(ids)
-    listed = ids.distinct() if lists_known else materialize(_unknown_ids(edges, ids, ends))
+    listed = ids.distinct() if lists_known else _unknown_ids(edges, ids, ends)
     listed = listed.withColumn("_listed", F.lit(True))
     for end in ends:
         edges = listing_join(edges, listed, {end: "concept_id"}, "left", most_bytes=LARGEST_KEY_TABLE_BYTES)

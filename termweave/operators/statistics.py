@@ -10,6 +10,7 @@ from termweave.model import Graph
 from termweave.operators.combining import node_join, union_all, union_named
 from termweave.operators.grouping import top_per_group
 from termweave.runtime.scratch import materialize
+from termweave.runtime.session import small_tasks
 
 _FAMILIES = ("semantic", "ancestor")
 _DIRECTIONS = ("in", "out")
@@ -71,13 +72,14 @@ def degree_distribution(graph: Graph) -> DataFrame:
 
 
 def top_hubs(graph: Graph, k: int = 10) -> DataFrame:
-    """The `k` concepts with the most edges in each domain; ties go to the smaller id."""
+    """The `k` concepts with the most edges in each domain; ties go to the smaller id. Runs the ranking as a job."""
     totals = degrees(graph).selectExpr(
         "concept_id", "semantic_in + ancestor_in AS in_degree", "semantic_out + ancestor_out AS out_degree"
     )
     concepts = graph.concept_nodes.select("concept_id", "domain_id", "name").join(totals, "concept_id")
     hubs = top_per_group(concepts, ["domain_id"], [F.expr("in_degree + out_degree").desc(), "concept_id"], k)
-    return hubs.select("domain_id", "place", "concept_id", "name", "in_degree", "out_degree")
+    with small_tasks(hubs.sparkSession):
+        return materialize(hubs.select("domain_id", "place", "concept_id", "name", "in_degree", "out_degree"))
 
 
 def vocabulary_growth(concepts: DataFrame, first_year: int, last_year: int) -> DataFrame:

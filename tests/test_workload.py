@@ -11,9 +11,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from termweave.learning.embeddings import embed_concepts
+from termweave.operators.graph import graph_view
 from termweave.operators.near_duplicates import near_duplicates
 from termweave.operators.profiles import source_profiles
 from termweave.operators.search import search_terms
+from termweave.operators.statistics import top_hubs
 from termweave.plans.migration import Migration
 from termweave.runtime.scratch import materialize
 from termweave.runtime.session import small_tasks
@@ -234,3 +236,12 @@ def test_profiles_of_many_concepts_are_made_in_small_tasks(spark, chain, full_ta
     work = work_of(spark, tmp_path, lambda: found.extend(source_profiles(chain, 0).groupBy(links).count().collect()))
     assert bag(found) == bag([(1, CHAINED - 1), (None, 1)])
     assert work.most_read <= CHAINED
+
+
+def test_hubs_among_many_concepts_are_ranked_in_small_tasks(spark, chain, full_tasks, tmp_path):
+    found = []
+    work = work_of(spark, tmp_path, lambda: found.extend(top_hubs(graph_view(chain)).collect()))
+    inner = spark.range(1, CHAINED - 1).select(F.xxhash64("id").alias("id")).orderBy("id").take(10)
+    ranked = sorted((row.place, row.concept_id, row.in_degree, row.out_degree) for row in found)
+    assert ranked == [(place, row.id, 1, 1) for place, row in enumerate(inner, 1)]
+    assert work.most_read <= CHAINED
