@@ -62,14 +62,14 @@ def _tagged_equality(rows: DataFrame, pairs: Mapping[str, str], tag: int) -> Col
 
 
 def _equi_join(
-    rows: DataFrame, other: DataFrame, on: JoinKeys, how: str, where: Column | None, broadcast: bool
+    rows: DataFrame, other: DataFrame, on: JoinKeys, how: str, where: Column | None, plain: bool
 ) -> DataFrame:
     pairs = _key_pairs(on)
     renamed = {name: f"_other_{name}" for name in pairs.values()}
     pairs = {name: renamed[match] for name, match in pairs.items()}
     only_filters = how in _FILTERING
-    if broadcast:
-        # Nothing is shuffled, and a plain equality lets the optimizer carry a filter on the keys across the join.
+    if plain:
+        # A plain equality lets the optimizer carry a filter on the keys across the join.
         matches = F.expr(" AND ".join(f"`{name}` = `{match}`" for name, match in pairs.items()))
     else:
         if only_filters and where is None:
@@ -124,6 +124,16 @@ def listing_join(
     return _equi_join(rows, F.broadcast(listing) if fits else listing, on, how, where, fits)
 
 
+def id_join(rows: DataFrame, ids: DataFrame, on: JoinKeys, how: str, where: Column | None = None) -> DataFrame:
+    """Join to a stored table of little more than ids. `rows` stay where they are unless those are many millions."""
+    return listing_join(rows, ids, on, how, where, LARGEST_KEY_TABLE_BYTES)
+
+
+def plain_join(rows: DataFrame, other: DataFrame, on: JoinKeys, how: str, where: Column | None = None) -> DataFrame:
+    """`skew_join` for keys that no neighbouring step is partitioned by. A filter on them reaches both scans."""
+    return _equi_join(rows, other, on, how, where, plain=True)
+
+
 def between_concepts(rows: DataFrame, concepts: DataFrame, ends: Sequence[str] = ("src", "dst")) -> DataFrame:
     """The rows whose `ends` all occur as a `concept_id`. Repeats in `concepts` multiply nothing."""
     ids = concepts.select("concept_id")

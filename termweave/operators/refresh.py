@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from termweave.functions.naming import edge_type
 from termweave.model import Graph, Source
 from termweave.operators import graph as build
-from termweave.operators.combining import between_concepts, skew_join, union_all
+from termweave.operators.combining import between_concepts, id_join, plain_join, skew_join, union_all
 from termweave.operators.staging import with_synonyms
 from termweave.runtime.scratch import materialize_counted
 
@@ -40,23 +40,23 @@ def unrevised(table: str, rows: DataFrame, keys: Mapping[str, DataFrame], where:
     The rows are filtered where they are read, without a shuffle, as long as the keys are few enough to broadcast.
     """
     if REVISED_CONCEPTS in keys and table in _OWNED_BY_A_CONCEPT:
-        rows = skew_join(rows, keys[REVISED_CONCEPTS], {_OWNED_BY_A_CONCEPT[table]: "concept_id"}, "anti", where)
+        rows = id_join(rows, keys[REVISED_CONCEPTS], {_OWNED_BY_A_CONCEPT[table]: "concept_id"}, "anti", where)
     if REVISED_CONCEPTS in keys and table in ("semantic_edges", "ancestor_edges"):
         for end in ("src", "dst"):
             rows = skew_join(rows, keys[REVISED_CONCEPTS].where("deleted"), {end: "concept_id"}, "anti", where)
     if REVISED_LINKS in keys and table == "semantic_edges":
-        rows = skew_join(rows, keys[REVISED_LINKS], _LINK, "anti", where)
+        rows = plain_join(rows, keys[REVISED_LINKS], _LINK, "anti", where)
     return rows
 
 
 def touching(edges: DataFrame, concepts: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
     """The edges that have one of the distinct `concepts` at either end, or that join one of the distinct `pairs`."""
-    marks = {f"at_{end}": (concepts.select("concept_id"), {end: "concept_id"}) for end in ("src", "dst")}
+    marks = {f"at_{end}": (id_join, concepts.select("concept_id"), {end: "concept_id"}) for end in ("src", "dst")}
     if pairs is not None:
-        marks["between"] = pairs, ["src", "dst"]
+        marks["between"] = skew_join, pairs, ["src", "dst"]
     flagged = edges
-    for flag, (keys, on) in marks.items():
-        flagged = skew_join(flagged, keys.withColumn(flag, F.lit(True)), on, "left")
+    for flag, (join, keys, on) in marks.items():
+        flagged = join(flagged, keys.withColumn(flag, F.lit(True)), on, "left")
     return flagged.where(" OR ".join(marks)).select(edges.columns)
 
 

@@ -30,6 +30,9 @@ from termweave.sources.parquet import empty_table
 
 _OTHER_COPY = {"a": "b", "b": "a"}
 
+# Columns of ids take far less room in this codec than in Spark's default. A session that names one keeps it.
+_DEFAULT_CODEC = "zstd"
+
 
 @dataclass(frozen=True)
 class Changes:
@@ -96,10 +99,11 @@ class TableStore:
                 paths[table] = self._paths(table, entries[table])[0]
             else:
                 paths[table], rows[table] = self._next_batch(table, entries[table], rows[table])
+        codec = self.spark.conf.get("spark.sql.parquet.compression.codec", _DEFAULT_CODEC)
 
         def write(table: str) -> None:
             writer = changes.writers[table](rows[table]) if table in changes.writers else rows[table].write
-            writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(paths[table])
+            writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(paths[table], compression=codec)
 
         for_each(self.spark, rows, write)
         manifest["commit"] += 1

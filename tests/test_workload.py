@@ -16,9 +16,13 @@ from termweave.operators.near_duplicates import near_duplicates
 from termweave.operators.profiles import source_profiles
 from termweave.operators.search import search_terms
 from termweave.operators.statistics import top_hubs
+from termweave.plans.load import load_source
+from termweave.plans.lookup import answer_request
 from termweave.plans.migration import Migration
+from termweave.plans.refresh import apply_revisions
 from termweave.runtime.scratch import materialize
 from termweave.runtime.session import small_tasks
+from termweave.sources.graph_store import GraphStore
 from termweave.sources.parquet import read_source
 from tests.support.comparing import assert_matches_sql, bag
 from tests.support.session import configured
@@ -245,3 +249,31 @@ def test_hubs_among_many_concepts_are_ranked_in_small_tasks(spark, chain, full_t
     ranked = sorted((row.place, row.concept_id, row.in_degree, row.out_degree) for row in found)
     assert ranked == [(place, row.id, 1, 1) for place, row in enumerate(inner, 1)]
     assert work.most_read <= CHAINED
+
+
+@pytest.fixture(scope="module")
+def refreshed(spark, hub_folder, tmp_path_factory):
+    """The indexed graph with a hub after a concept came, one went and each got a link, and the `Work` of that."""
+    released, folder = datetime(2025, 1, 1), tmp_path_factory.mktemp
+    concepts = [(1, released, "upsert", *concept(CONCEPTS, "new")), (2, released, "delete", *concept(7))]
+    links = [(n, released, "upsert", *link(n, CONCEPTS, "Kind of")) for n in range(CONCEPTS)]
+    feeds = read_source(spark, write_source(folder("feeds"), concept_revision=concepts, relationship_revision=links))
+    source, store = read_source(spark, hub_folder), GraphStore(spark, folder("graph"))
+    load_source(source, store.tables.location, lookup_layout=True)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        revisions = feeds.concept_revision, feeds.relationship_revision
+        return store, work_of(spark, folder("log"), lambda: apply_revisions(source, *revisions, store))
+
+
+def test_new_concept_picks_up_its_edges_without_shuffling_the_others(refreshed):
+    store, work = refreshed
+    waiting = [(n // 30,) for n in range(0, LINKS, 2) if n % (CONCEPTS + 9) == CONCEPTS]
+    assert bag(store.read().ancestor_edges.where(F.col("dst") == CONCEPTS).select("src")) == bag(waiting)
+    assert work.shuffled_rows < LINKS
+
+
+def test_hop_after_a_refresh_shuffles_no_unrelated_revisions(spark, refreshed, tmp_path):
+    location, found = refreshed[0].tables.location, []
+    work = work_of(spark, tmp_path, lambda: found.extend(answer_request(spark, location, "out", 3).collect()))
+    assert len(found) == 61 and (CONCEPTS, "new", "KIND_OF") in found
+    assert work.shuffled_rows < CONCEPTS
