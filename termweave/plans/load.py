@@ -13,6 +13,7 @@ from termweave.operators.staging import stage
 from termweave.operators.subgraphs import in_force_on
 from termweave.runtime.parallel import for_each
 from termweave.runtime.scratch import discard, materialize, short_lived_tables
+from termweave.runtime.session import small_tasks
 from termweave.schemas import GRAPH_SOURCES, SCHEMAS
 from termweave.sources.csv_datasets import read_staging
 from termweave.sources.graph_store import GraphStore
@@ -80,4 +81,5 @@ def clear_graph(spark: SparkSession, location: str) -> Graph:
 
 def quarantine_dropped_edges(staging: Staging, folder: str) -> DataFrame:
     """Write the edges that a load leaves out, with the reasons, as the table `dropped_edges` of `folder`."""
-    return write_table(dropped_edges(staging), folder, "dropped_edges")
+    with small_tasks(staging.domain.sparkSession):
+        return write_table(dropped_edges(staging), folder, "dropped_edges")

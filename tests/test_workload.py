@@ -11,12 +11,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from termweave.learning.embeddings import embed_concepts
-from termweave.operators.graph import graph_view
+from termweave.operators.graph import graph_view, staging_view
 from termweave.operators.near_duplicates import near_duplicates
 from termweave.operators.profiles import source_profiles
 from termweave.operators.search import search_terms
 from termweave.operators.statistics import top_hubs
-from termweave.plans.load import load_source
+from termweave.plans.load import load_source, quarantine_dropped_edges
 from termweave.plans.lookup import answer_request
 from termweave.plans.migration import Migration
 from termweave.plans.refresh import apply_revisions
@@ -277,3 +277,14 @@ def test_hop_after_a_refresh_shuffles_no_unrelated_revisions(spark, refreshed, t
     work = work_of(spark, tmp_path, lambda: found.extend(answer_request(spark, location, "out", 3).collect()))
     assert len(found) == 61 and (CONCEPTS, "new", "KIND_OF") in found
     assert work.shuffled_rows < CONCEPTS
+
+
+def test_edges_of_many_concepts_are_judged_in_small_tasks(spark, chain, full_tasks, tmp_path_factory):
+    unlisted = chain.concept.withColumn("domain_id", F.md5(F.col("concept_id").cast("string")))
+    staging, folder, found = staging_view(chain.replace(concept=unlisted)), tmp_path_factory.mktemp, []
+    work = work_of(spark, folder("log"), lambda: found.append(quarantine_dropped_edges(staging, str(folder("out")))))
+    counts = dict(found[0].groupBy("family").count().collect())
+    assert counts == {"semantic": 1, "in_domain": CHAINED, "from_vocabulary": CHAINED}
+    assert work.most_read <= CHAINED
+    per_task = found[0].groupBy("_metadata.file_path").count()
+    assert per_task.agg(F.max("count")).first()[0] < CHAINED
