@@ -17,6 +17,9 @@ from termweave.runtime.scratch import materialize_counted
 
 REVISED_CONCEPTS, REVISED_LINKS = "revised_concepts", "revised_links"
 
+# The deletes among the revised concepts. As a table of their own, they are known to be few when the others are not.
+DELETED_CONCEPTS = "deleted_concepts"
+
 _LINK = ["src", "dst", "relationship_id"]
 
 # The tables whose rows are made from one concept, and the column that names it.
@@ -42,8 +45,9 @@ def unrevised(table: str, rows: DataFrame, keys: Mapping[str, DataFrame], where:
     if REVISED_CONCEPTS in keys and table in _OWNED_BY_A_CONCEPT:
         rows = id_join(rows, keys[REVISED_CONCEPTS], {_OWNED_BY_A_CONCEPT[table]: "concept_id"}, "anti", where)
     if REVISED_CONCEPTS in keys and table in ("semantic_edges", "ancestor_edges"):
+        deleted = keys[DELETED_CONCEPTS] if DELETED_CONCEPTS in keys else keys[REVISED_CONCEPTS].where("deleted")
         for end in ("src", "dst"):
-            rows = skew_join(rows, keys[REVISED_CONCEPTS].where("deleted"), {end: "concept_id"}, "anti", where)
+            rows = id_join(rows, deleted, {end: "concept_id"}, "anti", where)
     if REVISED_LINKS in keys and table == "semantic_edges":
         rows = plain_join(rows, keys[REVISED_LINKS], _LINK, "anti", where)
     return rows

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from termweave.functions.naming import STANDARD_LABEL, is_standard
 from termweave.model import EDGE_TABLES, GRAPH_TABLES, Graph, Tables
-from termweave.operators.refresh import REVISED_CONCEPTS, REVISED_LINKS, Revision, unrevised
+from termweave.operators.refresh import DELETED_CONCEPTS, REVISED_CONCEPTS, REVISED_LINKS, Revision, unrevised
 from termweave.runtime import files
 from termweave.schemas import InputError
 from termweave.sources.store import Changes, TableStore
@@ -144,6 +144,11 @@ class GraphStore:
         properties = self.tables.properties()
         number = properties.get("refreshes", 0) + 1
         batches = {name: keys.withColumn("revised_in", F.lit(number)) for name, keys in revision.keys.items()}
+        if REVISED_CONCEPTS in batches:
+            revised = batches[REVISED_CONCEPTS]
+            if DELETED_CONCEPTS not in properties.get("pending", ()):
+                revised = revised.unionByName(self.tables.read(REVISED_CONCEPTS, default=revised.limit(0)))
+            batches[DELETED_CONCEPTS] = revised.where("deleted").drop("deleted")
         for table, rows in _flagged(revision.added).items():
             batches[_ADDITIONS[table]] = rows.withColumn("added_in", F.lit(number))
         changes = Changes(

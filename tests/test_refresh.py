@@ -21,6 +21,7 @@ from termweave.plans.validate import reconcile_graph
 from termweave.queries.releases import MERGE_CONCEPT_REVISIONS_SQL, MERGE_RELATIONSHIP_REVISIONS_SQL
 from termweave.schemas import CONCEPT, CONCEPT_RELATIONSHIP, InputError
 from termweave.sources.graph_store import GraphStore
+from termweave.sources.store import Changes
 from tests.support.comparing import bag, contents, run_sql
 from tests.support.session import configured, final_plan
 from tests.support.tables import THREE_CONCEPTS, concept, frame, link
@@ -146,3 +147,20 @@ def test_lookups_and_hops_skip_data_after_the_load_and_after_a_refresh(spark, so
     assert hits("standard") == [1, 2, *range(3, 4_000, 2)]
     with pytest.raises(InputError):
         hits("out")
+
+
+def test_deletes_hold_in_a_graph_that_was_refreshed_without_a_table_of_them(spark, source_of, tmp_path):
+    source = source_of(
+        concept=map(concept, range(4)),
+        concept_ancestor=[(0, number, 1, 1) for number in range(4)],
+        concept_revision=[revision(number, "delete", concept(number)) for number in (1, 2)],
+    )
+    load_source(source, tmp_path)
+    store = GraphStore(spark, tmp_path)
+    apply_revisions(source, *feeds(source, "revision_id = 1"), store)
+    emptied = {"deleted_concepts": store.tables.read("deleted_concepts").limit(0)}
+    pending = [name for name in store.tables.properties()["pending"] if name not in emptied]
+    store.tables.commit(Changes(replace=emptied, properties={"pending": pending}))
+    assert bag(store.read().ancestor_edges.select("src")) == bag([(0,), (2,), (3,)])
+    graph = apply_revisions(source, *feeds(source, "revision_id = 2"), store)
+    assert bag(graph.ancestor_edges.select("src")) == bag([(0,), (3,)])

@@ -15,7 +15,7 @@ from termweave.operators.graph import graph_view, staging_view
 from termweave.operators.near_duplicates import near_duplicates
 from termweave.operators.profiles import source_profiles
 from termweave.operators.search import search_terms
-from termweave.operators.statistics import top_hubs
+from termweave.operators.statistics import edge_counts_by_type, top_hubs
 from termweave.plans.load import load_source, quarantine_dropped_edges
 from termweave.plans.lookup import answer_request
 from termweave.plans.migration import Migration
@@ -288,3 +288,13 @@ def test_edges_of_many_concepts_are_judged_in_small_tasks(spark, chain, full_tas
     assert work.most_read <= CHAINED
     per_task = found[0].groupBy("_metadata.file_path").count()
     assert per_task.agg(F.max("count")).first()[0] < CHAINED
+
+
+def test_edges_of_deleted_concepts_are_left_out_where_they_are_read(spark, refreshed, tmp_path):
+    graph, found = refreshed[0].read(), {}
+    work = work_of(spark, tmp_path, lambda: found.update(edge_counts_by_type(graph).collect()))
+    ends = [(n // 30, 0 if n % 2 else n % (CONCEPTS + 9)) for n in range(LINKS)]
+    kept = sum(dst <= CONCEPTS and 7 not in (src, dst) for src, dst in ends)
+    assert found == {"AKIN_TO": kept, "HAS_ANCESTOR": kept, "KIND_OF": CONCEPTS - 1}
+    # Only the revised links, which are not broadcast here, cost a shuffle of the semantic edges.
+    assert work.shuffled_rows < 1.1 * LINKS
