@@ -62,6 +62,8 @@ def _read(spark: SparkSession, folder: str, datasets: Iterable[str]) -> dict[str
             header=True,
             enforceSchema=False,
             escape='"',
+            # Left unset, this is the NUL character, which the parser then drops from quoted text.
+            charToEscapeQuoteEscaping='"',
             multiLine=True,
             nullValue=_NO_SUCH_VALUE,
         )

@@ -31,6 +31,13 @@ def test_any_text_survives_staging(spark, folders, texts):
     assert bag(read_staging(spark, folder).vocabulary) == bag(rows)
 
 
+def test_nul_characters_survive_staging_beside_line_breaks_and_quotes(spark, source_of, tmp_path):
+    # The damaged texts are made up for the test.
+    texts = ["\n\x00", "a\x00b\nc", 'a\x00"b', '"\x00"', "a,\x00\x00\r\n"]
+    extract(source_of(concept_domain=[(str(number), text, number) for number, text in enumerate(texts)]), tmp_path)
+    assert bag(read_staging(spark, tmp_path).domain.select("domain_name")) == bag([(text,) for text in texts])
+
+
 def test_synonyms_are_sorted_and_not_multiplied_by_repeated_concepts(spark, source_of, tmp_path):
     synonyms = [(1, "b", 0), (1, "a", 0), (1, "b", 1), (1, "B", 0), (3, "", 0), (9, "of no concept", 0)]
     extract(source_of(concept=[concept(1), concept(1), concept(2), concept(3)], concept_synonym=synonyms), tmp_path)
